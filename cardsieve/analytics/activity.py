@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,26 +9,29 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.payments import MONEY_TOTAL, is_payout, is_rejected, money_total
 from cardsieve.functions.times import TICK, day_of, interval, seconds_between, within
-from cardsieve.operators import rules
-from cardsieve.operators.keyed import join_summary
-from cardsieve.operators.linking import Bank, card_accounts, dated, operations
+from cardsieve.operators import account_order, rules
+from cardsieve.operators.facts import Facts, Scale
+from cardsieve.operators.joins import broadcast_if_small, join_summary
+from cardsieve.operators.linking import Bank, card_accounts, dated, operations, with_accounts
 from cardsieve.operators.sequences import Sequences
 from cardsieve.scratch import materialize
 
 
 def first_sequence_hits(bank: Bank) -> DataFrame:
-    """Each account with a city change or an amount probe, and when it had its first."""
-    flagged = rules.flag_operations(bank, documents=False).where("flagged")
-    return flagged.groupBy("account").agg(F.min("trans_date").alias("first_hit_dt"))
+    """Each account with a city change or an amount probe, and when it had its first; stored."""
+    owned = with_accounts(dated(bank.transactions), bank.cards)
+    flagged = rules.run_checks(owned, bank.terminal_history)
+    return materialize(flagged.groupBy("account").agg(F.min("trans_date").alias("first_hit_dt")))
 
 
 def spend_after_first_hit(bank: Bank) -> DataFrame:
-    """The payouts after an account's first hit: on that day, which no daily report stops, and later."""
-    victims = materialize(first_sequence_hits(bank))
+    """The payouts after an account's first hit: that day, which no daily run stops, and later."""
+    victims = first_sequence_hits(bank)
     payouts = (
-        bank.transactions.where(is_payout())
+        dated(bank.transactions)
+        .where(is_payout())
         .join(card_accounts(bank.cards).join(victims, "account"), "card_num")
-        .where("trans_date > first_hit_dt")
+        .rows.where("trans_date > first_hit_dt")
         .select("account", "first_hit_dt", "trans_id", "trans_date", "amt")
         .distinct()
     )
@@ -50,13 +52,13 @@ def compromise_points(
     bank: Bank, before: timedelta = timedelta(days=7), least_victims: int = 2
 ) -> DataFrame:
     """Terminals that several accounts used shortly before their first hit."""
-    cards = join_summary(card_accounts(bank.cards), first_sequence_hits(bank), "account", "left")
+    cards = card_accounts(bank.cards).join(first_sequence_hits(bank), "account", "left")
     exposed = F.expr("trans_date < first_hit_dt") & within("trans_date", "first_hit_dt", before)
     return (
         dated(bank.transactions)
         .where("terminal IS NOT NULL")
         .join(cards, "card_num")
-        .groupBy("terminal", "account")
+        .rows.groupBy("terminal", "account")
         .agg(F.bool_or(exposed).alias("exposed"))
         .groupBy("terminal")
         .agg(F.count_if("exposed").alias("victims"), F.count("*").alias("accounts"))
@@ -72,14 +74,14 @@ def city_pair_flows(bank: Bank, limits: rules.Limits = rules.STANDARD_LIMITS) ->
     """
     pair = ["from_city", "to_city"]
     moves = materialize(
-        rules.with_previous_place(bank.transactions, bank.cards, bank.terminal_history)
-        .where(rules.changes_city())
-        .select(
+        account_order.with_predecessors(
+            rules.visits(bank), [account_order.places()], account_order.changes_city()
+        ).select(
             F.col("place_1.terminal_city").alias("from_city"),
             F.col("terminal_city").alias("to_city"),
             "account",
             seconds_between("place_1.trans_date", "trans_date").alias("gap"),
-            rules.is_city_change(limits.city_window).alias("hit"),
+            account_order.is_city_change(limits.city_window).alias("hit"),
         )
     )
     totals = moves.groupBy(*pair).agg(
@@ -87,8 +89,8 @@ def city_pair_flows(bank: Bank, limits: rules.Limits = rules.STANDARD_LIMITS) ->
         F.count_distinct("account").alias("accounts"),
         F.count_if("hit").alias("hits"),
     )
-    by_gap = Sequences.of(moves.sparkSession, pair, ["gap"], moves.count())
-    ranked = by_gap.with_running(moves.groupBy(*pair, "gap").count(), {"so_far": F.col("count")})
+    gaps = Facts.computed(moves.groupBy(*pair, "gap").count(), Scale(moves))
+    ranked = Sequences(gaps, pair, ["gap"]).with_running({"so_far": F.col("count")})
     return (
         join_summary(ranked, totals, pair)
         .where("2 * so_far >= moves AND 2 * (so_far - count) < moves")
@@ -102,32 +104,36 @@ def account_velocity(bank: Bank) -> DataFrame:
     Spark adds up a sliding frame anew for every row, which is quadratic in a busy account. So
     an operation is booked once when it enters a window and once, negated, when it leaves.
     """
-    owned = operations(bank.transactions, "card_num", "oper_type", "oper_result", "amt").join(
-        card_accounts(bank.cards), "card_num"
-    )
     enters, leaves_hour, leaves_minutes = (F.col("booking") == number for number in range(3))
     delay = (
         F.when(leaves_hour, interval(timedelta(hours=1) + TICK))
         .when(leaves_minutes, interval(timedelta(minutes=20) + TICK))
         .otherwise(interval(timedelta(0)))
     )
-    paid = F.when(is_payout(), F.col("amt"))
-    bookings = owned.withColumn(
-        "booking", F.explode(F.when(is_rejected(), F.lit([0, 1, 2])).otherwise(F.lit([0, 1])))
-    ).select(
-        F.when(enters, F.col("trans_id")).alias("trans_id"),
+
+    def book(rows: DataFrame) -> DataFrame:
+        bookings = F.expr("explode(if(rejected, array(0, 1, 2), array(0, 1)))")
+        return rows.withColumn("booking", bookings).withColumn("trans_date", delay + F.col("trans_date"))
+
+    owned = with_accounts(dated(bank.transactions), bank.cards).select(
+        "trans_id",
         "account",
-        (F.col("trans_date") + delay).alias("trans_date"),
-        F.when(enters, 1).when(leaves_hour, -1).alias("operations_1h"),
-        F.when(enters, paid).when(leaves_hour, -paid).alias("paid_amt_1h"),
-        F.when(enters & is_rejected(), 1).when(leaves_minutes, -1).otherwise(0).alias("rejects_20m"),
+        "trans_date",
+        is_rejected().alias("rejected"),
+        F.when(is_payout(), F.col("amt")).alias("paid"),
     )
-    by_moment = replace(rules.account_sequences(bank.transactions), order=["trans_date"])
-    sums = {name: F.col(name) for name in ("operations_1h", "paid_amt_1h", "rejects_20m")}
+    bookings = Facts.computed(owned.rows.distinct(), owned.scale).transform(book)
+    sums = {
+        "operations_1h": F.when(enters, 1).when(leaves_hour, -1),
+        "paid_amt_1h": F.when(enters, F.col("paid")).when(leaves_hour, -F.col("paid")),
+        "rejects_20m": F.when(enters & F.col("rejected"), 1).when(leaves_minutes, -1).otherwise(0),
+    }
     return (
-        by_moment.with_running(bookings, sums)
-        .where("trans_id IS NOT NULL")
+        Sequences(bookings, ["account"], ["trans_date"])
+        .with_running(sums)
+        .where(enters)
         .withColumn("paid_amt_1h", F.coalesce("paid_amt_1h", F.lit(0)).cast(MONEY_TOTAL))
+        .select("trans_id", "account", "trans_date", *sums)
     )
 
 
@@ -149,8 +155,8 @@ def expiry_watchlist(bank: Bank, days_ahead: int = 30) -> DataFrame:
     )
     return (
         dated(bank.transactions)
-        .join(card_accounts(bank.cards).join(ending, "account"), "card_num")
-        .groupBy("account", "reason", "last_valid_day", "days_left", "client_id", "phone")
+        .join(card_accounts(bank.cards).join(broadcast_if_small(ending), "account"), "card_num")
+        .rows.groupBy("account", "reason", "last_valid_day", "days_left", "client_id", "phone")
         .agg(
             F.count_distinct("trans_id").alias("operations"),
             F.max("trans_date").alias("last_trans_date"),

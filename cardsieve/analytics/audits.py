@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cardsieve.functions.payments import money_total
 from cardsieve.functions.times import SECOND, day_array, day_of, within
 from cardsieve.operators.conform import conform_blacklist, conform_transactions, valid
-from cardsieve.operators.keyed import calendar_days, first_per_key, join_summary
+from cardsieve.operators.facts import Facts, Scale
+from cardsieve.operators.joins import join_summary
+from cardsieve.operators.keyed import calendar_days, first_per_key
 from cardsieve.operators.linking import (
     Bank,
     card_holders,
@@ -130,9 +132,8 @@ def near_banned_clients(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def terminal_history_issues(history: DataFrame) -> DataFrame:
     """One row per version and fault; a sound history gives none."""
-    versions = history.groupBy(*TERMINAL_VERSION).count()
-    spark = history.sparkSession
-    in_order = Sequences.of(spark, ["terminal_id"], ["effective_from"], history.count())
+    versions = Facts.computed(history.groupBy(*TERMINAL_VERSION).count(), Scale(history))
+    in_order = Sequences(versions, ["terminal_id"], ["effective_from"])
     state = Lookback("state", F.struct(*TERMINAL_ATTRIBUTES, "deleted_flg"))
     end, next_start = F.col("effective_to"), F.col("next_effective_from")
     issues = {
@@ -145,7 +146,7 @@ def terminal_history_issues(history: DataFrame) -> DataFrame:
     }
     found = F.array(*[F.when(applies, issue) for issue, applies in issues.items()])
     return (
-        in_order.with_neighbours(versions, [state], ahead=["effective_from"])
+        in_order.with_neighbours([state], ahead=["effective_from"])
         .select("terminal_id", "effective_from", F.explode(found).alias("issue"))
         .where("issue IS NOT NULL")
     )
@@ -155,18 +156,17 @@ def broken_links(bank: Bank) -> DataFrame:
     """The operations that lose their owner or their terminal, counted by the key that failed."""
     history = bank.terminal_history
     terminals = history.selectExpr("terminal_id AS terminal", "true AS terminal_known").distinct()
-    holders = card_holders(bank.cards, bank.accounts, bank.clients).withColumn(
-        "card_known", F.lit(True)
+    holders = card_holders(bank.cards, bank.accounts, bank.clients).selectExpr(
+        "card_num", "true AS card_known", "account", "account_known", "client", "client_id"
     )
-    owned = dated(bank.transactions).join(holders, "card_num", "left")
     broken = (
         terminal_timeline(history, "deleted_flg")
-        .attach(owned, "trans_date")
+        .attach(dated(bank.transactions).join(holders, "card_num", "left"))
         .where("client_id IS NULL OR has_version IS NULL OR deleted_flg = 1")
     )
     return (
-        join_summary(broken, terminals, "terminal", "left")
-        .selectExpr(
+        broken.join(terminals, "terminal", "left")
+        .rows.selectExpr(
             "trans_id",
             "trans_date",
             """stack(2,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.payments import is_rejected
 from cardsieve.functions.times import day_of
-from cardsieve.operators.linking import operations, terminal_timeline
+from cardsieve.operators.linking import operations, with_cities
 from cardsieve.scratch import materialize
 
 # 2^14 registers: at most 16 kB per sketch, for a standard error of 0.8%.
@@ -22,9 +22,8 @@ def card_sketches(transactions: DataFrame, terminal_history: DataFrame) -> DataF
     """Per city and day, the number of operations and a HyperLogLog sketch of their cards."""
     used = operations(transactions.where("card_num IS NOT NULL"), "card_num", "terminal")
     return (
-        terminal_timeline(terminal_history, "terminal_city")
-        .attach(used, "trans_date", "inner")
-        .where("terminal_city IS NOT NULL")
+        with_cities(used, terminal_history)
+        .rows.where("terminal_city IS NOT NULL")
         .groupBy(F.col("terminal_city").alias("city"), day_of("trans_date").alias("trans_day"))
         .agg(
             F.count("*").alias("operations"),
@@ -50,7 +49,7 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("amt", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         operations(transactions.where("amt IS NOT NULL"), "oper_type", "oper_result", "amt")
-        .withColumn("trans_day", day_of("trans_date"))
+        .rows.withColumn("trans_day", day_of("trans_date"))
         .groupBy(*group)
         .agg(
             F.count("*").alias("operations"),
@@ -68,7 +67,7 @@ def frequent_rejects(transactions: DataFrame, least_share: float = 0.0015) -> Da
     """
     counts = materialize(
         operations(transactions.where(is_rejected()), "card_num", "terminal")
-        .selectExpr("stack(2, 'card', card_num, 'terminal', terminal) AS (kind, key_value)")
+        .rows.selectExpr("stack(2, 'card', card_num, 'terminal', terminal) AS (kind, key_value)")
         .groupBy("kind", "key_value")
         .agg(F.count("*").alias("approx_rejects"))
     )

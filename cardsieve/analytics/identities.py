@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.graph import connected_components, nearest_sources
-from cardsieve.operators.keyed import first_per_key, join_summary
+from cardsieve.operators.joins import join_summary
+from cardsieve.operators.keyed import first_per_key
 from cardsieve.operators.linking import with_bans
 from cardsieve.scratch import materialize
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.analytics.activity import first_sequence_hits
+from cardsieve.concurrency import concurrently
 from cardsieve.functions.times import time_slot
 from cardsieve.operators.graph import connected_components, links_by_common_pairs
-from cardsieve.operators.keyed import join_summary
-from cardsieve.operators.linking import Bank, card_accounts, dated
-from cardsieve.operators.rules import flag_operations
+from cardsieve.operators.joins import join_summary
+from cardsieve.operators.linking import Bank, card_accounts, dated, with_accounts
 from cardsieve.scratch import materialize
 
 STEPS_PER_PASS = 5
@@ -24,29 +24,23 @@ def propagated_risk(bank: Bank, steps: int = 10, damping: float = 0.85) -> DataF
     In each step a node shares `damping` of its score equally among its neighbours, and a seed
     gets the rest of one unit anew, so the scores always add up to the number of seeds.
     """
-    uses = materialize(
-        flag_operations(bank, ["terminal"], documents=False)
-        .where("account IS NOT NULL")
-        .groupBy("account", "terminal")
-        .agg(F.bool_or("flagged").alias("flagged"))
+    placed = with_accounts(dated(bank.transactions).where("terminal IS NOT NULL"), bank.cards)
+    uses, flagged = concurrently(
+        bank.transactions.sparkSession,
+        lambda: materialize(placed.rows.select("account", "terminal").distinct()),
+        lambda: first_sequence_hits(bank),
     )
     node = ["is_account", "node_id"]
     ends = uses.selectExpr(
-        """stack(2, true, account, terminal, flagged, false, terminal, account, false)
-           AS (is_account, node_id, neighbour, flagged)"""
-    ).where("node_id IS NOT NULL")
-    nodes = materialize(
-        ends.groupBy(*node)
-        .agg(F.count("neighbour").alias("degree"), F.bool_or("flagged").alias("is_seed"))
-        .where("degree > 0")
+        """stack(2, true, account, terminal, false, terminal, account)
+           AS (is_account, node_id, neighbour)"""
     )
+    nodes = materialize(ends.groupBy(*node).agg(F.count("*").alias("degree")))
     flows = materialize(
-        ends.where("neighbour IS NOT NULL")
-        .join(nodes, node)
-        .select(*node, "neighbour", (damping / F.col("degree")).alias("share"))
+        ends.join(nodes, node).select(*node, "neighbour", (damping / F.col("degree")).alias("share"))
     )
 
-    seeds = nodes.where("is_seed").select(*node)
+    seeds = flagged.selectExpr("true AS is_account", "account AS node_id").join(nodes, node, "semi")
     scores = seeds.withColumn("score", F.lit(1.0))
     for step in range(1, steps + 1):
         received = join_summary(flows, scores, node).selectExpr(
@@ -72,12 +66,12 @@ def rings(bank: Bank, slot: timedelta = timedelta(hours=1), least_share: float =
     is simply everywhere. Two of these that met at least twice are in one ring, and so are their
     further partners. A member's figures describe its meetings with its own ring.
     """
-    cards = join_summary(card_accounts(bank.cards), first_sequence_hits(bank), "account")
+    cards = card_accounts(bank.cards).join(first_sequence_hits(bank), "account")
     visits = materialize(
         dated(bank.transactions)
         .where("terminal IS NOT NULL")
         .join(cards, "card_num")
-        .withColumn("meeting", F.concat_ws(":", time_slot("trans_date", slot), "terminal"))
+        .rows.withColumn("meeting", F.concat_ws(":", time_slot("trans_date", slot), "terminal"))
         .groupBy("account", "meeting", "terminal")
         .agg(F.min("trans_date").alias("arrived"))
     )

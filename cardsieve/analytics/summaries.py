@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from cardsieve.functions.payments import is_payout, is_rejected, money_total
 from cardsieve.functions.times import day_of, time_slot, within
 from cardsieve.operators.linking import Bank
-from cardsieve.operators.rules import CHECKS, FRAUD_TYPES, flag_operations, is_hit
+from cardsieve.operators.rules import (
+    CHECKS,
+    FRAUD_TYPES,
+    flag_operations,
+    is_hit,
+    run_checks,
+    with_documents,
+)
 from cardsieve.scratch import materialize
 
 PAYOUT_COLUMNS = ("oper_type", "oper_result", "amt")
@@ -52,9 +59,9 @@ def daily_summary(bank: Bank) -> DataFrame:
 
 def client_profiles(bank: Bank) -> DataFrame:
     """One line per client with hits, for the staff who call them."""
+    owned = with_documents(bank, "client_id").where("client_id IS NOT NULL")
     totals = (
-        flag_operations(bank, ["client_id", "card_num", *PAYOUT_COLUMNS])
-        .where("flagged AND client_id IS NOT NULL")
+        run_checks(owned, bank.terminal_history, ["client_id", "card_num", *PAYOUT_COLUMNS])
         .groupBy("client_id")
         .agg(
             *[F.count_if(is_hit(type_id)).alias(f"{name}_hits") for type_id, name, _ in FRAUD_TYPES],
@@ -124,8 +131,7 @@ def incidents(bank: Bank, pause: timedelta = timedelta(hours=1)) -> DataFrame:
     so even the busiest account brings only one row per slot to the window.
     """
     slots = (
-        flag_operations(bank, PAYOUT_COLUMNS)
-        .where("flagged")
+        run_checks(with_documents(bank), bank.terminal_history, PAYOUT_COLUMNS)
         .groupBy("account", time_slot("trans_date", pause))
         .agg(
             F.min("trans_date").alias("start_dt"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.payments import log_amount
-from cardsieve.operators.keyed import join_summary
+from cardsieve.operators.joins import join_summary
 from cardsieve.operators.linking import Bank
 from cardsieve.operators.rules import flag_operations
 from cardsieve.scratch import materialize

@@ -17,7 +17,7 @@ from cardsieve.functions.payments import (
 )
 from cardsieve.functions.times import moment
 from cardsieve.models.classifier import Classifier, Quality
-from cardsieve.operators.keyed import join_summary
+from cardsieve.operators.joins import join_summary
 from cardsieve.operators.linking import Bank, card_accounts, operations
 from cardsieve.scratch import materialize
 
@@ -32,7 +32,7 @@ def rejection_scores(bank: Bank, cut: datetime, model_folder: str) -> DataFrame:
     owned = materialize(
         operations(decided, "card_num", "oper_type", "oper_result", "amt")
         .join(card_accounts(bank.cards), "card_num", "left")
-        .select(
+        .rows.select(
             "trans_id",
             "trans_date",
             "account",

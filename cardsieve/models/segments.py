@@ -79,7 +79,7 @@ def account_profiles(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     return (
         operations(transactions, "card_num", "oper_type", "oper_result", "amt")
         .join(card_accounts(cards), "card_num")
-        .groupBy("account")
+        .rows.groupBy("account")
         .agg(
             F.log(count).alias("log_operations"),
             F.coalesce(F.log1p(mean_amount), F.lit(0.0)).alias("log_amount"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.keyed import join_summary
+from cardsieve.operators.joins import join_summary
 from cardsieve.scratch import materialize
 
 HOPS_PER_PASS = 8

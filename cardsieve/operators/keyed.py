@@ -1,13 +1,16 @@
-"""Picking, matching and counting rows by key, where one key may hold a large share of them."""
+"""Picking and counting rows by key, where one key may hold a large share of them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.joins import is_small
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row. As an aggregate, it thins out a hot key before the shuffle."""
@@ -19,30 +22,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _extreme_per_key(rows, keys, order, F.max)
 
 
-def _extreme_per_key(rows, keys, order, extreme) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table that was itself grouped by the join key.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle. A grouped side
-    would be joined where it lies, and all rows of a hot key would meet it in one task.
-    """
-    return rows.join(summary.hint("rebalance"), on, how)
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys for which null is a value like any other. The left side's keys are kept."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name, with null where a part lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -51,21 +30,31 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def unseen(batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The batch's first row for each key that the stored table does not have yet.
 
-    The stored table is far larger than the batch, so only its key column is read, and only
-    within the batch's key range, which lets Parquet statistics skip most of it. If the batch is
-    small enough for Spark to broadcast, no stored key is shuffled unless the batch has it too.
+    Of a large stored table only the key column is read, and only within the batch's key range,
+    which lets Parquet statistics skip most of it. If the batch is small enough for Spark to
+    broadcast, no stored key is shuffled unless the batch has it too.
     """
-    bounds = batch.agg(F.min(key).alias("low"), F.max(key).alias("high"))
-    in_range = F.col(key).between(bounds.select("low").scalar(), bounds.select("high").scalar())
-    known = stored.select(key).where(in_range).join(batch, key, "left_semi").distinct()
+    known = stored.select(key)
+    if not is_small(known):
+        low, high = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
+        known = known.where(F.col(key).between(low, high)).join(batch, key, "left_semi").distinct()
     return first_per_key(batch, [key], order).join(known, key, "left_anti")
 
 
 def largest_group(rows: DataFrame, key: str) -> int:
     """The number of rows of the most frequent key."""
-    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    largest = rows.groupBy(key).count().select("count").orderBy(F.desc("count")).first()
+    return largest[0] if largest else 0
 
 
-def calendar_days(rows: DataFrame, day: Column | str) -> list:
+def calendar_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct non-null values of a day column, ascending: at most one per calendar day."""
     return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
+
+
+def _extreme_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"))
+    return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -1,20 +1,23 @@
 """The links from an operation to its card holder and to its terminal.
 
 Keys compare as exact text, and null matches nothing. The master tables are joined to each other
-first, so the operations are shuffled at most once for the whole chain. No side is forced to be
-broadcast: they all grow with the bank, and Spark decides from their measured sizes.
+first, so the operations are shuffled at most once for the whole chain. All of them grow with the
+bank, so none is broadcast unless it is found to be small.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import SECOND, TICK, interval
-from cardsieve.operators.keyed import join_summary, largest_group
+from cardsieve.functions.times import SECOND, TICK, interval, moment
+from cardsieve.operators.facts import Facts, Scale
+from cardsieve.operators.joins import broadcast_if_small, join_summary
+from cardsieve.operators.keyed import largest_group
 from cardsieve.operators.timeline import Timeline
+from cardsieve.period import Period
 
 
 @dataclass(frozen=True)
@@ -28,39 +31,55 @@ class Bank:
     blacklist: DataFrame
     terminal_history: DataFrame
 
+    def during(self, period: Period | None) -> Bank:
+        """Only the transactions and terminal versions of the period, if there is one."""
+        if period is None:
+            return self
+        started = F.col("effective_from") < moment(period.end)
+        in_force = started & (F.col("effective_to") >= moment(period.start))
+        return replace(
+            self,
+            transactions=self.transactions.where(period.holds("trans_date")),
+            terminal_history=self.terminal_history.where(in_force),
+        )
 
-def dated(transactions: DataFrame) -> DataFrame:
+
+def dated(transactions: DataFrame) -> Facts:
     """The rows that have a time, repeats included."""
-    return transactions.where(F.col("trans_date").isNotNull())
+    return Facts(transactions.where("trans_date IS NOT NULL"), Scale(transactions))
 
 
-def operations(transactions: DataFrame, *columns: str) -> DataFrame:
+def operations(transactions: DataFrame, *columns: str) -> Facts:
     """Each dated transaction once, with its id, its time and the named columns.
 
     Rows with one id are copies of each other, so the other columns need not be read.
     """
-    return dated(transactions).select("trans_id", "trans_date", *columns).distinct()
+    narrow = dated(transactions).select("trans_id", "trans_date", *columns)
+    return narrow.transform(lambda rows: rows.distinct())
 
 
 def card_accounts(cards: DataFrame) -> DataFrame:
     """The cards that name an account, whether or not that account is known."""
-    return cards.where(F.col("account").isNotNull()).select("card_num", "account")
+    return cards.where("account IS NOT NULL").select("card_num", "account")
+
+
+def with_accounts(facts: Facts, cards: DataFrame, how: str = "inner") -> Facts:
+    return facts.join(card_accounts(cards), "card_num", how)
 
 
 def card_holders(
     cards: DataFrame, accounts: DataFrame, clients: DataFrame, how: str = "left"
 ) -> DataFrame:
     """One row per card with its contract and its client; inner keeps only complete chains."""
-    owners = accounts.select("account", "valid_to", "client", F.lit(True).alias("account_known"))
-    owners = owners.join(
-        clients.drop("create_dt", "update_dt"), F.col("client") == F.col("client_id"), how
+    owners = accounts.selectExpr("account", "valid_to", "client", "true AS account_known").join(
+        broadcast_if_small(clients), F.expr("client = client_id"), how
     )
-    return cards.select("card_num", "account").join(owners, "account", how)
+    return cards.select("card_num", "account").join(broadcast_if_small(owners), "account", how)
 
 
 def earliest_bans(blacklist: DataFrame) -> DataFrame:
     """Each listed passport once, with the earliest date it is listed under."""
-    listed = blacklist.where(F.col("passport_num").isNotNull())
+    listed = blacklist.where("passport_num IS NOT NULL")
     return listed.groupBy("passport_num").agg(F.min("entry_dt").alias("entry_dt"))
 
 
@@ -68,7 +87,7 @@ def with_bans(clients: DataFrame, blacklist: DataFrame, how: str = "left") -> Da
     """Add `banned` and the ban's `entry_dt` to the clients; inner keeps only the banned."""
     bans = earliest_bans(blacklist).withColumn("banned", F.lit(True))
     joined = join_summary(clients, bans, "passport_num", how)
-    return joined.withColumn("banned", F.col("banned").isNotNull())
+    return joined.withColumn("banned", F.expr("banned IS NOT NULL"))
 
 
 def terminal_timeline(
@@ -81,7 +100,7 @@ def terminal_timeline(
     the hole before the next version for times with fractions.
     """
     if not include_deleted:
-        history = history.where(F.col("deleted_flg") != 1)
+        history = history.where("deleted_flg != 1")
     versions = history.select(
         F.col("terminal_id").alias("terminal"),
         F.col("effective_from").alias("span_start"),
@@ -92,13 +111,17 @@ def terminal_timeline(
     return Timeline.of_versions(versions, "terminal", largest_group(history, "terminal_id"))
 
 
+def with_cities(facts: Facts, history: DataFrame, how: str = "inner") -> Facts:
+    """Add `terminal_city` and `has_version`; inner drops the rows without a terminal version."""
+    return terminal_timeline(history, "terminal_city").attach(facts, how)
+
+
 def enrich(bank: Bank) -> DataFrame:
     """Every operation with its account, client and terminal version; null behind a broken link."""
-    version = ("terminal_type", "terminal_city", "deleted_flg", "effective_from")
-    holders = card_holders(bank.cards, bank.accounts, bank.clients)
-    owned = operations(bank.transactions, "amt", "card_num", "terminal").join(
-        holders, "card_num", "left"
-    )
-    placed = terminal_timeline(bank.terminal_history, *version).attach(owned, "trans_date")
     owner = ("account", "valid_to", "client_id", "passport_num")
-    return placed.select("trans_id", "trans_date", "amt", *owner, *version)
+    version = ("terminal_type", "terminal_city", "deleted_flg", "effective_from")
+    holders = card_holders(bank.cards, bank.accounts, bank.clients).select("card_num", *owner)
+    rows = operations(bank.transactions, "amt", "card_num", "terminal")
+    timeline = terminal_timeline(bank.terminal_history, *version)
+    placed = timeline.attach(rows.join(holders, "card_num", "left"))
+    return placed.rows.select("trans_id", "trans_date", "amt", *owner, *version)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import moment
+from cardsieve.operators.facts import Facts
 from cardsieve.operators.file_catalog import archive_path
 from cardsieve.operators.sequences import Sequences, number_all
 from cardsieve.schemas import LOG_ENTRY
@@ -59,10 +60,8 @@ def sweep_interrupted(log: DataFrame, now: datetime) -> DataFrame:
 def load_queue(log: DataFrame) -> DataFrame:
     """The waiting entries, numbered in the order in which their files count."""
     shown = ("folder", "file_name", "info_type", "data_format", "file_date_computed")
-    waiting = log.where(is_waiting()).select(
-        "id", *shown, F.col("file_date_computed").isNull().alias("undated")
-    )
-    order = ("undated", "file_date_computed", "file_name", "folder", "id")
+    waiting = log.where(is_waiting()).select("id", *shown)
+    order = (F.asc_nulls_last("file_date_computed"), "file_name", "folder", "id")
     return number_all(waiting, order, "position").select("id", "position", *shown)
 
 
@@ -97,8 +96,8 @@ def archive_manifest(log: DataFrame) -> DataFrame:
     moved = log.where(
         F.col("processing_dt").isNotNull() & ~F.col("error").eqNullSafe(INTERRUPTED)
     ).select("id", "processing_dt", archive_path().alias("archive_path"))
-    copies = Sequences.of(log.sparkSession, ["archive_path"], ["processing_dt", "id"], log.count())
-    return copies.with_neighbours(copies.numbered(moved, "copy_no"), ahead=["id"]).selectExpr(
+    copies = Sequences(Facts(moved), ["archive_path"], ["processing_dt", "id"])
+    return copies.of(copies.numbered("copy_no")).with_neighbours(ahead=["id"]).selectExpr(
         "id",
         "archive_path",
         "copy_no",

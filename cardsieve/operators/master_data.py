@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import day_of, version_end, whole_second
+from cardsieve.functions.times import version_end, whole_second
+from cardsieve.operators.facts import Facts, Scale
 from cardsieve.operators.keyed import last_per_key
 from cardsieve.operators.sequences import Lookback, Sequences
+from cardsieve.schemas import LAST_CHANGE
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -25,10 +27,6 @@ def changes_to(updates: DataFrame, record: str) -> DataFrame:
     return keyed.select(f"{record}.*", *CHANGE_ORDER)
 
 
-def latest_changes(updates: DataFrame, record: str) -> DataFrame:
-    return last_per_key(changes_to(updates, record), [RECORD_KEYS[record]], CHANGE_ORDER)
-
-
 def keyless_changes(updates: DataFrame, record: str) -> DataFrame:
     """The changes that cannot be applied, with the record as JSON text."""
     keyless = F.col(record).isNotNull() & F.col(f"{record}.{RECORD_KEYS[record]}").isNull()
@@ -44,19 +42,32 @@ def upsert(stored: DataFrame, updates: DataFrame, record: str) -> DataFrame:
     """The table after each key's last change.
 
     A new record is created on the day of its change. A stored one keeps its creation date and
-    is marked as updated only if a value really differs.
+    is marked as updated only if a value really differs. Each remembers its change, so an older
+    one that comes in a later batch leaves it alone. Stored rows are not shuffled unless the
+    changes are too many to broadcast.
     """
     key = RECORD_KEYS[record]
-    latest = latest_changes(updates, record)
-    fields = [name for name in latest.columns if name not in (key, *CHANGE_ORDER)]
-    new = latest.select(key, F.struct(*fields).alias("new"), day_of("changed_at").alias("day"))
-    old = stored.select(key, F.struct(*fields).alias("old"), "create_dt", "update_dt")
-    return old.join(new, key, "full").selectExpr(
-        key,
-        *[f"coalesce(new, old).{field} AS {field}" for field in fields],
-        "if(old IS NULL, day, create_dt) AS create_dt",
-        "if(new != old, day, update_dt) AS update_dt",
+    changes = changes_to(updates, record)
+    fields = [name for name in changes.columns if name not in (key, *CHANGE_ORDER)]
+    unset = {name: F.lit(None).cast(kind) for name, kind in LAST_CHANGE.items()}
+    stored = stored.withColumns({name: unset[name] for name in unset if name not in stored.columns})
+
+    old = stored.join(changes, key, "left_semi").withColumn("old", F.struct(*fields))
+    new = last_per_key(changes, [key], CHANGE_ORDER).withColumn("new", F.struct(*fields))
+    outdated = "(changed_at, change_id) <= (last_changed_at, last_change_id)"
+    contested = (
+        new.drop(*fields)
+        .join(old.drop(*fields), key, "left")
+        .withColumn("new", F.expr(f"if({outdated}, old, new)"))
+        .selectExpr(
+            key,
+            "new.*",
+            "if(old IS NULL, date(changed_at), create_dt) AS create_dt",
+            "if(new != old, date(changed_at), update_dt) AS update_dt",
+            *[f"if({outdated}, last_{name}, {name}) AS last_{name}" for name in CHANGE_ORDER],
+        )
     )
+    return stored.join(changes, key, "left_anti").unionByName(contested)
 
 
 def record_history(stored: DataFrame, updates: DataFrame, record: str) -> DataFrame:
@@ -71,15 +82,15 @@ def record_history(stored: DataFrame, updates: DataFrame, record: str) -> DataFr
     states = changes.withColumn("effective_from", whole_second("changed_at")).unionByName(
         stored.select(key, *fields), allowMissingColumns=True
     )
-    in_order = Sequences.of(stored.sparkSession, [key], ["effective_from"], states.count())
     per_second = last_per_key(states, [key, "effective_from"], CHANGE_ORDER)
+    in_order = Sequences(Facts.computed(per_second, Scale(states)), [key], ["effective_from"])
     versions = (
-        in_order.with_neighbours(per_second, [Lookback("state", F.struct(*fields))])
+        in_order.with_neighbours([Lookback("state", F.struct(*fields))])
         .where("NOT (state <=> state_1)")
         .select(key, *fields, "effective_from")
     )
-    versions = in_order.numbered(versions, "version_no")
-    return in_order.with_neighbours(versions, ahead=["effective_from"]).select(
+    numbered = in_order.of(in_order.of(versions).numbered("version_no"))
+    return numbered.with_neighbours(ahead=["effective_from"]).select(
         key,
         F.col("version_no").cast("int"),
         *fields,

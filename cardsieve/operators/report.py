@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cardsieve.operators.facts import Facts
 from cardsieve.operators.linking import Bank, card_holders
 from cardsieve.operators.rules import FRAUD_TYPES
 
@@ -22,23 +22,15 @@ def unrecorded(hits: DataFrame, ledger: DataFrame) -> DataFrame:
     return hits.join(ledger, HIT_KEY, "left_anti")
 
 
-def reported_events(hits: DataFrame, bank: Bank, type_names: DataFrame) -> DataFrame:
-    """Who to call about each hit whose `card_num` leads to a client."""
-    contacts = card_holders(bank.cards, bank.accounts, bank.clients, "inner").select(
+def reported_events(hits: DataFrame, bank: Bank, type_names: DataFrame, *kept: str) -> DataFrame:
+    """Who to call about each hit whose `card_num` leads to a client, after its `kept` columns."""
+    contacts = card_holders(bank.cards, bank.accounts, bank.clients, "inner").selectExpr(
         "card_num",
-        F.col("passport_num").alias("passport"),
-        F.concat_ws(" ", "last_name", "first_name", "patronymic").alias("fio"),
+        "passport_num AS passport",
+        "concat_ws(' ', last_name, first_name, patronymic) AS fio",
         "phone",
     )
-    return (
-        hits.join(contacts, "card_num")
-        .join(type_names, "fraud_type_id")
-        .selectExpr(
-            "trans_id",
-            "trans_date AS event_dt",
-            "passport",
-            "fio",
-            "phone",
-            "fraud_type AS event_type",
-        )
+    named = Facts(hits).join(contacts, "card_num").rows.join(type_names, "fraud_type_id")
+    return named.selectExpr(
+        *kept, "trans_date AS event_dt", "passport", "fio", "phone", "fraud_type AS event_type"
     )

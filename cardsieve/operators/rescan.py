@@ -11,55 +11,73 @@ from pyspark.sql import functions as F
 
 from cardsieve.concurrency import concurrently
 from cardsieve.functions.payments import is_payout, money_total
-from cardsieve.functions.times import time_slot
+from cardsieve.functions.times import day_of, interval
 from cardsieve.operators import rules
-from cardsieve.operators.keyed import join_summary
-from cardsieve.operators.linking import Bank, card_holders, dated, with_bans
+from cardsieve.operators.facts import Facts
+from cardsieve.operators.joins import as_summary, broadcast_if_small, join_on, join_summary
+from cardsieve.operators.keyed import union_all
+from cardsieve.operators.linking import Bank, card_holders, dated, with_accounts, with_bans
 from cardsieve.operators.master_data import upsert
 from cardsieve.schemas import TRANSACTION
 from cardsieve.scratch import materialize
 
 
-def surroundings(
-    transactions: DataFrame, arrivals: DataFrame, cards: DataFrame, lookback: timedelta
-) -> DataFrame:
-    """The transactions near an arrival on the same account, with the flag `affected`.
+class Surroundings:
+    """The time around newly arrived operations, as one stretch per account and day.
 
-    Time is cut into slots as long as the rules look back. An arrival can affect its own slot
-    and the next; the slot before is needed only to judge those.
+    An arrival can change the verdicts from its own time until one lookback later. To judge those
+    again, the rules also need the operations of one lookback before it.
     """
-    accounts = cards.select("card_num", F.col("account").alias("_account"))
 
-    def slotted(rows: DataFrame) -> DataFrame:
-        slot = time_slot("trans_date", lookback)
-        return dated(rows).join(accounts, "card_num").withColumn("_slot", slot)
+    KEY = ("account", "_day")
+
+    def __init__(self, arrivals: DataFrame, lookback: timedelta) -> None:
+        before, after = (F.col("trans_date") + interval(lookback) * side for side in (-1, 1))
+        days = F.sequence(F.unix_date(day_of(before)), F.unix_date(day_of(after)))
+        self._stretches = materialize(
+            arrivals.withColumn("_day", F.explode(days))
+            .groupBy(*self.KEY)
+            .agg(
+                F.min(before).alias("_needed_from"),
+                F.min("trans_date").alias("_affected_from"),
+                F.max(after).alias("_until"),
+            )
+        )
 
-    slots = (
-        slotted(arrivals)
-        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("_account", (F.col("_slot") + F.col("shift")).alias("_slot"))
-        .agg((F.max("shift") >= 0).alias("affected"))
-    )
-    near = join_summary(slotted(transactions), slots, ["_account", "_slot"])
-    return near.select(*transactions.columns, "affected")
+    def needed(self, owned: Facts) -> Facts:
+        """The operations whose verdicts can change, and those needed to judge them."""
+        needed = "trans_date BETWEEN _needed_from AND _until"
+        near = owned.transform(self._by_day).join(self._stretches, self.KEY, condition=needed)
+        return near.select(*owned.rows.columns)
+
+    def revised(self, earlier: DataFrame, fresh: DataFrame, time: str = "trans_date") -> DataFrame:
+        """The fresh verdicts wherever one can have changed, and the earlier ones elsewhere."""
+        both = union_all([earlier, fresh.selectExpr(*earlier.columns, "true AS _fresh")])
+        affected = f"{time} BETWEEN _affected_from AND _until"
+        stretches = as_summary(self._stretches)
+        marked = join_on(self._by_day(both, time), stretches, self.KEY, "left", affected)
+        return marked.where("(_fresh IS NULL) = (_until IS NULL)").select(*earlier.columns)
+
+    @staticmethod
+    def _by_day(rows: DataFrame, time: str = "trans_date") -> DataFrame:
+        return rows.withColumn("_day", F.unix_date(day_of(time)))
 
 
 def late_arrival_effects(bank: Bank, added: DataFrame) -> DataFrame:
     """The hits gained and lost once those added rows that are not the newest take their place."""
     newest_stored = bank.transactions.agg(F.max("trans_date")).scalar()
     late = materialize(added.where(F.col("trans_date") <= newest_stored).select(*TRANSACTION))
-    merged = (
-        bank.transactions.select(*TRANSACTION, F.lit(False).alias("is_late"))
-        .unionByName(late.withColumn("is_late", F.lit(True)))
-    )
-    near = materialize(surroundings(merged, late, bank.cards, rules.STANDARD_LIMITS.lookback))
-    changed = _changed_hits(
-        replace(bank, transactions=near.where("NOT is_late")),
-        replace(bank, transactions=near),
-        ("lost", "gained"),
-        ["account", "is_late"],
+    stored = bank.transactions.selectExpr(*TRANSACTION, "false AS is_late")
+    merged = replace(bank, transactions=stored.unionByName(late.withColumn("is_late", F.lit(True))))
+
+    arrivals = with_accounts(Facts(late), bank.cards).rows
+    around = Surroundings(arrivals, rules.STANDARD_LIMITS.lookback)
+    near = around.needed(rules.with_documents(merged))
+    sides = F.expr("explode(if(is_late, array('gained'), array('lost', 'gained')))")
+    both = near.transform(lambda rows: rows.withColumns({"change": sides, "owner": F.col("account")}))
+    return _one_sided_hits(both, bank.terminal_history, ["owner", "is_late"]).selectExpr(
+        "trans_id", "fraud_type_id", "trans_date", "owner AS account", "change", "is_late"
     )
-    return changed.select("trans_id", "fraud_type_id", "trans_date", "account", "change", "is_late")
 
 
 def master_change_effects(bank: Bank, updates: DataFrame) -> DataFrame:
@@ -70,42 +88,36 @@ def master_change_effects(bank: Bank, updates: DataFrame) -> DataFrame:
         lambda: materialize(upsert(bank.accounts, updates, "new_account")),
         lambda: materialize(upsert(bank.clients, updates, "new_client")),
     )
-    updated = replace(bank, cards=cards, accounts=accounts, clients=clients)
+    sides = {"lapsed": bank, "new": replace(bank, cards=cards, accounts=accounts, clients=clients)}
+    holders = materialize(
+        union_all(
+            rules.documented_holders(tables).withColumn("change", F.lit(change))
+            for change, tables in sides.items()
+        )
+    )
 
     # A card whose facts change takes along all cards of its old and its new account, because
     # their operations are each other's predecessors.
-    facts = F.struct("account", "valid_to", "passport_valid_to", "banned")
-    old = rules.documented_holders(bank).select("card_num", facts.alias("old"))
-    new = rules.documented_holders(updated).select("card_num", facts.alias("new"))
-    memberships = materialize(
-        new.join(old, "card_num", "left").selectExpr(
-            "card_num",
-            "NOT (old <=> new) AS changed",
-            "explode(array_distinct(array(old.account, new.account))) AS account",
-        )
-    )
-    changed_accounts = memberships.where("changed").select("account").distinct()
-    touched = join_summary(memberships, changed_accounts, "account", "left_semi")
-    concerned = materialize(bank.transactions.join(touched, "card_num", "left_semi"))
-    return _changed_hits(
-        replace(bank, transactions=concerned),
-        replace(updated, transactions=concerned),
-        ("lapsed", "new"),
-    )
+    facts = holders.groupBy("card_num", "account", *rules.DOCUMENTS).count()
+    changed = facts.where("count = 1").select("account").distinct()
+    touched = join_summary(holders, changed, "account", "left_semi")
+    return _one_sided_hits(dated(bank.transactions).join(touched, "card_num"), bank.terminal_history)
 
 
 def new_ban_effects(bank: Bank, new_bans: DataFrame) -> DataFrame:
     """Each client with a newly banned passport, and how much of their past turns into fraud."""
-    banned = materialize(with_bans(bank.clients, new_bans, "inner"))
     client = ("client_id", "passport_num", "entry_dt")
+    banned = bank.clients.join(broadcast_if_small(new_bans), "passport_num")
+    banned = materialize(banned.select(*client, "passport_valid_to"))
+    cards = card_holders(bank.cards, bank.accounts, banned, "inner")
     their_operations = (
         dated(bank.transactions)
-        .join(card_holders(bank.cards, bank.accounts, banned, "inner"), "card_num")
-        .select(
+        .join(cards.select("card_num", *banned.columns), "card_num")
+        .rows.select(
             *client,
             "trans_id",
             "trans_date",
-            rules.after_last_day("passport_valid_to").alias("was_hit"),
+            F.expr(rules.DOCUMENT_CHECKS["passport_expired"]).alias("was_hit"),
             F.when(is_payout(), F.col("amt")).alias("amt"),
         )
         .distinct()
@@ -115,24 +127,18 @@ def new_ban_effects(bank: Bank, new_bans: DataFrame) -> DataFrame:
         .groupBy(*client)
         .agg(
             F.count("trans_id").alias("operations"),
-            (F.count("trans_id") - F.count_if("was_hit")).alias("new_hits"),
+            F.count_if(~F.col("was_hit")).alias("new_hits"),
             money_total().alias("paid_amt"),
             F.max("trans_date").alias("last_trans_date"),
         )
     )
 
 
-def _changed_hits(
-    before: Bank, after: Bank, labels: tuple[str, str], columns: Sequence[str] = ()
-) -> DataFrame:
-    """The hits found on one side only, with that side's label as `change`."""
-    old, new = concurrently(
-        before.transactions.sparkSession,
-        lambda: rules.find_hits(before, columns).withColumn("change", F.lit(labels[0])),
-        lambda: rules.find_hits(after, columns).withColumn("change", F.lit(labels[1])),
-    )
+def _one_sided_hits(both: Facts, history: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The hits that only one side has. `change` names a row's side; one sort serves both."""
+    apart = both.transform(lambda rows: rows.withColumn("account", F.concat("change", "account")))
     return (
-        old.unionByName(new)
+        rules.hits_among(apart, history, ["change", *columns])
         .groupBy("trans_id", "fraud_type_id", "trans_date", *columns)
         .agg(F.max("change").alias("change"), F.count("*").alias("sides"))
         .where("sides = 1")

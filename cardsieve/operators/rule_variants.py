@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.payments import is_approved, is_rejected
+from cardsieve.functions.payments import is_approved
 from cardsieve.functions.times import TICK, day_of, interval, moment, within
-from cardsieve.operators import rules
-from cardsieve.operators.keyed import join_summary, largest_group, last_per_key
-from cardsieve.operators.linking import (
-    Bank,
-    card_accounts,
-    card_holders,
-    dated,
-    terminal_timeline,
-)
+from cardsieve.operators import account_order, rules
+from cardsieve.operators.account_order import OPERATION_ORDER, with_predecessors
+from cardsieve.operators.facts import Facts, Scale
+from cardsieve.operators.joins import join_summary
+from cardsieve.operators.keyed import largest_group, last_per_key
+from cardsieve.operators.linking import Bank, card_holders, dated, with_accounts, with_cities
 from cardsieve.operators.master_data import CHANGE_ORDER, changes_to
 from cardsieve.operators.sequences import Lookback, Sequences
 from cardsieve.operators.timeline import Timeline
@@ -34,36 +30,32 @@ def probing_chains(
     A descent is a stretch of debits that each ask for less than a rejected one just before.
     It has at most one approved debit, its last, and the chain is its part within the window.
     """
-    sequences = rules.account_sequences(bank.transactions)
-    debits = rules.with_previous_attempts(bank.transactions, bank.cards, 2, sequences)
-    descends = F.coalesce(
-        rules.lowers_rejected_amount() & within("attempt_1.trans_date", "trans_date", window),
-        F.lit(False),
-    )
-    members = debits.where(is_rejected() | (is_approved() & descends)).select(
-        "account", *rules.OPERATION_ORDER, "amt", "oper_result", descends.alias("descends")
-    )
-    members = materialize(
-        sequences.with_running(members, sums={"descent": (~F.col("descends")).cast("int")})
+    steps = materialize(
+        with_predecessors(
+            rules.debits(bank),
+            [account_order.attempts(3)],
+            account_order.descends() & within("attempt_1.trans_date", "trans_date", window),
+        ).select(
+            "account",
+            *OPERATION_ORDER,
+            "amt",
+            "oper_result",
+            "attempt_1",
+            F.expr("int(attempt_2 IS NULL) AS opens"),
+        )
     )
-    operation = F.struct("trans_date", "trans_id", "amt")
-    ends = members.where(is_approved()).select("account", "descent", operation.alias("last"))
+    in_order = Sequences(Facts(steps), ["account"], OPERATION_ORDER)
+    steps = materialize(in_order.with_running(sums={"descent": F.col("opens")}))
+    ends = steps.where(is_approved()).select("account", "descent", *OPERATION_ORDER, "amt")
     return (
-        members.join(ends, ["account", "descent"])
-        .where(within("trans_date", "last.trans_date", window))
-        .groupBy("account", "last")
-        .agg(F.count("*").cast("int").alias("chain_length"), F.min(operation).alias("first"))
+        steps.select("account", "descent", "attempt_1")
+        .join(ends, ["account", "descent"])
+        .where(within("attempt_1.trans_date", "trans_date", window))
+        .groupBy("trans_id", "trans_date", "account", "amt")
+        .agg(F.expr("int(count(*) + 1) AS chain_length"), F.min("attempt_1").alias("first"))
         .where(F.col("chain_length") >= shortest)
-        .selectExpr(
-            "last.trans_id",
-            "last.trans_date",
-            "account",
-            "last.amt",
-            "chain_length",
-            "first.trans_id AS first_trans_id",
-            "first.trans_date AS first_trans_date",
-            "first.amt AS first_amt",
-        )
+        .withColumns({f"first_{x}": F.col(f"first.{x}") for x in ("trans_id", "trans_date", "amt")})
+        .drop("first")
     )
 
 
@@ -73,75 +65,65 @@ def city_conflicts(bank: Bank, window: timedelta = rules.STANDARD_LIMITS.city_wi
     No two operations are paired. A city enters a client's window with an operation and leaves
     it when none follows in time, so a running total gives the cities in it at any moment.
     """
-    holders = card_holders(bank.cards, bank.accounts, bank.clients, "inner")
-    timeline = terminal_timeline(bank.terminal_history, "terminal_city")
-    visits = (
-        timeline.attach(dated(bank.transactions).join(holders, "card_num"), "trans_date", "inner")
-        .where("terminal_city IS NOT NULL")
-        .selectExpr("trans_id", "trans_date", "client_id", "terminal_city AS city")
-        .distinct()
-    )
-    by_client = replace(rules.account_sequences(bank.transactions), keys=["client_id"])
-    by_city = replace(by_client, keys=["client_id", "city"])
-    by_moment = replace(by_client, order=["trans_date"])
-
-    stays = by_city.with_neighbours(
-        visits, [Lookback("here", F.col("trans_date"))], ahead=["trans_date"]
-    ).select(
+    visits = _visits_near_other_cities(bank, window)
+    by_city = Sequences(Facts(visits), ["client_id", "city"], OPERATION_ORDER)
+    stays = by_city.with_neighbours([Lookback("here", F.col("trans_date"))], ["trans_date"]).select(
         *visits.columns,
         F.when(within("here_1", "trans_date", window), 0).otherwise(1).alias("enters"),
         F.when(within("trans_date", "next_trans_date", window), 0).otherwise(1).alias("leaves"),
     )
-    left_at = F.when(F.col("visit_1.city") != F.col("city"), F.col("visit_1.trans_date"))
-    leaving = F.col("leaving") == 1
+    by_client = by_city.of(stays, keys=["client_id"])
     events = (
-        by_client.with_neighbours(stays, [Lookback("visit", F.struct("city", "trans_date"))])
+        by_client.with_neighbours([Lookback("visit", F.struct("city", "trans_date"))])
         .withColumn("leaving", F.explode(F.sequence(F.lit(0), "leaves")))
         .select(
-            F.when(~leaving, F.col("trans_id")).alias("trans_id"),
+            "trans_id",
             (F.col("trans_date") + interval(window + TICK) * F.col("leaving")).alias("trans_date"),
             "client_id",
             "city",
-            F.when(leaving, -1).otherwise(F.col("enters")).alias("step"),
-            left_at.alias("left_at"),
+            F.expr("if(leaving = 1, -1, enters) AS step"),
+            F.expr("if(visit_1.city != city, visit_1.trans_date, NULL) AS left_at"),
         )
     )
-    totals = by_moment.with_running(
-        events, sums={"cities": F.col("step")}, maxima={"last_conflict_dt": F.col("left_at")}
+    totals = by_client.of(events, order=["trans_date"]).with_running(
+        sums={"cities": F.col("step")}, maxima={"last_conflict_dt": F.col("left_at")}
     )
-    return totals.where("trans_id IS NOT NULL AND cities > 1").selectExpr(
+    return totals.where("step >= 0 AND cities > 1").selectExpr(
         *visits.columns, "int(cities - 1) AS other_cities", "last_conflict_dt"
     )
 
 
 def contract_expired_as_known(bank: Bank, updates: DataFrame) -> DataFrame:
     """Operations on a contract that had ended as it stood then, even if it was renewed later."""
-    stored = bank.accounts.select(
-        "account", "valid_to", moment(datetime.min).alias("changed_at")
-    )
+    stored = bank.accounts.select("account", "valid_to", moment(datetime.min).alias("changed_at"))
     terms = changes_to(updates, "new_account").drop("client")
     terms = terms.unionByName(stored, allowMissingColumns=True)
-    in_order = Sequences.of(updates.sparkSession, ["account"], ["changed_at"], terms.count())
     final = last_per_key(terms, ["account"], CHANGE_ORDER).selectExpr(
         "account", "valid_to AS final_valid_to"
     )
     effective = last_per_key(terms, ["account", "changed_at"], ["change_id"])
-    spans = in_order.with_neighbours(effective, ahead=["changed_at"]).select(
+    in_order = Sequences(Facts.computed(effective, Scale(terms)), ["account"], ["changed_at"])
+    spans = in_order.with_neighbours(ahead=["changed_at"]).select(
         "account",
         "valid_to",
         F.col("changed_at").alias("span_start"),
         F.coalesce("next_changed_at", moment(datetime.max)).alias("span_stop"),
     )
-    lapsing = materialize(
-        join_summary(spans.where(F.col("valid_to") < day_of("span_stop")), final, "account")
-    )
-    timeline = Timeline.of_spans(lapsing, "account", largest_group(lapsing, "account"))
-    owned = dated(bank.transactions).join(card_accounts(bank.cards), "card_num")
-    renewed = F.coalesce(~rules.after_last_day("final_valid_to"), F.lit(True))
+    latest = bank.transactions.agg(F.max("trans_date")).scalar()
+    lapsed = spans.where(F.col("valid_to") < day_of(F.least("span_stop", latest)))
+    lapsed = materialize(join_summary(lapsed, final, "account"))
+    timeline = Timeline.of_spans(lapsed, "account", largest_group(lapsed, "account"))
+    cards = join_summary(bank.cards, lapsed.select("account").distinct(), "account", "left_semi")
     return (
-        timeline.attach(owned, "trans_date", "inner")
-        .where(rules.after_last_day("valid_to"))
-        .select("trans_id", "trans_date", "account", "valid_to", renewed.alias("renewed_later"))
+        timeline.attach(with_accounts(dated(bank.transactions), cards), "inner")
+        .rows.where("date(trans_date) > valid_to")
+        .selectExpr(
+            "trans_id",
+            "trans_date",
+            "account",
+            "valid_to",
+            "nvl(final_valid_to >= date(trans_date), true) AS renewed_later",
+        )
         .distinct()
     )
 
@@ -153,31 +135,53 @@ def threshold_sweep(
     probe_chains: Sequence[int] = (3, 4, 5),
 ) -> DataFrame:
     """The hits and accounts of the two sequence rules under each setting, from one sort."""
-    settings = {
-        (3, minutes, 2): rules.is_city_change(timedelta(minutes=minutes))
-        for minutes in city_minutes
-    } | {
-        (4, minutes, chain): rules.is_probing(timedelta(minutes=minutes), chain)
-        for minutes in probe_minutes
-        for chain in probe_chains
-    }
-    timeline = terminal_timeline(bank.terminal_history, "terminal_city")
-
-    def link(rows: DataFrame) -> DataFrame:
-        placed = timeline.attach(rows.join(card_accounts(bank.cards), "card_num"), "trans_date")
-        return placed.select("account", *rules.OPERATION_ORDER, *rules.SEQUENCE_COLUMNS)
-
-    behind = [rules.places(), rules.attempts(max(probe_chains))]
-    counts = (
-        rules.in_account_order(bank.transactions, link, behind)
-        .where(rules.changes_city() | rules.lowers_rejected_amount())
-        .select("account", F.posexplode(F.array(*settings.values())).alias("setting", "hit"))
-        .where("hit")
-        .groupBy("setting")
-        .agg(F.count("*").alias("hits"), F.count_distinct("account").alias("accounts"))
-    )
-    listed = ", ".join(str((number, *setting)) for number, setting in enumerate(settings))
+    settings = [(3, minutes, 2) for minutes in city_minutes]
+    settings += [(4, minutes, chain) for minutes in probe_minutes for chain in probe_chains]
     every_setting = bank.transactions.sparkSession.sql(
-        f"VALUES {listed} AS settings (setting, fraud_type_id, limit_minutes, chain_length)"
+        f"VALUES {', '.join(map(str, settings))} AS (fraud_type_id, limit_minutes, chain_length)"
+    )
+
+    owned = with_accounts(dated(bank.transactions), bank.cards)
+    rows = with_cities(owned, bank.terminal_history, "left").select(
+        "account", *OPERATION_ORDER, *account_order.PLACE_COLUMNS, *account_order.ATTEMPT_COLUMNS
+    )
+    moves, descends = account_order.changes_city(), account_order.descends()
+    behind = [account_order.places(), account_order.attempts(max(probe_chains))]
+    starts = [F.lit(3), F.lit(2), F.when(moves, F.col("place_1.trans_date"))]
+    for chain in set(probe_chains):
+        start = F.when(is_approved() & descends, F.col(f"attempt_{chain - 1}.trans_date"))
+        starts += [F.lit(4), F.lit(chain), start]
+    rule = ["fraud_type_id", "chain_length"]
+    hits = (
+        with_predecessors(rows, behind, moves | descends)
+        .select("*", F.stack(F.lit(len(starts) // 3), *starts).alias(*rule, "start"))
+        .join(F.broadcast(every_setting), rule)
+        .where("trans_date - start <= limit_minutes * INTERVAL 1 MINUTE")
+        .select(*every_setting.columns, "account")
+    )
+    return (
+        hits.unionByName(every_setting, allowMissingColumns=True)
+        .groupBy(*every_setting.columns)
+        .agg(F.count("account").alias("hits"), F.count_distinct("account").alias("accounts"))
+    )
+
+
+def _visits_near_other_cities(bank: Bank, window: timedelta) -> DataFrame:
+    """Each client's placed operations, but only from stretches of time that have two cities.
+
+    Most clients stay in one city for days, and this spares their operations all the sorting.
+    A day's stretch begins one window before the day, so it holds all that its operations can
+    conflict with.
+    """
+    holders = card_holders(bank.cards, bank.accounts, bank.clients, "inner")
+    owned = dated(bank.transactions).join(holders.select("card_num", "client_id"), "card_num")
+    days = F.sequence(day_of("trans_date"), day_of(F.col("trans_date") + interval(window)))
+    visit = ["trans_id", "trans_date", "client_id"]
+    stretches = (
+        with_cities(owned, bank.terminal_history)
+        .where("terminal_city IS NOT NULL")
+        .select(*visit, F.col("terminal_city").alias("city"), F.explode(days).alias("day"))
     )
-    return every_setting.join(counts, "setting", "left").drop("setting").fillna(0)
+    spread = stretches.rows.groupBy("client_id", "day").agg(F.expr("min(city) < max(city) AS mixed"))
+    near = stretches.join(spread.where("mixed"), ["client_id", "day"])
+    return materialize(near.rows.select(*visit, "city").distinct())

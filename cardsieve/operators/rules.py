@@ -1,31 +1,44 @@
 """The five fraud checks and the four fraud types that they stand for.
 
 Three checks look at the holder's documents and judge an operation alone. Two look at an
-account's operations in order of time, then id. Each can run by itself, and `flag_operations`
-runs them all in one pass. Given a period, a check judges only the operations in it, but still
-sees their predecessors.
+account's operations in order. Each can run by itself, and `run_checks` runs them all on one
+sort. Given a period, a check judges only the operations in it, but still sees their predecessors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.payments import is_approved, is_debit, is_rejected
-from cardsieve.functions.times import day_of, within
+from cardsieve.functions.payments import is_debit
+from cardsieve.functions.times import day_of
+from cardsieve.operators.account_order import (
+    ATTEMPT_COLUMNS,
+    OPERATION_ORDER,
+    PLACE_COLUMNS,
+    attempts,
+    descends,
+    is_city_change,
+    is_probing,
+    places,
+    with_predecessors,
+)
+from cardsieve.operators.facts import Facts
+from cardsieve.operators.joins import is_small
 from cardsieve.operators.linking import (
     Bank,
     card_accounts,
     card_holders,
     dated,
     terminal_timeline,
+    with_accounts,
     with_bans,
+    with_cities,
 )
-from cardsieve.operators.sequences import Lookback, Sequences
 from cardsieve.period import Period
 
 # The fraud types: id, name in the report, and the checks of which any one makes a hit.
@@ -37,8 +50,13 @@ FRAUD_TYPES = (
 )
 CHECKS = tuple(check for _, _, checks in FRAUD_TYPES for check in checks)
 
-OPERATION_ORDER = ("trans_date", "trans_id")
-SEQUENCE_COLUMNS = ("has_version", "terminal_city", "oper_type", "oper_result", "amt")
+# The checks of an operation's documents, as SQL. A document without a last day never expires.
+DOCUMENTS = ("valid_to", "passport_valid_to", "banned")
+DOCUMENT_CHECKS = {
+    "passport_expired": "nvl(date(trans_date) > passport_valid_to, false)",
+    "passport_blocked": "nvl(banned, false)",
+    "contract_expired": "nvl(date(trans_date) > valid_to, false)",
+}
 
 
 @dataclass(frozen=True)
@@ -62,134 +80,58 @@ class Limits:
 STANDARD_LIMITS = Limits()
 
 
-def after_last_day(last_valid_day: str) -> Column:
-    """Whether the operation comes after a document's last valid day. Null never expires."""
-    return day_of("trans_date") > F.col(last_valid_day)
-
-
-def places() -> Lookback:
-    """Where the previous operation was; those without a terminal version are passed over."""
-    place = F.struct("trans_id", "trans_date", "terminal_city")
-    return Lookback("place", F.when(F.col("has_version"), place))
-
-
-def attempts(chain: int) -> Lookback:
-    """The debits before an operation that make a chain with it; other types are passed over."""
-    attempt = F.struct("trans_id", "trans_date", "amt", is_rejected().alias("rejected"))
-    return Lookback("attempt", F.when(is_debit(), attempt), chain - 1)
-
-
-def changes_city() -> Column:
-    return F.col("place.terminal_city") != F.col("place_1.terminal_city")
-
-
-def is_city_change(window: timedelta) -> Column:
-    return changes_city() & within("place_1.trans_date", "trans_date", window)
-
-
-def lowers_rejected_amount(steps_back: int = 0) -> Column:
-    """Whether the debit so many steps back asks for less than a rejected one just before it."""
-    earlier, later = _attempt(steps_back + 1), _attempt(steps_back)
-    return F.expr(f"{earlier}.rejected AND {earlier}.amt > {later}.amt")
-
-
-def is_probing(window: timedelta, chain: int) -> Column:
-    hit = is_approved() & within(f"{_attempt(chain - 1)}.trans_date", "trans_date", window)
-    for steps_back in range(chain - 1):
-        hit &= lowers_rejected_amount(steps_back)
-    return hit
-
-
-def account_sequences(transactions: DataFrame) -> Sequences:
-    spark = transactions.sparkSession
-    return Sequences.of(spark, ["account"], OPERATION_ORDER, transactions.count())
-
-
-def in_account_order(
-    transactions: DataFrame,
-    link: Callable[[DataFrame], DataFrame],
-    behind: Sequence[Lookback],
-    sequences: Sequences | None = None,
-) -> DataFrame:
-    """The operations that `link` makes of dated transactions, with their predecessors.
-
-    Copies of a transaction meet in their slice and are dropped there. Only if one id has so many
-    that they would swamp the slice do they get a shuffle of their own.
-    """
-    sequences = sequences or account_sequences(transactions)
-    rows = dated(transactions)
-    thinned = rows.distinct() if sequences.fills_a_slice(transactions, "trans_id") else rows
-    return sequences.with_neighbours(
-        link(thinned), behind, repeats=True, draw=lambda: link(sequences.sample(rows))
-    )
-
-
-def with_previous_place(
-    transactions: DataFrame, cards: DataFrame, terminal_history: DataFrame
-) -> DataFrame:
-    """Operations that have an account and a terminal version, with `place_1` before them."""
-    timeline = terminal_timeline(terminal_history, "terminal_city")
-
-    def link(rows: DataFrame) -> DataFrame:
-        placed = timeline.attach(rows.join(card_accounts(cards), "card_num"), "trans_date", "inner")
-        return placed.select("account", *OPERATION_ORDER, "has_version", "terminal_city")
-
-    return in_account_order(transactions, link, [places()])
-
-
-def with_previous_attempts(
-    transactions: DataFrame, cards: DataFrame, chain: int, sequences: Sequences | None = None
-) -> DataFrame:
-    """Debits that have an account, with `attempt_1` and so on before them."""
-
-    def link(rows: DataFrame) -> DataFrame:
-        debits = rows.where(is_debit()).join(card_accounts(cards), "card_num")
-        return debits.select("account", *OPERATION_ORDER, "oper_type", "oper_result", "amt")
-
-    return in_account_order(transactions, link, [attempts(chain)], sequences)
-
-
 def passport_expired(bank: Bank, period: Period | None = None) -> DataFrame:
     """Operations made after the last valid day of the client's passport."""
     holders = card_holders(bank.cards, bank.accounts, bank.clients, "inner")
-    return _document_hits(
-        _judged(bank.transactions, period),
-        holders,
-        after_last_day("passport_valid_to"),
-        ["client_id", "passport_valid_to"],
-    )
+    return _after_expiry(bank.during(period), holders, "client_id", "passport_valid_to")
 
 
 def passport_blocked(bank: Bank, period: Period | None = None) -> DataFrame:
     """Operations of clients with a listed passport, also those made before it was listed."""
+    shown = ("client_id", "passport_num", "entry_dt")
     banned = with_bans(bank.clients, bank.blacklist, "inner")
-    holders = card_holders(bank.cards, bank.accounts, banned, "inner")
-    return _document_hits(
-        _judged(bank.transactions, period),
-        holders,
-        F.col("banned"),
-        ["client_id", "passport_num", "entry_dt"],
-    )
+    cards = card_holders(bank.cards, bank.accounts, banned, "inner").select("card_num", *shown)
+    hits = dated(bank.during(period).transactions).join(cards, "card_num")
+    return hits.rows.select("trans_id", "trans_date", *shown).distinct()
 
 
 def contract_expired(bank: Bank, period: Period | None = None) -> DataFrame:
     """Operations made after the last valid day of the account's contract."""
     holders = card_accounts(bank.cards).join(bank.accounts, "account")
-    return _document_hits(
-        _judged(bank.transactions, period),
-        holders,
-        after_last_day("valid_to"),
-        ["account", "valid_to"],
-    )
+    return _after_expiry(bank.during(period), holders, "account", "valid_to")
 
 
 def city_changes(
     bank: Bank, period: Period | None = None, limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:
     """Operations made in another city too soon after the account's previous one."""
-    context = _context(bank.transactions, period, limits.city_window)
-    moves = with_previous_place(context, bank.cards, bank.terminal_history)
-    return _judged(moves.where(is_city_change(limits.city_window)), period).selectExpr(
+    context = _context(bank, period, limits.city_window)
+    return _judged(city_changes_among(visits(context), limits), period)
+
+
+def amount_probes(
+    bank: Bank, period: Period | None = None, limits: Limits = STANDARD_LIMITS
+) -> DataFrame:
+    """Approved debits that end a quick chain of rejected ones with falling amounts."""
+    context = _context(bank, period, limits.probe_window)
+    return _judged(amount_probes_among(debits(context), limits), period)
+
+
+def visits(bank: Bank) -> Facts:
+    """What the city check looks at: transactions with an account and a terminal version."""
+    placed = with_cities(with_accounts(dated(bank.transactions), bank.cards), bank.terminal_history)
+    return placed.select("account", *OPERATION_ORDER, *PLACE_COLUMNS)
+
+
+def debits(bank: Bank) -> Facts:
+    """What the probing check looks at: payments and withdrawals with an account."""
+    owned = with_accounts(dated(bank.transactions).where(is_debit()), bank.cards)
+    return owned.select("account", *OPERATION_ORDER, *ATTEMPT_COLUMNS)
+
+
+def city_changes_among(rows: Facts, limits: Limits) -> DataFrame:
+    hits = with_predecessors(rows, [places("trans_id")], is_city_change(limits.city_window))
+    return hits.selectExpr(
         "trans_id",
         "trans_date",
         "account",
@@ -200,86 +142,99 @@ def city_changes(
     )
 
 
-def amount_probes(
-    bank: Bank, period: Period | None = None, limits: Limits = STANDARD_LIMITS
-) -> DataFrame:
-    """Approved debits that end a quick chain of rejected ones with falling amounts."""
-    context = _context(bank.transactions, period, limits.probe_window)
-    debits = with_previous_attempts(context, bank.cards, limits.probe_chain)
-    first, second = _attempt(limits.probe_chain - 1), _attempt(limits.probe_chain - 2)
-    hits = debits.where(is_probing(limits.probe_window, limits.probe_chain))
-    return _judged(hits, period).selectExpr(
+def amount_probes_among(rows: Facts, limits: Limits) -> DataFrame:
+    chain = limits.probe_chain
+    descending = with_predecessors(rows, [attempts(chain)], descends())
+    return descending.where(is_probing(limits.probe_window, chain)).selectExpr(
         "trans_id",
         "trans_date",
         "account",
         "amt",
-        f"{first}.trans_id AS first_trans_id",
-        f"{first}.amt AS first_amt",
-        f"{second}.amt AS second_amt",
+        f"attempt_{chain - 1}.trans_id AS first_trans_id",
+        f"attempt_{chain - 1}.amt AS first_amt",
+        f"attempt_{chain - 2}.amt AS second_amt" if chain > 2 else "amt AS second_amt",
     )
 
 
-def document_flags() -> dict[str, Column]:
-    """The three document checks, for operations joined to `documented_holders`."""
-    return {
-        "passport_expired": _holds(after_last_day("passport_valid_to")),
-        "passport_blocked": _holds(F.col("banned")),
-        "contract_expired": _holds(after_last_day("valid_to")),
-    }
+def documented_holders(bank: Bank, *columns: str) -> DataFrame:
+    """The cards that have an account, with `DOCUMENTS` and any further columns of the holder."""
+    clients = with_bans(bank.clients, bank.blacklist)
+    holders = card_holders(card_accounts(bank.cards), bank.accounts, clients)
+    return holders.select("card_num", "account", *DOCUMENTS, *columns)
 
 
-def documented_holders(bank: Bank) -> DataFrame:
-    return card_holders(bank.cards, bank.accounts, with_bans(bank.clients, bank.blacklist))
+def with_documents(bank: Bank, *columns: str, how: str = "inner") -> Facts:
+    """The dated transactions with their `documented_holders`; inner drops those without one."""
+    return dated(bank.transactions).join(documented_holders(bank, *columns), "card_num", how)
 
 
-def flag_operations(
-    bank: Bank,
+def run_checks(
+    owned: Facts,
+    terminal_history: DataFrame,
     columns: Sequence[str] = (),
-    period: Period | None = None,
     limits: Limits = STANDARD_LIMITS,
-    documents: bool = True,
+    keep_clean: bool = False,
 ) -> DataFrame:
-    """One row per operation with its `account`, one flag per check, and `flagged` for any.
+    """The flagged operations, or all, each once with `account`, one flag per check and `flagged`.
 
-    `columns` names further columns of the transaction, its holder or its terminal version.
-    Without `documents`, only the sequence checks run, and only cards and terminals are read.
+    `owned` are dated transactions with their account. The document checks run if they have the
+    `DOCUMENTS` too. `columns` names further columns of theirs or of the terminal version.
     """
-    holders = documented_holders(bank) if documents else card_accounts(bank.cards)
-    judged_alone = document_flags() if documents else {}
-    version = {"terminal_city", *columns} & set(bank.terminal_history.columns)
-    timeline = terminal_timeline(bank.terminal_history, *sorted(version))
-    kept = list(dict.fromkeys(["trans_id", "trans_date", "account", *columns]))
-
-    def link(rows: DataFrame) -> DataFrame:
-        owned = rows.join(holders, "card_num", "left").withColumns(judged_alone)
-        placed = timeline.attach(owned, "trans_date")
-        return placed.select(*dict.fromkeys([*kept, *judged_alone, *SEQUENCE_COLUMNS]))
-
-    context = _context(bank.transactions, period, limits.lookback)
-    ordered = in_account_order(context, link, [places(), attempts(limits.probe_chain)])
-    has_account = F.col("account").isNotNull()
-    in_sequence = {
-        "city_change": _holds(has_account & is_city_change(limits.city_window)),
-        "amount_probing": _holds(has_account & is_probing(limits.probe_window, limits.probe_chain)),
+    has_documents = set(DOCUMENTS) <= set(owned.rows.columns)
+    alone = DOCUMENT_CHECKS if has_documents else {}
+    kept = dict.fromkeys(["trans_id", "trans_date", "account", *columns])
+    version = sorted({"terminal_city", *columns} & set(terminal_history.columns))
+    placed = terminal_timeline(terminal_history, *version).attach(owned)
+    narrow = placed.select(
+        *dict.fromkeys([*kept, *PLACE_COLUMNS, *ATTEMPT_COLUMNS]),
+        *[F.expr(f"{condition} AS {check}") for check, condition in alone.items()],
+    )
+
+    in_order = {
+        "city_change": is_city_change(limits.city_window),
+        "amount_probing": is_probing(limits.probe_window, limits.probe_chain),
     }
-    checks = [*judged_alone, *in_sequence]
-    return (
-        _judged(ordered, period)
-        .withColumns(in_sequence)
-        .select(*kept, *checks, F.expr(" OR ".join(checks)).alias("flagged"))
+    suspect = in_order["city_change"] | descends() | F.expr(" OR ".join(["false", *alone]))
+    behind = [places(), attempts(limits.probe_chain)]
+    has_account = F.expr("account IS NOT NULL")
+    checks = [*alone, *in_order]
+    rows = (
+        with_predecessors(narrow, behind, None if keep_clean else suspect)
+        .withColumns({name: (has_account & hit).eqNullSafe(True) for name, hit in in_order.items()})
+        .selectExpr(*kept, *checks, f"{' OR '.join(checks)} AS flagged")
     )
+    return rows if keep_clean else rows.where("flagged")
+
+
+def flag_operations(bank: Bank, columns: Sequence[str] = (), documents: bool = True) -> DataFrame:
+    """Every operation as `run_checks` gives it; without `documents`, by the sequence checks."""
+    if documents:
+        owned = with_documents(bank, how="left")
+    else:
+        owned = with_accounts(dated(bank.transactions), bank.cards, "left")
+    return run_checks(owned, bank.terminal_history, columns, keep_clean=True)
 
 
 def is_hit(fraud_type_id: int) -> Column:
-    """Whether a row of `flag_operations` is a hit of the type."""
+    """Whether a row of `run_checks` is a hit of the type."""
     checks = next(checks for type_id, _, checks in FRAUD_TYPES if type_id == fraud_type_id)
     return F.expr(" OR ".join(checks))
 
 
-def hit_types() -> Column:
-    """The ascending fraud type ids of a row of `flag_operations`."""
-    one_or_zero = [is_hit(type_id).cast("int") * type_id for type_id, _, _ in FRAUD_TYPES]
-    return F.array_remove(F.array(*one_or_zero), 0)
+def hits_among(
+    owned: Facts,
+    terminal_history: DataFrame,
+    columns: Sequence[str] = (),
+    limits: Limits = STANDARD_LIMITS,
+) -> DataFrame:
+    """One row per operation and fraud type, for transactions that have their documents."""
+    types = [f"if({' OR '.join(checks)}, {type_id}, 0)" for type_id, _, checks in FRAUD_TYPES]
+    return run_checks(owned, terminal_history, columns, limits).selectExpr(
+        "trans_id",
+        "trans_date",
+        f"explode(array_remove(array({', '.join(types)}), 0)) AS fraud_type_id",
+        *columns,
+    )
 
 
 def find_hits(
@@ -288,33 +243,27 @@ def find_hits(
     period: Period | None = None,
     limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
-    """One row per operation and fraud type, with further `columns` as in `flag_operations`."""
-    flagged = flag_operations(bank, columns, period, limits).where("flagged")
-    return flagged.select(
-        "trans_id", "trans_date", F.explode(hit_types()).alias("fraud_type_id"), *columns
-    )
+    """One row per operation and fraud type, with further `columns` as in `run_checks`."""
+    context = _context(bank, period, limits.lookback)
+    hits = hits_among(with_documents(context), context.terminal_history, columns, limits)
+    return _judged(hits, period)
 
 
-def _document_hits(
-    transactions: DataFrame, holders: DataFrame, condition: Column, columns: Sequence[str]
-) -> DataFrame:
+def _after_expiry(bank: Bank, holders: DataFrame, owner: str, last_day: str) -> DataFrame:
     """Copies are dropped after the check, so only the hits are shuffled for it."""
-    hits = dated(transactions).join(holders, "card_num").where(condition)
-    return hits.select("trans_id", "trans_date", *columns).distinct()
+    cards = holders.select("card_num", owner, last_day)
+    if not is_small(cards):
+        today = bank.transactions.agg(day_of(F.max("trans_date"))).scalar()
+        cards = cards.where(F.col(last_day) < today)
+    expired = f"date(trans_date) > {last_day}"
+    hits = dated(bank.transactions).join(cards, "card_num", condition=expired)
+    return hits.rows.select("trans_id", "trans_date", owner, last_day).distinct()
 
 
-def _attempt(steps_back: int) -> str:
-    return f"attempt_{steps_back}" if steps_back else "attempt"
-
-
-def _holds(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
+def _context(bank: Bank, period: Period | None, lookback: timedelta) -> Bank:
+    """Spark does not push a time filter below a window, so the scans get their own."""
+    return bank.during(period and period.with_lookback(lookback))
 
 
 def _judged(rows: DataFrame, period: Period | None) -> DataFrame:
     return rows.where(period.holds("trans_date")) if period else rows
-
-
-def _context(transactions: DataFrame, period: Period | None, lookback: timedelta) -> DataFrame:
-    """Spark does not push a time filter below a window, so the scan gets its own."""
-    return _judged(transactions, period and period.with_lookback(lookback))

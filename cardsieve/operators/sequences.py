@@ -8,140 +8,132 @@ slice. What a slice needs from the rest of its sequence is handed to it:
 * for neighbours, copies of the rows just before it;
 * for running totals, one total of all earlier slices.
 
-The sample only decides where the cuts fall. Results are exact for any sample, and the rows are
-shuffled once, as for a plain window.
+Results are exact for any sample, and the rows are shuffled once, as for a plain window. All that
+is broadcast has one or two rows per slice, and there are at most about `facts.MAX_SLICES`.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsieve.operators.keyed import join_null_safe, largest_group
+from cardsieve.operators.facts import Facts
+from cardsieve.operators.joins import join_on
 from cardsieve.scratch import materialize
 
-SLICE_ROWS_SETTING = "spark.cardsieve.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+# A row finds its slice in steps, in each of which it is compared with at most so many ranges.
+RANGES_PER_STEP = 16
 
-# Slices grow rather than exceed this number, which bounds the sample and the broadcast cuts.
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 32
-SAMPLE_SEED = 1
+# `monotonically_increasing_id` keeps the task's number above so many bits of row number.
+ROW_BITS = 33
 
 
 @dataclass(frozen=True, eq=False)
 class Lookback:
-    """Asks for `value` as column `name`, and for `name_1` up to `name_<depth>`.
+    """Asks for the `depth` nearest non-null values of `value` among a row's earlier rows.
 
-    Those are its nearest non-null values among the earlier rows. Rules that look at different
-    kinds of rows can thus share one sort.
+    Rules that look at different kinds of rows can thus share one sort.
     """
 
     name: str
     value: Column
     depth: int = 1
 
-    @property
-    def reach(self) -> str:
-        return f"_reach_{self.name}"
-
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows taken per `keys` in ascending `order`; nulls are ordinary values that sort first.
-
-    `size` is about the most rows there can be, usually the count of the table that they come
-    from. Rows that would not even fill two slices of `slice_rows` are left uncut.
-    """
+    """Rows taken per `keys` in ascending `order`; nulls are ordinary values that sort first."""
 
+    facts: Facts
     keys: Sequence[str]
     order: Sequence[str]
-    size: int
-    slice_rows: int
 
-    @classmethod
-    def of(
-        cls, spark: SparkSession, keys: Sequence[str], order: Sequence[str], size: int
-    ) -> Sequences:
-        """Sequences with the slice size that the session asks for."""
-        wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        return cls(keys, order, size, max(wanted, math.ceil(size / MAX_SLICES)))
+    def of(self, rows: DataFrame, **changes: Sequence[str]) -> Sequences:
+        """The same sequences, or with other `keys` or `order`, over rows computed from these."""
+        return replace(self, facts=Facts.computed(rows, self.facts.scale), **changes)
 
     def with_neighbours(
-        self,
-        rows: DataFrame,
-        behind: Sequence[Lookback] = (),
-        ahead: Sequence[str] = (),
-        repeats: bool = False,
-        draw: Callable[[], DataFrame] | None = None,
+        self, behind: Sequence[Lookback] = (), ahead: Sequence[str] = ()
     ) -> DataFrame:
-        """Add values of earlier and later rows. `order` must tell a key's distinct rows apart.
+        """Add values of earlier and later rows. `order` must tell a key's rows apart.
 
-        `ahead=["x"]` adds `next_x`, the `x` of the directly following row. With `repeats`,
-        copies of a row are dropped on the way, at no further shuffle.
+        A lookback adds its value as `name`, and the earlier ones as `name_1`, `name_2` and so
+        on. `ahead=["x"]` adds `next_x`, the `x` of the directly following row.
+        """
+
+        def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            before = {
+                f"{look.name}_{distance}": earlier(look.name, distance, window)
+                for look in behind
+                for distance in range(1, look.depth + 1)
+            }
+            return rows.withColumns(before | {f"next_{x}": F.lead(x).over(window) for x in ahead})
 
-        `draw()` returns what `sample(rows)` would, where the caller can get that without
-        computing all rows. Otherwise the rows are stored first and sampled there.
+        return self.windowed(look_around, behind, bool(ahead))
+
+    def windowed(
+        self,
+        compute: Callable[[DataFrame, WindowSpec], DataFrame],
+        behind: Sequence[Lookback],
+        looks_ahead: bool = False,
+    ) -> DataFrame:
+        """What `compute(rows, window)` gives over whole sequences.
+
+        It may add columns and drop rows. It finds each lookback's value under its name, and must
+        look no further back than they ask, nor further ahead than one row.
         """
-        if not self.is_cut:
-            return self._look_around(rows, [], behind, ahead, repeats)
-
-        if draw is None:
-            rows = materialize(rows)
-        sample = draw() if draw else self.sample(rows)
-        cuts = self._cut_points(sample.distinct() if repeats else sample, behind)
-        located = self._locate(rows, cuts, [look.reach for look in behind])
-
-        # A cut is a real row that opens its slice, so it is all that the slice before needs to
-        # look ahead. A row also goes to each later slice whose reach it lies in.
-        home = F.col("_cuts_passed")
-        first = home - F.col("_on_cut").cast("int") if ahead else home
-        last = home
+        rows, values = self.facts.rows, {look.name: look.value for look in behind}
+        slices, last = self._slices(behind)
+        if not last:
+            gathered, window = self._gather(rows)
+            return compute(gathered.withColumns(values), window).drop("_hash")
+
+        # A slice opens with a real row, which is all that the one before needs to look ahead.
+        home = F.col("_home")
+        first = home - F.col("_on_cut").cast("int") if looks_ahead else home
+        final = home
         for look in behind:
-            last = F.greatest(last, F.when(look.value.isNotNull(), F.col(f"{look.reach}_passed")))
-        copies = located.select(
-            *rows.columns, home, F.explode(F.sequence(first, last)).alias("_slice")
-        )
-        return (
-            self._look_around(copies, ["_slice"], behind, ahead, repeats)
-            .where(F.col("_slice") == home)
-            .drop("_slice", "_cuts_passed")
+            needed = look.value.isNotNull() & F.expr(f"nvl(_at >= _from_{look.name}, true)")
+            final = F.greatest(final, F.when(needed, F.col(f"_until_{look.name}")))
+        copies = self._locate(slices, last).select(
+            *rows.columns, home, F.explode(F.sequence(first, final)).alias("_slice")
         )
+        gathered, window = self._gather(copies, "_slice")
+        computed = compute(gathered.withColumns(values), window)
+        return computed.where("_slice = _home").drop("_hash", "_slice", "_home")
 
     def with_running(
-        self,
-        rows: DataFrame,
-        sums: Mapping[str, Column] | None = None,
-        maxima: Mapping[str, Column] | None = None,
+        self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Add sums and maxima over each row, its earlier rows and all rows equal in `order`."""
+        rows = self.facts.rows
         measures = {name: (F.sum, _add, value) for name, value in (sums or {}).items()}
         measures |= {name: (F.max, F.greatest, value) for name, value in (maxima or {}).items()}
-        if not self.is_cut:
-            window = self._window()
-            return rows.withColumns(
-                {name: total(value).over(window) for name, (total, _, value) in measures.items()}
-            )
+        totals = {name: total(value) for name, (total, _, value) in measures.items()}
 
-        # Even zones lie between two cuts. An odd zone is the rows equal to a cut, however many:
-        # they all get the same totals, so they need no sort and may be scattered.
-        rows = materialize(rows)
-        cuts = materialize(self._cut_points(self.sample(rows), ()))
-        zoned = self._locate(rows, cuts, []).withColumn(
-            "_zone", 2 * F.col("_cuts_passed") - F.col("_on_cut").cast("int")
-        )
-        on_cut = F.col("_zone") % 2 == 1
+        def run(rows: DataFrame, *parts: str) -> DataFrame:
+            gathered, window = self._gather(rows, *parts)
+            running = {name: total.over(window) for name, total in totals.items()}
+            return gathered.withColumns(running).drop("_hash")
+
+        slices, last = self._slices(())
+        if not last:
+            return run(rows)
 
+        # Even zones lie between two cuts. An odd zone is the rows equal to a cut, however many:
+        # they all get the same totals, so they may be scattered over the tasks.
+        zoned = self._locate(slices, last).withColumn("_zone", F.expr("2 * _home - int(_on_cut)"))
+        on_cut = F.expr("_zone % 2 = 1")
         through = Window.partitionBy(*self.keys).orderBy("_zone")
         before = through.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            zoned.where("_has_cuts")
+            zoned.where("_start IS NOT NULL OR _stop IS NOT NULL")
             .groupBy(*self.keys, "_zone")
-            .agg(*[total(value).alias(name) for name, (total, _, value) in measures.items()])
+            .agg(*[total.alias(name) for name, total in totals.items()])
             .select(
                 *self.keys,
                 "_zone",
@@ -153,127 +145,111 @@ class Sequences:
                 ],
             )
         )
-
-        scattered = zoned.select(
-            *rows.columns, "_zone", F.when(on_cut, F.hash(*rows.columns)).alias("_salt")
-        )
-        window = self._window("_zone", "_salt")
-        local = scattered.withColumns(
-            {name: total(value).over(window) for name, (total, _, value) in measures.items()}
-        )
-        return join_null_safe(local, F.broadcast(carried), [*self.keys, "_zone"], "left").select(
-            *rows.columns,
-            *[
-                merge(F.col(f"_carried_{name}"), F.when(~on_cut, F.col(name))).alias(name)
-                for name, (_, merge, _) in measures.items()
-            ],
+        salt = F.when(on_cut, F.hash(*rows.columns)).alias("_salt")
+        local = run(zoned.select(*rows.columns, "_zone", salt), "_zone", "_salt")
+        merged = {
+            name: merge(F.col(f"_carried_{name}"), F.when(~on_cut, F.col(name)))
+            for name, (_, merge, _) in measures.items()
+        }
+        return (
+            join_on(local, F.broadcast(carried), [*self.keys, "_zone"], "left", match_nulls=True)
+            .withColumns(merged)
+            .drop("_zone", "_salt", *[f"_carried_{name}" for name in measures])
         )
 
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+    def numbered(self, name: str) -> DataFrame:
         """Number each key's rows from 1. `order` must be unique within a key."""
-        return self.with_running(rows, sums={name: F.lit(1)})
-
-    def sample(self, rows: DataFrame) -> DataFrame:
-        """A few rows for every slice."""
-        return rows.sample(self._samples_per_slice / self.slice_rows, SAMPLE_SEED)
+        return self.with_running(sums={name: F.lit(1)})
 
-    def fills_a_slice(self, rows: DataFrame, column: str) -> bool:
-        """Whether, going by a sample, one value of the column has rows for a slice or more."""
-        return self.is_cut and largest_group(self.sample(rows), column) >= SAMPLES_PER_SLICE
+    def _gather(self, rows: DataFrame, *parts: str) -> tuple[DataFrame, WindowSpec]:
+        """Sorting by a hash first is faster than by keys that all begin with the same digits."""
+        keys = [*self.keys, *parts]
+        gathered = rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
+        return gathered, Window.partitionBy("_hash", *keys).orderBy(*self.order)
 
-    @property
-    def is_cut(self) -> bool:
-        return self.size >= 2 * self.slice_rows
+    def _slices(self, behind: Sequence[Lookback]) -> tuple[DataFrame | None, int | None]:
+        """The slices of the long sequences, numbered per key from 0, and the highest number.
 
-    @property
-    def _samples_per_slice(self) -> int:
-        return min(SAMPLES_PER_SLICE, self.slice_rows)
-
-    def _window(self, *parts: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *parts).orderBy(*self.order)
-
-    def _look_around(
-        self,
-        rows: DataFrame,
-        parts: Sequence[str],
-        behind: Sequence[Lookback],
-        ahead: Sequence[str],
-        repeats: bool,
-    ) -> DataFrame:
-        window = self._window(*parts)
-        earlier = {
-            f"{look.name}_{distance}": _earlier(look.name, distance, window)
-            for look in behind
-            for distance in range(1, look.depth + 1)
-        }
-        later = {f"next_{name}": F.lead(name).over(window) for name in ahead}
-        if repeats:
-            rows = rows.repartition(*self.keys, *parts).distinct()
-        return rows.withColumns({look.name: look.value for look in behind}).withColumns(
-            earlier | later
-        )
-
-    def _cut_points(self, sample: DataFrame, behind: Sequence[Lookback]) -> DataFrame:
-        """One row per long sequence, with its sorted cuts and how far back each has to reach.
-
-        A cut's reach is the sampled row from which on enough non-null values are known to
-        precede it. It is null, for the start of the sequence, if the sample has too few.
+        A slice holds the positions from `_start` up to but excluding `_stop`; null is no bound.
+        For a lookback, later slices up to `_until` may need its rows from `_from` on. Beyond
+        these two, the sample has shown enough values in between.
         """
-        window = self._window()
-        position = F.struct(*self.order)
-        marked = sample.select(
-            *self.keys,
-            *self.order,
-            *[F.when(look.value.isNotNull(), position).alias(look.name) for look in behind],
-        )
-        reaches = {look.reach: _earlier(look.name, look.depth, window) for look in behind}
-        ranked = marked.withColumns(
-            {"_cuts": position, "_rank": F.row_number().over(window), **reaches}
+        if not self.facts.scale.is_large:
+            return None, None
+        sample, per_slice = self.facts.sample, self.facts.scale.samples_per_slice
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        rank = F.row_number().over(window) - 1
+        ranked = (sample.distinct() if behind else sample).withColumns(
+            {
+                "_at": F.struct(*self.order),
+                "_home": (rank / per_slice).cast("int"),
+                "_opens": rank % per_slice == 0,
+            }
         )
-        return (
-            ranked.where(F.col("_rank") % self._samples_per_slice == 0)
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_set(F.struct("_cuts", *reaches))).alias("_points"))
-            .select(*self.keys, *[f"_points.{name}" for name in ("_cuts", *reaches)])
+        last = F.max("_home").over(Window.partitionBy(*self.keys))
+        reaches = {}
+        for look in behind:
+            mark = f"_{look.name}"
+            ranked = ranked.withColumn(mark, F.when(look.value.isNotNull(), F.struct("_at", "_home")))
+            enough = F.expr(f"lead({mark}._home, {look.depth}) IGNORE NULLS").over(window)
+            reaches[f"_from{mark}"] = earlier(f"{mark}._at", look.depth, window)
+            reaches[f"_until{mark}"] = F.coalesce(enough, last)
+        in_turn = Window.partitionBy(*self.keys).orderBy("_home")
+        slices = materialize(
+            ranked.withColumns(reaches)
+            .where("_opens")
+            .select(
+                *self.keys,
+                "_home",
+                F.expr("if(_home > 0, _at, NULL) AS _start"),
+                F.lead("_at").over(in_turn).alias("_stop"),
+                *[F.lead(name).over(in_turn).alias(name) for name in reaches],
+            )
+            .where("_start IS NOT NULL OR _stop IS NOT NULL")
         )
+        return slices, slices.agg(F.max("_home")).first()[0]
 
-    def _locate(self, rows: DataFrame, cuts: DataFrame, reaches: Sequence[str]) -> DataFrame:
-        """Count, by binary search, the cuts and reaches at or before each row."""
-        arrays = ["_cuts", *reaches]
-        found = join_null_safe(rows, F.broadcast(cuts), self.keys, "left").withColumns(
-            {"_at": F.struct(*self.order), **{f"{array}_passed": F.lit(0) for array in arrays}}
-        )
-        for bit in reversed(range((2 * self.size // self.slice_rows).bit_length())):
-            found = found.withColumns(
-                {f"{array}_passed": _search_step(array, 1 << bit) for array in arrays}
-            )
-        return found.withColumns(
-            {
-                "_has_cuts": F.col("_cuts").isNotNull(),
-                "_on_cut": F.expr("get(_cuts, _cuts_passed - 1) <=> _at"),
-            }
-        ).drop("_at", *arrays)
+    def _locate(self, slices: DataFrame, last: int) -> DataFrame:
+        """Give each row its slice, or `_home` 0 if its sequence is not cut.
 
+        `_page` leads a row from a range of many slices to the narrower ranges within it.
+        """
+        steps = [slices]
+        while True:
+            steps[0] = steps[0].withColumn("_page", F.expr(f"int(_home / {RANGES_PER_STEP})"))
+            last //= RANGES_PER_STEP
+            if not last:
+                break
+            wider = steps[0].groupBy(*self.keys, "_page").agg(
+                F.min_by("_start", "_home").alias("_start"), F.max_by("_stop", "_home").alias("_stop")
+            )
+            steps.insert(0, wider.withColumnRenamed("_page", "_home"))
 
-def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, with at least one slice for every core."""
-    spark = rows.sparkSession
-    rows = rows.withColumn("_all", F.lit(0))
-    size = rows.count()
-    slices = max(2, spark.sparkContext.defaultParallelism, size // DEFAULT_SLICE_ROWS)
-    whole = Sequences(["_all"], order, size, max(1, size // min(slices, MAX_SLICES)))
-    return whole.numbered(rows, name).drop("_all")
+        rows = self.facts.rows.withColumns({"_at": F.struct(*self.order), "_home": F.lit(0)})
+        holds = "nvl(_start <= _at, true) AND nvl(_at < _stop, true)"
+        for ranges in steps:
+            paged = rows.drop("_start", "_stop").withColumnRenamed("_home", "_page")
+            keys = [*self.keys, "_page"]
+            rows = join_on(paged, F.broadcast(ranges), keys, "left", holds, match_nulls=True)
+        return rows.withColumns({"_home": F.expr("nvl(_home, 0)"), "_on_cut": F.expr("_at <=> _start")})
 
 
-def _earlier(column: str, distance: int, window: WindowSpec) -> Column:
+def earlier(column: str, distance: int, window: WindowSpec) -> Column:
+    """The non-null value that lies so many non-null values back."""
     return F.expr(f"lag({column}, {distance}) IGNORE NULLS").over(window)
 
 
-def _search_step(array: str, stride: int) -> Column:
-    """Pass `stride` more elements if the last of them is null or not after the row."""
-    further = f"{array}_passed + {stride}"
-    reached = f"{further} <= size({array}) AND nvl(get({array}, {further} - 1) <= _at, true)"
-    return F.expr(f"if({reached}, {further}, {array}_passed)")
+def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 without gaps. Each task of a sort numbers its own share.
+
+    Those numbers are stored at once, and then only one count per task has to be collected.
+    """
+    stored = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    task = f"int(shiftright({name}, {ROW_BITS}))"
+    counts = dict(stored.groupBy(F.expr(task)).count().collect())
+    firsts = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=1)
+    first = f"array({', '.join(map(str, firsts))})[{task}]"
+    return stored.withColumn(name, F.expr(f"{first} + {name} % {1 << ROW_BITS}"))
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import OPEN_END, day_array, day_of, midnight, moment, version_end
 from cardsieve.operators.conform import DELIVERY_ORDER, conform_terminals, valid
-from cardsieve.operators.keyed import calendar_days, first_per_key, join_summary, last_per_key
+from cardsieve.operators.joins import join_summary
+from cardsieve.operators.keyed import calendar_days, first_per_key, last_per_key
 from cardsieve.schemas import TERMINAL_ATTRIBUTES, TERMINAL_VERSION
+from cardsieve.scratch import materialize
 
 
 def is_open() -> Column:
@@ -75,7 +77,7 @@ def apply_snapshots(history: DataFrame, raw: DataFrame, days: Sequence[date]) ->
     history = history.select(*TERMINAL_VERSION)
     if not days:
         return history.distinct()
-    new = _new_versions(current_versions(history), raw, days)
+    new = materialize(_new_versions(current_versions(history), raw, days))
     first_new = new.groupBy("terminal_id").agg(F.min("effective_from").alias("superseded_at"))
     end = F.when(is_open(), version_end("superseded_at")).otherwise(F.col("effective_to"))
     old = join_summary(history.distinct(), first_new, "terminal_id", "left")

@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.keyed import join_summary
+from cardsieve.operators.facts import Facts, Scale
+from cardsieve.operators.joins import join_summary
 from cardsieve.operators.sequences import Sequences
 from cardsieve.scratch import materialize
 
@@ -36,14 +38,11 @@ class Timeline:
         levels = []
         while longest > page:
             page_no = f"_page_{len(levels)}"
-            spans = materialize(spans)
-            in_order = Sequences.of(spans.sparkSession, [key], ["span_start"], spans.count())
-            numbered = in_order.numbered(spans, page_no)
+            numbered = Sequences(Facts(materialize(spans)), [key], ["span_start"]).numbered(page_no)
             paged = materialize(numbered.withColumn(page_no, F.ceil(F.col(page_no) / page)))
             levels.append(([key, page_no], paged))
-            spans = (
-                paged.groupBy(key, page_no)
-                .agg(F.min("span_start").alias("span_start"), F.max("span_stop").alias("span_stop"))
+            spans = paged.groupBy(key, page_no).agg(
+                F.min("span_start").alias("span_start"), F.max("span_stop").alias("span_stop")
             )
             longest = math.ceil(longest / page)
         return cls([([key], spans), *reversed(levels)])
@@ -57,18 +56,12 @@ class Timeline:
         resolve = _resolve_per_key if longest <= page else _resolve_by_blocks
         return cls.of_spans(resolve(versions, key), key, 2 * longest, page)
 
-    def attach(self, facts: DataFrame, time: str, how: str = "left") -> DataFrame:
-        """Add the columns of the span that holds each fact's time; `how` is left or inner."""
+    def attach(self, facts: Facts, how: str = "left") -> Facts:
+        """Add the columns of the span that holds each `trans_date`; `how` is left or inner."""
+        holds = "span_start <= trans_date AND trans_date < span_stop"
         for keys, spans in self.levels:
-            renamed = {key: f"_span_{key}" for key in keys}
-            holds = [
-                *[F.col(key) == F.col(other) for key, other in renamed.items()],
-                F.col("span_start") <= F.col(time),
-                F.col(time) < F.col("span_stop"),
-            ]
-            facts = facts.join(spans.withColumnsRenamed(renamed), holds, how).drop(
-                "span_start", "span_stop", *renamed.values(), *keys[1:]
-            )
+            spent = ("span_start", "span_stop", *keys[1:])
+            facts = facts.join(spans, keys, how, holds).transform(methodcaller("drop", *spent))
         return facts
 
 
@@ -77,20 +70,16 @@ def _state_columns(versions: DataFrame, key: str) -> list[str]:
 
 
 def _resolve_per_key(versions: DataFrame, key: str) -> DataFrame:
-    """Find the winner between each two neighbouring edges, for keys with at most a page.
-
-    The key travels inside the version, so the spans are shuffled anew for the lookup and Spark
-    can split the facts of a hot key.
-    """
+    """Find the winner between each two neighbouring edges, for keys with at most a page."""
     state = _state_columns(versions, key)
     gathered = versions.groupBy(key).agg(
-        F.collect_set(F.struct("span_start", "span_stop", key, *state)).alias("versions")
+        F.collect_set(F.struct("span_start", "span_stop", *state)).alias("versions")
     )
+    edges = F.sort_array(F.array_union("versions.span_start", "versions.span_stop"))
     return (
-        gathered.selectExpr(
-            "versions", "sort_array(array_union(versions.span_start, versions.span_stop)) AS edges"
-        )
+        gathered.withColumn("edges", edges)
         .selectExpr(
+            key,
             """inline(transform(edges, (edge, i) -> struct(
                 edge AS span_start,
                 get(edges, i + 1) AS span_stop,
@@ -98,7 +87,7 @@ def _resolve_per_key(versions: DataFrame, key: str) -> DataFrame:
                     AS winner)))"""
         )
         .where("winner IS NOT NULL")
-        .select("span_start", "span_stop", *[f"winner.{name}" for name in (key, *state)])
+        .select(key, "span_start", "span_stop", *[f"winner.{name}" for name in state])
     )
 
 
@@ -111,12 +100,11 @@ def _resolve_by_blocks(versions: DataFrame, key: str) -> DataFrame:
     """
     versions = materialize(versions.distinct())
     edges = versions.select(key, F.explode(F.array("span_start", "span_stop")).alias("edge"))
-    size = 2 * versions.count()
-    in_order = Sequences.of(versions.sparkSession, [key], ["edge"], size)
-    stretches = materialize(
-        in_order.with_neighbours(in_order.numbered(edges.distinct(), "number"), ahead=["edge"])
-    )
-    level = F.explode(F.sequence(F.lit(0), F.lit(size.bit_length())))
+    scale = Scale(edges)
+    in_order = Sequences(Facts.computed(edges.distinct(), scale), [key], ["edge"])
+    numbered = in_order.of(in_order.numbered("number"))
+    stretches = materialize(numbered.with_neighbours(ahead=["edge"]))
+    level = F.explode(F.sequence(F.lit(0), F.lit(scale.rows.bit_length())))
 
     def number_of(edge: str, name: str) -> DataFrame:
         return stretches.select(key, F.col("edge").alias(edge), F.col("number").alias(name))

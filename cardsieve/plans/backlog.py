@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.concurrency import concurrently
 from cardsieve.operators.keyed import calendar_days
 from cardsieve.period import Period
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.plans.reporting import extend_ledger, replace_report
 from cardsieve.schemas import TRANSACTIONS_FEED
 from cardsieve.scratch import scratch_scope
-from cardsieve.sources.warehouse import Warehouse
+from cardsieve.sources.warehouse import Change, Warehouse
 
+LOADED_MARK = "backlog_loaded_through"
 FINISHED_MARK = "backlog_finished_through"
 
 
@@ -25,23 +28,35 @@ def catch_up(
     """Make one run for each date of the transactions feed not finished yet; return those dates.
 
     A run loads all feeds up to its date, then rebuilds the last transaction day, stamped with
-    the next morning. It is published as one change with the mark that its date is finished, so
-    after a stop the next call goes on from there.
+    the next morning. Both steps record their date with their rows, so after a stop the next call
+    goes on from there.
+
+    The next date is loaded while one is searched. The search reads the version that it opened
+    and is published first, so it never sees those rows, not even after a stop.
     """
-    finished = warehouse.current().marks.get(FINISHED_MARK)
-    done = date.fromisoformat(finished) if finished else None
+    finished = warehouse.current().marks.get(FINISHED_MARK, "")
     days = calendar_days(feeds[TRANSACTIONS_FEED], "file_date")
-    days = [day for day in days if done is None or day > done]
-
-    for previous, day in zip([done, *days], days):
-        due = F.col("file_date") <= day
-        if previous:
-            due &= F.col("file_date") > previous
-        with scratch_scope(warehouse.spark), warehouse.change() as change:
-            merge_feeds(change, {feed: rows.where(due) for feed, rows in feeds.items()})
-            if last_day := change.last_transaction_day():
-                next_morning = datetime.combine(day + timedelta(days=1), report_time)
-                extend_ledger(change, Period.of_day(last_day), next_morning)
-                replace_report(change, Period.of_day(last_day), next_morning)
-            change.marks[FINISHED_MARK] = day.isoformat()
+    days = [day for day in days if day.isoformat() > finished]
+
+    for day, next_day in zip([None, *days], [*days, None]):
+        with scratch_scope(warehouse.spark), warehouse.change() as load, warehouse.change() as search:
+            steps = [partial(_search, search, day, report_time)] if day else []
+            steps += [partial(_load, load, next_day, feeds)] if next_day else []
+            concurrently(warehouse.spark, *steps)
     return days
+
+
+def _load(change: Change, day: date, feeds: Mapping[str, DataFrame]) -> None:
+    due = F.col("file_date") <= day
+    if loaded := change.marks.get(LOADED_MARK):
+        due &= F.col("file_date") > date.fromisoformat(loaded)
+    merge_feeds(change, {feed: rows.where(due) for feed, rows in feeds.items()})
+    change.marks[LOADED_MARK] = day.isoformat()
+
+
+def _search(change: Change, day: date, report_time: time) -> None:
+    if last_day := change.last_transaction_day():
+        next_morning = datetime.combine(day + timedelta(days=1), report_time)
+        extend_ledger(change, Period.of_day(last_day), next_morning)
+        replace_report(change, Period.of_day(last_day), next_morning)
+    change.marks[FINISHED_MARK] = day.isoformat()

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.concurrency import concurrently
+from cardsieve.functions.parsing import is_blank
 from cardsieve.operators import snapshots
 from cardsieve.operators.conform import CONFORMERS, DELIVERY_ORDER, rejected, valid
-from cardsieve.operators.keyed import join_null_safe, union_all, unseen
+from cardsieve.operators.joins import join_on
+from cardsieve.operators.keyed import union_all, unseen
 from cardsieve.schemas import BLACKLIST_FEED, TERMINALS_FEED, TRANSACTIONS_FEED
+from cardsieve.scratch import scratch_scope
 from cardsieve.sources import tables
 from cardsieve.sources.warehouse import Change, Warehouse
 
@@ -25,7 +28,7 @@ FACT_FEEDS = {
 
 def load_feeds(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """`merge_feeds` as a change of its own."""
-    with warehouse.change() as change:
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
         return merge_feeds(change, feeds)
 
 
@@ -59,8 +62,10 @@ def new_rows(
 ) -> DataFrame:
     """The typed rows that loading a transactions or blacklist feed would add to `stored`."""
     table, key = FACT_FEEDS[feed]
-    rows = valid(CONFORMERS[feed](raw)).select(*dict.fromkeys([*table.columns, *order]))
-    return unseen(rows, stored, key, order)
+    # Valid rows sort first. Dropping the others only afterwards lets each text be parsed once.
+    order = ("reject_reason", *order)
+    rows = CONFORMERS[feed](raw).select(*dict.fromkeys([*table.columns, *order]))
+    return valid(unseen(rows.where(~is_blank(key)), stored, key, order))
 
 
 def _append_new(change: Change, feed: str, raw: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -82,5 +87,6 @@ def _as_stale(raw: DataFrame) -> DataFrame:
 
 def _quarantine(change: Change, rejects: Sequence[DataFrame]) -> None:
     rows = union_all(rejects)
-    fresh = join_null_safe(rows, change.read(tables.QUARANTINE), rows.columns, "left_anti")
+    stored = change.read(tables.QUARANTINE)
+    fresh = join_on(rows, stored, rows.columns, "left_anti", match_nulls=True)
     change.append(tables.QUARANTINE, fresh)

@@ -27,21 +27,24 @@ MASTER_TABLES = {
 def update_master_data(
     warehouse: Warehouse, updates: DataFrame, records: Sequence[str] = tuple(MASTER_TABLES)
 ) -> None:
-    """Merge the changes to the given kinds of record, and quarantine those without a key."""
+    """`merge_master_data` as a change of its own."""
     with warehouse.change() as change:
+        merge_master_data(change, updates, records)
+
 
-        def merge(record: str) -> None:
-            table = MASTER_TABLES[record]
-            change.replace(table, master_data.upsert(change.read(table), updates, record))
+def merge_master_data(change: Change, updates: DataFrame, records: Sequence[str]) -> None:
+    """Merge the changes to the given kinds of record, and quarantine those without a key."""
 
-        merges = [partial(merge, record) for record in records]
-        concurrently(change.spark, *merges, partial(quarantine_changes, change, updates, records))
+    def merge(record: str) -> None:
+        table = MASTER_TABLES[record]
+        change.replace(table, master_data.upsert(change.read(table), updates, record))
 
+    def quarantine() -> None:
+        keyless = union_all(master_data.keyless_changes(updates, record) for record in records)
+        fresh = keyless.join(change.read(tables.CHANGE_QUARANTINE), ["change_id", "record"], "anti")
+        change.append(tables.CHANGE_QUARANTINE, fresh)
 
-def quarantine_changes(change: Change, updates: DataFrame, records: Sequence[str]) -> None:
-    keyless = union_all(master_data.keyless_changes(updates, record) for record in records)
-    fresh = keyless.join(change.read(tables.CHANGE_QUARANTINE), ["change_id", "record"], "anti")
-    change.append(tables.CHANGE_QUARANTINE, fresh)
+    concurrently(change.spark, *[partial(merge, record) for record in records], quarantine)
 
 
 def build_account_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def preview_periods(warehouse: Warehouse, settings_paths: Sequence[str]) -> Data
     ]
     covered = Period(min(p.start for p in periods), max(p.end for p in periods))
     rows = warehouse.read(tables.TRANSACTIONS, covered).where(covered.holds("trans_date"))
-    return operations(rows).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return operations(rows).rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def rebuild_period(
@@ -99,7 +99,7 @@ def replace_report(change: Change, period: Period | None, now: datetime) -> None
 
     hits = change.read(tables.LEDGER, period).where(in_period("trans_date"))
     events = reported_events(hits, change.bank(days=()), change.read(tables.FRAUD_TYPES))
-    rows = events.drop("trans_id").withColumn("report_dt", moment(now))
+    rows = events.withColumn("report_dt", moment(now))
     change.rewrite(
         tables.REPORT, period, lambda old: old.where(~in_period("event_dt")).unionByName(rows)
     )

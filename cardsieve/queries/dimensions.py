@@ -12,9 +12,10 @@ from cardsieve.operators.conform import from_staging
 from cardsieve.plans import maintenance
 from cardsieve.plans.feeds import load_feeds
 from cardsieve.queries.workspace import scratch_warehouse, staged_feeds, with_text_ends
-from cardsieve.schemas import TERMINALS_FEED
+from cardsieve.schemas import LAST_CHANGE, RECORD_DATES, TERMINALS_FEED
 from cardsieve.sources import tables
 from cardsieve.sources.dataset import Dataset
+from cardsieve.sources.tables import Table
 
 FLEET_MOMENTS = (datetime(2021, 1, 15, 12), datetime(2021, 2, 10, 23, 59, 59), datetime(2021, 2, 21))
 
@@ -59,7 +60,7 @@ def upsert_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data)
     maintenance.update_master_data(warehouse, data["master_updates"], ["new_client"])
-    return warehouse.read(tables.CLIENTS)
+    return warehouse.read(tables.CLIENTS).drop(*LAST_CHANGE)
 
 
 def upsert_cards_and_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +68,12 @@ def upsert_cards_and_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data)
     maintenance.update_master_data(warehouse, data["master_updates"], ["new_card", "new_account"])
-    cards = warehouse.read(tables.CARDS).withColumnsRenamed(
-        {"create_dt": "card_create_dt", "update_dt": "card_update_dt"}
-    )
-    accounts = warehouse.read(tables.ACCOUNTS).withColumnsRenamed(
-        {"create_dt": "account_create_dt", "update_dt": "account_update_dt"}
-    )
+
+    def merged(table: Table, record: str) -> DataFrame:
+        own_dates = {name: f"{record}_{name}" for name in RECORD_DATES}
+        return warehouse.read(table).drop(*LAST_CHANGE).withColumnsRenamed(own_dates)
+
+    cards, accounts = merged(tables.CARDS, "card"), merged(tables.ACCOUNTS, "account")
     return cards.join(accounts, "account", "left").select(*cards.columns, *accounts.columns[1:])
 
 

@@ -6,7 +6,7 @@ table that it has built at the end.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,6 @@ from cardsieve.sources.landing import Landing
 from cardsieve.streaming import alerts, loads, verdicts
 from cardsieve.streaming.replay import DELIVERIES, Replay, delivery_number, play
 
-# Operations are replayed up to this much after their time, and so out of order.
-LONGEST_DELAY = timedelta(days=2)
-
 
 def stream_landing_transactions(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, now: datetime = RUN_TIME
@@ -61,7 +58,7 @@ def stream_document_alerts(
 ) -> DataFrame:
     """Alerts on operations that arrive with an expired or blocked passport or an ended contract."""
     data = Dataset(spark, data_dir)
-    warehouse, operations = scratch_warehouse(data), _delayed_operations(data, deliveries)
+    warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     play(alerts.document_alerts(warehouse, operations.stream), operations)
     raised = warehouse.read(alerts.DOCUMENT_ALERTS)
     return raised.select("trans_id", "reason", "trans_date", "account", "client_id")
@@ -72,7 +69,7 @@ def stream_city_change(
 ) -> DataFrame:
     """City changes found on a stream of operations that come late and out of order."""
     data = Dataset(spark, data_dir)
-    warehouse, operations = scratch_warehouse(data), _delayed_operations(data, deliveries)
+    warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     play(verdicts.city_change_stream(warehouse, operations.stream), operations)
     return warehouse.read(verdicts.CITY_HITS)
 
@@ -82,7 +79,7 @@ def stream_amount_probing(
 ) -> DataFrame:
     """Amount probes found on a stream of operations whose chains may span batches."""
     data = Dataset(spark, data_dir)
-    warehouse, operations = scratch_warehouse(data), _delayed_operations(data, deliveries)
+    warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     play(verdicts.amount_probe_stream(warehouse, operations.stream), operations)
     return warehouse.read(verdicts.PROBE_HITS)
 
@@ -92,7 +89,7 @@ def stream_blacklist_alerts(
 ) -> DataFrame:
     """A stream of operations matched with a stream of new bans, whichever comes first."""
     data = Dataset(spark, data_dir)
-    warehouse, operations = scratch_warehouse(data), _delayed_operations(data, deliveries)
+    warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     bans = _by_file_date(data["blacklist_feed"], deliveries)
     play(alerts.ban_alerts(warehouse, operations.stream, bans.stream), operations, bans)
     return warehouse.read(alerts.BAN_ALERTS)
@@ -103,7 +100,7 @@ def stream_reject_bursts(
 ) -> DataFrame:
     """Cards with several rejections in one of the sliding twenty-minute windows."""
     data = Dataset(spark, data_dir)
-    warehouse, operations = scratch_warehouse(data), _delayed_operations(data, deliveries)
+    warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     play(alerts.reject_windows(warehouse, operations.stream), operations)
     return warehouse.read(alerts.REJECT_WINDOWS).where(F.col("rejects") >= least_rejects)
 
@@ -115,8 +112,8 @@ def stream_client_updates(
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data)
     updates = Replay(data["master_updates"], F.col("change_id"), deliveries)
-    play(loads.client_updates_stream(warehouse, updates.stream), updates)
-    return warehouse.read(loads.LIVE_CLIENTS)
+    play(loads.master_data_stream(warehouse, updates.stream, ["new_client"]), updates)
+    return warehouse.read(tables.CLIENTS).drop("create_dt", "update_dt")
 
 
 def stream_terminal_history(
@@ -129,9 +126,9 @@ def stream_terminal_history(
     return with_text_ends(warehouse.read(tables.TERMINAL_HISTORY).distinct())
 
 
-def _delayed_operations(data: Dataset, deliveries: int) -> Replay:
-    delay = F.abs(F.xxhash64("trans_id") / 2.0**63) * (LONGEST_DELAY / SECOND)
-    return Replay(data["dwh_transactions"], time_slot("trans_date", SECOND) + delay, deliveries)
+def _as_stored(data: Dataset, deliveries: int) -> Replay:
+    """The operations in the order of their files, in which some come days after their time."""
+    return Replay(data["dwh_transactions"], F.col("_metadata.row_index"), deliveries)
 
 
 def _by_file_date(staged: DataFrame, deliveries: int) -> Replay:

@@ -52,6 +52,9 @@ CLIENT = {
 
 RECORD_DATES = {"create_dt": "date", "update_dt": "date"}
 
+# The newest change that a master record has taken.
+LAST_CHANGE = {"last_change_id": "bigint", "last_changed_at": "timestamp_ntz"}
+
 MASTER_UPDATE = {
     "change_id": "bigint",
     "changed_at": "timestamp_ntz",

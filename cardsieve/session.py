@@ -1,4 +1,4 @@
-"""Spark sessions with the settings that the jobs count on."""
+"""Spark sessions with the settings that the jobs run best under. No result depends on them."""
 
 from __future__ import annotations
 
@@ -6,23 +6,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# One card, account or terminal can hold a third of all operations, so a skewed join must be
-# split even where that costs the next step a shuffle of its own.
 RUNTIME_DEFAULTS = {
+    # Split a skewed join early, even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Spare the operations a sort wherever a partition of the other side fits a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let the many small days of a small batch be written side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Keep skewed blocks visible to adaptive execution beyond 2,000 shuffle partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Plan faster, and compile generated code once for all jobs and stream restarts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give the session the library's runtime defaults wherever it has no value of its own."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    # Without this, Spark lists the landing files with one task for each of them.
+    cores = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    for key, value in (RUNTIME_DEFAULTS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

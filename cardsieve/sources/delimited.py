@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.keyed import join_summary
+from cardsieve.operators.facts import Facts
+from cardsieve.operators.joins import join_summary
 from cardsieve.operators.sequences import Sequences
 from cardsieve.schemas import FEED_FILE
 from cardsieve.scratch import materialize
@@ -107,19 +108,18 @@ def _rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
     Whether a line ends inside quotes either follows from the line alone, or is the state before
     it, kept or flipped. So it is the last such known state plus the flips since.
     """
-    in_order = Sequences.of(lines.sparkSession, FILE, ["block", "line"], lines.count())
+    in_order = Sequences(Facts(lines), FILE, ["block", "line"])
     from_outside = _leaves_quote_open(F.col("value"))
     from_inside = _leaves_quote_open(F.concat(F.lit('"'), "value"))
-    flipped = in_order.with_running(lines, {"flips": (from_outside & ~from_inside).cast("int")})
+    flipped = in_order.with_running({"flips": (from_outside & ~from_inside).cast("int")})
     known = F.struct("block", "line", (F.col("flips") + from_outside.cast("int")).alias("offset"))
-    judged = in_order.with_running(
-        flipped, maxima={"known": F.when(from_outside == from_inside, known)}
-    ).select(*lines.columns, F.expr("1 - (flips + nvl(known.offset, 0)) % 2").alias("ends"))
-    pieces = materialize(
-        in_order.with_running(judged, {"ended": F.col("ends")}).withColumn(
-            "record", F.expr("ended - ends")
-        )
+    judged = (
+        in_order.of(flipped)
+        .with_running(maxima={"known": F.when(from_outside == from_inside, known)})
+        .select(*lines.columns, F.expr("1 - (flips + nvl(known.offset, 0)) % 2").alias("ends"))
     )
+    counted = in_order.of(judged).with_running({"ended": F.col("ends")})
+    pieces = materialize(counted.withColumn("record", F.expr("ended - ends")))
 
     # A quote that never closes would gather the rest of its file, so such lines are set aside.
     ends = pieces.where("ends = 1").select(*FILE, "record")
@@ -134,8 +134,8 @@ def _rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
         .toDF(*FILE, "record", "cells")
     )
     unclosed = pieces.select(*FILE, "record").distinct().join(ends, [*FILE, "record"], "left_anti")
-    by_record = Sequences.of(lines.sparkSession, FILE, ["record"], in_order.size)
-    numbered = by_record.numbered(whole.unionByName(unclosed, allowMissingColumns=True), "number")
+    records = whole.unionByName(unclosed, allowMissingColumns=True)
+    numbered = in_order.of(records, order=["record"]).numbered("number")
     return numbered.selectExpr(*FILE, "0L AS block", "number", "cells")
 
 

@@ -50,9 +50,9 @@ def by_openness(still_open: Callable[[], Column]) -> Callable[[], Column]:
     return lambda: F.when(still_open(), OPEN).otherwise(CLOSED)
 
 
-CARDS = Table("stg_cards", schemas.CARD | schemas.RECORD_DATES)
-ACCOUNTS = Table("stg_accounts", schemas.ACCOUNT | schemas.RECORD_DATES)
-CLIENTS = Table("stg_clients", schemas.CLIENT | schemas.RECORD_DATES)
+CARDS = Table("stg_cards", schemas.CARD | schemas.RECORD_DATES, None, schemas.LAST_CHANGE)
+ACCOUNTS = Table("stg_accounts", schemas.ACCOUNT | schemas.RECORD_DATES, None, schemas.LAST_CHANGE)
+CLIENTS = Table("stg_clients", schemas.CLIENT | schemas.RECORD_DATES, None, schemas.LAST_CHANGE)
 FRAUD_TYPES = Table("meta_fraud_types", {"fraud_type_id": "int", "fraud_type": "string"})
 
 TRANSACTIONS = Table(

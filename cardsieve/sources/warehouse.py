@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Callable, Container, Iterator
 from contextlib import contextmanager
@@ -26,9 +27,11 @@ from cardsieve.sources import tables
 from cardsieve.sources.tables import Table
 from cardsieve.storage import Location
 
+_publishing = threading.Lock()
+
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job changed the warehouse first. Nothing of this change is visible; run it again."""
+    """Another job wrote the same table first. Nothing of this change is visible; run it again."""
 
 
 class Version:
@@ -154,7 +157,7 @@ class Change(Version):
 
 
 class Warehouse:
-    """The tables under `root`, for any number of readers and one writer at a time."""
+    """The tables under `root`, for any number of readers and one writer per table."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = prepare(spark)
@@ -168,16 +171,22 @@ class Warehouse:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Publish everything that the block writes as one new version, unless it fails."""
+        """Publish everything that the block writes as one new version, unless it fails.
+
+        Other jobs may publish in the meantime, as long as they write other tables.
+        """
         number, before = self._latest()
         after = copy.deepcopy(before)
         yield Change(self.spark, self.root, number, after)
         if after == before:
             return
-        try:
-            self._version_file(number + 1).publish(json.dumps(after, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentChangeError(f"{self.root} has moved past version {number}") from error
+        with _publishing:
+            number, latest = self._latest()
+            merged = {part: _merged(before[part], after[part], latest[part]) for part in latest}
+            try:
+                self._version_file(number + 1).publish(json.dumps(merged, indent=1))
+            except FileExistsError as error:
+                raise ConcurrentChangeError(f"version {number + 1} was taken") from error
 
     def _latest(self) -> tuple[int, dict]:
         name = Location(self.spark, f"{self.root}/_versions").last_name("[0-9]*.json")
@@ -188,3 +197,12 @@ class Warehouse:
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{number:010d}.json")
+
+
+def _merged(before: dict, after: dict, latest: dict) -> dict:
+    """`latest` with the entries that were changed from `before` to `after`."""
+    changed = {name for name in before | after if before.get(name) != after.get(name)}
+    if clashes := sorted(name for name in changed if before.get(name) != latest.get(name)):
+        raise ConcurrentChangeError(f"another job has changed {', '.join(clashes)}")
+    kept = {name: entry for name, entry in latest.items() if name not in changed}
+    return kept | {name: entry for name, entry in after.items() if name in changed}

@@ -12,7 +12,7 @@ from cardsieve.concurrency import concurrently
 from cardsieve.functions.payments import is_rejected
 from cardsieve.operators.conform import from_staging
 from cardsieve.operators.linking import card_holders, dated
-from cardsieve.operators.rules import document_flags, documented_holders
+from cardsieve.operators.rules import DOCUMENT_CHECKS, documented_holders
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Table, by_day, days_near
@@ -54,11 +54,11 @@ def document_alerts(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
     """Alert once per operation and document check, by the master data at its arrival."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        reasons = [F.when(flag, reason) for reason, flag in document_flags().items()]
+        reasons = [F.when(F.expr(holds), check) for check, holds in DOCUMENT_CHECKS.items()]
         alerts = (
             dated(batch)
-            .join(documented_holders(change.bank(days=())), "card_num")
-            .withColumn("reason", F.explode(F.array(*reasons)))
+            .join(documented_holders(change.bank(days=()), "client_id"), "card_num")
+            .rows.withColumn("reason", F.explode(F.array(*reasons)))
             .where("reason IS NOT NULL")
         )
         _append_once(change, DOCUMENT_ALERTS, alerts, ["trans_id", "reason"])
@@ -83,7 +83,7 @@ def ban_alerts(warehouse: Warehouse, transactions: DataFrame, bans: DataFrame) -
         listed = from_staging(batch.where("row_id IS NOT NULL"), name)
         arrived, added = concurrently(
             change.spark,
-            lambda: change.append(WATCHED_OPERATIONS, dated(batch)),
+            lambda: change.append(WATCHED_OPERATIONS, dated(batch).rows),
             lambda: merge_feeds(change, {schemas.BLACKLIST_FEED: listed}),
         )
         bank = change.bank(days=())
@@ -112,7 +112,7 @@ def reject_windows(
     durations = [f"{span.total_seconds()} seconds" for span in (length, slide)]
 
     def apply(change: Change, batch: DataFrame) -> None:
-        rejects = dated(batch).where(is_rejected() & F.col("card_num").isNotNull())
+        rejects = dated(batch).rows.where(is_rejected() & F.col("card_num").isNotNull())
         new = _append_once(change, SEEN_REJECTS, rejects, ["trans_id"])
         counted = new.select("card_num", "amt", F.window("trans_date", *durations)).selectExpr(
             "card_num",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import codecs
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,9 @@ from cardsieve import schemas
 from cardsieve.concurrency import concurrently
 from cardsieve.operators.conform import from_staging
 from cardsieve.operators.file_catalog import file_catalog, validate_files
-from cardsieve.operators.keyed import last_per_key
-from cardsieve.operators.master_data import changes_to
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.plans.ingest import FILE, feed_rows
-from cardsieve.plans.maintenance import quarantine_changes
+from cardsieve.plans.maintenance import MASTER_TABLES, merge_master_data
 from cardsieve.scratch import materialize
 from cardsieve.sources import tables
 from cardsieve.sources.delimited import read_delimited
@@ -26,9 +24,6 @@ from cardsieve.sources.tables import Table
 from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
-LAST_CHANGE = {"last_change_id": "bigint", "last_changed_at": "timestamp_ntz"}
-LIVE_CLIENTS = Table("dwh_dim_clients_live", schemas.CLIENT, optional=LAST_CHANGE)
-
 # The files of the last batch, which must leave the landing area before the next one starts.
 STREAMED_FILES = Table(
     "meta_streamed_files", dict.fromkeys(("directory", "file_name", "error"), "string")
@@ -108,28 +103,12 @@ def terminal_history_stream(warehouse: Warehouse, staged: DataFrame) -> StreamJo
     return StreamJob(name, warehouse, staged, apply)
 
 
-def client_updates_stream(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
-    """Keep a copy of the clients in which each has the values of its newest change.
-
-    A row remembers its change, so an older one that arrives later leaves it alone.
-    """
-    with warehouse.change() as change:
-        if LIVE_CLIENTS.name not in change.folders:
-            change.append(LIVE_CLIENTS, change.read(tables.CLIENTS))
+def master_data_stream(
+    warehouse: Warehouse, updates: DataFrame, records: Sequence[str] = tuple(MASTER_TABLES)
+) -> StreamJob:
+    """Merge a stream of changes, in any order, into the master tables of the given records."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        batch = materialize(batch, change.spark)
-        changes = changes_to(batch, "new_client").withColumnsRenamed(
-            {"change_id": "last_change_id", "changed_at": "last_changed_at"}
-        )
-        stored = change.read(LIVE_CLIENTS)
-        contested = stored.join(changes, "client_id", "left_semi").unionByName(changes)
-        newest = last_per_key(contested, ["client_id"], ["last_changed_at", "last_change_id"])
-        merged = stored.join(changes, "client_id", "left_anti").unionByName(newest)
-        concurrently(
-            change.spark,
-            lambda: change.replace(LIVE_CLIENTS, merged),
-            lambda: quarantine_changes(change, batch, ["new_client"]),
-        )
+        merge_master_data(change, materialize(batch, change.spark), records)
 
-    return StreamJob("client_updates", warehouse, updates.where("new_client IS NOT NULL"), apply)
+    return StreamJob("master_data", warehouse, updates, apply)

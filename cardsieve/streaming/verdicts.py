@@ -9,17 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.functions.payments import is_debit
 from cardsieve.operators import rules
 from cardsieve.operators.conform import from_staging
-from cardsieve.operators.linking import Bank, dated
+from cardsieve.operators.facts import Facts
+from cardsieve.operators.linking import Bank, dated, with_accounts
 from cardsieve.operators.report import reported_events
-from cardsieve.operators.rescan import surroundings
+from cardsieve.operators.rescan import Surroundings
 from cardsieve.operators.rules import STANDARD_LIMITS, Limits
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.scratch import materialize
@@ -30,14 +31,22 @@ from cardsieve.streaming.job import StreamJob
 
 ACCOUNT_OPERATION = {"trans_id": "string", "trans_date": "timestamp_ntz", "account": "string"}
 
-CITY_OPERATIONS = Table("stg_city_operations", schemas.TRANSACTION, by_day("trans_date"))
+VISITS = Table(
+    "stg_visits",
+    ACCOUNT_OPERATION | {"has_version": "boolean", "terminal_city": "string"},
+    by_day("trans_date"),
+)
 CITY_HITS = Table(
     "rep_city_changes",
     ACCOUNT_OPERATION | dict.fromkeys(("city", "previous_trans_id", "previous_city"), "string"),
     by_day("trans_date"),
 )
 
-PROBE_OPERATIONS = Table("stg_probe_operations", schemas.TRANSACTION, by_day("trans_date"))
+DEBITS = Table(
+    "stg_debits",
+    ACCOUNT_OPERATION | {"oper_type": "string", "oper_result": "string", "amt": "decimal(14,2)"},
+    by_day("trans_date"),
+)
 PROBE_HITS = Table(
     "rep_amount_probes",
     ACCOUNT_OPERATION | {"amt": "decimal(14,2)", "first_trans_id": "string"},
@@ -45,46 +54,28 @@ PROBE_HITS = Table(
 )
 
 LIVE_REPORT = Table(
-    "rep_fraud_live", {"trans_id": "string"} | schemas.REPORTED_EVENT, by_day("event_dt")
+    "rep_fraud_live",
+    {"trans_id": "string", "account": "string"} | schemas.REPORTED_EVENT,
+    by_day("event_dt"),
 )
 
 
 def city_change_stream(
     warehouse: Warehouse, transactions: DataFrame, limits: Limits = STANDARD_LIMITS
 ) -> StreamJob:
-    """Keep the city changes among a stream of operations."""
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        arrivals = change.append(CITY_OPERATIONS, batch)
-        _judge_again(
-            change,
-            arrivals,
-            CITY_OPERATIONS,
-            CITY_HITS,
-            limits.city_window,
-            lambda bank: rules.city_changes(bank, limits=limits),
-        )
-
-    return StreamJob("city_changes", warehouse, dated(transactions), apply)
+    """Keep the city changes among a stream of operations, each placed as it arrives."""
+    judge = partial(rules.city_changes_among, limits=limits)
+    apply = partial(_follow_rule, rules.visits, VISITS, judge, CITY_HITS, limits.city_window)
+    return StreamJob("city_changes", warehouse, transactions, apply)
 
 
 def amount_probe_stream(
     warehouse: Warehouse, transactions: DataFrame, limits: Limits = STANDARD_LIMITS
 ) -> StreamJob:
     """Keep the amount probes among a stream of operations."""
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        arrivals = change.append(PROBE_OPERATIONS, batch)
-        _judge_again(
-            change,
-            arrivals,
-            PROBE_OPERATIONS,
-            PROBE_HITS,
-            limits.probe_window,
-            lambda bank: rules.amount_probes(bank, limits=limits),
-        )
-
-    return StreamJob("amount_probes", warehouse, dated(transactions).where(is_debit()), apply)
+    judge = partial(rules.amount_probes_among, limits=limits)
+    apply = partial(_follow_rule, rules.debits, DEBITS, judge, PROBE_HITS, limits.probe_window)
+    return StreamJob("amount_probes", warehouse, transactions, apply)
 
 
 def live_report_stream(
@@ -97,37 +88,35 @@ def live_report_stream(
     name = "live_report"
 
     def apply(change: Change, batch: DataFrame) -> None:
-        def judge(bank: Bank) -> DataFrame:
-            hits = rules.find_hits(bank, ["card_num", "channel"], limits=limits)
-            own = hits.where(F.col("channel") == name)
-            return reported_events(own, bank, change.read(tables.FRAUD_TYPES))
-
         raw = from_staging(materialize(batch, change.spark), name)
-        arrivals = merge_feeds(change, {schemas.TRANSACTIONS_FEED: raw})[schemas.TRANSACTIONS_FEED]
-        _judge_again(change, arrivals, tables.TRANSACTIONS, LIVE_REPORT, limits.lookback, judge)
+        added = merge_feeds(change, {schemas.TRANSACTIONS_FEED: raw})[schemas.TRANSACTIONS_FEED]
+        days = days_near(added, "trans_date", limits.lookback)
+        if not days:
+            return
+        bank = change.bank(days)
+        around = Surroundings(with_accounts(dated(added), bank.cards).rows, limits.lookback)
+        near = around.needed(rules.with_documents(bank))
+        columns = ["account", "card_num", "channel"]
+        hits = rules.hits_among(near, bank.terminal_history, columns, limits)
+        own = materialize(hits.where(F.col("channel") == name))
+        fresh = reported_events(own, bank, change.read(tables.FRAUD_TYPES), "trans_id", "account")
+        change.rewrite(LIVE_REPORT, days, partial(around.revised, fresh=fresh, time="event_dt"))
 
     return StreamJob(name, warehouse, staged, apply)
 
 
-def _judge_again(
-    change: Change,
-    arrivals: DataFrame,
-    operations: Table,
+def _follow_rule(
+    link: Callable[[Bank], Facts],
+    seen: Table,
+    judge: Callable[[Facts], DataFrame],
     verdicts: Table,
     lookback: timedelta,
-    judge: Callable[[Bank], DataFrame],
+    change: Change,
+    batch: DataFrame,
 ) -> None:
-    """Replace the verdicts on the operations that the arrivals, already stored, can affect."""
-    days = days_near(arrivals, "trans_date", 2 * lookback)
-    if not days:
-        return
-    bank = change.bank(days=())
-    near = materialize(surroundings(change.read(operations, days), arrivals, bank.cards, lookback))
-    affected = near.where("affected").select("trans_id").distinct()
-    fresh = judge(replace(bank, transactions=near)).join(affected, "trans_id", "left_semi")
-
-    def revise(stored: DataFrame) -> DataFrame:
-        untouched = stored.join(affected, "trans_id", "left_anti")
-        return untouched.unionByName(fresh.select(*verdicts.columns))
-
-    change.rewrite(verdicts, days, revise)
+    """Operations are stored with their links, so earlier ones need no lookup again."""
+    arrivals = change.append(seen, link(replace(change.bank(days=()), transactions=batch)).rows)
+    if days := days_near(arrivals, "trans_date", lookback):
+        around = Surroundings(arrivals, lookback)
+        fresh = judge(around.needed(Facts(change.read(seen, days))))
+        change.rewrite(verdicts, days, partial(around.revised, fresh=fresh))
