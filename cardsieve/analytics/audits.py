@@ -72,6 +72,20 @@ def reconcile_deliveries(classified: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_report(ledger: DataFrame, report: DataFrame, type_names: DataFrame) -> DataFrame:
+    """Per day and fraud type, the recorded hits, the report's rows, and the hits it lacks."""
+    recorded = ledger.join(type_names, "fraud_type_id", "left").selectExpr(
+        "trans_date AS event_dt", "fraud_type AS event_type", "true AS recorded"
+    )
+    shown = report.selectExpr("event_dt", "event_type", "false AS recorded")
+    return (
+        recorded.unionByName(shown)
+        .groupBy(day_of("event_dt").alias("event_day"), "event_type")
+        .agg(F.count_if("recorded").alias("hits"), F.count_if(~F.col("recorded")).alias("reported"))
+        .withColumn("unreported", F.col("hits") - F.col("reported"))
+    )
+
+
 def blacklist_feed_issues(raw: DataFrame) -> DataFrame:
     """Passports that vanish or change their date from one list of a month to the next."""
     rows = valid(conform_blacklist(raw)).select("passport_num", "file_date", "row_no", "entry_dt")

@@ -228,7 +228,7 @@ class Sequences:
         rows = self.facts.rows.withColumns({"_at": F.struct(*self.order), "_home": F.lit(0)})
         holds = "nvl(_start <= _at, true) AND nvl(_at < _stop, true)"
         for ranges in steps:
-            paged = rows.drop("_start", "_stop").withColumnRenamed("_home", "_page")
+            paged = rows.drop("_start", "_stop", "_page").withColumnRenamed("_home", "_page")
             keys = [*self.keys, "_page"]
             rows = join_on(paged, F.broadcast(ranges), keys, "left", holds, match_nulls=True)
         return rows.withColumns({"_home": F.expr("nvl(_home, 0)"), "_on_cut": F.expr("_at <=> _start")})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.operators.rules import STANDARD_LIMITS, Limits
 from cardsieve.period import Period
 from cardsieve.plans.bootstrap import bootstrap
-from cardsieve.plans.ingest import ingest
+from cardsieve.plans.ingest import failed_files, ingest
 from cardsieve.plans.reporting import run_report
 from cardsieve.sources import tables
 from cardsieve.sources.landing import Landing
@@ -30,8 +30,7 @@ class DailyResult:
     @property
     def file_errors(self) -> DataFrame:
         """The files that this run refused or could not read, by name."""
-        failed = self.files.where("error IS NOT NULL").select("folder", "file_name", "error")
-        return failed.orderBy("file_name", "folder")
+        return failed_files(self.files)
 
 
 def run_daily(

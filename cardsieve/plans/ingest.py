@@ -64,6 +64,11 @@ def ingest(
     )
 
 
+def failed_files(outcomes: DataFrame) -> DataFrame:
+    """The files of an `ingest` that were refused or could not be read, by name."""
+    return outcomes.where("error IS NOT NULL").select(*FILE, "error").orderBy("file_name", "folder")
+
+
 def feed_rows(rows: DataFrame, feed: str, channel: str = "landing") -> DataFrame:
     """One feed's share of the rows read from files, with its cells as named columns."""
     cells = {field: F.col("cells")[place] for place, field in enumerate(FEED_FIELDS[feed])}

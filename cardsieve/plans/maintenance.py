@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
@@ -56,7 +57,7 @@ def build_account_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame
 
 def backfill_terminal_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace the terminal history by the one that these snapshots alone give, and return it."""
-    with warehouse.change() as change:
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
         change.empty(tables.TERMINAL_HISTORY)
         nothing = change.read(tables.TERMINAL_HISTORY)
         history = snapshots.apply_snapshots(nothing, raw, snapshots.snapshot_days(raw))
@@ -86,3 +87,12 @@ def compact_transactions(warehouse: Warehouse) -> DataFrame:
         F.min("trans_id").alias("min_trans_id"),
         F.max("trans_id").alias("max_trans_id"),
     )
+
+
+def merge_small_folders(warehouse: Warehouse, most_folders: int = 8) -> None:
+    """Rewrite, unchanged, each part of a table that many appends have spread over more folders."""
+    for name in warehouse.current().folders:
+        with warehouse.change() as change:
+            counts = Counter(change.folders[name].values())
+            if scattered := {part for part, count in counts.items() if count > most_folders}:
+                change.rewrite(tables.BY_NAME[name], scattered, lambda rows: rows.hint("rebalance"))

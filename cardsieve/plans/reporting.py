@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -78,6 +78,21 @@ def rebuild_period(
         replace_report(change, period, now)
 
 
+def refresh_report(
+    warehouse: Warehouse, now: datetime, limits: Limits = STANDARD_LIMITS
+) -> set[str]:
+    """Search the whole history, rebuild only the report days that gain hits, and return them.
+
+    A daily run looks at its own period alone. This finds what late rows and new bans mean for
+    the days before it.
+    """
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
+        days = tables.days_near(extend_ledger(change, None, now, limits), "trans_date")
+        if days:
+            _replace_rows(change, days, lambda time: tables.by_day(time)().isin(days), now)
+    return days
+
+
 def extend_ledger(
     change: Change, period: Period | None, now: datetime, limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:
@@ -93,13 +108,13 @@ def replace_report(change: Change, period: Period | None, now: datetime) -> None
 
     Only the days that the period touches are rewritten, and their rows outside it are kept.
     """
+    _replace_rows(change, period, period.holds if period else lambda time: F.lit(True), now)
 
-    def in_period(time: str) -> Column:
-        return period.holds(time) if period else F.lit(True)
 
-    hits = change.read(tables.LEDGER, period).where(in_period("trans_date"))
+def _replace_rows(
+    change: Change, days: Container[str] | None, covers: Callable[[str], Column], now: datetime
+) -> None:
+    hits = change.read(tables.LEDGER, days).where(covers("trans_date"))
     events = reported_events(hits, change.bank(days=()), change.read(tables.FRAUD_TYPES))
     rows = events.withColumn("report_dt", moment(now))
-    change.rewrite(
-        tables.REPORT, period, lambda old: old.where(~in_period("event_dt")).unionByName(rows)
-    )
+    change.rewrite(tables.REPORT, days, lambda old: old.where(~covers("event_dt")).unionByName(rows))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.analytics import audits
 from cardsieve.operators.conform import from_staging
-from cardsieve.queries.workspace import scratch_warehouse
+from cardsieve.plans.reporting import rebuild_period
+from cardsieve.queries.workspace import RUN_TIME, reporting_warehouse, scratch_warehouse
 from cardsieve.scratch import materialize
 from cardsieve.sources import tables
 from cardsieve.sources.dataset import Dataset
@@ -22,6 +23,16 @@ def reconcile_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_deliveries(classified)
 
 
+def reconcile_fraud_report(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Build the ledger and the report, and count per day and type the hits that go unreported."""
+    warehouse = reporting_warehouse(Dataset(spark, data_dir))
+    rebuild_period(warehouse, None, now)
+    compared = (tables.LEDGER, tables.REPORT, tables.FRAUD_TYPES)
+    return audits.reconcile_report(*map(warehouse.read, compared))
+
+
 def blacklist_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passports that vanish or change their date although the lists should only grow."""
     return audits.blacklist_feed_issues(from_staging(Dataset(spark, data_dir)["blacklist_feed"]))

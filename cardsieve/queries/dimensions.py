@@ -11,7 +11,7 @@ from cardsieve.operators import linking, snapshots
 from cardsieve.operators.conform import from_staging
 from cardsieve.plans import maintenance
 from cardsieve.plans.feeds import load_feeds
-from cardsieve.queries.workspace import scratch_warehouse, staged_feeds, with_text_ends
+from cardsieve.queries.workspace import scratch_warehouse, with_text_ends
 from cardsieve.schemas import LAST_CHANGE, RECORD_DATES, TERMINALS_FEED
 from cardsieve.sources import tables
 from cardsieve.sources.dataset import Dataset
@@ -24,7 +24,7 @@ def load_terminal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal history after all staged snapshots that are newer than it."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data)
-    load_feeds(warehouse, staged_feeds(data, TERMINALS_FEED))
+    load_feeds(warehouse, data.staged_feeds(TERMINALS_FEED))
     return with_text_ends(warehouse.read(tables.TERMINAL_HISTORY).distinct())
 
 

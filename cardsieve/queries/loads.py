@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.operators import conform
 from cardsieve.plans import maintenance
 from cardsieve.plans.feeds import load_feeds
-from cardsieve.queries.workspace import scratch_warehouse, staged_feeds
+from cardsieve.queries.workspace import scratch_warehouse
 from cardsieve.schemas import BAN, BLACKLIST_FEED, TERMINAL_ATTRIBUTES, TRANSACTION, TRANSACTIONS_FEED
 from cardsieve.scratch import new_folder
 from cardsieve.sources import tables
@@ -49,14 +49,14 @@ def conform_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid staged transactions that have a new id, and return them."""
     data = Dataset(spark, data_dir)
-    added = load_feeds(scratch_warehouse(data), staged_feeds(data, TRANSACTIONS_FEED))
+    added = load_feeds(scratch_warehouse(data), data.staged_feeds(TRANSACTIONS_FEED))
     return added[TRANSACTIONS_FEED].select(*TRANSACTION, "file_date")
 
 
 def load_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each newly listed passport with its first entry, and return them."""
     data = Dataset(spark, data_dir)
-    added = load_feeds(scratch_warehouse(data), staged_feeds(data, BLACKLIST_FEED))
+    added = load_feeds(scratch_warehouse(data), data.staged_feeds(BLACKLIST_FEED))
     return added[BLACKLIST_FEED].select(*BAN, "file_date")
 
 
@@ -64,7 +64,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three staged feeds, and count what was turned away by feed, date and reason."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data)
-    load_feeds(warehouse, staged_feeds(data))
+    load_feeds(warehouse, data.staged_feeds())
     turned_away = warehouse.read(tables.QUARANTINE).groupBy("feed", "file_date", "reason")
     return turned_away.agg(F.count("*").alias("entries"))
 

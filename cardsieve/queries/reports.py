@@ -6,19 +6,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.concurrency import concurrently
 from cardsieve.period import Period
 from cardsieve.plans.backlog import catch_up
 from cardsieve.plans.daily import run_daily
-from cardsieve.plans.feeds import merge_feeds
+from cardsieve.plans.feeds import load_feeds
 from cardsieve.plans.maintenance import update_master_data
-from cardsieve.plans.reporting import extend_ledger, rebuild_period, run_report
+from cardsieve.plans.reporting import extend_ledger, rebuild_period, refresh_report, run_report
 from cardsieve.queries.workspace import (
     RUN_TIME,
     reporting_warehouse,
     scratch_landing,
     scratch_settings,
     scratch_warehouse,
-    staged_feeds,
 )
 from cardsieve.schemas import HIT
 from cardsieve.sources import tables
@@ -77,11 +77,14 @@ def ledger_increment(
     """The ledger of the stored tables, extended by what loading the staged feeds brings to light."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data)
-    with warehouse.change() as change:
-        extend_ledger(change, None, earlier)
-    with warehouse.change() as change:
-        merge_feeds(change, staged_feeds(data))
-        extend_ledger(change, None, now)
+    with warehouse.change() as before_load:
+        concurrently(
+            spark,
+            lambda: extend_ledger(before_load, None, earlier),
+            lambda: load_feeds(warehouse, data.staged_feeds()),
+        )
+    with warehouse.change() as after_load:
+        extend_ledger(after_load, None, now)
     ledger = warehouse.read(tables.LEDGER)
     return ledger.select("trans_id", "fraud_type_id", "trans_date", "create_dt")
 
@@ -90,7 +93,7 @@ def catch_up_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report after the staged feeds have been loaded and searched day by day."""
     data = Dataset(spark, data_dir)
     warehouse = reporting_warehouse(data)
-    catch_up(warehouse, staged_feeds(data))
+    catch_up(warehouse, data.staged_feeds())
     return warehouse.read(tables.REPORT)
 
 
@@ -108,3 +111,18 @@ def rebuild_report_window(
     update_master_data(warehouse, data["master_updates"], ["new_client"])
     rebuild_period(warehouse, window, now)
     return warehouse.read(tables.REPORT)
+
+
+def refresh_report_days(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: datetime = EARLIER_RUN_TIME,
+    now: datetime = BACKLOG_RUN_TIME,
+) -> DataFrame:
+    """A full report of which the days were rebuilt that gain hits from the staged feeds."""
+    data = Dataset(spark, data_dir)
+    warehouse = reporting_warehouse(data)
+    rebuild_period(warehouse, None, earlier)
+    load_feeds(warehouse, data.staged_feeds())
+    refresh_report(warehouse, now)
+    return warehouse.read(tables.REPORT)

@@ -93,3 +93,13 @@ UNION ALL
 SELECT {sql.EVENT_COLUMNS}, {_RUN_TIME}
 FROM ledger JOIN relinked USING (trans_id) WHERE client_id IS NOT NULL AND {_IN_WINDOW}
 """
+
+REFRESH_REPORT_DAYS = f"""
+WITH ledger AS (
+    SELECT trans_id, fraud_type_id,
+        max(create_dt) OVER (PARTITION BY trans_date::DATE) + INTERVAL 6 HOUR AS report_dt
+    FROM ({LEDGER_INCREMENT})
+)
+SELECT {sql.EVENT_COLUMNS}, report_dt
+FROM ledger JOIN {sql.linked(sql.loaded_transactions())} USING (trans_id) WHERE client_id IS NOT NULL
+"""

@@ -49,7 +49,7 @@ def stream_fraud_report(
     data = Dataset(spark, data_dir)
     warehouse, feed = reporting_warehouse(data), _by_file_date(data["txn_feed"], deliveries)
     play(verdicts.live_report_stream(warehouse, feed.stream), feed)
-    report = warehouse.read(verdicts.LIVE_REPORT)
+    report = warehouse.read(tables.LIVE_REPORT)
     return report.select("trans_id", "event_type", "event_dt", "passport", "fio", "phone")
 
 
@@ -60,7 +60,7 @@ def stream_document_alerts(
     data = Dataset(spark, data_dir)
     warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     play(alerts.document_alerts(warehouse, operations.stream), operations)
-    raised = warehouse.read(alerts.DOCUMENT_ALERTS)
+    raised = warehouse.read(tables.DOCUMENT_ALERTS)
     return raised.select("trans_id", "reason", "trans_date", "account", "client_id")
 
 
@@ -71,7 +71,7 @@ def stream_city_change(
     data = Dataset(spark, data_dir)
     warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     play(verdicts.city_change_stream(warehouse, operations.stream), operations)
-    return warehouse.read(verdicts.CITY_HITS)
+    return warehouse.read(tables.CITY_HITS)
 
 
 def stream_amount_probing(
@@ -81,7 +81,7 @@ def stream_amount_probing(
     data = Dataset(spark, data_dir)
     warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     play(verdicts.amount_probe_stream(warehouse, operations.stream), operations)
-    return warehouse.read(verdicts.PROBE_HITS)
+    return warehouse.read(tables.PROBE_HITS)
 
 
 def stream_blacklist_alerts(
@@ -92,7 +92,7 @@ def stream_blacklist_alerts(
     warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     bans = _by_file_date(data["blacklist_feed"], deliveries)
     play(alerts.ban_alerts(warehouse, operations.stream, bans.stream), operations, bans)
-    return warehouse.read(alerts.BAN_ALERTS)
+    return warehouse.read(tables.BAN_ALERTS)
 
 
 def stream_reject_bursts(
@@ -102,7 +102,7 @@ def stream_reject_bursts(
     data = Dataset(spark, data_dir)
     warehouse, operations = scratch_warehouse(data), _as_stored(data, deliveries)
     play(alerts.reject_windows(warehouse, operations.stream), operations)
-    return warehouse.read(alerts.REJECT_WINDOWS).where(F.col("rejects") >= least_rejects)
+    return warehouse.read(tables.REJECT_WINDOWS).where(F.col("rejects") >= least_rejects)
 
 
 def stream_client_updates(

@@ -7,9 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from cardsieve import schemas
 from cardsieve.functions.times import as_text
-from cardsieve.operators.conform import from_staging
 from cardsieve.operators.report import fraud_types
 from cardsieve.period import Period
 from cardsieve.scratch import new_folder
@@ -23,12 +21,6 @@ from cardsieve.sources.warehouse import Warehouse
 # What the queries take for the present unless told otherwise, so that results can be repeated.
 RUN_TIME = datetime(2021, 3, 4, 6)
 
-STAGING_TABLES = {
-    schemas.TRANSACTIONS_FEED: "txn_feed",
-    schemas.BLACKLIST_FEED: "blacklist_feed",
-    schemas.TERMINALS_FEED: "terminal_feed",
-}
-
 
 def scratch_warehouse(data: Dataset, without: Collection[Table] = ()) -> Warehouse:
     """A new warehouse that starts from the dataset's stored tables, none of them copied."""
@@ -59,11 +51,6 @@ def scratch_settings(data: Dataset, period: Period) -> str:
     return path
 
 
-def staged_feeds(data: Dataset, *feeds: str) -> dict[str, DataFrame]:
-    """The staged rows of the named feeds, or of all three."""
-    return {feed: from_staging(data[STAGING_TABLES[feed]]) for feed in feeds or STAGING_TABLES}
-
-
 def with_text_ends(history: DataFrame) -> DataFrame:
     """A history with `effective_to` as text, because the year 2999 is too late for pandas."""
     return history.withColumn("effective_to", as_text("effective_to"))

@@ -63,7 +63,11 @@ MASTER_UPDATE = {
     "new_client": f"struct<{ddl(CLIENT)}>",
 }
 
-HIT = {"trans_id": "string", "trans_date": "timestamp_ntz", "fraud_type_id": "int"}
+OPERATION = {"trans_id": "string", "trans_date": "timestamp_ntz"}
+
+ACCOUNT_OPERATION = OPERATION | {"account": "string"}
+
+HIT = OPERATION | {"fraud_type_id": "int"}
 
 REPORTED_EVENT = {
     "event_dt": "timestamp_ntz",

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
+from cardsieve.operators.conform import from_staging
 from cardsieve.operators.linking import Bank
 from cardsieve.session import prepare
 from cardsieve.sources import tables
@@ -44,6 +45,13 @@ EXPORTS = {
     tables.LOAD_LOG: "load_log",
 }
 
+# The dataset table that holds the staged rows of each feed.
+STAGING_TABLES = {
+    schemas.TRANSACTIONS_FEED: "txn_feed",
+    schemas.BLACKLIST_FEED: "blacklist_feed",
+    schemas.TERMINALS_FEED: "terminal_feed",
+}
+
 
 class Dataset:
     """The tables `<folder>/<name>.parquet`. They are only ever read."""
@@ -68,6 +76,10 @@ class Dataset:
             terminal_history=self["dwh_terminals_hist"],
         )
 
+    def staged_feeds(self, *feeds: str) -> dict[str, DataFrame]:
+        """The staged rows of the named feeds, or of all three."""
+        return {feed: from_staging(self[STAGING_TABLES[feed]]) for feed in feeds or STAGING_TABLES}
+
     def seeds(self) -> dict[Table, DataFrame]:
         """The rows with which to fill empty master tables."""
         masters = (tables.CARDS, tables.ACCOUNTS, tables.CLIENTS)

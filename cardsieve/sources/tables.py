@@ -150,3 +150,67 @@ CARD_SKETCHES = Table(
     "rep_active_card_sketches",
     {"city": "string", "trans_day": "date", "operations": "bigint", "cards": "binary"},
 )
+
+# What the streams keep: the rows that they have seen (stg_), and their results (rep_).
+DOCUMENT_ALERTS = Table(
+    "rep_document_alerts",
+    schemas.OPERATION | {"reason": "string", "account": "string", "client_id": "string"},
+    by_day("trans_date"),
+)
+BAN_ALERTS = Table(
+    "rep_ban_alerts", schemas.OPERATION | {"client_id": "string"} | schemas.BAN, by_day("trans_date")
+)
+WATCHED_OPERATIONS = Table("stg_watched_operations", schemas.OPERATION | {"card_num": "string"})
+
+SEEN_REJECTS = Table(
+    "stg_seen_rejects",
+    schemas.OPERATION | {"card_num": "string", "amt": "decimal(14,2)"},
+    by_day("trans_date"),
+)
+REJECT_WINDOWS = Table(
+    "rep_reject_windows",
+    {
+        "card_num": "string",
+        "window_start": "timestamp_ntz",
+        "window_end": "timestamp_ntz",
+        "rejects": "bigint",
+        "max_amt": "decimal(14,2)",
+        "min_amt": "decimal(14,2)",
+    },
+    by_day("window_start"),
+)
+
+VISITS = Table(
+    "stg_visits",
+    schemas.ACCOUNT_OPERATION | {"has_version": "boolean", "terminal_city": "string"},
+    by_day("trans_date"),
+)
+CITY_HITS = Table(
+    "rep_city_changes",
+    schemas.ACCOUNT_OPERATION | dict.fromkeys(("city", "previous_trans_id", "previous_city"), "string"),
+    by_day("trans_date"),
+)
+
+DEBITS = Table(
+    "stg_debits",
+    schemas.ACCOUNT_OPERATION | {"oper_type": "string", "oper_result": "string", "amt": "decimal(14,2)"},
+    by_day("trans_date"),
+)
+PROBE_HITS = Table(
+    "rep_amount_probes",
+    schemas.ACCOUNT_OPERATION | {"amt": "decimal(14,2)", "first_trans_id": "string"},
+    by_day("trans_date"),
+)
+
+LIVE_REPORT = Table(
+    "rep_fraud_live",
+    {"trans_id": "string", "account": "string"} | schemas.REPORTED_EVENT,
+    by_day("event_dt"),
+)
+
+# The files of the last batch, which must leave the landing area before the next one starts.
+STREAMED_FILES = Table(
+    "meta_streamed_files", dict.fromkeys(("directory", "file_name", "error"), "string")
+)
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

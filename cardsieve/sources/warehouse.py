@@ -63,6 +63,11 @@ class Version:
             terminal_history=self.read(tables.TERMINAL_HISTORY),
         )
 
+    def register_views(self) -> None:
+        """Let `spark.sql` read each stored table under its name, as of this version."""
+        for name in self.folders:
+            self.read(tables.BY_NAME[name]).createOrReplaceTempView(name)
+
     def last_transaction_day(self) -> date | None:
         """The newest day with a transaction. Only attached folders have to be read for it."""
         parts = set(self.folders.get(tables.TRANSACTIONS.name, {}).values())
@@ -188,6 +193,20 @@ class Warehouse:
             except FileExistsError as error:
                 raise ConcurrentChangeError(f"version {number + 1} was taken") from error
 
+    def retired_folders(self) -> list[str]:
+        """The folders that the current version does not use, for a retention job to look at.
+
+        Nothing here ever deletes them: a reader of an earlier version may still need one, and a
+        job that is running may be about to publish one.
+        """
+        version = self.current()
+        retired = []
+        for name, table in tables.BY_NAME.items():
+            pattern = f"{name}/*/part=*" if table.part else f"{name}/*"
+            used = {f"{self.root}/{folder}" for folder in version.folders.get(name, ())}
+            retired += [p for p in Location(self.spark, self.root).paths(pattern) if p not in used]
+        return retired
+
     def _latest(self) -> tuple[int, dict]:
         name = Location(self.spark, f"{self.root}/_versions").last_name("[0-9]*.json")
         if name is None:

@@ -30,6 +30,10 @@ class Location:
         """The sorted names of this folder's children that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted, qualified paths under this folder that match a glob pattern."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest of `names`, without fetching the others."""
         matches = self._matches(pattern)

@@ -15,40 +15,11 @@ from cardsieve.operators.linking import card_holders, dated
 from cardsieve.operators.rules import DOCUMENT_CHECKS, documented_holders
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.scratch import materialize
-from cardsieve.sources.tables import Table, by_day, days_near
+from cardsieve.sources import tables
+from cardsieve.sources.tables import Table, days_near
 from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
-OPERATION = {"trans_id": "string", "trans_date": "timestamp_ntz"}
-
-DOCUMENT_ALERTS = Table(
-    "rep_document_alerts",
-    OPERATION | {"reason": "string", "account": "string", "client_id": "string"},
-    by_day("trans_date"),
-)
-BAN_ALERTS = Table(
-    "rep_ban_alerts", OPERATION | {"client_id": "string"} | schemas.BAN, by_day("trans_date")
-)
-WATCHED_OPERATIONS = Table("stg_watched_operations", OPERATION | {"card_num": "string"})
-
-SEEN_REJECTS = Table(
-    "stg_seen_rejects",
-    OPERATION | {"card_num": "string", "amt": "decimal(14,2)"},
-    by_day("trans_date"),
-)
-REJECT_WINDOWS = Table(
-    "rep_reject_windows",
-    {
-        "card_num": "string",
-        "window_start": "timestamp_ntz",
-        "window_end": "timestamp_ntz",
-        "rejects": "bigint",
-        "max_amt": "decimal(14,2)",
-        "min_amt": "decimal(14,2)",
-    },
-    by_day("window_start"),
-)
-
 
 def document_alerts(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
     """Alert once per operation and document check, by the master data at its arrival."""
@@ -61,7 +32,7 @@ def document_alerts(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
             .rows.withColumn("reason", F.explode(F.array(*reasons)))
             .where("reason IS NOT NULL")
         )
-        _append_once(change, DOCUMENT_ALERTS, alerts, ["trans_id", "reason"])
+        _append_once(change, tables.DOCUMENT_ALERTS, alerts, ["trans_id", "reason"])
 
     return StreamJob("document_alerts", warehouse, transactions, apply)
 
@@ -73,17 +44,17 @@ def ban_alerts(warehouse: Warehouse, transactions: DataFrame, bans: DataFrame) -
     does it go back to the operations that came before.
     """
     name = "ban_alerts"
-    both = transactions.select(*WATCHED_OPERATIONS.columns).unionByName(
+    both = transactions.select(*tables.WATCHED_OPERATIONS.columns).unionByName(
         bans, allowMissingColumns=True
     )
 
     def apply(change: Change, batch: DataFrame) -> None:
         batch = materialize(batch, change.spark)
-        earlier = change.read(WATCHED_OPERATIONS)
+        earlier = change.read(tables.WATCHED_OPERATIONS)
         listed = from_staging(batch.where("row_id IS NOT NULL"), name)
         arrived, added = concurrently(
             change.spark,
-            lambda: change.append(WATCHED_OPERATIONS, dated(batch).rows),
+            lambda: change.append(tables.WATCHED_OPERATIONS, dated(batch).rows),
             lambda: merge_feeds(change, {schemas.BLACKLIST_FEED: listed}),
         )
         bank = change.bank(days=())
@@ -97,7 +68,7 @@ def ban_alerts(warehouse: Warehouse, transactions: DataFrame, bans: DataFrame) -
         just_banned = cards_under(added[schemas.BLACKLIST_FEED])
         if not just_banned.isEmpty():
             alerts = alerts.unionByName(earlier.join(just_banned, "card_num"))
-        _append_once(change, BAN_ALERTS, alerts, ["trans_id"])
+        _append_once(change, tables.BAN_ALERTS, alerts, ["trans_id"])
 
     return StreamJob(name, warehouse, both, apply)
 
@@ -113,7 +84,7 @@ def reject_windows(
 
     def apply(change: Change, batch: DataFrame) -> None:
         rejects = dated(batch).rows.where(is_rejected() & F.col("card_num").isNotNull())
-        new = _append_once(change, SEEN_REJECTS, rejects, ["trans_id"])
+        new = _append_once(change, tables.SEEN_REJECTS, rejects, ["trans_id"])
         counted = new.select("card_num", "amt", F.window("trans_date", *durations)).selectExpr(
             "card_num",
             "window.start AS window_start",
@@ -134,7 +105,7 @@ def reject_windows(
                 )
             )
 
-        change.rewrite(REJECT_WINDOWS, days_near(counted, "window_start"), add_to)
+        change.rewrite(tables.REJECT_WINDOWS, days_near(counted, "window_start"), add_to)
 
     return StreamJob("reject_windows", warehouse, transactions, apply)
 

@@ -20,15 +20,9 @@ from cardsieve.scratch import materialize
 from cardsieve.sources import tables
 from cardsieve.sources.delimited import read_delimited
 from cardsieve.sources.landing import Landing, with_fields
-from cardsieve.sources.tables import Table
 from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
-# The files of the last batch, which must leave the landing area before the next one starts.
-STREAMED_FILES = Table(
-    "meta_streamed_files", dict.fromkeys(("directory", "file_name", "error"), "string")
-)
-
 # A file with at most a byte order mark gives no line, so only the listing shows it.
 LINELESS_BYTES = len(codecs.BOM_UTF8)
 
@@ -81,13 +75,13 @@ def landing_transactions_stream(
         concurrently(
             change.spark,
             lambda: merge_feeds(change, feeds, order, refused=unreadable),
-            lambda: change.replace(STREAMED_FILES, outcomes),
+            lambda: change.replace(tables.STREAMED_FILES, outcomes),
         )
 
     def archive() -> None:
         with warehouse.change() as change:
-            landing.archive(change.read(STREAMED_FILES))
-            change.empty(STREAMED_FILES)
+            landing.archive(change.read(tables.STREAMED_FILES))
+            change.empty(tables.STREAMED_FILES)
 
     return StreamJob(name, warehouse, landing.watch(DELIMITED_TRANSACTIONS), apply, archive)
 

@@ -25,47 +25,17 @@ from cardsieve.operators.rules import STANDARD_LIMITS, Limits
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.scratch import materialize
 from cardsieve.sources import tables
-from cardsieve.sources.tables import Table, by_day, days_near
+from cardsieve.sources.tables import days_near
 from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
-ACCOUNT_OPERATION = {"trans_id": "string", "trans_date": "timestamp_ntz", "account": "string"}
-
-VISITS = Table(
-    "stg_visits",
-    ACCOUNT_OPERATION | {"has_version": "boolean", "terminal_city": "string"},
-    by_day("trans_date"),
-)
-CITY_HITS = Table(
-    "rep_city_changes",
-    ACCOUNT_OPERATION | dict.fromkeys(("city", "previous_trans_id", "previous_city"), "string"),
-    by_day("trans_date"),
-)
-
-DEBITS = Table(
-    "stg_debits",
-    ACCOUNT_OPERATION | {"oper_type": "string", "oper_result": "string", "amt": "decimal(14,2)"},
-    by_day("trans_date"),
-)
-PROBE_HITS = Table(
-    "rep_amount_probes",
-    ACCOUNT_OPERATION | {"amt": "decimal(14,2)", "first_trans_id": "string"},
-    by_day("trans_date"),
-)
-
-LIVE_REPORT = Table(
-    "rep_fraud_live",
-    {"trans_id": "string", "account": "string"} | schemas.REPORTED_EVENT,
-    by_day("event_dt"),
-)
-
 
 def city_change_stream(
     warehouse: Warehouse, transactions: DataFrame, limits: Limits = STANDARD_LIMITS
 ) -> StreamJob:
     """Keep the city changes among a stream of operations, each placed as it arrives."""
     judge = partial(rules.city_changes_among, limits=limits)
-    apply = partial(_follow_rule, rules.visits, VISITS, judge, CITY_HITS, limits.city_window)
+    apply = partial(_follow_rule, rules.visits, tables.VISITS, judge, tables.CITY_HITS, limits.city_window)
     return StreamJob("city_changes", warehouse, transactions, apply)
 
 
@@ -74,7 +44,7 @@ def amount_probe_stream(
 ) -> StreamJob:
     """Keep the amount probes among a stream of operations."""
     judge = partial(rules.amount_probes_among, limits=limits)
-    apply = partial(_follow_rule, rules.debits, DEBITS, judge, PROBE_HITS, limits.probe_window)
+    apply = partial(_follow_rule, rules.debits, tables.DEBITS, judge, tables.PROBE_HITS, limits.probe_window)
     return StreamJob("amount_probes", warehouse, transactions, apply)
 
 
@@ -100,7 +70,7 @@ def live_report_stream(
         hits = rules.hits_among(near, bank.terminal_history, columns, limits)
         own = materialize(hits.where(F.col("channel") == name))
         fresh = reported_events(own, bank, change.read(tables.FRAUD_TYPES), "trans_id", "account")
-        change.rewrite(LIVE_REPORT, days, partial(around.revised, fresh=fresh, time="event_dt"))
+        change.rewrite(tables.LIVE_REPORT, days, partial(around.revised, fresh=fresh, time="event_dt"))
 
     return StreamJob(name, warehouse, staged, apply)
 

@@ -1,0 +1,11 @@
+"""Fixtures and options for all tests."""
+
+import pytest
+
+pytest_plugins = ["tests.support.fixtures"]
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--exhaustive", action="store_true", help="compare every query on every dataset and session"
+    )

@@ -1,0 +1,63 @@
+"""Sessions and datasets for the tests."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from cardsieve.operators.facts import SLICE_ROWS_SETTING
+from cardsieve.session import build_session, prepare
+from cardsieve.sources.warehouse import Warehouse
+from tests.support.datasets import MessyBank, write_dataset
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    """The time zone is not UTC, to show that no result depends on it."""
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        " -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    }
+    session = build_session("tests", "local[8]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def crowded(spark: SparkSession) -> SparkSession:
+    """A session in which small tables take the paths of huge ones: slices, salts and shuffles."""
+    session = prepare(spark.newSession())
+    session.conf.set(SLICE_ROWS_SETTING, "48")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def bank_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("messy"), MessyBank(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
