@@ -49,7 +49,7 @@ def _daily(warehouse: Warehouse, options: Options) -> None:
         _seeds(warehouse, options),
         _limits(options),
     )
-    _print_files(result.files)
+    _print_files(result.files, result.file_errors)
     _print_period(result.period)
 
 
@@ -66,7 +66,8 @@ def _attach(warehouse: Warehouse, options: Options) -> None:
 
 def _ingest(warehouse: Warehouse, options: Options) -> None:
     """Load and archive the landing files."""
-    _print_files(ingest(warehouse, Landing(warehouse.spark, options.landing), options.now))
+    files = ingest(warehouse, Landing(warehouse.spark, options.landing), options.now)
+    _print_files(files, failed_files(files))
 
 
 def _report(warehouse: Warehouse, options: Options) -> None:
@@ -176,9 +177,9 @@ def _limits(options: Options) -> Limits:
     return Limits(options.city_minutes, options.probe_minutes, options.probe_chain)
 
 
-def _print_files(files: DataFrame) -> None:
+def _print_files(files: DataFrame, errors: DataFrame) -> None:
     print(f"Files handled: {files.count()}")
-    for folder, name, error in failed_files(files).toLocalIterator():
+    for folder, name, error in errors.toLocalIterator():
         print(f"  {error}: {folder}/{name}")
 
 

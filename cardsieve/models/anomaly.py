@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.payments import log_amount
+from cardsieve.operators.facts import Facts
 from cardsieve.operators.joins import join_summary
 from cardsieve.operators.linking import Bank
 from cardsieve.operators.rules import flag_operations
@@ -57,8 +58,9 @@ def unusual_operations(bank: Bank) -> DataFrame:
         .otherwise(0.0),
     }
     return (
-        measured.join(join_summary(haunts, habits, "account"), ["account", "place"])
-        .withColumns(surprises)
+        Facts(measured)
+        .join(join_summary(haunts, habits, "account"), ["account", "place"])
+        .rows.withColumns(surprises)
         .select(*rows.columns, *surprises, sum(map(F.col, surprises)).alias("score"))
     )
 

@@ -17,7 +17,7 @@ from cardsieve.functions.payments import (
 )
 from cardsieve.functions.times import moment
 from cardsieve.models.classifier import Classifier, Quality
-from cardsieve.operators.joins import join_summary
+from cardsieve.operators.facts import Facts
 from cardsieve.operators.linking import Bank, card_accounts, operations
 from cardsieve.scratch import materialize
 
@@ -42,7 +42,7 @@ def rejection_scores(bank: Bank, cut: datetime, model_folder: str) -> DataFrame:
             (F.col("trans_date") < moment(cut)).alias("is_past"),
         )
     )
-    habits = (
+    habits = materialize(
         owned.where("is_past AND account IS NOT NULL")
         .groupBy("account")
         .agg(
@@ -52,7 +52,7 @@ def rejection_scores(bank: Bank, cut: datetime, model_folder: str) -> DataFrame:
         )
     )
     features = _features()
-    examples = join_summary(owned, habits, "account", "left").withColumns(
+    examples = Facts(owned).join(habits, "account", "left").rows.withColumns(
         {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from cardsieve.operators import rules
 from cardsieve.operators.facts import Facts
 from cardsieve.operators.joins import as_summary, broadcast_if_small, join_on, join_summary
 from cardsieve.operators.keyed import union_all
-from cardsieve.operators.linking import Bank, card_holders, dated, with_accounts, with_bans
+from cardsieve.operators.linking import Bank, card_holders, dated, with_accounts
 from cardsieve.operators.master_data import upsert
 from cardsieve.schemas import TRANSACTION
 from cardsieve.scratch import materialize
 
+# Older days than so many get no time range of their own, which keeps the scan's filter short.
+FILTERED_DAYS = 4
+
 
 class Surroundings:
     """The time around newly arrived operations, as one stretch per account and day.
@@ -44,6 +48,22 @@ class Surroundings:
             )
         )
 
+    @cached_property
+    def days(self) -> dict[str, tuple[str, str]]:
+        """The days that are needed, as yyyy-MM-dd, each with its first and last needed time."""
+        bounds = self._stretches.groupBy(F.expr("string(date_from_unix_date(_day))")).agg(
+            F.expr("string(min(_needed_from))"), F.expr("string(max(_until))")
+        )
+        return {day: (first, last) for day, first, last in bounds.collect()}
+
+    def time_filter(self) -> str:
+        """A condition on `trans_date` alone, with which a scan can skip most of the newest days."""
+        newest = sorted(self.days.values())[-FILTERED_DAYS:]
+        ranges = [f"trans_date BETWEEN '{first}' AND '{last}'" for first, last in newest]
+        if len(self.days) > len(newest):
+            ranges.append(f"trans_date < '{newest[0][0]}'")
+        return " OR ".join(ranges)
+
     def needed(self, owned: Facts) -> Facts:
         """The operations whose verdicts can change, and those needed to judge them."""
         needed = "trans_date BETWEEN _needed_from AND _until"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -89,9 +89,14 @@ def compact_transactions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def merge_small_folders(warehouse: Warehouse, most_folders: int = 8) -> None:
-    """Rewrite, unchanged, each part of a table that many appends have spread over more folders."""
-    for name in warehouse.current().folders:
+def merge_small_folders(
+    warehouse: Warehouse, names: Iterable[str] | None = None, most_folders: int = 8
+) -> None:
+    """Rewrite, unchanged, each part that appends have spread over more folders than that.
+
+    `names` are the tables to look at; without them, all.
+    """
+    for name in warehouse.current().folders if names is None else names:
         with warehouse.change() as change:
             counts = Counter(change.folders[name].values())
             if scattered := {part for part, count in counts.items() if count > most_folders}:

@@ -87,7 +87,7 @@ def refresh_report(
     the days before it.
     """
     with scratch_scope(warehouse.spark), warehouse.change() as change:
-        days = tables.days_near(extend_ledger(change, None, now, limits), "trans_date")
+        days = tables.days_of(extend_ledger(change, None, now, limits), "trans_date")
         if days:
             _replace_rows(change, days, lambda time: tables.by_day(time)().isin(days), now)
     return days

@@ -26,6 +26,9 @@ from cardsieve.storage import Location
 LISTING = "directory string, file_name string, size bigint, modified_ns bigint"
 LINE_SCHEMA = "value string"
 
+# What file systems allow. The name of a feed file is far shorter.
+LONGEST_NAME = 255
+
 
 class Landing:
     """`directory` is a folder's name on disk: the same, unless it has percent escapes."""
@@ -37,7 +40,7 @@ class Landing:
     def list_files(self) -> DataFrame:
         """Every file waiting in the area, also the empty ones that Spark's sources pass over."""
         start = self.spark.range(1, numPartitions=1).select(F.lit("").alias("directory"))
-        directories = for_each_file(start, self.root, _list_directories, "directory string")
+        directories = for_each_file(start, self.root, _list_directories, "directory string", spread=False)
         files = for_each_file(directories, self.root, _list_files, LISTING)
         return files.withColumn("folder", _unescaped(F.col("directory")))
 
@@ -157,7 +160,7 @@ def _unpack(
 ) -> Iterator[tuple]:
     directory = posixpath.join(base, _escaped(folder))
     filesystem.create_dir(directory)
-    path = posixpath.join(directory, _escaped(name) or "%")
+    path = posixpath.join(directory, _escaped(name)[:LONGEST_NAME] or "%")
     with filesystem.open_output_stream(path, compression=None) as file:
         file.write(content)
     yield (True,)

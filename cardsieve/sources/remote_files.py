@@ -31,7 +31,7 @@ def open_root(root: str) -> tuple[FileSystem, str]:
 
 
 def for_each_file(
-    files: DataFrame, root: str, visit: Callable[..., Iterable[tuple]], schema: str
+    files: DataFrame, root: str, visit: Callable[..., Iterable[tuple]], schema: str, spread: bool = True
 ) -> DataFrame:
     """The rows that `visit(filesystem, root path, *columns)` yields for each row of `files`.
 
@@ -50,5 +50,6 @@ def for_each_file(
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_arrays([list(c) for c in zip(*chunk)], schema=result)
 
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores).mapInArrow(visit_all, schema)
+    if spread:
+        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return files.mapInArrow(visit_all, schema)

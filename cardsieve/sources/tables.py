@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.functions.times import day_of, interval
-from cardsieve.operators.keyed import calendar_days
+from cardsieve.functions.times import day_of
 from cardsieve.operators.load_log import is_waiting
 from cardsieve.operators.snapshots import is_open
 
@@ -39,10 +37,9 @@ def by_day(time: str) -> Callable[[], Column]:
     return lambda: F.coalesce(day_of(time).cast("string"), F.lit(UNDATED))
 
 
-def days_near(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> set[str]:
-    """The names of the day parts within `margin` of any of the rows' times."""
-    first, last = (day_of(F.col(time) + interval(margin) * side) for side in (-1, 1))
-    return {day.isoformat() for day in calendar_days(rows, F.explode(F.sequence(first, last)))}
+def days_of(rows: DataFrame, time: str) -> set[str]:
+    """The names of the day parts that the rows belong to."""
+    return {day for (day,) in rows.select(by_day(time)()).distinct().collect()}
 
 
 def by_openness(still_open: Callable[[], Column]) -> Callable[[], Column]:

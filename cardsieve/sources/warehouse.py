@@ -98,6 +98,10 @@ class Change(Version):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, spark: SparkSession, root: str, number: int, content: dict) -> None:
+        super().__init__(spark, root, number, content)
+        self.appended_to: set[str] = set()
+
     def create(self, table: Table) -> None:
         """Declare the table unless it exists, with an empty file that holds its schema."""
         if table.name not in self.folders:
@@ -130,6 +134,7 @@ class Change(Version):
             rows.write.parquet(path)
             written = {folder: None}
         self.folders.setdefault(table.name, {}).update(written)
+        self.appended_to.add(table.name)
         return self._scan(table, list(written))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from cardsieve.operators.rules import DOCUMENT_CHECKS, documented_holders
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.scratch import materialize
 from cardsieve.sources import tables
-from cardsieve.sources.tables import Table, days_near
+from cardsieve.sources.tables import Table, days_of
 from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
@@ -105,7 +105,7 @@ def reject_windows(
                 )
             )
 
-        change.rewrite(tables.REJECT_WINDOWS, days_near(counted, "window_start"), add_to)
+        change.rewrite(tables.REJECT_WINDOWS, days_of(counted, "window_start"), add_to)
 
     return StreamJob("reject_windows", warehouse, transactions, apply)
 
@@ -113,5 +113,5 @@ def reject_windows(
 def _append_once(change: Change, table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
     """A repeat has the time of its original, so only the batch's own days are searched."""
     rows = materialize(rows.select(*table.columns).distinct(), change.spark)
-    stored = change.read(table, days_near(rows, "trans_date"))
+    stored = change.read(table, days_of(rows, "trans_date"))
     return change.append(table, rows.join(stored, key, "left_anti"))

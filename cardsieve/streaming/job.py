@@ -9,9 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.plans.maintenance import merge_small_folders
 from cardsieve.scratch import scratch_scope
 from cardsieve.sources.warehouse import Change, Warehouse
 
+# Every batch adds folders to its tables. After so many, the stream merges them.
+BATCHES_PER_TIDYING = 100
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,3 +55,5 @@ class StreamJob:
                     change.marks[mark] = number
             if self.after_commit:
                 self.after_commit()
+        if (number + 1) % BATCHES_PER_TIDYING == 0:
+            merge_small_folders(self.warehouse, change.appended_to)

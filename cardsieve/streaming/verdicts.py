@@ -25,7 +25,7 @@ from cardsieve.operators.rules import STANDARD_LIMITS, Limits
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.scratch import materialize
 from cardsieve.sources import tables
-from cardsieve.sources.tables import days_near
+from cardsieve.sources.tables import Table
 from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
@@ -60,17 +60,17 @@ def live_report_stream(
     def apply(change: Change, batch: DataFrame) -> None:
         raw = from_staging(materialize(batch, change.spark), name)
         added = merge_feeds(change, {schemas.TRANSACTIONS_FEED: raw})[schemas.TRANSACTIONS_FEED]
-        days = days_near(added, "trans_date", limits.lookback)
-        if not days:
+        arrivals = with_accounts(dated(added), change.read(tables.CARDS)).rows
+        around = Surroundings(arrivals, limits.lookback)
+        if not around.days:
             return
-        bank = change.bank(days)
-        around = Surroundings(with_accounts(dated(added), bank.cards).rows, limits.lookback)
-        near = around.needed(rules.with_documents(bank))
+        bank = change.bank(around.days)
+        near = around.needed(rules.with_documents(bank).where(around.time_filter()))
         columns = ["account", "card_num", "channel"]
         hits = rules.hits_among(near, bank.terminal_history, columns, limits)
         own = materialize(hits.where(F.col("channel") == name))
         fresh = reported_events(own, bank, change.read(tables.FRAUD_TYPES), "trans_id", "account")
-        change.rewrite(tables.LIVE_REPORT, days, partial(around.revised, fresh=fresh, time="event_dt"))
+        change.rewrite(tables.LIVE_REPORT, around.days, partial(around.revised, fresh=fresh, time="event_dt"))
 
     return StreamJob(name, warehouse, staged, apply)
 
@@ -86,7 +86,8 @@ def _follow_rule(
 ) -> None:
     """Operations are stored with their links, so earlier ones need no lookup again."""
     arrivals = change.append(seen, link(replace(change.bank(days=()), transactions=batch)).rows)
-    if days := days_near(arrivals, "trans_date", lookback):
-        around = Surroundings(arrivals, lookback)
-        fresh = judge(around.needed(Facts(change.read(seen, days))))
-        change.rewrite(verdicts, days, partial(around.revised, fresh=fresh))
+    around = Surroundings(arrivals, lookback)
+    if around.days:
+        stored = change.read(seen, around.days).where(around.time_filter())
+        fresh = judge(around.needed(Facts(stored)))
+        change.rewrite(verdicts, around.days, partial(around.revised, fresh=fresh))

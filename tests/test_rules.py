@@ -1,4 +1,4 @@
-"""The fraud checks at their limits, on rows small enough to judge by eye."""
+"""The fraud checks at their limits, on rows small enough to check by eye."""
 
 from __future__ import annotations
 
