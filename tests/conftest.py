@@ -14,6 +14,12 @@ from cardsieve.sources.warehouse import Warehouse
 from tests.support.datasets import MessyBank, write_dataset
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--exhaustive", action="store_true", help="compare every query on every dataset and session"
+    )
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """The time zone is not UTC, to show that no result depends on it."""
@@ -49,12 +55,12 @@ def bank_dir(data_root: Path) -> str:
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def messy_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("messy"), MessyBank(seed=1).tables())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
