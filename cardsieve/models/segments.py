@@ -43,10 +43,18 @@ class Segmentation:
             origin = [0.0] * len(FEATURES)
             return cls(origin, origin, [origin])
 
-        point = array_to_vector(F.array(*cls(means, spreads, [])._standardized()))
-        points = profiles.select(point.alias("features"))
-        runs = [KMeans(k=segments, seed=seed, maxIter=40, tol=0.005) for seed in range(STARTS)]
-        fitted = concurrently(profiles.sparkSession, *[partial(run.fit, points) for run in runs])
+        points = profiles.select(F.array(*cls(means, spreads, [])._standardized()).alias("point"))
+        different = points.distinct().take(segments + 1)
+        if len(different) <= segments:
+            return cls(means, spreads, sorted(row.point for row in different))
+
+        # With fewer seeding steps, k-means can come up short of centres and fail.
+        vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+        runs = [
+            KMeans(k=segments, initSteps=segments, seed=seed, maxIter=40, tol=0.005)
+            for seed in range(STARTS)
+        ]
+        fitted = concurrently(profiles.sparkSession, *[partial(run.fit, vectors) for run in runs])
         best = min(fitted, key=lambda model: model.summary.trainingCost)
         return cls(means, spreads, sorted(centre.tolist() for centre in best.clusterCenters()))
 
