@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.storage import Location
+from cardsieve.storage import Location, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` now and return them as a table without lineage, in `spark` if given."""
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -25,7 +25,7 @@ from cardsieve.schemas import ddl
 from cardsieve.session import prepare
 from cardsieve.sources import tables
 from cardsieve.sources.tables import Table
-from cardsieve.storage import Location
+from cardsieve.storage import Location, write_parquet
 
 _publishing = threading.Lock()
 
@@ -106,7 +106,7 @@ class Change(Version):
         """Declare the table unless it exists, with an empty file that holds its schema."""
         if table.name not in self.folders:
             folder = self._new_folder(table)
-            self.read(table).write.parquet(f"{self.root}/{folder}")
+            write_parquet(self.read(table), f"{self.root}/{folder}")
             self.folders[table.name] = {folder: tables.UNDATED if table.part else None}
 
     def attach(self, table: Table, path: str) -> None:
@@ -127,11 +127,11 @@ class Change(Version):
         if table.part:
             # Rebalancing gives a small part one file and spreads a large one over many tasks.
             parted = rows.withColumn("part", table.part()).hint("rebalance", "part")
-            parted.write.partitionBy("part").parquet(path)
+            write_parquet(parted, path, "part")
             names = Location(self.spark, path).names("part=*")
             written = {f"{folder}/{name}": name.removeprefix("part=") for name in names}
         else:
-            rows.write.parquet(path)
+            write_parquet(rows, path)
             written = {folder: None}
         self.folders.setdefault(table.name, {}).update(written)
         self.appended_to.add(table.name)

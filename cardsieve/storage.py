@@ -1,10 +1,16 @@
-"""Small control files, such as settings and table versions, on any file system Spark reads."""
+"""Parquet folders and small control files, such as settings, on any file system Spark reads."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a new folder. Nobody learns of it before it is complete, so it needs no marker file."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, partitionBy=partition_by or None)
 
 
 class Location:
