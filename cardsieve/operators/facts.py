@@ -20,7 +20,10 @@ from cardsieve.scratch import materialize
 
 # A slice is the number of rows of one key that a single task should get.
 SLICE_ROWS_SETTING = "spark.cardsieve.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 100_000
+
+# A table with fewer slices than this is not worth a sample.
+MIN_SLICES = 5
 
 # Slices grow rather than exceed this number, which bounds the sample and all that is read off it.
 MAX_SLICES = 65_536
@@ -45,7 +48,7 @@ class Scale:
 
     @property
     def is_large(self) -> bool:
-        return self.rows >= 2 * self.slice_rows
+        return self.rows >= MIN_SLICES * self.slice_rows
 
     @property
     def samples_per_slice(self) -> int:
@@ -103,14 +106,14 @@ class Facts:
     ) -> Facts:
         """Look the rows up in a table that has few rows per key; `how` is inner or left.
 
-        The table is broadcast if it is small, or turns out to be once it is computed. Otherwise
-        both are shuffled, and the hot values of the first key are salted by `spread_by`.
+        For many rows the table is stored first, which gives its true size and lets the sample
+        use it too. If it is small, it is broadcast. Otherwise both sides are shuffled, and the
+        hot values of the first key are salted by `spread_by`.
         """
         keys = [keys] if isinstance(keys, str) else keys
-        fits = is_small(table)
-        if not fits and not is_small(self.rows):
+        if not is_small(self.rows):
             table = materialize(table)
-            fits = is_small(table)
+        fits = is_small(table)
         hot = {} if fits else self.hot_keys(keys[0])
         if not hot:
             table = F.broadcast(table) if fits else table

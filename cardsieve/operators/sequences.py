@@ -179,7 +179,7 @@ class Sequences:
         sample, per_slice = self.facts.sample, self.facts.scale.samples_per_slice
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         rank = F.row_number().over(window) - 1
-        ranked = (sample.distinct() if behind else sample).withColumns(
+        ranked = (sample.repartition(*self.keys).distinct() if behind else sample).withColumns(
             {
                 "_at": F.struct(*self.order),
                 "_home": (rank / per_slice).cast("int"),

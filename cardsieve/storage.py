@@ -18,7 +18,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path = self._new_path(str(path))
         self.filesystem = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -70,5 +71,4 @@ class Location:
             raise failure(f"cannot move {self.path} to {target.path}")
 
     def _matches(self, pattern: str):
-        children = self._spark._jvm.org.apache.hadoop.fs.Path(self.path, pattern)
-        return self.filesystem.globStatus(children) or []
+        return self.filesystem.globStatus(self._new_path(self.path, pattern)) or []
