@@ -75,7 +75,7 @@ def city_pair_flows(bank: Bank, limits: rules.Limits = rules.STANDARD_LIMITS) ->
     pair = ["from_city", "to_city"]
     moves = materialize(
         account_order.with_predecessors(
-            rules.visits(bank), [account_order.places()], account_order.changes_city()
+            rules.visits(bank), account_order.previous_place(), keep=account_order.changes_city()
         ).select(
             F.col("place_1.terminal_city").alias("from_city"),
             F.col("terminal_city").alias("to_city"),

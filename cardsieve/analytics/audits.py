@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.parsing import is_blank
 from cardsieve.functions.payments import money_total
 from cardsieve.functions.times import SECOND, day_array, day_of, within
 from cardsieve.operators.conform import conform_blacklist, conform_transactions, valid
 from cardsieve.operators.facts import Facts, Scale
 from cardsieve.operators.joins import join_summary
-from cardsieve.operators.keyed import calendar_days, first_per_key
+from cardsieve.operators.keyed import also_in, calendar_days, first_per_key
 from cardsieve.operators.linking import (
     Bank,
     card_holders,
@@ -40,9 +41,8 @@ def classify_deliveries(raw: DataFrame, stored: DataFrame) -> DataFrame:
     offered = rows.where("trans_id IS NOT NULL").selectExpr(
         "trans_id", "struct(file_date, row_no) AS first", "delivered AS kept"
     )
-    known = stored.join(offered, "trans_id", "left_semi").select(
-        "trans_id", F.struct(*TRANSACTION).alias("kept")
-    )
+    ids = raw.where(~is_blank("transaction_id")).selectExpr("transaction_id AS trans_id")
+    known = also_in(stored, ids, "trans_id").select("trans_id", F.struct(*TRANSACTION).alias("kept"))
     # A stored row has no place in the delivery, and null sorts first.
     candidates = offered.unionByName(known, allowMissingColumns=True)
     kept = first_per_key(candidates, ["trans_id"], ["first"])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import cycle, islice, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.analytics.activity import first_sequence_hits
@@ -12,10 +13,11 @@ from cardsieve.concurrency import concurrently
 from cardsieve.functions.times import time_slot
 from cardsieve.operators.graph import connected_components, links_by_common_pairs
 from cardsieve.operators.joins import join_summary
+from cardsieve.operators.keyed import union_all
 from cardsieve.operators.linking import Bank, card_accounts, dated, with_accounts
 from cardsieve.scratch import materialize
 
-STEPS_PER_PASS = 5
+NODE = ("node_type", "node_id", "degree")
 
 
 def propagated_risk(bank: Bank, steps: int = 10, damping: float = 0.85) -> DataFrame:
@@ -23,6 +25,9 @@ def propagated_risk(bank: Bank, steps: int = 10, damping: float = 0.85) -> DataF
 
     In each step a node shares `damping` of its score equally among its neighbours, and a seed
     gets the rest of one unit anew, so the scores always add up to the number of seeds.
+
+    That is a weighted sum of where one wave from the seeds stands after each step. The wave is
+    on accounts and on terminals in turn, so a step goes over each edge in one direction only.
     """
     placed = with_accounts(dated(bank.transactions).where("terminal IS NOT NULL"), bank.cards)
     uses, flagged = concurrently(
@@ -30,32 +35,22 @@ def propagated_risk(bank: Bank, steps: int = 10, damping: float = 0.85) -> DataF
         lambda: materialize(placed.rows.select("account", "terminal").distinct()),
         lambda: first_sequence_hits(bank),
     )
-    node = ["is_account", "node_id"]
-    ends = uses.selectExpr(
-        """stack(2, true, account, terminal, false, terminal, account)
-           AS (is_account, node_id, neighbour)"""
-    )
-    nodes = materialize(ends.groupBy(*node).agg(F.count("*").alias("degree")))
-    flows = materialize(
-        ends.join(nodes, node).select(*node, "neighbour", (damping / F.col("degree")).alias("share"))
-    )
 
-    seeds = flagged.selectExpr("true AS is_account", "account AS node_id").join(nodes, node, "semi")
-    scores = seeds.withColumn("score", F.lit(1.0))
-    for step in range(1, steps + 1):
-        received = join_summary(flows, scores, node).selectExpr(
-            "NOT is_account AS is_account", "neighbour AS node_id", "score * share AS score"
-        )
-        renewed = seeds.withColumn("score", F.lit(1 - damping))
-        scores = received.unionByName(renewed).groupBy(*node).agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_PASS == 0 and step < steps:
-            scores = materialize(scores)
-    return nodes.join(scores, node, "left").selectExpr(
-        "if(is_account, 'account', 'terminal') AS node_type",
-        "node_id",
-        "degree",
-        "nvl(score, 0) AS score",
+    def gathered(flows: DataFrame, side: str, mass: Column) -> DataFrame:
+        return materialize(flows.groupBy(side).agg(F.count("*").alias("degree"), mass.alias("mass")))
+
+    sides = list(islice(cycle(("account", "terminal")), steps + 1))
+    is_seed = F.expr("double(count(first_hit_dt) > 0)")
+    waves = [gathered(uses.join(flagged, "account", "left"), "account", is_seed)]
+    for source, target in pairwise(sides):
+        waves.append(gathered(uses.join(waves[-1], source), target, F.expr("sum(mass / degree)")))
+
+    weights = [(1 - damping) * damping**step for step in range(steps)] + [damping**steps]
+    shares = union_all(
+        wave.select(F.lit(side), side, "degree", weight * F.col("mass")).toDF(*NODE, "share")
+        for wave, side, weight in zip(waves, sides, weights)
     )
+    return shares.groupBy(*NODE).agg(F.sum("share").alias("score"))
 
 
 def rings(bank: Bank, slot: timedelta = timedelta(hours=1), least_share: float = 0.05) -> DataFrame:

@@ -1,13 +1,8 @@
-"""An account's operations in order of time, then id, and what came before each of them.
-
-`place_1` is the account's previous operation with a terminal version, and `attempt_1` its
-previous debit. `attempt_2` and so on are the debits before that, for as long as each one was
-rejected and then followed by a lower amount.
-"""
+"""An account's operations in order of time, then id, and what came before each of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -20,21 +15,25 @@ from cardsieve.operators.sequences import Lookback, Sequences, earlier
 
 OPERATION_ORDER = ("trans_date", "trans_id")
 
-# The columns that `places` and `attempts` read.
+# The columns that `previous_place` reads.
 PLACE_COLUMNS = ("has_version", "terminal_city")
-ATTEMPT_COLUMNS = ("oper_type", "oper_result", "amt")
 
+# What became of a debit. One byte goes through the sort in place of two texts.
+UNDECIDED, REJECTED, APPROVED = 0, 1, 2
 
-def places(*columns: str) -> Lookback:
-    """When and where the previous operation was, with any further columns of it."""
-    place = F.struct("trans_date", "terminal_city", *columns)
-    return Lookback("place", F.when(F.col("has_version"), place))
+BELOW_ANY_AMOUNT = "-1000000000000.00"
 
 
-def attempts(chain: int) -> Lookback:
-    """The debits that make a chain of this length with an operation."""
-    attempt = F.struct(*OPERATION_ORDER, F.when(is_rejected(), F.col("amt")).alias("amt"))
-    return Lookback("attempt", F.when(is_debit(), attempt), chain - 1)
+def debit_result() -> Column:
+    """The column that following a chain needs besides `amt`; null for other types of operation."""
+    result = F.when(is_rejected(), REJECTED).when(is_approved(), APPROVED).otherwise(UNDECIDED)
+    return F.when(is_debit(), result).cast("tinyint").alias("debit_result")
+
+
+def previous_place(*columns: str) -> Lookback:
+    """Asks for `place_1`: when and where the previous operation with a terminal version was."""
+    place = F.struct("trans_date", "terminal_city", *columns)
+    return Lookback("place", F.when(F.col("has_version"), place))
 
 
 def changes_city() -> Column:
@@ -45,48 +44,54 @@ def is_city_change(window: timedelta) -> Column:
     return changes_city() & within("place_1.trans_date", "trans_date", window)
 
 
-def descends() -> Column:
-    """Whether a debit asks for less than a rejected one just before it."""
-    return F.expr("attempt IS NOT NULL AND amt < attempt_1.amt")
+def ends_chain(chain: int) -> Column:
+    """Whether an approved debit is the last of so many with falling amounts, the others rejected."""
+    steps = [f"attempt_{back}.descends" for back in range(1, chain - 1)]
+    return F.expr(" AND ".join([f"debit_result = {APPROVED}", "descends", *steps]))
 
 
 def is_probing(window: timedelta, chain: int) -> Column:
-    in_time = within(f"attempt_{chain - 1}.trans_date", "trans_date", window)
-    return is_approved() & descends() & in_time
+    return ends_chain(chain) & within(f"attempt_{chain - 1}.trans_date", "trans_date", window)
 
 
 def with_predecessors(
-    facts: Facts, behind: Sequence[Lookback], keep: Column | None = None
+    facts: Facts,
+    place: Lookback | None = None,
+    chain: int | None = None,
+    flags: Mapping[str, Column] | None = None,
+    keep: Column | bool = False,
 ) -> DataFrame:
-    """Each operation once, or only those that meet `keep`, with what came before it.
+    """The operations that meet `keep` or can be part of a chain, each once, from one sort.
 
-    `keep` may use the direct predecessors, and must keep all debits that descend if there is a
-    chain to follow. That is done in a second look at the few rows that are left.
+    With a `chain` length, a debit `descends` if it asks for less than a rejected one just before
+    it, and `attempt_1`, `attempt_2` and so on are the rejected debits before it. Those are found
+    in a second look at the few rows that are left. `flags` are columns to add before that, and
+    like `keep` they may use `place_1`.
 
     Copies of a transaction lie side by side after the sort and are dropped there. Only if one id
     has so many that they would swamp a task do they get a shuffle of their own.
     """
     if facts.hot_keys("trans_id"):
         facts = facts.transform(lambda rows: rows.distinct())
+    behind, flags, keep = [place] if place else [], dict(flags or {}), F.lit(keep)
+    rejected = f"debit_result = {REJECTED}"
+    if chain:
+        ceiling = f"nvl(if({rejected}, amt, NULL), {BELOW_ANY_AMOUNT})"
+        behind.append(Lookback("ceiling", F.expr(f"nvl2(debit_result, {ceiling}, NULL)"), chain - 1))
+        flags["descends"] = F.expr("(debit_result IS NOT NULL AND amt < ceiling_1) IS TRUE")
+        keep |= F.expr(f"descends OR {rejected}")
 
     def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
         before = {f"{look.name}_1": earlier(look.name, 1, window) for look in behind}
-        rows = rows.withColumns(before | {"_previous_id": F.lag("trans_id").over(window)})
-        is_first = F.expr("NOT (trans_id <=> _previous_id)")
-        rows = rows.where(is_first if keep is None else is_first & keep).drop("_previous_id")
-        return _follow_descent(rows, window, max(look.depth for look in behind))
+        rows = (
+            rows.withColumns(before | {"previous_id": F.lag("trans_id").over(window)})
+            .withColumns(flags)
+            .where(F.expr("NOT (trans_id <=> previous_id)") & keep)
+        )
+        if not chain:
+            return rows
+        attempt = F.when(F.expr(rejected), F.struct(*OPERATION_ORDER, "amt", "descends"))
+        attempts = {f"attempt_{back}": earlier("attempt", back, window) for back in range(1, chain)}
+        return rows.withColumn("attempt", attempt).withColumns(attempts)
 
     return Sequences(facts, ["account"], OPERATION_ORDER).windowed(look_back, behind)
-
-
-def _follow_descent(rows: DataFrame, window: WindowSpec, depth: int) -> DataFrame:
-    """An earlier descending debit extends the chain if it is the chain's first debit so far."""
-    if depth < 2:
-        return rows
-    steps = {f"_step_{n}": earlier("_step", n, window) for n in range(1, depth)}
-    step = F.when(descends(), F.struct("trans_id", "attempt_1"))
-    rows = rows.withColumn("_step", step).withColumns(steps)
-    for n in range(1, depth):
-        extension = f"if(_step_{n}.trans_id = attempt_{n}.trans_id, _step_{n}.attempt_1, NULL)"
-        rows = rows.withColumn(f"attempt_{n + 1}", F.expr(extension))
-    return rows.drop("_step", *steps)

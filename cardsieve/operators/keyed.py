@@ -27,17 +27,23 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def unseen(batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The batch's first row for each key that the stored table does not have yet.
+def also_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose key is in the batch.
 
-    Of a large stored table only the key column is read, and only within the batch's key range,
-    which lets Parquet statistics skip most of it. If the batch is small enough for Spark to
-    broadcast, no stored key is shuffled unless the batch has it too.
+    They are read only within the batch's key range, which lets Parquet statistics skip most of
+    the table. If the batch is small enough for Spark to broadcast, nothing is shuffled.
     """
+    if not is_small(stored):
+        low, high = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
+        stored = stored.where(F.col(key).between(low, high))
+    return stored.join(batch, key, "left_semi")
+
+
+def unseen(batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The batch's first row for each key that the stored table does not have yet."""
     known = stored.select(key)
     if not is_small(known):
-        low, high = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
-        known = known.where(F.col(key).between(low, high)).join(batch, key, "left_semi").distinct()
+        known = also_in(known, batch, key).distinct()
     return first_per_key(batch, [key], order).join(known, key, "left_anti")
 
 

@@ -8,10 +8,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.payments import is_approved
 from cardsieve.functions.times import TICK, day_of, interval, moment, within
-from cardsieve.operators import account_order, rules
-from cardsieve.operators.account_order import OPERATION_ORDER, with_predecessors
+from cardsieve.operators import rules
+from cardsieve.operators.account_order import (
+    OPERATION_ORDER,
+    PLACE_COLUMNS,
+    changes_city,
+    debit_result,
+    ends_chain,
+    previous_place,
+    with_predecessors,
+)
 from cardsieve.operators.facts import Facts, Scale
 from cardsieve.operators.joins import join_summary
 from cardsieve.operators.keyed import largest_group, last_per_key
@@ -30,23 +37,16 @@ def probing_chains(
     A descent is a stretch of debits that each ask for less than a rejected one just before.
     It has at most one approved debit, its last, and the chain is its part within the window.
     """
+    continues = F.col("attempt_1.descends") & within("attempt_2.trans_date", "attempt_1.trans_date", window)
+    opens = F.when(continues, 0).otherwise(1).alias("opens")
     steps = materialize(
-        with_predecessors(
-            rules.debits(bank),
-            [account_order.attempts(3)],
-            account_order.descends() & within("attempt_1.trans_date", "trans_date", window),
-        ).select(
-            "account",
-            *OPERATION_ORDER,
-            "amt",
-            "oper_result",
-            "attempt_1",
-            F.expr("int(attempt_2 IS NULL) AS opens"),
-        )
+        with_predecessors(rules.debits(bank), chain=3)
+        .where(F.col("descends") & within("attempt_1.trans_date", "trans_date", window))
+        .select("account", *OPERATION_ORDER, "amt", "attempt_1", opens, ends_chain(2).alias("ends"))
     )
     in_order = Sequences(Facts(steps), ["account"], OPERATION_ORDER)
     steps = materialize(in_order.with_running(sums={"descent": F.col("opens")}))
-    ends = steps.where(is_approved()).select("account", "descent", *OPERATION_ORDER, "amt")
+    ends = steps.where("ends").select("account", "descent", *OPERATION_ORDER, "amt")
     return (
         steps.select("account", "descent", "attempt_1")
         .join(ends, ["account", "descent"])
@@ -143,17 +143,15 @@ def threshold_sweep(
 
     owned = with_accounts(dated(bank.transactions), bank.cards)
     rows = with_cities(owned, bank.terminal_history, "left").select(
-        "account", *OPERATION_ORDER, *account_order.PLACE_COLUMNS, *account_order.ATTEMPT_COLUMNS
+        "account", *OPERATION_ORDER, *PLACE_COLUMNS, "amt", debit_result()
     )
-    moves, descends = account_order.changes_city(), account_order.descends()
-    behind = [account_order.places(), account_order.attempts(max(probe_chains))]
-    starts = [F.lit(3), F.lit(2), F.when(moves, F.col("place_1.trans_date"))]
+    starts = [F.lit(3), F.lit(2), F.when(changes_city(), F.col("place_1.trans_date"))]
     for chain in set(probe_chains):
-        start = F.when(is_approved() & descends, F.col(f"attempt_{chain - 1}.trans_date"))
+        start = F.when(ends_chain(chain), F.col(f"attempt_{chain - 1}.trans_date"))
         starts += [F.lit(4), F.lit(chain), start]
     rule = ["fraud_type_id", "chain_length"]
     hits = (
-        with_predecessors(rows, behind, moves | descends)
+        with_predecessors(rows, previous_place(), max(probe_chains), keep=changes_city())
         .select("*", F.stack(F.lit(len(starts) // 3), *starts).alias(*rule, "start"))
         .join(F.broadcast(every_setting), rule)
         .where("trans_date - start <= limit_minutes * INTERVAL 1 MINUTE")

@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 from cardsieve.functions.payments import is_debit
 from cardsieve.functions.times import day_of
 from cardsieve.operators.account_order import (
-    ATTEMPT_COLUMNS,
     OPERATION_ORDER,
     PLACE_COLUMNS,
-    attempts,
-    descends,
+    debit_result,
     is_city_change,
     is_probing,
-    places,
+    previous_place,
     with_predecessors,
 )
 from cardsieve.operators.facts import Facts
@@ -126,11 +124,11 @@ def visits(bank: Bank) -> Facts:
 def debits(bank: Bank) -> Facts:
     """What the probing check looks at: payments and withdrawals with an account."""
     owned = with_accounts(dated(bank.transactions).where(is_debit()), bank.cards)
-    return owned.select("account", *OPERATION_ORDER, *ATTEMPT_COLUMNS)
+    return owned.select("account", *OPERATION_ORDER, "amt", debit_result())
 
 
 def city_changes_among(rows: Facts, limits: Limits) -> DataFrame:
-    hits = with_predecessors(rows, [places("trans_id")], is_city_change(limits.city_window))
+    hits = with_predecessors(rows, previous_place("trans_id"), keep=is_city_change(limits.city_window))
     return hits.selectExpr(
         "trans_id",
         "trans_date",
@@ -144,8 +142,8 @@ def city_changes_among(rows: Facts, limits: Limits) -> DataFrame:
 
 def amount_probes_among(rows: Facts, limits: Limits) -> DataFrame:
     chain = limits.probe_chain
-    descending = with_predecessors(rows, [attempts(chain)], descends())
-    return descending.where(is_probing(limits.probe_window, chain)).selectExpr(
+    hits = with_predecessors(rows, chain=chain).where(is_probing(limits.probe_window, chain))
+    return hits.selectExpr(
         "trans_id",
         "trans_date",
         "account",
@@ -186,21 +184,20 @@ def run_checks(
     version = sorted({"terminal_city", *columns} & set(terminal_history.columns))
     placed = terminal_timeline(terminal_history, *version).attach(owned)
     narrow = placed.select(
-        *dict.fromkeys([*kept, *PLACE_COLUMNS, *ATTEMPT_COLUMNS]),
+        *dict.fromkeys([*kept, *PLACE_COLUMNS, "amt"]),
+        debit_result(),
         *[F.expr(f"{condition} AS {check}") for check, condition in alone.items()],
     )
 
-    in_order = {
-        "city_change": is_city_change(limits.city_window),
-        "amount_probing": is_probing(limits.probe_window, limits.probe_chain),
-    }
-    suspect = in_order["city_change"] | descends() | F.expr(" OR ".join(["false", *alone]))
-    behind = [places(), attempts(limits.probe_chain)]
-    has_account = F.expr("account IS NOT NULL")
-    checks = [*alone, *in_order]
+    def of_account(hit: Column) -> Column:
+        return (F.col("account").isNotNull() & hit).eqNullSafe(True)
+
+    city_change = {"city_change": of_account(is_city_change(limits.city_window))}
+    keep = keep_clean or F.expr(" OR ".join([*alone, *city_change]))
+    checks = [*alone, *city_change, "amount_probing"]
     rows = (
-        with_predecessors(narrow, behind, None if keep_clean else suspect)
-        .withColumns({name: (has_account & hit).eqNullSafe(True) for name, hit in in_order.items()})
+        with_predecessors(narrow, previous_place(), limits.probe_chain, city_change, keep)
+        .withColumn("amount_probing", of_account(is_probing(limits.probe_window, limits.probe_chain)))
         .selectExpr(*kept, *checks, f"{' OR '.join(checks)} AS flagged")
     )
     return rows if keep_clean else rows.where("flagged")

@@ -190,7 +190,7 @@ CITY_HITS = Table(
 
 DEBITS = Table(
     "stg_debits",
-    schemas.ACCOUNT_OPERATION | {"oper_type": "string", "oper_result": "string", "amt": "decimal(14,2)"},
+    schemas.ACCOUNT_OPERATION | {"amt": "decimal(14,2)", "debit_result": "tinyint"},
     by_day("trans_date"),
 )
 PROBE_HITS = Table(
