@@ -46,6 +46,10 @@ class Scale:
         wanted = self._table.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
         return max(int(wanted), math.ceil(self.rows / MAX_SLICES))
 
+    @property
+    def slices(self) -> int:
+        return self.rows // self.slice_rows + 1
+
     @property
     def is_large(self) -> bool:
         return self.rows >= MIN_SLICES * self.slice_rows

@@ -1,30 +1,39 @@
 """Connected components and shortest distances over an edge table with columns `a` and `b`.
 
-Both are joins and aggregates only; no node's neighbours are ever gathered in one place. Each
-pass is written to the shared scratch folder, so a lost executor costs one pass at most.
+A task never holds more than about a slice of edges. Whatever is larger is solved in passes of
+joins, each written to the shared scratch folder, so a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.facts import Scale
 from cardsieve.operators.joins import join_summary
 from cardsieve.scratch import materialize
 
 HOPS_PER_PASS = 8
 
+# Task functions travel with the job, so the executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with the least node it is connected to.
 
-    The edges are rewired towards smaller nodes until every component is a star, which takes a
-    number of passes that grows with the logarithm of a chain's length (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014).
+    Each slice of edges is first reduced to stars. Those are rewired towards smaller nodes until
+    every component is one star, which takes a number of passes that grows with the logarithm of
+    a chain's length (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
-    links = materialize(
-        edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-    )
+    edges = materialize(edges.where("a != b").select("a", "b"))
+    links = materialize(edges.repartition(Scale(edges).slices).mapInPandas(_as_stars, edges.schema))
     while not _are_stars(links):
         links = materialize(_link_smaller_neighbours(_link_larger_neighbours(links)))
     return links.selectExpr("explode(array(a, b)) AS node", "b AS component").distinct()
@@ -33,26 +42,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` within reach of `sources` (node, source), its `distance` and nearest `source`.
 
-    Of equally near sources the least is named. Only the frontier is expanded in each pass.
+    Of equally near sources the least is named. A component that fits a slice is searched inside
+    a task, however long its chains are. Only a larger one takes a shuffle for each hop.
     """
-    steps = materialize(
-        _both_ways(edges)
-        .selectExpr("a AS node", "stack(2, b, 1, a, 0) AS (target, length)")
-        .distinct()
+    starts = sources.selectExpr("node AS a", "source")
+    rows = edges.unionByName(starts, allowMissingColumns=True)
+    rows = materialize(
+        join_summary(rows, connected_components(edges), F.expr("a = node"), "left").selectExpr(
+            "a", "b", "source", "nvl(component, a) AS component"
+        )
     )
-    frontier = reached = materialize(_nearest(sources.withColumn("distance", F.lit(0))))
-    depth = 0
-    while not frontier.isEmpty():
-        for _ in range(HOPS_PER_PASS):
-            frontier = _nearest(
-                frontier.join(steps, "node").selectExpr(
-                    "target AS node", "distance + length AS distance", "source"
-                )
-            )
-        depth += HOPS_PER_PASS
-        reached = materialize(_nearest(reached.unionByName(frontier)))
-        frontier = reached.where(F.col("distance") == depth)
-    return reached
+    scale = Scale(rows)
+    giants = rows.groupBy("component").count().where(F.col("count") > scale.slice_rows)
+    found = (
+        join_summary(rows, giants, "component", "left_anti")
+        .repartition(scale.slices, "component")
+        .mapInPandas(_search, "node string, distance int, source string")
+    )
+    if scale.slices == 1 or giants.isEmpty():
+        return found
+    return found.unionByName(_search_by_hops(join_summary(rows, giants, "component", "left_semi")))
 
 
 def links_by_common_pairs(memberships: DataFrame) -> DataFrame:
@@ -88,6 +97,64 @@ def links_by_common_pairs(memberships: DataFrame) -> DataFrame:
     )
 
 
+def _as_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Edges that connect the same nodes as the task's own, each straight to the least of them."""
+    smaller = {}
+
+    def least(node: str) -> str:
+        while (above := smaller.get(node, node)) != node:
+            smaller[node], node = smaller.get(above, above), above
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"], batch["b"]):
+            low, high = sorted((least(a), least(b)))
+            if low != high:
+                smaller[high] = low
+    yield pd.DataFrame([(node, least(node)) for node in smaller], columns=["a", "b"])
+
+
+def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Breadth first from the least source on, so that the first visit to a node is its best."""
+    neighbours, queue, found = defaultdict(list), [], {}
+    for batch in batches:
+        for a, b, source in zip(batch["a"], batch["b"], batch["source"]):
+            if pd.isna(b):
+                queue.append((0, source, a))
+            else:
+                neighbours[a].append(b)
+                neighbours[b].append(a)
+    queue.sort()
+    for distance, source, node in queue:
+        if node not in found:
+            found[node] = (node, distance, source)
+            queue += [(distance + 1, source, other) for other in neighbours[node]]
+    yield pd.DataFrame(found.values(), columns=["node", "distance", "source"])
+
+
+def _search_by_hops(rows: DataFrame) -> DataFrame:
+    """The same for components of any size. Only the frontier is expanded in each pass."""
+    steps = materialize(
+        _both_ways(rows.where("b IS NOT NULL"))
+        .selectExpr("a AS node", "stack(2, b, 1, a, 0) AS (target, length)")
+        .distinct()
+    )
+    starts = rows.where("b IS NULL").selectExpr("a AS node", "0 AS distance", "source")
+    frontier = reached = materialize(_nearest(starts))
+    depth = 0
+    while not frontier.isEmpty():
+        for _ in range(HOPS_PER_PASS):
+            frontier = _nearest(
+                frontier.join(steps, "node").selectExpr(
+                    "target AS node", "distance + length AS distance", "source"
+                )
+            )
+        depth += HOPS_PER_PASS
+        reached = materialize(_nearest(reached.unionByName(frontier)))
+        frontier = reached.where(F.col("distance") == depth)
+    return reached
+
+
 def _nearest(paths: DataFrame) -> DataFrame:
     best = F.min(F.struct("distance", "source")).alias("best")
     return paths.groupBy("node").agg(best).select("node", "best.*")

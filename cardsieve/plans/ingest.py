@@ -113,7 +113,7 @@ def _open_run(warehouse: Warehouse, landing: Landing, now: datetime) -> DataFram
 def _merge_files(change: Change, landing: Landing, files: DataFrame) -> DataFrame:
     """Merge the accepted files that have no receipt yet, and store a receipt for every file."""
     to_read = F.col("error").isNull() & F.col("receipt").isNull()
-    rows = materialize(landing.read(files.where(to_read)))
+    rows = landing.read(files.where(to_read))
     added = merge_feeds(change, {feed: feed_rows(rows, feed) for feed in FEED_FIELDS})
 
     tallied = union_all([rows.select(*FILE, "row_no"), *(a.select(*FILE) for a in added.values())])

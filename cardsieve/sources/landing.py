@@ -16,8 +16,10 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.concurrency import concurrently
 from cardsieve.operators.file_catalog import WORKBOOK_FORMAT, archive_name
 from cardsieve.schemas import FEED_FIELDS, FEED_FILE
+from cardsieve.scratch import materialize
 from cardsieve.sources.delimited import read_delimited
 from cardsieve.sources.remote_files import for_each_file
 from cardsieve.sources.workbooks import read_workbooks
@@ -45,12 +47,17 @@ class Landing:
         return files.withColumn("folder", _unescaped(F.col("directory")))
 
     def read(self, catalog: DataFrame) -> DataFrame:
-        """The rows of catalogued files, each read by its format, as in `schemas.FILE_ROW`.
+        """Store the rows of catalogued files, each read by its format, as in `schemas.FILE_ROW`.
 
         `cells` holds the feed's fields in their declared order. An unreadable file gives one
         row, number 0, and does not stop the others.
         """
-        return self.read_delimited(catalog).unionByName(self.read_workbooks(catalog))
+        from_text, from_workbooks = concurrently(
+            self.spark,
+            lambda: materialize(self.read_delimited(catalog)),
+            lambda: materialize(self.read_workbooks(catalog)),
+        )
+        return from_text.unionByName(from_workbooks)
 
     def read_workbooks(self, catalog: DataFrame) -> DataFrame:
         files = with_fields(catalog.where(F.col("data_format") == WORKBOOK_FORMAT))

@@ -34,28 +34,40 @@ def components(edges) -> dict:
 def edges() -> list[tuple]:
     """A long chain, a star, a loop and some random edges."""
     rng = random.Random(11)
-    chain = [f"c{number}" for number in rng.sample(range(40), 40)]
+    chain = [f"c{number}" for number in rng.sample(range(50), 50)]
     star = [("z", f"s{number}") for number in range(30)]
     others = [(f"r{rng.randrange(40)}", f"r{rng.randrange(40)}") for _ in range(35)]
     return [*zip(chain, chain[1:]), *star, ("loop", "loop"), *others]
 
 
-def test_connected_components(spark, edges):
-    found = graph.connected_components(frame(spark, EDGE, edges))
+@pytest.fixture(params=["spark", "crowded"])
+def session(request):
+    """When crowded, the chain is more than a slice."""
+    return request.getfixturevalue(request.param)
+
+
+def test_connected_components(session, edges):
+    found = graph.connected_components(frame(session, EDGE, edges))
     assert_same_rows(found, components(edges).items())
 
 
-def test_nearest_sources(spark, edges):
+def test_nearest_sources(session, edges):
     sources = [edges[0][0], edges[20][0], "s1", "s2", "r1", "alone"]
     nearest = {}
     for source in sources:
         for node, distance in distances(edges, source).items():
             nearest[node] = min(nearest.get(node, (distance, source)), (distance, source))
-    starts = frame(spark, {"node": "string", "source": "string"}, list(zip(sources, sources)))
-    found = graph.nearest_sources(frame(spark, EDGE, edges), starts)
+    starts = frame(session, {"node": "string", "source": "string"}, list(zip(sources, sources)))
+    found = graph.nearest_sources(frame(session, EDGE, edges), starts)
     assert_same_rows(found, [(node, *best) for node, best in nearest.items()])
 
 
+def test_a_chain_of_thousands(spark):
+    chain = spark.range(5000).selectExpr("string(id) AS a", "string(id + 1) AS b")
+    found = graph.nearest_sources(chain, spark.sql("SELECT '0' AS node, 'start' AS source"))
+    assert_same_rows(found, [(str(number), number, "start") for number in range(5001)])
+
+
 def test_two_crowded_groups_give_few_edges(spark):
     crowd = [(f"{number:03d}", group) for number in range(300) for group in "xy"]
     memberships = frame(spark, {"member": "string", "group": "string"}, [*crowd, ("once", "x")])
