@@ -39,12 +39,13 @@ def probing_chains(
     """
     continues = F.col("attempt_1.descends") & within("attempt_2.trans_date", "attempt_1.trans_date", window)
     opens = F.when(continues, 0).otherwise(1).alias("opens")
-    steps = materialize(
-        with_predecessors(rules.debits(bank), chain=3)
+    debits = rules.debits(bank)
+    steps = (
+        with_predecessors(debits, chain=3)
         .where(F.col("descends") & within("attempt_1.trans_date", "trans_date", window))
         .select("account", *OPERATION_ORDER, "amt", "attempt_1", opens, ends_chain(2).alias("ends"))
     )
-    in_order = Sequences(Facts(steps), ["account"], OPERATION_ORDER)
+    in_order = Sequences(Facts.computed(steps, debits.scale), ["account"], OPERATION_ORDER)
     steps = materialize(in_order.with_running(sums={"descent": F.col("opens")}))
     ends = steps.where("ends").select("account", "descent", *OPERATION_ORDER, "amt")
     return (

@@ -21,7 +21,10 @@ from cardsieve.operators.sequences import Sequences
 from cardsieve.scratch import materialize
 
 # The most spans that one fact is compared with in one join.
-PAGE_SPANS = 256
+MOST_SPANS = 256
+
+# Once pages are needed at all, they hold this share of that.
+PAGE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -32,11 +35,11 @@ class Timeline:
 
     @classmethod
     def of_spans(
-        cls, spans: DataFrame, key: str, longest: int, page: int = PAGE_SPANS
+        cls, spans: DataFrame, key: str, longest: int, most: int = MOST_SPANS
     ) -> Timeline:
         """From spans that do not overlap within a key; no key has more than `longest`."""
-        levels = []
-        while longest > page:
+        levels, page = [], max(2, int(most * PAGE_SHARE))
+        while longest > most:
             page_no = f"_page_{len(levels)}"
             numbered = Sequences(Facts(materialize(spans)), [key], ["span_start"]).numbered(page_no)
             paged = materialize(numbered.withColumn(page_no, F.ceil(F.col(page_no) / page)))
@@ -49,12 +52,18 @@ class Timeline:
 
     @classmethod
     def of_versions(
-        cls, versions: DataFrame, key: str, longest: int, page: int = PAGE_SPANS
+        cls, versions: DataFrame, key: str, longest: int, most: int = MOST_SPANS
     ) -> Timeline:
         """From spans that may repeat or overlap; where they overlap, the latest start wins."""
         versions = versions.where("span_start < span_stop")
-        resolve = _resolve_per_key if longest <= page else _resolve_by_blocks
-        return cls.of_spans(resolve(versions, key), key, 2 * longest, page)
+        if longest <= most:
+            spans = _resolve_per_key(versions, key)
+        else:
+            busy = versions.groupBy(key).count().where(F.col("count") > most)
+            spans = _resolve_per_key(join_summary(versions, busy, key, "left_anti"), key).unionByName(
+                _resolve_by_blocks(join_summary(versions, busy, key, "left_semi"), key)
+            )
+        return cls.of_spans(spans, key, 2 * longest, most)
 
     def attach(self, facts: Facts, how: str = "left") -> Facts:
         """Add the columns of the span that holds each `trans_date`; `how` is left or inner."""

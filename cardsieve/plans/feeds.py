@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.concurrency import concurrently
@@ -52,7 +52,7 @@ def merge_feeds(
     if TERMINALS_FEED in feeds:
         stale = snapshots.is_stale(change.read(tables.TERMINAL_HISTORY))
         rejects.append(_as_stale(feeds[TERMINALS_FEED].where(stale)))
-        steps.append(partial(_apply_snapshots, change, feeds[TERMINALS_FEED].where(~stale)))
+        steps.append(partial(_apply_snapshots, change, feeds[TERMINALS_FEED], stale))
     results = concurrently(change.spark, *steps, partial(_quarantine, change, rejects))
     return dict(zip(facts, results))
 
@@ -73,8 +73,8 @@ def _append_new(change: Change, feed: str, raw: DataFrame, order: Sequence[str])
     return change.append(table, new_rows(feed, raw, change.read(table), order))
 
 
-def _apply_snapshots(change: Change, raw: DataFrame) -> None:
-    days = snapshots.snapshot_days(raw)
+def _apply_snapshots(change: Change, raw: DataFrame, stale: Column) -> None:
+    days = snapshots.snapshot_days(raw.where(~stale))
     if days:
         revise = partial(snapshots.apply_snapshots, raw=raw, days=days)
         change.rewrite(tables.TERMINAL_HISTORY, [tables.OPEN], revise)

@@ -16,7 +16,7 @@ from cardsieve.operators import master_data, snapshots
 from cardsieve.operators.keyed import union_all
 from cardsieve.scratch import scratch_scope
 from cardsieve.sources import tables
-from cardsieve.sources.warehouse import Change, Warehouse
+from cardsieve.sources.warehouse import ATTACHED, Change, Warehouse
 
 MASTER_TABLES = {
     "new_card": tables.CARDS,
@@ -94,10 +94,10 @@ def merge_small_folders(
 ) -> None:
     """Rewrite, unchanged, each part that appends have spread over more folders than that.
 
-    `names` are the tables to look at; without them, all.
+    Small batches are sorted into their days by this. `names` limits it to those tables.
     """
     for name in warehouse.current().folders if names is None else names:
         with warehouse.change() as change:
-            counts = Counter(change.folders[name].values())
+            counts = Counter(part for part in change.folders[name].values() if part != ATTACHED)
             if scattered := {part for part, count in counts.items() if count > most_folders}:
-                change.rewrite(tables.BY_NAME[name], scattered, lambda rows: rows.hint("rebalance"))
+                change.merge_folders(tables.BY_NAME[name], scattered)

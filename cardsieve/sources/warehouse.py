@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import day_of
+from cardsieve.operators.joins import is_small
 from cardsieve.operators.linking import Bank
 from cardsieve.schemas import ddl
 from cardsieve.session import prepare
@@ -27,6 +28,11 @@ from cardsieve.sources import tables
 from cardsieve.sources.tables import Table
 from cardsieve.storage import Location, write_parquet
 
+# In place of a part's name, for folders that may hold rows of any part: data that lies outside
+# the warehouse, and batches too small to be worth a file for each day.
+ATTACHED = "attached"
+MIXED = "mixed"
+
 _publishing = threading.Lock()
 
 
@@ -37,8 +43,8 @@ class ConcurrentChangeError(RuntimeError):
 class Version:
     """One state of the warehouse.
 
-    `folders` maps each table to its folders and the part that each holds, or None for a folder
-    that may hold any. `marks` is the progress that jobs record together with their data.
+    `folders` maps each table to its folders and the part that each holds. `marks` is the
+    progress that jobs record together with their data.
     """
 
     def __init__(self, spark: SparkSession, root: str, number: int, content: dict) -> None:
@@ -69,19 +75,20 @@ class Version:
             self.read(tables.BY_NAME[name]).createOrReplaceTempView(name)
 
     def last_transaction_day(self) -> date | None:
-        """The newest day with a transaction. Only attached folders have to be read for it."""
-        parts = set(self.folders.get(tables.TRANSACTIONS.name, {}).values())
-        days = [date.fromisoformat(part) for part in parts - {None, tables.UNDATED}]
-        if None in parts:
-            attached = self.read(tables.TRANSACTIONS, parts=())
-            days.append(attached.agg(day_of(F.max("trans_date"))).first()[0])
-        return max(filter(None, days), default=None)
+        """The newest day with a transaction. Only folders without a day have to be read for it."""
+        parts = set(self.folders.get(tables.TRANSACTIONS.name, {}).values()) - {tables.UNDATED}
+        newest = max(map(date.fromisoformat, parts - {ATTACHED, MIXED}), default=None)
+        if parts.isdisjoint({ATTACHED, MIXED}):
+            return newest
+        others = self.read(tables.TRANSACTIONS, parts=())
+        later = others.where(f"trans_date >= '{newest}'") if newest else others
+        return later.agg(day_of(F.max("trans_date"))).first()[0] or newest
 
     def _folders_with(self, table: Table, parts: Container[str] | None) -> list[str]:
         return [
             folder
             for folder, part in self.folders.get(table.name, {}).items()
-            if parts is None or part is None or part in parts
+            if parts is None or part in (ATTACHED, MIXED) or part in parts
         ]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
@@ -100,59 +107,41 @@ class Change(Version):
 
     def __init__(self, spark: SparkSession, root: str, number: int, content: dict) -> None:
         super().__init__(spark, root, number, content)
-        self.appended_to: set[str] = set()
+        self.written_tables: set[str] = set()
 
     def create(self, table: Table) -> None:
         """Declare the table unless it exists, with an empty file that holds its schema."""
         if table.name not in self.folders:
             folder = self._new_folder(table)
             write_parquet(self.read(table), f"{self.root}/{folder}")
-            self.folders[table.name] = {folder: tables.UNDATED if table.part else None}
+            self.folders[table.name] = {folder: tables.UNDATED if table.part else MIXED}
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of the table without copying or ever changing it."""
-        self.folders.setdefault(table.name, {})[Location(self.spark, path).qualified] = None
+        self.folders.setdefault(table.name, {})[Location(self.spark, path).qualified] = ATTACHED
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows, and return them as they are now stored."""
-        missing = table.optional.keys() - set(rows.columns)
-        rows = rows.selectExpr(
-            *[
-                f"CAST({'NULL' if name in missing else name} AS {kind}) AS {name}"
-                for name, kind in table.columns.items()
-            ]
-        )
-        folder = self._new_folder(table)
-        path = f"{self.root}/{folder}"
-        if table.part:
-            # Rebalancing gives a small part one file and spreads a large one over many tasks.
-            parted = rows.withColumn("part", table.part()).hint("rebalance", "part")
-            write_parquet(parted, path, "part")
-            names = Location(self.spark, path).names("part=*")
-            written = {f"{folder}/{name}": name.removeprefix("part=") for name in names}
-        else:
-            write_parquet(rows, path)
-            written = {folder: None}
-        self.folders.setdefault(table.name, {}).update(written)
-        self.appended_to.add(table.name)
-        return self._scan(table, list(written))
+        return self._write(table, rows, split=not is_small(rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as they are now stored."""
         self.empty(table)
-        return self.append(table, rows)
+        return self._write(table, rows)
 
     def rewrite(
-        self, table: Table, parts: Container[str], revise: Callable[[DataFrame], DataFrame]
+        self, table: Table, parts: Container[str] | None, revise: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace what `read(table, parts)` returns by what `revise` makes of it.
 
-        An attached folder brings along rows of other parts, which `revise` must pass through.
+        That can include rows of other parts, which `revise` must pass through.
         """
-        folders = self._folders_with(table, parts)
-        self.append(table, revise(self._scan(table, folders)))
-        for folder in folders:
-            del self.folders[table.name][folder]
+        self._rewrite(table, self._folders_with(table, parts), revise)
+
+    def merge_folders(self, table: Table, parts: Container[str]) -> None:
+        """Store the rows of just these parts anew and unchanged, in as few files as suit them."""
+        folders = [folder for folder, part in self.folders[table.name].items() if part in parts]
+        self._rewrite(table, folders, lambda rows: rows.hint("rebalance"))
 
     def empty(self, table: Table) -> None:
         self.folders[table.name] = {}
@@ -162,6 +151,35 @@ class Change(Version):
         self.folders.clear()
         self.marks.clear()
 
+    def _rewrite(
+        self, table: Table, folders: list[str], revise: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._write(table, revise(self._scan(table, folders)))
+        for folder in folders:
+            del self.folders[table.name][folder]
+
+    def _write(self, table: Table, rows: DataFrame, split: bool = True) -> DataFrame:
+        missing = table.optional.keys() - set(rows.columns)
+        rows = rows.selectExpr(
+            *[
+                f"CAST({'NULL' if name in missing else name} AS {kind}) AS {name}"
+                for name, kind in table.columns.items()
+            ]
+        )
+        folder = self._new_folder(table)
+        path = f"{self.root}/{folder}"
+        if table.part and split:
+            # Rebalancing gives a small part one file and spreads a large one over many tasks.
+            write_parquet(rows.withColumn("part", table.part()).hint("rebalance", "part"), path, "part")
+            names = Location(self.spark, path).names("part=*")
+            written = {f"{folder}/{name}": name.removeprefix("part=") for name in names}
+        else:
+            write_parquet(rows, path)
+            written = {folder: MIXED}
+        self.folders.setdefault(table.name, {}).update(written)
+        self.written_tables.add(table.name)
+        return self._scan(table, list(written))
+
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{self.number + 1:010d}-{uuid.uuid4().hex}"
 
@@ -204,13 +222,12 @@ class Warehouse:
         Nothing here ever deletes them: a reader of an earlier version may still need one, and a
         job that is running may be about to publish one.
         """
-        version = self.current()
-        retired = []
-        for name, table in tables.BY_NAME.items():
-            pattern = f"{name}/*/part=*" if table.part else f"{name}/*"
-            used = {f"{self.root}/{folder}" for folder in version.folders.get(name, ())}
-            retired += [p for p in Location(self.spark, self.root).paths(pattern) if p not in used]
-        return retired
+        root = Location(self.spark, self.root)
+        used = {f"{self.root}/{folder}" for folders in self.current().folders.values() for folder in folders}
+        writes = f"{{{','.join(tables.BY_NAME)}}}/*"
+        parts = set(root.paths(f"{writes}/part=*"))
+        unsplit = set(root.paths(writes)) - {path.rpartition("/")[0] for path in parts}
+        return sorted((parts | unsplit) - used)
 
     def _latest(self) -> tuple[int, dict]:
         name = Location(self.spark, f"{self.root}/_versions").last_name("[0-9]*.json")

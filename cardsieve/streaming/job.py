@@ -14,7 +14,7 @@ from cardsieve.scratch import scratch_scope
 from cardsieve.sources.warehouse import Change, Warehouse
 
 # Every batch adds folders to its tables. After so many, the stream merges them.
-BATCHES_PER_TIDYING = 100
+BATCHES_PER_TIDYING = 25
 
 
 @dataclass(frozen=True)
@@ -56,4 +56,4 @@ class StreamJob:
             if self.after_commit:
                 self.after_commit()
         if (number + 1) % BATCHES_PER_TIDYING == 0:
-            merge_small_folders(self.warehouse, change.appended_to)
+            merge_small_folders(self.warehouse, change.written_tables)

@@ -17,8 +17,8 @@ VERSION = {"key": "string", "span_start": "int", "span_stop": "int", "state": "i
 FACT = {"trans_id": "string", "key": "string", "trans_date": "int"}
 
 
-@pytest.mark.parametrize(("session", "page"), [("spark", 256), ("spark", 8), ("crowded", 50)])
-def test_the_latest_enclosing_version_wins(request, session, page):
+@pytest.mark.parametrize(("session", "most"), [("spark", 256), ("spark", 24), ("crowded", 50)])
+def test_the_latest_enclosing_version_wins(request, session, most):
     spark, rng = request.getfixturevalue(session), random.Random(3)
     versions = [
         (key, start, start + rng.choice([-1, 0, 1, 2, 5, 60]), start)
@@ -31,7 +31,7 @@ def test_the_latest_enclosing_version_wins(request, session, page):
         for fact in facts
     ]
 
-    timeline = Timeline.of_versions(frame(spark, VERSION, 2 * versions), "key", 100, page)
+    timeline = Timeline.of_versions(frame(spark, VERSION, 2 * versions), "key", 100, most)
     assert_same_rows(timeline.attach(Facts(frame(spark, FACT, facts))).rows, expected)
 
 
