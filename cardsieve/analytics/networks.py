@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from cardsieve.analytics.activity import first_sequence_hits
 from cardsieve.concurrency import concurrently
-from cardsieve.functions.times import time_slot
-from cardsieve.operators.graph import connected_components, links_by_common_pairs
+from cardsieve.functions.times import day_of, within
+from cardsieve.operators.account_order import OPERATION_ORDER
+from cardsieve.operators.facts import Facts
+from cardsieve.operators.graph import connected_components
 from cardsieve.operators.joins import join_summary
 from cardsieve.operators.keyed import union_all
 from cardsieve.operators.linking import Bank, card_accounts, dated, with_accounts
+from cardsieve.operators.sequences import Lookback, Sequences
 from cardsieve.scratch import materialize
 
 NODE = ("node_type", "node_id", "degree")
@@ -53,45 +56,47 @@ def propagated_risk(bank: Bank, steps: int = 10, damping: float = 0.85) -> DataF
     return shares.groupBy(*NODE).agg(F.sum("share").alias("score"))
 
 
-def rings(bank: Bank, slot: timedelta = timedelta(hours=1), least_share: float = 0.05) -> DataFrame:
-    """Rings of accounts with sequence hits, one row per member.
+def rings(
+    bank: Bank,
+    gap: timedelta = timedelta(minutes=30),
+    least_meetings: int = 2,
+    least_share: float = 0.01,
+) -> DataFrame:
+    """Rings of accounts with sequence hits, one row per member, named after the least of them.
 
-    Accounts meet if they use one terminal within one time slot. An account counts if at least
-    `least_share` of its visits are such meetings, which sets companions apart from a card that
-    is simply everywhere. Two of these that met at least twice are in one ring, and so are their
-    further partners. A member's figures describe its meetings with its own ring.
+    Two such accounts meet if one is the next of them to use a terminal after the other, within
+    `gap`; that counts once per terminal and day. Companions do so again and again, whereas
+    strangers at a crowded terminal hardly ever do it twice. They are partners if they met often
+    enough, and in at least `least_share` of either's operations, which rules out a card that is
+    simply everywhere. Partners of partners are in the same ring.
     """
-    cards = card_accounts(bank.cards).join(first_sequence_hits(bank), "account")
-    visits = materialize(
-        dated(bank.transactions)
-        .where("terminal IS NOT NULL")
-        .join(cards, "card_num")
-        .rows.withColumn("meeting", F.concat_ws(":", time_slot("trans_date", slot), "terminal"))
-        .groupBy("account", "meeting", "terminal")
-        .agg(F.min("trans_date").alias("arrived"))
-    )
-    crowds = visits.groupBy("meeting").agg(F.count("*").alias("present")).where("present > 1")
-    regulars = materialize(
-        join_summary(visits, crowds, "meeting", "left")
-        .groupBy("account")
-        .agg(F.count("*").alias("visits"), F.count("present").alias("met"))
-        .where((F.col("met") > 1) & (F.col("met") >= least_share * F.col("visits")))
-    )
-    attendance = visits.join(regulars, "account")
-    partners = links_by_common_pairs(attendance.selectExpr("account AS member", "meeting AS group"))
-    members = materialize(connected_components(partners).toDF("account", "ring_id"))
-
-    ring_visits = attendance.join(members, "account")
-    gatherings = ring_visits.groupBy("ring_id", "meeting").count().where("count > 1")
-    figures = (
-        join_summary(ring_visits, gatherings, ["ring_id", "meeting"], "left_semi")
-        .groupBy("ring_id", "account", "visits")
+    cards = card_accounts(bank.cards).join(first_sequence_hits(bank), "account", "left_semi")
+    placed = dated(bank.transactions).where("terminal IS NOT NULL").join(cards, "card_num")
+    visits = materialize(placed.rows.select("terminal", *OPERATION_ORDER, "account").distinct())
+    pairs = (
+        Sequences(Facts(visits), ["terminal"], OPERATION_ORDER)
+        .with_neighbours([Lookback("visit", F.struct("account", "trans_date"))])
+        .where(F.expr("account != visit_1.account") & within("visit_1.trans_date", "trans_date", gap))
+        .selectExpr("*", "stack(2, account, visit_1.account, visit_1.account, account) AS (a, b)")
+        .groupBy("a", "b")
         .agg(
-            F.count("*").alias("meetings"),
-            F.count_distinct("terminal").alias("terminals"),
-            F.min("arrived").alias("first_meeting_dt"),
-            F.max("arrived").alias("last_meeting_dt"),
+            F.count_distinct("terminal", day_of("trans_date")).alias("meetings"),
+            F.min("trans_date").alias("first_meeting_dt"),
+            F.max("trans_date").alias("last_meeting_dt"),
         )
+        .where(F.col("meetings") >= least_meetings)
     )
+    needed = visits.groupBy("account").agg((F.count("*") * least_share).alias("needed"))
+    for side in ("a", "b"):
+        pairs = join_summary(pairs, needed, F.expr(f"{side} = account AND meetings >= needed"), "left_semi")
+    partners = materialize(pairs)
+
+    members = connected_components(partners).toDF("account", "ring_id")
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return join_summary(figures, sizes, "ring_id")
+    figures = partners.groupBy(F.col("a").alias("account")).agg(
+        F.count("*").alias("partners"),
+        F.sum("meetings").alias("meetings"),
+        F.min("first_meeting_dt").alias("first_meeting_dt"),
+        F.max("last_meeting_dt").alias("last_meeting_dt"),
+    )
+    return join_summary(members, sizes, "ring_id").join(figures, "account")

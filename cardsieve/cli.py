@@ -22,16 +22,20 @@ from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.tables import Table
 from cardsieve.sources.warehouse import Warehouse
+from cardsieve.storage import Location
 from cardsieve.streaming.loads import landing_transactions_stream
 
 Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardsieve").setLevel(logging.INFO)
     spark = spark or build_session()
+    if "landing" in options and not Location(spark, options.landing).exists():
+        parser.error(f"there is no landing folder {options.landing}")
     if "query" in options:
         _deliver(all_queries()[options.query](spark, options.dataset), options.output)
     else:

@@ -64,39 +64,6 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return found.unionByName(_search_by_hops(join_summary(rows, giants, "component", "left_semi")))
 
 
-def links_by_common_pairs(memberships: DataFrame) -> DataFrame:
-    """Edges that connect, directly or not, any two members with two or more groups in common.
-
-    `memberships` has distinct rows of text (member, group). Two members and two groups form a
-    square, which is looked for from its busiest corner only, through two quieter ones (Chiba and
-    Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985). So the members of a crowded
-    group are not paired, nor are the groups of a member that is everywhere.
-    """
-    ends = memberships.selectExpr("concat('m', member) AS a", "concat('g', `group`) AS b")
-    steps = materialize(_both_ways(ends))
-    degrees = steps.groupBy("a").agg(F.count("*").alias("degree"))
-    ranks = degrees.selectExpr("a", "struct(degree, a AS id) AS node")
-    ranked = join_summary(steps, ranks, "a").selectExpr("node AS middle", "b AS a")
-    ranked = materialize(join_summary(ranked, ranks, "a").select("middle", "node"))
-
-    paths = materialize(
-        ranked.where("node > middle")
-        .withColumnRenamed("node", "corner")
-        .join(ranked, "middle")
-        .where("node < corner")
-        .selectExpr("corner.id AS corner", "middle.id AS middle", "node.id AS opposite")
-    )
-    squares = (
-        paths.groupBy("corner", "opposite")
-        .agg(F.count("*").alias("middles"), F.min("middle").alias("first_middle"))
-        .where("middles > 1")
-    )
-    return join_summary(paths, squares, ["corner", "opposite"]).selectExpr(
-        "substring(if(startswith(corner, 'm'), corner, middle), 2) AS a",
-        "substring(if(startswith(corner, 'm'), opposite, first_middle), 2) AS b",
-    )
-
-
 def _as_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Edges that connect the same nodes as the task's own, each straight to the least of them."""
     smaller = {}

@@ -1,4 +1,4 @@
-"""The results of `networks` in DuckDB SQL, for those that have one right answer."""
+"""The results of `networks` in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -59,3 +59,33 @@ scores AS (
 )
 SELECT node[1] AS node_type, node[2] AS node_id, degree, score FROM scores WHERE step = 10
 """
+
+FRAUD_RING_DETECTION = f"""
+WITH RECURSIVE visits AS (
+    SELECT *, struct_pack(account, trans_date, operations := count(terminal) OVER own) AS visit
+    FROM {sql.CHECKED} WINDOW own AS (PARTITION BY account)
+    QUALIFY bool_or(sequence_hit) OVER own AND terminal IS NOT NULL
+),
+meetings AS (
+    SELECT *, unnest([account, ahead.account]) AS a, unnest([ahead.account, account]) AS b
+    FROM (
+        SELECT *, lag(visit) OVER (PARTITION BY terminal ORDER BY trans_date, trans_id) AS ahead
+        FROM visits
+    )
+    WHERE account <> ahead.account AND trans_date <= ahead.trans_date + INTERVAL 30 MINUTE
+),
+partners AS (
+    SELECT a, b, count(DISTINCT (terminal, trans_date::DATE)) AS met,
+        min(trans_date) AS first_met, max(trans_date) AS last_met
+    FROM meetings GROUP BY a, b
+    HAVING met >= 2 AND met >= 0.01::DOUBLE * max(greatest(visit.operations, ahead.operations))
+),
+connected AS (
+    SELECT a AS origin, a FROM partners UNION SELECT origin, b FROM connected JOIN partners USING (a)
+)
+SELECT a AS account, ring_id, ring_size, count(*) AS partners, sum(met)::BIGINT AS meetings,
+    min(first_met) AS first_meeting_dt, max(last_met) AS last_meeting_dt
+FROM partners
+JOIN (SELECT a, min(origin) AS ring_id, count(*) AS ring_size FROM connected GROUP BY a) USING (a)
+GROUP BY ALL
+"""

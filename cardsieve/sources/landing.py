@@ -102,12 +102,13 @@ class Landing:
         return f"{root}/{{*/,}}{{{','.join(sorted(names))}}}"
 
     def _located(self, scan: DataFrame) -> DataFrame:
-        """Add to the lines of a text scan where each one comes from."""
-        root_depth = Location(self.spark, self.root).path.depth()
-        steps = F.split(F.regexp_replace("_metadata.file_path", r"\A\w+:(//[^/]*)?/", ""), "/")
-        directory = F.when(F.size(steps) > root_depth + 1, _unescaped(F.element_at(steps, -2)))
-        return scan.select(
-            F.coalesce(_unescaped(directory), F.lit("")).alias("folder"),
+        """Add to the lines of a text scan where each one comes from. Spark gives that as a URI."""
+        path = F.col("_metadata.file_path")
+        root = F.substring_index(path, "/", self.root.rstrip("/").count("/") + 1)
+        below_root = F.substr(path, F.length(root) + 2)
+        directory = F.when(below_root.contains("/"), F.substring_index(below_root, "/", 1)).otherwise("")
+        return scan.withColumn("directory", directory).select(
+            _unescaped(_unescaped(F.col("directory"))).alias("folder"),
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("block"),
             "value",

@@ -65,6 +65,12 @@ def test_taking_over_an_export(spark, run, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), [("city",)])
 
 
+def test_a_mistyped_landing_folder_is_an_error(run, tmp_path):
+    with pytest.raises(SystemExit):
+        run("ingest", "--landing", tmp_path / "nowhere")
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_a_ready_made_query(spark, bank_dir, capsys):
     main(["query", "file_load_status", "--dataset", bank_dir], spark)
     assert "times_loaded" in capsys.readouterr().out

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
 
 import pytest
 
 from cardsieve.analytics.networks import rings
 from cardsieve.operators import graph
-from cardsieve.queries import common_sql as sql
-from cardsieve.queries.networks import fraud_ring_detection
-from tests.support.compare import assert_same_rows, connect, rows_of
+from tests.support.compare import assert_same_rows
 from tests.support.rows import at, frame, operation, small_bank
 
 EDGE = {"a": "string", "b": "string"}
@@ -68,39 +65,17 @@ def test_a_chain_of_thousands(spark):
     assert_same_rows(found, [(str(number), number, "start") for number in range(5001)])
 
 
-def test_two_crowded_groups_give_few_edges(spark):
-    crowd = [(f"{number:03d}", group) for number in range(300) for group in "xy"]
-    memberships = frame(spark, {"member": "string", "group": "string"}, [*crowd, ("once", "x")])
-    links = rows_of(graph.links_by_common_pairs(memberships))
-    assert len(links) <= len(crowd)
-    assert len(distances(links, "000")) == 300
-
-
-@pytest.mark.parametrize("dataset", ["bank_dir", "messy_dir", "empty_dir"])
-def test_rings_are_those_of_comparing_all_accounts(request, spark, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    listed = f"""
-        SELECT account, list(DISTINCT terminal || date_trunc('hour', trans_date))
-        FROM {sql.CHECKED} GROUP BY account HAVING bool_or(sequence_hit)
-    """
-    visits = {key: set(slots) - {None} for key, slots in connect(data_dir).sql(listed).fetchall()}
-    regulars = [
-        account
-        for account, own in visits.items()
-        if len(own & set().union(*(v for a, v in visits.items() if a != account))) >= 0.05 * len(own)
-    ]
-    partners = [(a, b) for a, b in combinations(regulars, 2) if len(visits[a] & visits[b]) > 1]
-    found = fraud_ring_detection(spark, data_dir).select("account", "ring_id")
-    assert_same_rows(found, components(partners).items())
-
+def test_a_ring_needs_hits_and_repeated_meetings(spark):
+    def trip(card: str, *stops: tuple[str, str]) -> list:
+        return [operation(f"{card} {clock}", at(clock), card, terminal) for clock, terminal in stops]
 
-def test_a_ring_needs_repeated_meetings(spark):
-    def trip(card: str, day: int, second_stop: str = "birch") -> list:
-        return [
-            operation(f"{card} {day} a", at("10:05", day), card),
-            operation(f"{card} {day} b", at("10:30", day), card, second_stop),
-        ]
-
-    rows = [*trip("good", 1), *trip("ended", 1), *trip("banned", 1, "removed"), *trip("expired", 2)]
-    found = rings(small_bank(spark, rows)).select("ring_id", "account", "ring_size", "meetings")
+    rows = [
+        *trip("good", ("10:00", "alder"), ("10:50", "birch")),
+        *trip("ended", ("10:05", "alder"), ("11:05", "birch")),
+        *trip("banned", ("10:10", "alder"), ("10:55", "removed")),
+        *trip("expired", ("10:02", "alder"), ("11:06", "birch")),
+    ]
+    bank = small_bank(spark, 2 * rows)
+    found = rings(bank).select("ring_id", "account", "ring_size", "meetings")
     assert_same_rows(found, [("a1", "a1", 2, 2), ("a1", "a4", 2, 2)])
+    assert rings(bank, least_share=1.5).isEmpty()
