@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.payments import WITHDRAW, is_night, is_rejected
 from cardsieve.functions.times import day_of
 from cardsieve.models.classifier import Classifier, Quality
+from cardsieve.operators.keyed import calendar_days
 from cardsieve.operators.linking import Bank
 from cardsieve.operators.rules import flag_operations
 from cardsieve.scratch import materialize
@@ -47,8 +49,8 @@ def account_risk(
             F.count_if(F.col("oper_type") == WITHDRAW).alias("withdrawals"),
         )
     )
-    first_day = bank.transactions.agg(day_of(F.min("trans_date"))).first()[0]
-    examples = materialize(_examples(days, [cut - horizon, cut], horizon, first_day))
+    observed = calendar_days(bank.transactions, day_of("trans_date"))
+    examples = materialize(_examples(days, [cut - horizon, cut], horizon, observed))
 
     Classifier.fit(examples.where(F.col("cut") < cut), list(FEATURES)).save(spark, model_folder)
     score = Classifier.load(spark, model_folder).score()
@@ -59,12 +61,11 @@ def account_risk(
     return scored
 
 
-def _examples(
-    days: DataFrame, cuts: list[date], horizon: timedelta, first_day: date | None
-) -> DataFrame:
+def _examples(days: DataFrame, cuts: list[date], horizon: timedelta, observed: list[date]) -> DataFrame:
     """Per cut and account, the features of the days before it and the label of those after."""
     ahead = F.datediff("day", "cut")
     counts = [name for name in days.columns if name not in ("account", "day")]
+    weeks = F.create_map(*[F.lit(x) for cut in cuts for x in (cut, bisect_left(observed, cut) / 7)])
     return (
         days.withColumn("cut", F.explode(F.lit(cuts)))
         .where(ahead < horizon.days)
@@ -74,6 +75,6 @@ def _examples(
             F.max(F.when(ahead >= 0, F.col("hit_days")).otherwise(0)).alias("label"),
         )
         .where("past_operations > 0")
-        .withColumn("weeks", F.datediff("cut", F.lit(first_day)) / 7)
+        .withColumn("weeks", weeks[F.col("cut")])
         .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
     )

@@ -92,7 +92,10 @@ class Landing:
         return for_each_file(moves, self.root, _archive, "moved boolean").count()
 
     def unpack(self, packed: DataFrame) -> int:
-        """Write rows of (folder, file_name, content) out as files; return how many."""
+        """Write rows of (folder, file_name, content) out as files; return how many.
+
+        Names are percent-escaped, and a folder's must then still be short enough to create.
+        """
         files = packed.select("folder", "file_name", "content")
         return for_each_file(files, self.root, _unpack, "written boolean").count()
 

@@ -46,9 +46,9 @@ def landing_transactions_stream(
 
     def apply(change: Change, lines: DataFrame) -> None:
         offered = lines.select(*FILE).distinct().withColumn("offered", F.lit(True))
-        history = change.read(tables.TERMINAL_HISTORY)
+        no_snapshots = change.read(tables.TERMINAL_HISTORY).limit(0)
         files = (
-            validate_files(file_catalog(landing.list_files()), history, clock())
+            validate_files(file_catalog(landing.list_files()), no_snapshots, clock())
             .where("error IS NULL AND info_type = 'transactions' AND data_format != 'xlsx'")
             .join(offered, FILE, "left")
             .where(F.col("offered") | (F.col("size") <= LINELESS_BYTES))

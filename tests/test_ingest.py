@@ -91,6 +91,16 @@ def test_a_stopped_load_is_finished_by_the_next(spark, messy_dir, monkeypatch, m
     assert_loaded(warehouse, landing, BruteIngest(messy_dir))
 
 
+def test_a_file_sent_again_takes_the_archive_name_and_the_older_copy_is_kept(spark, tmp_path):
+    name = "transactions_01032021.txt"
+    handled = spark.sql(f"SELECT '' AS directory, '{name}' AS file_name, NULL AS error")
+    for content in ("first", "second"):
+        (tmp_path / name).write_text(content)
+        assert [Landing(spark, str(tmp_path)).archive(handled) for _ in range(2)] == [1, 0]
+    archived = {path.name: path.read_text() for path in (tmp_path / "archive").iterdir()}
+    assert archived == {f"{name}.backup": "second", f"{name}.backup.1": "first"}
+
+
 def test_file_outcomes_on_the_supplied_bank(spark, bank_dir):
     assert_same_rows(files.ingest_landing_files(spark, bank_dir), BruteIngest(bank_dir).outcomes())
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -61,5 +62,6 @@ def test_query_matches_its_sql(case, comparisons):
     comparisons[case].result()
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in all_queries().items() if not query.__doc__] == []
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in all_queries().items() if not query.__doc__ or name not in listed] == []

@@ -17,6 +17,7 @@ from cardsieve.sources import tables
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.landing import Landing
 from cardsieve.streaming import alerts, loads, verdicts
+from cardsieve.streaming.job import BATCHES_PER_TIDYING, StreamJob
 from cardsieve.streaming.replay import Replay
 from tests.support.brute_ingest import BruteIngest
 from tests.support.compare import assert_same_rows
@@ -73,6 +74,18 @@ def test_a_batch_counts_once_whenever_the_stream_stops(warehouse, inbox, moment)
     assert_same_rows(warehouse.read(tables.REJECT_WINDOWS).select("rejects"), 4 * [(1,)])
 
 
+def test_a_long_running_stream_merges_its_small_folders(spark, warehouse):
+    def store(change, batch):
+        change.append(tables.TRANSACTIONS, batch)
+
+    rows = [operation(str(number), at("10:00")) for number in range(BATCHES_PER_TIDYING)]
+    for number, row in enumerate(rows):
+        batch = frame(spark, schemas.TRANSACTION, [row])
+        StreamJob("store", warehouse, batch, store).handle(batch, number)
+    assert list(warehouse.current().folders[tables.TRANSACTIONS.name].values()) == ["2021-03-01"]
+    assert_same_rows(warehouse.read(tables.TRANSACTIONS).select(*schemas.TRANSACTION), rows)
+
+
 def test_a_replay_delivers_each_row_once_and_keeps_equal_times_together(spark, tmp_path):
     replay = Replay(spark.range(90), F.floor(F.col("id") / 10))
     batches = []
