@@ -126,13 +126,13 @@ class Sequences:
 
         # Even zones lie between two cuts. An odd zone is the rows equal to a cut, however many:
         # they all get the same totals, so they may be scattered over the tasks.
-        zoned = self._locate(slices, last).withColumn("_zone", F.expr("2 * _home - int(_on_cut)"))
+        zone = F.expr("2 * _home - int(_on_cut)")
         on_cut = F.expr("_zone % 2 = 1")
         through = Window.partitionBy(*self.keys).orderBy("_zone")
         before = through.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            zoned.where("_start IS NOT NULL OR _stop IS NOT NULL")
-            .groupBy(*self.keys, "_zone")
+            self._locate(slices, last, "inner")
+            .groupBy(*self.keys, zone.alias("_zone"))
             .agg(*[total.alias(name) for name, total in totals.items()])
             .select(
                 *self.keys,
@@ -145,6 +145,7 @@ class Sequences:
                 ],
             )
         )
+        zoned = self._locate(slices, last).withColumn("_zone", zone)
         salt = F.when(on_cut, F.hash(*rows.columns)).alias("_salt")
         local = run(zoned.select(*rows.columns, "_zone", salt), "_zone", "_salt")
         merged = {
@@ -209,8 +210,8 @@ class Sequences:
         )
         return slices, slices.agg(F.max("_home")).first()[0]
 
-    def _locate(self, slices: DataFrame, last: int) -> DataFrame:
-        """Give each row its slice, or `_home` 0 if its sequence is not cut.
+    def _locate(self, slices: DataFrame, last: int, how: str = "left") -> DataFrame:
+        """Give each row its slice, or `_home` 0 if its sequence is not cut; inner drops those.
 
         `_page` leads a row from a range of many slices to the narrower ranges within it.
         """
@@ -230,7 +231,7 @@ class Sequences:
         for ranges in steps:
             paged = rows.drop("_start", "_stop", "_page").withColumnRenamed("_home", "_page")
             keys = [*self.keys, "_page"]
-            rows = join_on(paged, F.broadcast(ranges), keys, "left", holds, match_nulls=True)
+            rows = join_on(paged, F.broadcast(ranges), keys, how, holds, match_nulls=True)
         return rows.withColumns({"_home": F.expr("nvl(_home, 0)"), "_on_cut": F.expr("_at <=> _start")})
 
 
