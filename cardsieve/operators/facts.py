@@ -107,18 +107,18 @@ class Facts:
         how: str = "inner",
         condition: str = "true",
         spread_by: str = "trans_id",
+        stored: bool = False,
     ) -> Facts:
         """Look the rows up in a table that has few rows per key; `how` is inner or left.
 
-        For many rows the table is stored first, which gives its own size and lets the sample use
-        it too. If it or its sources are small, it is broadcast. Otherwise both sides are
+        For many rows a table that is not `stored` yet is stored first, which lets the sample use
+        it too, and that size alone decides whether it is broadcast. Otherwise both sides are
         shuffled, and the hot values of the first key are salted by `spread_by`.
         """
         keys = [keys] if isinstance(keys, str) else keys
-        fits = is_small(table)
-        if not is_small(self.rows):
+        if not stored and not is_small(self.rows):
             table = materialize(table)
-            fits = fits or is_small(table)
+        fits = is_small(table)
         hot = {} if fits else self.hot_keys(keys[0])
         if not hot:
             table = F.broadcast(table) if fits else table
