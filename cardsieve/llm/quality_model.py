@@ -33,11 +33,13 @@ BYTE_CLASSES = (
     string.punctuation.encode().translate(None, b".,!?"),
     bytes(range(128, 256)),
 )
-# Four more statistics are those of the words: their number, length, variety and the commonest's share.
-STATISTICS = len(BYTE_CLASSES) + 4
+# Five more statistics are those of the words: their number, length and variety, and the shares of
+# the commonest word and of words that repeat the one before.
+STATISTICS = len(BYTE_CLASSES) + 5
 
 _FIRST_STATISTIC = 1 << WORD_BITS
-_FIRST_METADATA = _FIRST_STATISTIC + STATISTICS * (BINS + 1)
+_FIRST_BIN = _FIRST_STATISTIC + STATISTICS
+_FIRST_METADATA = _FIRST_BIN + STATISTICS * (BINS + 1)
 _BIAS = _FIRST_METADATA + METADATA_BUCKETS
 _CLASS_OF_BYTE = np.array([[byte in members for members in BYTE_CLASSES] for byte in range(256)], np.int64)
 
@@ -113,7 +115,8 @@ class QualityModel:
 def features(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     """Hashed words of unit length in all, the statistics, the metadata buckets and the bias.
 
-    A statistic is shared between its two nearest bins, so the model can bend its effect freely.
+    A statistic counts by its value, which carries a trend to values that training never saw, and
+    is also shared between its two nearest bins, which let the model bend that trend.
     """
     words, rows = Words(texts), np.arange(len(texts))
     buckets = (words.hashes >> 64 - WORD_BITS).view(np.int64)
@@ -122,11 +125,12 @@ def features(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     shares = counts / words.counts[owners]
 
     levels = BINS * np.clip(_statistics(texts, words, owners, shares), 0, 1 - 1e-9)
-    bins = _FIRST_STATISTIC + (BINS + 1) * np.arange(STATISTICS) + levels.astype(np.int64)
+    bins = _FIRST_BIN + (BINS + 1) * np.arange(STATISTICS) + levels.astype(np.int64)
     flags = _FIRST_METADATA + metadata.flatten().to_numpy().reshape(len(rows), -1)
     flags = np.column_stack([flags, np.full(len(rows), _BIAS)])
-    dense = np.hstack([bins, bins + 1, flags])
-    dense_values = np.hstack([1 - levels % 1, levels % 1, np.ones(flags.shape)])
+    trends = np.broadcast_to(_FIRST_STATISTIC + np.arange(STATISTICS), bins.shape)
+    dense = np.hstack([trends, bins, bins + 1, flags])
+    dense_values = np.hstack([levels / BINS, 1 - levels % 1, levels % 1, np.ones(flags.shape)])
 
     word_bounds = np.searchsorted(owners, np.arange(len(rows) + 1))
     after_words = np.repeat(word_bounds[1:], dense.shape[1])
@@ -144,13 +148,15 @@ def _statistics(texts: pa.Array, words: Words, owners: np.ndarray, shares: np.nd
     byte_counts = np.array([np.bincount(data[a:b], minlength=256) for a, b in pairwise(bounds.tolist())])
     commonest = np.zeros(len(sizes))
     np.maximum.at(commonest, owners, shares)
+    stutterers, _ = words.whole_shingles(np.flatnonzero(words.hashes[1:] == words.hashes[:-1]), 2)
     return np.column_stack(
         [
             np.sqrt(byte_counts @ _CLASS_OF_BYTE / sizes[:, None]),
             np.log2(1 + words.counts) / BINS,
             sizes / word_counts / (2 * BINS),
             np.bincount(owners, minlength=len(sizes)) / word_counts,
-            commonest,
+            np.sqrt(commonest),
+            np.sqrt(np.bincount(stutterers, minlength=len(sizes)) / word_counts),
         ]
     )
 
