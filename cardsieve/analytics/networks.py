@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from cardsieve.analytics.activity import first_sequence_hits
 from cardsieve.concurrency import concurrently
-from cardsieve.functions.times import day_of, within
+from cardsieve.functions.times import TICK, day_of, within
 from cardsieve.operators.account_order import OPERATION_ORDER
 from cardsieve.operators.facts import Facts
 from cardsieve.operators.graph import connected_components
 from cardsieve.operators.joins import join_summary
 from cardsieve.operators.keyed import union_all
 from cardsieve.operators.linking import Bank, card_accounts, dated, with_accounts
-from cardsieve.operators.sequences import Lookback, Sequences
 from cardsieve.scratch import materialize
 
 NODE = ("node_type", "node_id", "degree")
@@ -39,14 +38,16 @@ def propagated_risk(bank: Bank, steps: int = 10, damping: float = 0.85) -> DataF
         lambda: first_sequence_hits(bank),
     )
 
-    def gathered(flows: DataFrame, side: str, mass: Column) -> DataFrame:
-        return materialize(flows.groupBy(side).agg(F.count("*").alias("degree"), mass.alias("mass")))
+    def gathered(flows: Facts, side: str, mass: Column) -> DataFrame:
+        return materialize(flows.rows.groupBy(side).agg(F.count("*").alias("degree"), mass.alias("mass")))
 
     sides = list(islice(cycle(("account", "terminal")), steps + 1))
     is_seed = F.expr("double(count(first_hit_dt) > 0)")
-    waves = [gathered(uses.join(flagged, "account", "left"), "account", is_seed)]
+    edges = Facts(uses)
+    waves = [gathered(edges.join(flagged, "account", "left", spread_by="terminal"), "account", is_seed)]
     for source, target in pairwise(sides):
-        waves.append(gathered(uses.join(waves[-1], source), target, F.expr("sum(mass / degree)")))
+        flows = edges.join(waves[-1], source, spread_by=target, stored=True)
+        waves.append(gathered(flows, target, F.expr("sum(mass / degree)")))
 
     weights = [(1 - damping) * damping**step for step in range(steps)] + [damping**steps]
     shares = union_all(
@@ -64,8 +65,8 @@ def rings(
 ) -> DataFrame:
     """Rings of accounts with sequence hits, one row per member, named after the least of them.
 
-    Two such accounts meet if one is the next of them to use a terminal after the other, within
-    `gap`; that counts once per terminal and day. Companions do so again and again, whereas
+    Two such accounts meet when one uses a terminal at most `gap` after the other, whoever came
+    between; that counts once per terminal and day. Companions do so again and again, whereas
     strangers at a crowded terminal hardly ever do it twice. They are partners if they met often
     enough, and in at least `least_share` of either's operations, which rules out a card that is
     simply everywhere. Partners of partners are in the same ring.
@@ -74,10 +75,8 @@ def rings(
     placed = dated(bank.transactions).where("terminal IS NOT NULL").join(cards, "card_num")
     visits = materialize(placed.rows.select("terminal", *OPERATION_ORDER, "account").distinct())
     pairs = (
-        Sequences(Facts(visits), ["terminal"], OPERATION_ORDER)
-        .with_neighbours([Lookback("visit", F.struct("account", "trans_date"))])
-        .where(F.expr("account != visit_1.account") & within("visit_1.trans_date", "trans_date", gap))
-        .selectExpr("*", "stack(2, account, visit_1.account, visit_1.account, account) AS (a, b)")
+        _meetings(visits, gap)
+        .selectExpr("terminal", "trans_date", "stack(2, account, other, other, account) AS (a, b)")
         .groupBy("a", "b")
         .agg(
             F.count_distinct("terminal", day_of("trans_date")).alias("meetings"),
@@ -100,3 +99,30 @@ def rings(
         F.max("last_meeting_dt").alias("last_meeting_dt"),
     )
     return join_summary(members, sizes, "ring_id").join(figures, "account")
+
+
+def _meetings(visits: DataFrame, gap: timedelta) -> DataFrame:
+    """Each visit with every `other` account that was at its terminal at most `gap` before.
+
+    An account's visits in one time slot of that length count only by the first and the last. The
+    visits of a crowded slot are split so that each task makes about a slice of comparisons.
+    """
+    ticks = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', trans_date)"
+    slot = F.expr(f"{ticks} div {max(gap // TICK, 1)} AS slot")
+    placed = Facts(visits.withColumn("spot", F.struct("terminal", slot)))
+    stays = (
+        placed.rows.groupBy("spot", F.col("account").alias("other"))
+        .agg(F.min("trans_date").alias("first"), F.max("trans_date").alias("last"))
+        .withColumn("next_spot", F.col("spot").withField("slot", F.col("spot.slot") + 1))
+        .selectExpr("other", "stack(2, spot, first, next_spot, last) AS (spot, seen)")
+    )
+    ways = F.expr(f"least(count, ceil(count * count / {placed.scale.slice_rows})) AS ways")
+    crowds = materialize(placed.rows.groupBy("spot").count().select("spot", ways).where("ways > 1"))
+    salted = placed.join(crowds, "spot", "left", stored=True).rows.selectExpr(
+        *visits.columns, "spot", "pmod(hash(trans_id), nvl(ways, 1)) AS salt"
+    )
+    copies = join_summary(stays, crowds, "spot", "left").selectExpr(
+        *stays.columns, "explode(sequence(0, nvl(ways, 1) - 1)) AS salt"
+    )
+    met = F.expr("account != other AND seen <= trans_date") & within("seen", "trans_date", gap)
+    return salted.join(copies, ["spot", "salt"]).where(met)

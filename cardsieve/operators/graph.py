@@ -6,6 +6,7 @@ joins, each written to the shared scratch folder, so a lost executor costs one p
 
 from __future__ import annotations
 
+import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
@@ -15,12 +16,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.facts import Scale
+from cardsieve.operators.facts import Facts, Scale
 from cardsieve.operators.joins import join_summary
 from cardsieve.scratch import materialize
 
-HOPS_PER_PASS = 8
-
 # Task functions travel with the job, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,26 +41,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` within reach of `sources` (node, source), its `distance` and nearest `source`.
 
-    Of equally near sources the least is named. A component that fits a slice is searched inside
-    a task, however long its chains are. Only a larger one takes a shuffle for each hop.
+    Of equally near sources the least is named. The edges are dealt into blocks, each component
+    into as few as its size allows. In a pass, every block that has news is searched to its end,
+    however long its chains are, and tells the other blocks of the nodes that it shares with them.
     """
-    starts = sources.selectExpr("node AS a", "source")
-    rows = edges.unionByName(starts, allowMissingColumns=True)
-    rows = materialize(
-        join_summary(rows, connected_components(edges), F.expr("a = node"), "left").selectExpr(
-            "a", "b", "source", "nvl(component, a) AS component"
+    edges = materialize(_in_blocks(edges))
+    homes = materialize(edges.selectExpr("explode(array(a, b)) AS node", "block").distinct())
+    reached = materialize(_nearest(sources.selectExpr("node", "0 AS distance", "source", "-1L AS finder")))
+    while not (news := materialize(join_summary(homes, reached, "node").where("block != finder"))).isEmpty():
+        found = (
+            join_summary(edges, news.select("block").distinct(), "block", "left_semi")
+            .unionByName(news, allowMissingColumns=True)
+            .repartition(edges.sparkSession.sparkContext.defaultParallelism, "block")
+            .groupBy("block")
+            .applyInPandas(_search, reached.schema)
         )
-    )
-    scale = Scale(rows)
-    giants = rows.groupBy("component").count().where(F.col("count") > scale.slice_rows)
-    found = (
-        join_summary(rows, giants, "component", "left_anti")
-        .repartition(scale.slices, "component")
-        .mapInPandas(_search, "node string, distance int, source string")
-    )
-    if scale.slices == 1 or giants.isEmpty():
-        return found
-    return found.unionByName(_search_by_hops(join_summary(rows, giants, "component", "left_semi")))
+        reached = materialize(_nearest(reached.withColumn("finder", F.lit(None)).unionByName(found)))
+    return reached.drop("finder")
+
+
+def _in_blocks(edges: DataFrame) -> DataFrame:
+    """Add each edge's `block`. A block holds about a slice of edges at most."""
+    edges = materialize(join_summary(edges, connected_components(edges), F.expr("a = node")).drop("node"))
+    placed = Facts(edges)
+    ways = edges.groupBy("component").agg(F.ceil(F.count("*") / placed.scale.slice_rows).alias("ways"))
+    blocks = placed.scale.slices + 4 * edges.sparkSession.sparkContext.defaultParallelism
+    block = f"pmod(hash(component) + pmod(hash(a, b), ways), {blocks}) AS block"
+    return placed.join(ways, "component", spread_by="b").rows.selectExpr("a", "b", block)
 
 
 def _as_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,49 +87,26 @@ def _as_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame([(node, least(node)) for node in smaller], columns=["a", "b"])
 
 
-def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Breadth first from the least source on, so that the first visit to a node is its best."""
-    neighbours, queue, found = defaultdict(list), [], {}
-    for batch in batches:
-        for a, b, source in zip(batch["a"], batch["b"], batch["source"]):
-            if pd.isna(b):
-                queue.append((0, source, a))
-            else:
-                neighbours[a].append(b)
-                neighbours[b].append(a)
-    queue.sort()
-    for distance, source, node in queue:
+def _search(block: pd.DataFrame) -> pd.DataFrame:
+    """The best paths from a block's starting nodes along its edges, by Dijkstra's method."""
+    edges, starts = block[block["node"].isna()], block[block["node"].notna()]
+    neighbours, found, finder = defaultdict(list), {}, block["block"].iloc[0]
+    for a, b in zip(edges["a"], edges["b"]):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    queue = sorted(zip(starts["distance"].astype(int), starts["source"], starts["node"]))
+    while queue:
+        distance, source, node = heapq.heappop(queue)
         if node not in found:
-            found[node] = (node, distance, source)
-            queue += [(distance + 1, source, other) for other in neighbours[node]]
-    yield pd.DataFrame(found.values(), columns=["node", "distance", "source"])
-
-
-def _search_by_hops(rows: DataFrame) -> DataFrame:
-    """The same for components of any size. Only the frontier is expanded in each pass."""
-    steps = materialize(
-        _both_ways(rows.where("b IS NOT NULL"))
-        .selectExpr("a AS node", "stack(2, b, 1, a, 0) AS (target, length)")
-        .distinct()
-    )
-    starts = rows.where("b IS NULL").selectExpr("a AS node", "0 AS distance", "source")
-    frontier = reached = materialize(_nearest(starts))
-    depth = 0
-    while not frontier.isEmpty():
-        for _ in range(HOPS_PER_PASS):
-            frontier = _nearest(
-                frontier.join(steps, "node").selectExpr(
-                    "target AS node", "distance + length AS distance", "source"
-                )
-            )
-        depth += HOPS_PER_PASS
-        reached = materialize(_nearest(reached.unionByName(frontier)))
-        frontier = reached.where(F.col("distance") == depth)
-    return reached
+            found[node] = (node, distance, source, finder)
+            for other in neighbours[node]:
+                heapq.heappush(queue, (distance + 1, source, other))
+    return pd.DataFrame(found.values(), columns=["node", "distance", "source", "finder"])
 
 
 def _nearest(paths: DataFrame) -> DataFrame:
-    best = F.min(F.struct("distance", "source")).alias("best")
+    """Each node's best path. One that was known before has no `finder`, and wins a tie."""
+    best = F.min(F.struct("distance", "source", "finder")).alias("best")
     return paths.groupBy("node").agg(best).select("node", "best.*")
 
 

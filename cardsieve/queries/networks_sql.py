@@ -62,23 +62,21 @@ SELECT node[1] AS node_type, node[2] AS node_id, degree, score FROM scores WHERE
 
 FRAUD_RING_DETECTION = f"""
 WITH RECURSIVE visits AS (
-    SELECT *, struct_pack(account, trans_date, operations := count(terminal) OVER own) AS visit
+    SELECT account, terminal, trans_date, count(terminal) OVER own AS operations
     FROM {sql.CHECKED} WINDOW own AS (PARTITION BY account)
     QUALIFY bool_or(sequence_hit) OVER own AND terminal IS NOT NULL
 ),
 meetings AS (
-    SELECT *, unnest([account, ahead.account]) AS a, unnest([ahead.account, account]) AS b
-    FROM (
-        SELECT *, lag(visit) OVER (PARTITION BY terminal ORDER BY trans_date, trans_id) AS ahead
-        FROM visits
-    )
-    WHERE account <> ahead.account AND trans_date <= ahead.trans_date + INTERVAL 30 MINUTE
+    SELECT x.account AS a, y.account AS b, terminal, greatest(x.trans_date, y.trans_date) AS met_at,
+        greatest(x.operations, y.operations) AS operations
+    FROM visits x JOIN visits y USING (terminal)
+    WHERE a <> b AND met_at <= least(x.trans_date, y.trans_date) + INTERVAL 30 MINUTE
 ),
 partners AS (
-    SELECT a, b, count(DISTINCT (terminal, trans_date::DATE)) AS met,
-        min(trans_date) AS first_met, max(trans_date) AS last_met
+    SELECT a, b, count(DISTINCT (terminal, met_at::DATE)) AS met,
+        min(met_at) AS first_met, max(met_at) AS last_met
     FROM meetings GROUP BY a, b
-    HAVING met >= 2 AND met >= 0.01::DOUBLE * max(greatest(visit.operations, ahead.operations))
+    HAVING met >= 2 AND met >= 0.01::DOUBLE * max(operations)
 ),
 connected AS (
     SELECT a AS origin, a FROM partners UNION SELECT origin, b FROM connected JOIN partners USING (a)

@@ -65,10 +65,11 @@ def test_a_chain_of_thousands(spark):
     assert_same_rows(found, [(str(number), number, "start") for number in range(5001)])
 
 
-def test_a_ring_needs_hits_and_repeated_meetings(spark):
-    def trip(card: str, *stops: tuple[str, str]) -> list:
-        return [operation(f"{card} {clock}", at(clock), card, terminal) for clock, terminal in stops]
+def trip(card: str, *stops: tuple[str, str]) -> list:
+    return [operation(f"{card} {clock}", at(clock), card, terminal) for clock, terminal in stops]
+
 
+def test_a_ring_needs_hits_and_repeated_meetings(spark):
     rows = [
         *trip("good", ("10:00", "alder"), ("10:50", "birch")),
         *trip("ended", ("10:05", "alder"), ("11:05", "birch")),
@@ -79,3 +80,24 @@ def test_a_ring_needs_hits_and_repeated_meetings(spark):
     found = rings(bank).select("ring_id", "account", "ring_size", "meetings")
     assert_same_rows(found, [("a1", "a1", 2, 2), ("a1", "a4", 2, 2)])
     assert rings(bank, least_share=1.5).isEmpty()
+
+
+def test_a_flagged_stranger_between_two_partners_does_not_hide_them(session):
+    crowd = [(f"10:{minute}", "alder") for minute in range(11, 40)]
+    rows = [
+        *trip("good", ("10:10", "alder"), ("10:50", "birch")),
+        *trip("banned", *crowd, ("10:55", "removed")),
+        *trip("ended", ("10:40", "alder"), ("10:50", "birch")),
+    ]
+    found = rings(small_bank(session, rows)).select("account", "first_meeting_dt", "last_meeting_dt")
+    assert_same_rows(found, [(account, at("10:40"), at("10:50")) for account in ("a1", "a4")])
+
+
+def test_a_ring_of_three_that_changes_its_order(spark):
+    rows = [
+        *trip("good", ("10:00", "alder"), ("10:52", "birch")),
+        *trip("ended", ("10:01", "alder"), ("10:50", "birch")),
+        *trip("banned", ("10:02", "alder"), ("10:51", "birch")),
+    ]
+    found = rings(small_bank(spark, rows)).select("account", "ring_size", "partners", "meetings")
+    assert_same_rows(found, [(account, 3, 2, 4) for account in ("a1", "a3", "a4")])
