@@ -135,7 +135,8 @@ def near_banned_clients(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
         .where("digits != listed_digits OR startswith(mask, '?')")
     )
     listed = listed.withColumnsRenamed({"passport_num": "listed_passport", "digits": "listed_digits"})
-    return unlisted.join(close.join(listed, "listed_digits"), "digits").selectExpr(
+    holders = Facts(unlisted, Scale(clients))
+    return holders.join(close.join(listed, "listed_digits"), "digits", spread_by="client_id").rows.selectExpr(
         "client_id",
         "listed_passport",
         "passport_num",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import SECOND, TICK, interval, moment
 from cardsieve.operators.facts import Facts, Scale
-from cardsieve.operators.joins import broadcast_if_small, join_summary
+from cardsieve.operators.joins import join_summary
 from cardsieve.operators.keyed import largest_group
 from cardsieve.operators.timeline import Timeline
 from cardsieve.period import Period
@@ -71,10 +71,9 @@ def card_holders(
     cards: DataFrame, accounts: DataFrame, clients: DataFrame, how: str = "left"
 ) -> DataFrame:
     """One row per card with its contract and its client; inner keeps only complete chains."""
-    owners = accounts.selectExpr("account", "valid_to", "client", "true AS account_known").join(
-        broadcast_if_small(clients), F.expr("client = client_id"), how
-    )
-    return cards.select("card_num", "account").join(broadcast_if_small(owners), "account", how)
+    contracts = Facts(accounts.selectExpr("account", "valid_to", "client", "true AS account_known"))
+    owners = contracts.join(clients.withColumn("client", F.col("client_id")), "client", how, spread_by="account")
+    return Facts(cards.select("card_num", "account")).join(owners.rows, "account", how, spread_by="card_num").rows
 
 
 def earliest_bans(blacklist: DataFrame) -> DataFrame:
