@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.joins import is_small
 
+MOST_KEY_RANGES = 64
+LONGEST_KEY_PREFIX = 16
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row. As an aggregate, it thins out a hot key before the shuffle."""
@@ -27,15 +31,28 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[str, str]]:
+    """Up to about `MOST_KEY_RANGES` ranges, as (least, greatest), that hold all text keys of the rows.
+
+    Keys are grouped by the longest prefix that gives so few groups, so a stray key gets a range
+    of its own instead of stretching that of the others.
+    """
+    keys = rows.select(key).dropna()
+    prefixes = [F.substring(key, 1, length) for length in range(LONGEST_KEY_PREFIX + 1)]
+    counts = keys.agg(*(F.approx_count_distinct(prefix, 0.2) for prefix in prefixes)).first()
+    prefix = [prefix for prefix, count in zip(prefixes, counts) if count <= MOST_KEY_RANGES][-1]
+    return sorted((low, high) for _, low, high in keys.groupBy(prefix).agg(F.min(key), F.max(key)).collect())
+
+
 def also_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose key is in the batch.
 
-    They are read only within the batch's key range, which lets Parquet statistics skip most of
+    They are read only within the batch's key ranges, which lets Parquet statistics skip most of
     the table. If the batch is small enough for Spark to broadcast, nothing is shuffled.
     """
     if not is_small(stored):
-        low, high = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
-        stored = stored.where(F.col(key).between(low, high))
+        ranges = [F.col(key).between(low, high) for low, high in key_ranges(batch, key)]
+        stored = stored.where(reduce(or_, ranges, F.lit(False)))
     return stored.join(batch, key, "left_semi")
 
 

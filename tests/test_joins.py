@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve.operators import rules
 from cardsieve.operators.facts import Facts
 from cardsieve.operators.joins import is_small
-from cardsieve.operators.keyed import unseen
+from cardsieve.operators.keyed import also_in, key_ranges, unseen
 from cardsieve.period import Period
 from cardsieve.sources.dataset import Dataset
 from tests.support.compare import assert_same_rows
@@ -70,3 +70,19 @@ def test_unseen_keeps_the_first_row_of_each_new_key(request, session):
     batch = spark.sql("VALUES ('b', 2), ('b', 1), ('c', 3), ('d', 4) AS (key, place)")
     stored = spark.sql("VALUES ('a'), ('d'), ('d'), (NULL) AS (key)")
     assert_same_rows(unseen(batch, stored, "key", ["place"]), [("b", 1), ("c", 3)])
+
+
+def test_a_lookup_larger_than_its_sources_is_not_broadcast(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    table = session.range(5000).selectExpr("id AS key", "sha2(string(id), 512) AS wide")
+    rows = session.range(100_000).selectExpr("id AS key", "string(id) AS trans_id")
+    assert is_small(table) and "Broadcast" not in plan(Facts(rows).join(table, "key").rows)
+
+
+def test_a_stray_key_does_not_stretch_the_range_of_the_others(crowded):
+    stored = crowded.range(100_000, 200_000).selectExpr("string(id) AS key")
+    batch = stored.where("key >= '199000' OR key = '100007'").union(crowded.sql("VALUES ('odd'), (NULL)"))
+    ranges = key_ranges(batch, "key")
+    assert sum(any(low <= str(key) <= high for low, high in ranges) for key in range(100_000, 200_000)) == 1001
+    assert also_in(stored, batch, "key").count() == 1001
