@@ -14,7 +14,7 @@ from cardsieve.operators import snapshots
 from cardsieve.operators.conform import CONFORMERS, DELIVERY_ORDER, rejected, valid
 from cardsieve.operators.joins import join_on
 from cardsieve.operators.keyed import union_all, unseen
-from cardsieve.schemas import BLACKLIST_FEED, TERMINALS_FEED, TRANSACTIONS_FEED
+from cardsieve.schemas import BLACKLIST_FEED, FEED_FIELDS, TERMINALS_FEED, TRANSACTIONS_FEED
 from cardsieve.scratch import scratch_scope
 from cardsieve.sources import tables
 from cardsieve.sources.warehouse import Change, Warehouse
@@ -51,8 +51,10 @@ def merge_feeds(
     steps = [partial(_append_new, change, feed, feeds[feed], order) for feed in facts]
     if TERMINALS_FEED in feeds:
         stale = snapshots.is_stale(change.read(tables.TERMINAL_HISTORY))
-        rejects.append(_as_stale(feeds[TERMINALS_FEED].where(stale)))
+        unknown = _unknown_snapshots(feeds[TERMINALS_FEED], change.read(tables.APPLIED_SNAPSHOTS))
+        rejects.append(_as_stale(unknown.where(stale)))
         steps.append(partial(_apply_snapshots, change, feeds[TERMINALS_FEED], stale))
+        steps.append(partial(change.append, tables.APPLIED_SNAPSHOTS, unknown.where(~stale)))
     results = concurrently(change.spark, *steps, partial(_quarantine, change, rejects))
     return dict(zip(facts, results))
 
@@ -80,9 +82,16 @@ def _apply_snapshots(change: Change, raw: DataFrame, stale: Column) -> None:
         change.rewrite(tables.TERMINAL_HISTORY, [tables.OPEN], revise)
 
 
-def _as_stale(raw: DataFrame) -> DataFrame:
+def _unknown_snapshots(raw: DataFrame, applied: DataFrame) -> DataFrame:
+    """One row for each delivered snapshot, unless the same rows have been applied for its date."""
+    row_hash = F.xxhash64(F.to_json(F.array(*FEED_FIELDS[TERMINALS_FEED]))).cast("decimal(20,0)")
+    delivered = raw.groupBy("channel", "file_date").agg(F.sum(row_hash).alias("checksum"))
+    return delivered.join(applied, applied.columns, "left_anti")
+
+
+def _as_stale(late: DataFrame) -> DataFrame:
     refusal = {"feed": F.lit(TERMINALS_FEED), "row_no": F.lit(0), "reason": F.lit("stale")}
-    return raw.select("channel", "file_date").distinct().withColumns(refusal)
+    return late.select("channel", "file_date").withColumns(refusal)
 
 
 def _quarantine(change: Change, rejects: Sequence[DataFrame]) -> None:

@@ -1,4 +1,4 @@
-"""Jobs that rewrite whole tables. Readers see the old table until the new one is complete."""
+"""Jobs that rewrite tables. Readers see the old table until the new one is complete."""
 
 from __future__ import annotations
 
@@ -34,11 +34,15 @@ def update_master_data(
 
 
 def merge_master_data(change: Change, updates: DataFrame, records: Sequence[str]) -> None:
-    """Merge the changes to the given kinds of record, and quarantine those without a key."""
+    """Merge the changes to the given kinds of record, and quarantine those without a key.
+
+    Only the parts that hold a changed key are rewritten.
+    """
 
     def merge(record: str) -> None:
         table = MASTER_TABLES[record]
-        change.replace(table, master_data.upsert(change.read(table), updates, record))
+        if touched := tables.parts_of(master_data.changes_to(updates, record), table):
+            change.rewrite(table, touched, partial(master_data.upsert, updates=updates, record=record))
 
     def quarantine() -> None:
         keyless = union_all(master_data.keyless_changes(updates, record) for record in records)
@@ -66,7 +70,7 @@ def backfill_terminal_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame
 
 def repair_terminal_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Work the stale ones among these snapshots into the terminal history, and return it."""
-    with warehouse.change() as change:
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
         history = snapshots.repair_with_late_snapshots(change.read(tables.TERMINAL_HISTORY), raw)
         return change.replace(tables.TERMINAL_HISTORY, history)
 
@@ -94,7 +98,7 @@ def merge_small_folders(
 ) -> None:
     """Rewrite, unchanged, each part that appends have spread over more folders than that.
 
-    Small batches are sorted into their days by this. `names` limits it to those tables.
+    `names` limits it to those tables.
     """
     for name in warehouse.current().folders if names is None else names:
         with warehouse.change() as change:

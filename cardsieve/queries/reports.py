@@ -21,6 +21,7 @@ from cardsieve.queries.workspace import (
     scratch_warehouse,
 )
 from cardsieve.schemas import HIT
+from cardsieve.scratch import scratch_scope
 from cardsieve.sources import tables
 from cardsieve.sources.dataset import Dataset
 
@@ -64,7 +65,7 @@ def last_day_report(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
 def fraud_ledger(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Record each operation of the whole history once per fraud type that it shows."""
     warehouse = scratch_warehouse(Dataset(spark, data_dir))
-    with warehouse.change() as change:
+    with scratch_scope(spark), warehouse.change() as change:
         return extend_ledger(change, None, now).select(*HIT)
 
 
@@ -77,13 +78,13 @@ def ledger_increment(
     """The ledger of the stored tables, extended by what loading the staged feeds brings to light."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data)
-    with warehouse.change() as before_load:
+    with scratch_scope(spark), warehouse.change() as before_load:
         concurrently(
             spark,
             lambda: extend_ledger(before_load, None, earlier),
             lambda: load_feeds(warehouse, data.staged_feeds()),
         )
-    with warehouse.change() as after_load:
+    with scratch_scope(spark), warehouse.change() as after_load:
         extend_ledger(after_load, None, now)
     ledger = warehouse.read(tables.LEDGER)
     return ledger.select("trans_id", "fraud_type_id", "trans_date", "create_dt")

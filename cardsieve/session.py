@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RUNTIME_DEFAULTS = {
+DEFAULTS = {
     # Split a skewed join early, even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
@@ -14,9 +14,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let the many small days of a small batch be written side by side.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
-
-STARTUP_DEFAULTS = {
+    # Listing a table's few hundred folders is not worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Keep skewed blocks visible to adaptive execution beyond 2,000 shuffle partitions.
@@ -28,17 +27,6 @@ STARTUP_DEFAULTS = {
 }
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Give the session the library's runtime defaults wherever it has no value of its own."""
-    # Without this, Spark lists the landing files with one task for each of them.
-    cores = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-    for key, value in (RUNTIME_DEFAULTS | listing).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def build_session(
     app_name: str = "cardsieve",
     master: str | None = None,
@@ -48,4 +36,4 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate())
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

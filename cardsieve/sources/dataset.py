@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve import schemas
 from cardsieve.operators.conform import from_staging
 from cardsieve.operators.linking import Bank
-from cardsieve.session import prepare
 from cardsieve.sources import tables
 from cardsieve.sources.tables import Table
 from cardsieve.sources.warehouse import Warehouse
@@ -57,7 +56,7 @@ class Dataset:
     """The tables `<folder>/<name>.parquet`. They are only ever read."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = prepare(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:

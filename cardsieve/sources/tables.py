@@ -17,6 +17,9 @@ UNDATED = "undated"
 OPEN = "open"
 CLOSED = "closed"
 
+# The number of parts of a table that is stored by the hash of a key.
+HASH_PARTS = 32
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -42,14 +45,28 @@ def days_of(rows: DataFrame, time: str) -> set[str]:
     return {day for (day,) in rows.select(by_day(time)()).distinct().collect()}
 
 
+def by_hash(key: str) -> Callable[[], Column]:
+    """Parts by a key's hash, so that a few keys read and rewrite only their parts."""
+    return lambda: F.pmod(F.xxhash64(key), HASH_PARTS).cast("string")
+
+
+def parts_of(rows: DataFrame, table: Table) -> set[str]:
+    """The names of the table's parts that the rows belong to."""
+    return {part for (part,) in rows.select(table.part()).distinct().collect()}
+
+
 def by_openness(still_open: Callable[[], Column]) -> Callable[[], Column]:
     """One part for the few rows that can still change, and one that is only appended to."""
     return lambda: F.when(still_open(), OPEN).otherwise(CLOSED)
 
 
-CARDS = Table("stg_cards", schemas.CARD | schemas.RECORD_DATES, None, schemas.LAST_CHANGE)
-ACCOUNTS = Table("stg_accounts", schemas.ACCOUNT | schemas.RECORD_DATES, None, schemas.LAST_CHANGE)
-CLIENTS = Table("stg_clients", schemas.CLIENT | schemas.RECORD_DATES, None, schemas.LAST_CHANGE)
+CARDS = Table("stg_cards", schemas.CARD | schemas.RECORD_DATES, by_hash("card_num"), schemas.LAST_CHANGE)
+ACCOUNTS = Table(
+    "stg_accounts", schemas.ACCOUNT | schemas.RECORD_DATES, by_hash("account"), schemas.LAST_CHANGE
+)
+CLIENTS = Table(
+    "stg_clients", schemas.CLIENT | schemas.RECORD_DATES, by_hash("client_id"), schemas.LAST_CHANGE
+)
 FRAUD_TYPES = Table("meta_fraud_types", {"fraud_type_id": "int", "fraud_type": "string"})
 
 TRANSACTIONS = Table(
@@ -110,6 +127,9 @@ FILE_RECEIPTS = Table(
     },
 )
 
+# By this a snapshot that is delivered again is told from one that comes too late.
+APPLIED_SNAPSHOTS = Table("meta_applied_snapshots", {"file_date": "date", "checksum": "decimal(30,0)"})
+
 # Invalid rows with their raw text. Row 0 stands for a whole file or snapshot that was refused.
 QUARANTINE = Table(
     "meta_quarantine",
@@ -157,7 +177,9 @@ DOCUMENT_ALERTS = Table(
 BAN_ALERTS = Table(
     "rep_ban_alerts", schemas.OPERATION | {"client_id": "string"} | schemas.BAN, by_day("trans_date")
 )
-WATCHED_OPERATIONS = Table("stg_watched_operations", schemas.OPERATION | {"card_num": "string"})
+WATCHED_OPERATIONS = Table(
+    "stg_watched_operations", schemas.OPERATION | {"card_num": "string"}, by_hash("card_num")
+)
 
 SEEN_REJECTS = Table(
     "stg_seen_rejects",
@@ -207,7 +229,8 @@ LIVE_REPORT = Table(
 
 # The files of the last batch, which must leave the landing area before the next one starts.
 STREAMED_FILES = Table(
-    "meta_streamed_files", dict.fromkeys(("directory", "file_name", "error"), "string")
+    "meta_streamed_files",
+    {name: FILE_RECEIPTS.columns[name] for name in ("directory", "file_name", "size", "modified_ns", "error")},
 )
 
 BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

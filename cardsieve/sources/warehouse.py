@@ -12,7 +12,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Container, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -20,16 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import day_of
-from cardsieve.operators.joins import is_small
 from cardsieve.operators.linking import Bank
 from cardsieve.schemas import ddl
-from cardsieve.session import prepare
 from cardsieve.sources import tables
 from cardsieve.sources.tables import Table
 from cardsieve.storage import Location, write_parquet
 
 # In place of a part's name, for folders that may hold rows of any part: data that lies outside
-# the warehouse, and batches too small to be worth a file for each day.
+# the warehouse, and the folders of a table that has no parts.
 ATTACHED = "attached"
 MIXED = "mixed"
 
@@ -122,7 +120,7 @@ class Change(Version):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows, and return them as they are now stored."""
-        return self._write(table, rows, split=not is_small(rows))
+        return self._write(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as they are now stored."""
@@ -138,9 +136,19 @@ class Change(Version):
         """
         self._rewrite(table, self._folders_with(table, parts), revise)
 
-    def merge_folders(self, table: Table, parts: Container[str]) -> None:
-        """Store the rows of just these parts anew and unchanged, in as few files as suit them."""
-        folders = [folder for folder, part in self.folders[table.name].items() if part in parts]
+    def merge_folders(self, table: Table, parts: Iterable[str]) -> None:
+        """Store the rows of just these parts anew and unchanged, in as few files as suit them.
+
+        A folder that is much larger than all smaller ones together stays, so the work follows
+        what was added rather than what the part holds.
+        """
+        folders = []
+        for part in parts:
+            own = [folder for folder, held in self.folders[table.name].items() if held == part]
+            sized = sorted((Location(self.spark, f"{self.root}/{folder}").size(), folder) for folder in own)
+            while sized and sized[-1][0] > 2 * sum(size for size, _ in sized[:-1]):
+                sized.pop()
+            folders += [folder for _, folder in sized]
         self._rewrite(table, folders, lambda rows: rows.hint("rebalance"))
 
     def empty(self, table: Table) -> None:
@@ -158,7 +166,7 @@ class Change(Version):
         for folder in folders:
             del self.folders[table.name][folder]
 
-    def _write(self, table: Table, rows: DataFrame, split: bool = True) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         missing = table.optional.keys() - set(rows.columns)
         rows = rows.selectExpr(
             *[
@@ -168,7 +176,7 @@ class Change(Version):
         )
         folder = self._new_folder(table)
         path = f"{self.root}/{folder}"
-        if table.part and split:
+        if table.part:
             # Rebalancing gives a small part one file and spreads a large one over many tasks.
             write_parquet(rows.withColumn("part", table.part()).hint("rebalance", "part"), path, "part")
             names = Location(self.spark, path).names("part=*")
@@ -188,8 +196,9 @@ class Warehouse:
     """The tables under `root`, for any number of readers and one writer per table."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = prepare(spark)
+        self.spark = spark
         self.root = Location(spark, root).qualified
+        self._last_seen = 0
 
     def current(self) -> Version:
         return Version(self.spark, self.root, *self._latest())
@@ -230,10 +239,16 @@ class Warehouse:
         return sorted((parts | unsplit) - used)
 
     def _latest(self) -> tuple[int, dict]:
-        name = Location(self.spark, f"{self.root}/_versions").last_name("[0-9]*.json")
-        if name is None:
+        """Versions have no gaps, so the newest is found in growing steps without listing them."""
+        number, step = self._last_seen, 1
+        while step:
+            if self._version_file(number + step).exists():
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = number
+        if not number:
             return 0, {"folders": {}, "marks": {}}
-        number = int(name.removesuffix(".json"))
         return number, json.loads(self._version_file(number).read_bytes())
 
     def _version_file(self, number: int) -> Location:

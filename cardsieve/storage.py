@@ -41,10 +41,9 @@ class Location:
         """The sorted, qualified paths under this folder that match a glob pattern."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self.filesystem.getContentSummary(self.path).getLength()
 
     def read_bytes(self) -> bytes:
         stream = self.filesystem.open(self.path)

@@ -11,6 +11,7 @@ from cardsieve import schemas
 from cardsieve.concurrency import concurrently
 from cardsieve.functions.payments import is_rejected
 from cardsieve.operators.conform import from_staging
+from cardsieve.operators.facts import Facts
 from cardsieve.operators.linking import card_holders, dated
 from cardsieve.operators.rules import DOCUMENT_CHECKS, documented_holders
 from cardsieve.plans.feeds import merge_feeds
@@ -41,7 +42,7 @@ def ban_alerts(warehouse: Warehouse, transactions: DataFrame, bans: DataFrame) -
     """Alert on each operation of a client whose passport the stream of staged `bans` adds.
 
     A batch matches its operations with all bans so far. Only if it brings a new ban of a client
-    does it go back to the operations that came before.
+    does it go back to the operations that came before, and then only to the parts of those cards.
     """
     name = "ban_alerts"
     both = transactions.select(*tables.WATCHED_OPERATIONS.columns).unionByName(
@@ -50,7 +51,6 @@ def ban_alerts(warehouse: Warehouse, transactions: DataFrame, bans: DataFrame) -
 
     def apply(change: Change, batch: DataFrame) -> None:
         batch = materialize(batch, change.spark)
-        earlier = change.read(tables.WATCHED_OPERATIONS)
         listed = from_staging(batch.where("row_id IS NOT NULL"), name)
         arrived, added = concurrently(
             change.spark,
@@ -64,10 +64,11 @@ def ban_alerts(warehouse: Warehouse, transactions: DataFrame, bans: DataFrame) -
             return card_holders(bank.cards, bank.accounts, banned, "inner")
 
         bans_so_far = bank.blacklist.where(F.col("channel") == name)
-        alerts = arrived.join(cards_under(bans_so_far), "card_num")
+        alerts = Facts(arrived).join(cards_under(bans_so_far), "card_num").rows
         just_banned = cards_under(added[schemas.BLACKLIST_FEED])
-        if not just_banned.isEmpty():
-            alerts = alerts.unionByName(earlier.join(just_banned, "card_num"))
+        if parts := tables.parts_of(just_banned, tables.WATCHED_OPERATIONS):
+            watched = Facts(change.read(tables.WATCHED_OPERATIONS, parts))
+            alerts = alerts.unionByName(watched.join(just_banned, "card_num").rows)
         _append_once(change, tables.BAN_ALERTS, alerts, ["trans_id"])
 
     return StreamJob(name, warehouse, both, apply)

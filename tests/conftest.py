@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardsieve.operators.facts import SLICE_ROWS_SETTING
-from cardsieve.session import build_session, prepare
+from cardsieve.session import build_session
 from cardsieve.sources.warehouse import Warehouse
 from tests.support.datasets import MessyBank, write_dataset
 
@@ -38,7 +38,7 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def crowded(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the paths of huge ones: slices, salts and shuffles."""
-    session = prepare(spark.newSession())
+    session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "48")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -46,6 +46,8 @@ def crowded(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -11,11 +12,13 @@ from cardsieve.analytics.audits import terminal_history_issues
 from cardsieve.operators.master_data import upsert
 from cardsieve.plans.feeds import load_feeds
 from cardsieve.plans.maintenance import backfill_terminal_history, update_master_data
+from cardsieve.queries import audits, loads
 from cardsieve.queries.workspace import scratch_warehouse
 from cardsieve.sources import tables
 from cardsieve.sources.dataset import Dataset
 from tests.support.compare import assert_same_rows
-from tests.support.rows import at, frame, staged, version
+from tests.support.datasets import write_dataset
+from tests.support.rows import DAY, at, frame, staged, version
 
 
 def test_loading_the_same_rows_again_changes_nothing(spark, messy_dir):
@@ -28,8 +31,6 @@ def test_loading_the_same_rows_again_changes_nothing(spark, messy_dir):
 
     for name in versions[1].folders:
         first, second = (stored.read(tables.BY_NAME[name]) for stored in versions)
-        if name == tables.QUARANTINE.name:
-            first, second = (rows.where("reason != 'stale'") for rows in (first, second))
         assert_same_rows(second, first)
 
 
@@ -48,9 +49,11 @@ def test_a_terminal_opens_moves_leaves_and_returns(spark, warehouse):
 
     for days in ([1], [2, 3, 4], [5], [6, 1]):
         load_feeds(warehouse, {schemas.TERMINALS_FEED: raw.where(F.day("file_date").isin(days))})
+    differing = staged(spark, schemas.TERMINALS_FEED, [(date(2021, 3, 2), *version("t", "Cedar")[:4])])
+    load_feeds(warehouse, {schemas.TERMINALS_FEED: differing})
     assert_same_rows(warehouse.read(tables.TERMINAL_HISTORY), expected)
     refused = warehouse.read(tables.QUARANTINE).select("file_date", "reason")
-    assert_same_rows(refused, [(date(2021, 3, 1), "stale")])
+    assert_same_rows(refused, [(date(2021, 3, 2), "stale")])
 
     at_once = backfill_terminal_history(warehouse, raw)
     assert_same_rows(at_once, expected)
@@ -74,3 +77,32 @@ def test_an_older_change_in_a_later_batch_is_ignored(spark):
             ("new", "c", third + timedelta(days=1), None, 4),
         ],
     )
+
+
+def test_one_change_rewrites_one_part_and_one_without_a_key_is_quarantined(spark, warehouse):
+    with warehouse.change() as change:
+        change.append(tables.CLIENTS, frame(spark, tables.CLIENTS.required, [(str(n),) for n in range(200)]))
+    before = set(warehouse.read(tables.CLIENTS).inputFiles())
+    updates = [(1, at("10:00"), None, None, {"client_id": "7", "phone": "1"}), (2, at("11:00"), None, None, {"phone": "2"})]
+    update_master_data(warehouse, frame(spark, schemas.MASTER_UPDATE, updates))
+
+    clients = warehouse.read(tables.CLIENTS)
+    assert len(before - set(clients.inputFiles())) == 1 and clients.count() == 200
+    assert_same_rows(clients.select("client_id", "phone").dropna(), [("7", "1")])
+    refused = warehouse.read(tables.CHANGE_QUARANTINE)
+    assert_same_rows(refused, [(2, at("11:00"), "new_client", "no_id", '{"phone":"2"}')])
+
+
+def test_conflicting_and_rejected_rows_are_stored_with_their_values(spark, tmp_path, warehouse, monkeypatch):
+    feed = [(n, DAY, "1", None, amount) for n, amount in enumerate(["1,5", "1.50", "2", "two"], start=1)]
+    data_dir = write_dataset(tmp_path / "data", {"txn_feed": feed})
+
+    monkeypatch.setattr(audits, "scratch_warehouse", lambda data: warehouse)
+    audits.reconcile_transaction_feed(spark, data_dir)
+    conflicts = warehouse.read(tables.FEED_CONFLICTS).select("row_no", "delivered.amt", "kept.amt")
+    assert_same_rows(conflicts, [(3, Decimal(2), Decimal("1.5"))])
+
+    monkeypatch.setattr(loads, "new_folder", lambda *place: str(tmp_path / "conformed"))
+    loads.conform_transactions(spark, data_dir)
+    refused = spark.read.parquet(str(tmp_path / "conformed" / "output=rejected"))
+    assert_same_rows(refused.select("row_id", "reject_reason", "raw.amount"), [(4, "bad_amount", "two")])

@@ -11,6 +11,7 @@ from cardsieve.plans.bootstrap import bootstrap
 from cardsieve.plans.maintenance import merge_small_folders
 from cardsieve.scratch import materialize, scratch_scope, shared_folder
 from cardsieve.sources import tables
+from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.warehouse import ConcurrentChangeError, Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.rows import SMALL_BANK, at, frame, operation
@@ -54,12 +55,11 @@ def test_two_writers_clash_only_on_the_same_table(spark, warehouse):
     assert passports(warehouse) == ["1", "3"]
 
 
-def test_a_day_is_read_and_merged_alone(crowded, tmp_path):
-    warehouse = Warehouse(crowded, str(tmp_path))
+def test_a_day_is_read_and_merged_alone_however_small_its_batch(spark, warehouse):
     rows = [operation("1", at("10:00")), operation("2", None), operation("3", at("10:00", 2))]
     for batch in (rows, rows[2:]):
         with warehouse.change() as change:
-            change.append(tables.TRANSACTIONS, frame(crowded, schemas.TRANSACTION, batch))
+            change.append(tables.TRANSACTIONS, frame(spark, schemas.TRANSACTION, batch))
 
     def files_of(day: str) -> list[str]:
         return warehouse.read(tables.TRANSACTIONS, [day]).inputFiles()
@@ -74,7 +74,7 @@ def test_a_day_is_read_and_merged_alone(crowded, tmp_path):
     assert_same_rows(stored, rows + rows[2:])
 
 
-def test_small_batches_are_sorted_into_days_and_attached_data_stays(spark, warehouse, tmp_path):
+def test_small_batches_are_merged_and_attached_data_stays(spark, warehouse, tmp_path):
     rows = [operation(str(day), at("10:00", day)) for day in (1, 2, 3)]
     frame(spark, schemas.TRANSACTION, rows[2:]).write.parquet(str(tmp_path / "export"))
     with warehouse.change() as change:
@@ -82,13 +82,29 @@ def test_small_batches_are_sorted_into_days_and_attached_data_stays(spark, wareh
         for _ in range(2):
             change.append(tables.TRANSACTIONS, frame(spark, schemas.TRANSACTION, rows[:2]))
 
-    for expected in (["attached", "mixed", "mixed"], ["2021-03-01", "2021-03-02", "attached"]):
-        stored = warehouse.current()
+    for folders in (2, 1):
+        stored, expected = warehouse.current(), sorted(folders * ["2021-03-01", "2021-03-02"] + ["attached"])
         assert sorted(stored.folders[tables.TRANSACTIONS.name].values()) == expected
         assert stored.last_transaction_day() == at("10:00", 3).date()
         assert_same_rows(stored.read(tables.TRANSACTIONS).select(*schemas.TRANSACTION), rows + rows[:2])
         merge_small_folders(warehouse, most_folders=1)
-    assert len(warehouse.retired_folders()) == 2
+    assert len(warehouse.retired_folders()) == 4
+
+
+def test_merging_leaves_a_much_larger_folder_alone(spark, warehouse):
+    with warehouse.change() as change:
+        large, *_ = (change.append(tables.BLACKLIST, bans(spark, *map(str, range(n)))) for n in (9000, 1, 1))
+    merge_small_folders(warehouse, most_folders=1)
+    merged = warehouse.read(tables.BLACKLIST)
+    assert len(set(merged.inputFiles()) ^ set(large.inputFiles())) == 1 and merged.count() == 9002
+
+
+def test_opening_a_warehouse_or_dataset_leaves_the_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    settings = session.conf.getAll
+    Dataset(session, str(tmp_path)).attach_to(Warehouse(session, str(tmp_path)))
+    assert session.conf.getAll == settings
 
 
 def test_setting_up_seeds_only_what_is_empty(spark, warehouse):
