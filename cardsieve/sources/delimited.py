@@ -1,109 +1,154 @@
-"""Semicolon-separated feed files, split by Spark's text source and parsed in the JVM.
+"""Semicolon-separated feed files, fetched in blocks of whole lines and parsed in the JVM.
 
 Spark's CSV source does not fit: it maps columns by position although the offices order them
-differently, it replaces bad bytes silently, and it cannot refuse one file as a whole. Reading
-lines keeps what matters about it, that a large file is read by many tasks.
+differently, it replaces bad bytes silently, and it cannot refuse one file as a whole. Blocks keep
+what matters about it, that a large file is read by many tasks.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
+import posixpath
+from collections.abc import Iterator
+from functools import partial
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.operators.facts import Facts
-from cardsieve.operators.joins import join_summary
+from cardsieve.operators.keyed import union_all
 from cardsieve.operators.sequences import Sequences
 from cardsieve.schemas import FEED_FILE
 from cardsieve.scratch import materialize
+from cardsieve.sources.remote_files import for_each_file
 
 FILE = ["folder", "file_name"]
 
+# How much of a file a task takes at a time, and the longest record that a task is asked to hold.
+BLOCK_BYTES_SETTING = "spark.cardsieve.textBlockBytes"
+RECORD_BYTES_SETTING = "spark.cardsieve.maxRecordBytes"
+DEFAULT_BYTES = {BLOCK_BYTES_SETTING: 4 << 20, RECORD_BYTES_SETTING: 64 << 20}
+
 # A quote counts only at the start of a field. Text after the closing quote is kept.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD_FORM = rf'(?:"{QUOTED_TEXT}"|(?!"))[^;]*+'
 WHOLE_RECORD = rf"\A{FIELD_FORM}(?:;{FIELD_FORM})*+\z"
 
 
-def read_delimited(lines: DataFrame, files: DataFrame) -> DataFrame:
+def read_delimited(files: DataFrame, root: str) -> DataFrame:
     """The rows of the files, as in `schemas.FILE_ROW`.
 
-    `lines` comes straight from a text scan, with `folder`, `file_name`, the `block` offset of
-    the split and the line's `value`. `files` has the header names wanted, as `fields`. A file
-    gives only row 0, with null cells, if it is not UTF-8, lacks a field, leaves a quote open,
-    or has a line with more fields than its header.
+    `files` is a catalog that also has `directory`, `size` and the header names wanted, as
+    `fields`. A file gives only row 0, with null cells, if it is not UTF-8, lacks a field, leaves a
+    quote open, has a line with more fields than its header, or has a record too long to hold.
+
+    The blocks are first measured, which stores one small row for each. A block then knows its
+    file's verdict and columns and its first row number, so its rows are never stored or shuffled
+    here. Only the lines of files with a line end inside quotes are.
     """
-    records = _records(lines, files)
-    blocks = records.groupBy(*FILE, "block").agg(
-        F.count("*").alias("records"),
-        F.min("number").alias("first_number"),
-        F.min_by("cells", "number").alias("first_cells"),
-        F.max(F.size("cells")).alias("width"),
-        F.bool_and(F.col("cells").isNotNull()).alias("sound"),
+    starts = F.sequence(F.lit(0), F.expr("greatest(size - 1, 0)"), F.lit(_bytes(files, BLOCK_BYTES_SETTING)))
+    blocks = files.select(*FEED_FILE, "directory", "fields", F.explode(starts).alias("block"))
+    layouts = materialize(_judged(_measured(blocks, root)))
+
+    plain = layouts.where("NOT wrapped")
+    records = _fetched(plain.where("readable"), root).select("*", F.posexplode(_records()).alias("n", "text"))
+    rows = _file_rows(records.withColumns({"row_no": F.expr("before + n"), "cells": _cells(F.col("text"))}), plain)
+    wrapped = layouts.where("wrapped")
+    return rows if wrapped.isEmpty() else rows.unionByName(_wrapped_file_rows(wrapped, root))
+
+
+def _bytes(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(DEFAULT_BYTES[setting])))
+
+
+def _fetched(blocks: DataFrame, root: str) -> DataFrame:
+    """Add the `lines` that start in each block: null if they are not UTF-8 or one is too long."""
+    wanted = blocks.select(F.struct("*").alias("block"))
+    sizes = {"size": _bytes(blocks, BLOCK_BYTES_SETTING), "longest": _bytes(blocks, RECORD_BYTES_SETTING)}
+    schema = wanted.withColumn("content", F.lit(None).cast("binary")).schema
+    fetched = for_each_file(wanted, root, partial(_read_block, **sizes), schema, batch_rows=1)
+    pieces = fetched.withColumn("pieces", F.split(F.try_validate_utf8(F.col("content").cast("string")), "\n"))
+    lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = '')) AS lines"
+    return pieces.selectExpr("block.*", lines)
+
+
+def _read_block(filesystem: FileSystem, base: str, block: dict, size: int, longest: int) -> Iterator[tuple]:
+    path, start = posixpath.join(base, block["directory"], block["file_name"]), block["block"]
+    with io.BufferedReader(filesystem.open_input_file(path)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline(size + 1)
+        content = file.read(start + size - file.tell())
+        rest = file.readline(longest) if content and not content.endswith(b"\n") else b""
+    content = (content + rest).removeprefix(b"" if start else codecs.BOM_UTF8)
+    yield block, content if len(rest) < longest else None
+
+
+def _records() -> Column:
+    return F.array_remove(F.transform("lines", _without_return), "")
+
+
+def _measured(blocks: DataFrame, root: str) -> DataFrame:
+    """Each block with the records `before` it, and what `_judged` needs to know of its file."""
+    measures = _fetched(blocks, root).withColumn("records", _records()).select(
+        *blocks.columns,
+        F.array_size("records").alias("count"),
+        F.get(F.transform(F.slice("records", 1, 1), _cells), 0).alias("first_cells"),
+        F.array_max(F.transform("records", lambda text: F.size(_cells(text)))).alias("widest"),
+        F.exists("records", _leaves_quote_open).alias("continues"),
     )
-    whole_file = Window.partitionBy(*FILE)
-    so_far = whole_file.orderBy("block")
-    blocks = blocks.select(
-        *FILE,
-        "block",
-        (F.sum("records").over(so_far) - F.expr("records + first_number")).alias("shift"),
-        F.first("first_cells").over(so_far).alias("header"),
-        F.max("width").over(whole_file).alias("width"),
-        F.bool_and("sound").over(whole_file).alias("sound"),
+    whole_file = Window.partitionBy(*FILE).orderBy("block").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
-    layouts = materialize(
-        files.join(blocks, FILE, "left")
-        .withColumn("places", F.expr("transform(fields, f -> int(array_position(header, f)) - 1)"))
-        .selectExpr(
-            *FEED_FILE,
-            "block",
-            "shift",
-            "places",
-            "(sound AND width <= size(header) AND array_min(places) >= 0) <=> true AS readable",
-        )
+    earlier = whole_file.rowsBetween(Window.unboundedPreceding, -1)
+    sound = F.bool_and(F.col("count").isNotNull()).over(whole_file)
+    return measures.select(
+        *blocks.columns,
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"),
+        F.first("first_cells", ignorenulls=True).over(whole_file).alias("header"),
+        F.max("widest").over(whole_file).alias("width"),
+        sound.alias("sound"),
+        (sound & F.bool_or("continues").over(whole_file)).alias("wrapped"),
     )
-    rows = (
-        records.join(layouts.where("readable"), [*FILE, "block"])
-        .selectExpr(
-            *FEED_FILE,
-            "number + shift AS row_no",
-            "transform(places, place -> nullif(get(cells, place), '')) AS cells",
-        )
-        .where("row_no > 0")
+
+
+def _judged(files: DataFrame) -> DataFrame:
+    """From `header`, `width` and `sound`, the `places` of the fields and whether the file is `readable`."""
+    return (
+        files.withColumn("places", F.expr("transform(fields, f -> int(array_position(header, f)) - 1)"))
+        .withColumn("readable", F.expr("(sound AND width <= size(header) AND array_min(places) >= 0) <=> true"))
+        .drop("header", "width", "sound")
     )
-    refused = layouts.where("NOT readable").selectExpr(*FEED_FILE, "0L AS row_no").distinct()
-    return rows.unionByName(refused, allowMissingColumns=True)
 
 
-def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The non-empty records, whose `number` rises by one within a block; broken ones lack cells.
+def _file_rows(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The records after the headers with the wanted cells, and row 0 of each unreadable file."""
+    cells = "transform(places, place -> nullif(get(cells, place), '')) AS cells"
+    refused = files.where("NOT readable AND block = 0").selectExpr(*FEED_FILE, "0L AS row_no")
+    # Exploding makes Spark split each record once, instead of once for each wanted cell.
+    split = records.where("row_no > 0").withColumn("cells", F.explode(F.array("cells")))
+    return union_all([split.selectExpr(*FEED_FILE, "row_no", cells), refused])
 
-    The numbers follow the order of the scan and are stored at once, so they need no sort.
-    """
-    spark = files.sparkSession
-    text = _without_return(F.col("value"))
-    records = materialize(
-        lines.where(text != "").select(
-            *FILE,
-            "block",
-            F.monotonically_increasing_id().alias("number"),
-            F.when(F.is_valid_utf8("value"), _cells(text)).alias("cells"),
-            _leaves_quote_open(F.col("value")).alias("continues"),
-        ),
-        spark,
-    )
-    wrapped = records.where("continues").select(*FILE)
-    if wrapped.isEmpty():
-        return records
 
-    wrapped = wrapped.distinct()
-    numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()), spark)
-    rejoined = _rejoin_quoted_lines(join_summary(numbered, wrapped, FILE, "left_semi"))
-    plain = join_summary(records, wrapped, FILE, "left_anti")
-    return plain.drop("continues").unionByName(rejoined)
+def _wrapped_file_rows(blocks: DataFrame, root: str) -> DataFrame:
+    """The rows of the files in which a quoted field runs over a line end."""
+    fetched = _fetched(blocks, root)
+    lines = materialize(fetched.select(*FILE, "block", F.posexplode("lines").alias("line", "value")))
+    records = materialize(_rejoin_quoted_lines(lines))
+    measures = records.groupBy(*FILE).agg(
+        F.min_by("cells", "row_no").alias("header"),
+        F.max(F.size("cells")).alias("width"),
+        F.bool_and(F.col("cells").isNotNull()).alias("sound"),
+    )
+    files = materialize(_judged(blocks.where("block = 0").join(measures, FILE)))
+    readable = Facts(records).join(files.where("readable"), FILE, spread_by="row_no", stored=True)
+    return _file_rows(readable.rows, files)
 
 
 def _rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Records for files in which a quoted field runs over a line end.
+    """The non-empty records of these lines, numbered from 0. Broken ones lack cells.
 
     Whether a line ends inside quotes either follows from the line alone, or is the state before
     it, kept or flipped. So it is the last such known state plus the flips since.
@@ -121,22 +166,24 @@ def _rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
     counted = in_order.of(judged).with_running({"ended": F.col("ends")})
     pieces = materialize(counted.withColumn("record", F.expr("ended - ends")))
 
-    # A quote that never closes would gather the rest of its file, so such lines are set aside.
-    ends = pieces.where("ends = 1").select(*FILE, "record")
+    # A stray quote can span most of a file, so records are measured before any is put together.
+    too_long = F.sum(F.octet_length("value") + 1) > _bytes(lines, RECORD_BYTES_SETTING)
+    broken = pieces.groupBy(*FILE, "record").agg((too_long | (F.max("ends") == 0)).alias("broken"))
+    broken = materialize(broken.where("broken").select(*FILE, "broken").distinct())
     whole = (
-        pieces.join(ends, [*FILE, "record"], "left_semi")
+        Facts(pieces)
+        .join(broken, FILE, "left", spread_by="line", stored=True)
+        .rows.where("broken IS NULL")
         .groupBy(*FILE, "record")
         .agg(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("pieces"))
-        .select(*FILE, "record", F.array_join("pieces.value", "\n").alias("value"))
-        .withColumn("text", _without_return(F.col("value")))
+        .withColumn("text", _without_return(F.array_join("pieces.value", "\n")))
         .where("text != ''")
-        .select(*FILE, "record", F.when(F.is_valid_utf8("value"), _cells(F.col("text"))))
-        .toDF(*FILE, "record", "cells")
+        .select(*FILE, "record", _cells(F.col("text")).alias("cells"))
+    )
+    numbered = in_order.of(whole, order=["record"]).numbered("number")
+    return union_all(
+        [numbered.selectExpr(*FILE, "number - 1 AS row_no", "cells"), broken.selectExpr(*FILE, "0L AS row_no")]
     )
-    unclosed = pieces.select(*FILE, "record").distinct().join(ends, [*FILE, "record"], "left_anti")
-    records = whole.unionByName(unclosed, allowMissingColumns=True)
-    numbered = in_order.of(records, order=["record"]).numbered("number")
-    return numbered.selectExpr(*FILE, "0L AS block", "number", "cells")
 
 
 def _without_return(line: Column) -> Column:

@@ -9,42 +9,53 @@ from __future__ import annotations
 import itertools
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from collections.abc import Iterator
+from hashlib import sha256
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.concurrency import concurrently
 from cardsieve.operators.file_catalog import WORKBOOK_FORMAT, archive_name
-from cardsieve.schemas import FEED_FIELDS, FEED_FILE
+from cardsieve.schemas import FEED_FIELDS
 from cardsieve.scratch import materialize
 from cardsieve.sources.delimited import read_delimited
-from cardsieve.sources.remote_files import for_each_file
+from cardsieve.sources.remote_files import file_access, for_each_file
 from cardsieve.sources.workbooks import read_workbooks
 from cardsieve.storage import Location
 
-LISTING = "directory string, file_name string, size bigint, modified_ns bigint"
-LINE_SCHEMA = "value string"
+LISTING = "directory string, folder string, file_name string, size bigint, modified_ns bigint"
 
-# What file systems allow. The name of a feed file is far shorter.
-LONGEST_NAME = 255
+# A name that no path can hold is unpacked under this prefix and its digest. A folder's own name
+# is then in a file inside it.
+STAND_IN_PREFIX = "name-sha256-"
+NAME_FILE = ".folder-name"
+LONGEST_NAME_BYTES = 255
+
+# Where, inside an archive, a copy goes when a newer one takes its path.
+REPLACED_FOLDER = "replaced"
 
 
 class Landing:
-    """`directory` is a folder's name on disk: the same, unless it has percent escapes."""
+    """A `folder` has the name of its `directory` on disk, unless `unpack` had to use a stand-in."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root).qualified
+        file_access(spark, self.root)
 
     def list_files(self) -> DataFrame:
-        """Every file waiting in the area, also the empty ones that Spark's sources pass over."""
-        start = self.spark.range(1, numPartitions=1).select(F.lit("").alias("directory"))
-        directories = for_each_file(start, self.root, _list_directories, "directory string", spread=False)
-        files = for_each_file(directories, self.root, _list_files, LISTING)
-        return files.withColumn("folder", _unescaped(F.col("directory")))
+        """Every file waiting in the area, whatever its size and whatever its folder is called."""
+        return self._listings(self.spark.range(1, numPartitions=1))
+
+    def watch(self) -> DataFrame:
+        """A stream in which each batch has the files that are waiting at its trigger.
+
+        Spark's file source offers a path only once, which would lose a file that is sent again.
+        """
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        return self._listings(ticks.load())
 
     def read(self, catalog: DataFrame) -> DataFrame:
         """Store the rows of catalogued files, each read by its format, as in `schemas.FILE_ROW`.
@@ -60,118 +71,92 @@ class Landing:
         return from_text.unionByName(from_workbooks)
 
     def read_workbooks(self, catalog: DataFrame) -> DataFrame:
-        files = with_fields(catalog.where(F.col("data_format") == WORKBOOK_FORMAT))
-        return read_workbooks(files, self.root)
+        return read_workbooks(_with_fields(catalog.where(F.col("data_format") == WORKBOOK_FORMAT)), self.root)
 
     def read_delimited(self, catalog: DataFrame) -> DataFrame:
-        files = with_fields(catalog.where(F.col("data_format") != WORKBOOK_FORMAT))
-        # All offices use the same names, so there are only a few for each date.
-        names = [row.file_name for row in files.select("file_name").distinct().collect()]
-        if not names:
-            return files.selectExpr(*FEED_FILE, "0L AS row_no", "fields AS cells")
-        scan = self.spark.read.schema(LINE_SCHEMA).text(self._pattern(names), lineSep="\n")
-        return read_delimited(self._located(scan), files)
-
-    def watch(self, names: Sequence[str]) -> DataFrame:
-        """A stream of the lines of arriving text files whose names match these glob patterns.
-
-        No file is too old for it, and one that was archived before a restart is no error.
-        """
-        reader = self.spark.readStream.schema(LINE_SCHEMA).options(
-            maxFileAge="36500d", ignoreMissingFiles=True
-        )
-        return self._located(reader.text(self._pattern(names), lineSep="\n"))
+        return read_delimited(_with_fields(catalog.where(F.col("data_format") != WORKBOOK_FORMAT)), self.root)
 
     def archive(self, files: DataFrame) -> int:
-        """Move handled files to their folder's archive, by their `error`; return how many.
+        """Move listed and handled files to their archive paths, by their `error`; return how many.
 
-        An older copy under the same archive name makes way and gets the first free number.
-        A file that has already been moved is skipped, so a task can safely run again.
+        A file takes the path of an older copy. That one is not destroyed: it goes to `replaced`
+        beside it, under the numbered name that the archive manifest gives it. A file that is gone
+        or has changed since its listing is skipped, so a task can safely run again and a file
+        sent again in the meantime waits for its own load.
         """
-        moves = files.select("directory", "file_name", archive_name().alias("target"))
+        moves = files.select("directory", "file_name", "size", "modified_ns", archive_name().alias("target"))
         return for_each_file(moves, self.root, _archive, "moved boolean").count()
 
     def unpack(self, packed: DataFrame) -> int:
-        """Write rows of (folder, file_name, content) out as files; return how many.
-
-        Names are percent-escaped, and a folder's must then still be short enough to create.
-        """
+        """Write rows of (folder, file_name, content) out as files; return how many."""
         files = packed.select("folder", "file_name", "content")
         return for_each_file(files, self.root, _unpack, "written boolean").count()
 
-    def _pattern(self, names: Sequence[str]) -> str:
-        """A glob for files with these names in any folder; it does not enter the archives."""
-        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)
-        return f"{root}/{{*/,}}{{{','.join(sorted(names))}}}"
-
-    def _located(self, scan: DataFrame) -> DataFrame:
-        """Add to the lines of a text scan where each one comes from. Spark gives that as a URI."""
-        path = F.col("_metadata.file_path")
-        root = F.substring_index(path, "/", self.root.rstrip("/").count("/") + 1)
-        below_root = F.substr(path, F.length(root) + 2)
-        directory = F.when(below_root.contains("/"), F.substring_index(below_root, "/", 1)).otherwise("")
-        return scan.withColumn("directory", directory).select(
-            _unescaped(_unescaped(F.col("directory"))).alias("folder"),
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("block"),
-            "value",
-        )
+    def _listings(self, requests: DataFrame) -> DataFrame:
+        start = requests.select(F.lit("").alias("directory"))
+        directories = for_each_file(start, self.root, _list_directories, "directory string", spread=False)
+        return for_each_file(directories, self.root, _list_files, LISTING)
 
 
-def with_fields(catalog: DataFrame) -> DataFrame:
+def _with_fields(catalog: DataFrame) -> DataFrame:
     """Add `fields`, the header names that each file's feed needs."""
     by_feed = F.create_map(*[F.lit(x) for feed, f in FEED_FIELDS.items() for x in (feed, list(f))])
     return catalog.withColumn("fields", by_feed[F.col("info_type")])
 
 
-def _unescaped(name: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(name.contains("%"), decoded), name)
-
-
-def _escaped(name: str) -> str:
-    """A name that stays inside its parent folder and that Spark does not take for hidden."""
-    return re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=""))
+def _on_disk(name: str) -> str:
+    """The name itself if a path can hold it, else a stand-in that no other name gets."""
+    fits = 0 < len(name.encode()) <= LONGEST_NAME_BYTES and not re.search(r"[/:\x00]|\A\.\.?\Z", name)
+    if fits and name != NAME_FILE and not name.startswith(STAND_IN_PREFIX):
+        return name
+    return STAND_IN_PREFIX + sha256(name.encode()).hexdigest()
 
 
 def _list_directories(filesystem: FileSystem, base: str, root_name: str) -> Iterator[tuple]:
     yield (root_name,)
     for entry in filesystem.get_file_info(FileSelector(base, allow_not_found=True)):
-        if entry.type == FileType.Directory and not entry.base_name.startswith((".", "_")):
+        if entry.type == FileType.Directory:
             yield (entry.base_name,)
 
 
 def _list_files(filesystem: FileSystem, base: str, directory: str) -> Iterator[tuple]:
-    folder = FileSelector(posixpath.join(base, directory), allow_not_found=True)
-    for entry in filesystem.get_file_info(folder):
-        if entry.is_file:
-            yield directory, entry.base_name, entry.size, entry.mtime_ns
+    entries = filesystem.get_file_info(FileSelector(posixpath.join(base, directory), allow_not_found=True))
+    files, folder = {entry.base_name: entry for entry in entries if entry.is_file}, directory
+    if directory.startswith(STAND_IN_PREFIX) and NAME_FILE in files:
+        with filesystem.open_input_file(files.pop(NAME_FILE).path) as file:
+            claimed = file.read().decode(errors="replace")
+        folder = claimed if _on_disk(claimed) == directory else directory
+    for name, entry in files.items():
+        yield directory, folder, name, entry.size, entry.mtime_ns
 
 
 def _archive(
-    filesystem: FileSystem, base: str, directory: str, name: str, archived_name: str
+    filesystem: FileSystem, base: str, directory: str, name: str, size: int, modified_ns: int, archived: str
 ) -> Iterator[tuple]:
     def exists(path: str) -> bool:
         return filesystem.get_file_info(path).type != FileType.NotFound
 
-    source, target = (posixpath.join(base, directory, last) for last in (name, archived_name))
-    taken = exists(target)
-    if not exists(source):
+    def move(source: str, target: str) -> None:
+        filesystem.create_dir(posixpath.dirname(target))
+        filesystem.move(source, target)
+
+    source, target = (posixpath.join(base, directory, last) for last in (name, archived))
+    taken, waiting = exists(target), filesystem.get_file_info(source)
+    if not waiting.is_file or (waiting.size, waiting.mtime_ns) != (size, modified_ns):
         return
-    filesystem.create_dir(posixpath.dirname(target))
     if taken:
-        numbered = (f"{target}.{number}" for number in itertools.count(1))
-        filesystem.move(target, next(itertools.filterfalse(exists, numbered)))
-    filesystem.move(source, target)
+        first = posixpath.join(posixpath.dirname(target), REPLACED_FOLDER, posixpath.basename(target))
+        numbered = itertools.chain([first], (f"{first}.{number}" for number in itertools.count(2)))
+        move(target, next(itertools.filterfalse(exists, numbered)))
+    move(source, target)
     yield (True,)
 
 
-def _unpack(
-    filesystem: FileSystem, base: str, folder: str, name: str, content: bytes
-) -> Iterator[tuple]:
-    directory = posixpath.join(base, _escaped(folder))
-    filesystem.create_dir(directory)
-    path = posixpath.join(directory, _escaped(name)[:LONGEST_NAME] or "%")
-    with filesystem.open_output_stream(path, compression=None) as file:
-        file.write(content)
+def _unpack(filesystem: FileSystem, base: str, folder: str, name: str, content: bytes) -> Iterator[tuple]:
+    directory = folder and _on_disk(folder)
+    contents = {_on_disk(name): content} | ({NAME_FILE: folder.encode()} if directory != folder else {})
+    filesystem.create_dir(posixpath.join(base, directory))
+    for file_name, data in contents.items():
+        with filesystem.open_output_stream(posixpath.join(base, directory, file_name), None) as file:
+            file.write(data)
     yield (True,)

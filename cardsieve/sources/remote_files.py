@@ -1,15 +1,16 @@
-"""File access from inside tasks, for what Spark's sources do not do: list, move and unpack."""
+"""File access from inside tasks, so that no list of files has to pass through one process."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,37 +18,65 @@ import cardsieve.sources
 
 ROWS_PER_BATCH = 10_000
 
+# Hadoop's settings for S3, after `fs.s3a.`, and Arrow's names for them.
+S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
 # Task functions travel with the job, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(cardsieve.sources)
 
 
-def open_root(root: str) -> tuple[FileSystem, str]:
-    """The file system and the plain path behind a qualified Hadoop path."""
+def file_access(spark: SparkSession, root: str) -> tuple[Callable[[], fs.FileSystem], str]:
+    """How a task opens a qualified path's file system with the session's settings, and the path there."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", root).groups()
     if scheme == "file":
-        return LocalFileSystem(), path
-    filesystem, bucket = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return filesystem, bucket.rstrip("/") + path
+        return fs.LocalFileSystem, path
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    if scheme in ("hdfs", "viewfs"):
+        settings = dict(hadoop.getValByRegex(r"^(dfs|fs\.viewfs|hadoop\.security)\."))
+        return partial(fs.HadoopFileSystem, f"{scheme}://{authority}", 0, extra_conf=settings), path
+    if scheme in ("s3", "s3a"):
+        options = {
+            option: value
+            for key, option in S3_OPTIONS.items()
+            if (value := hadoop.get(f"fs.s3a.bucket.{authority}.{key}") or hadoop.get(f"fs.s3a.{key}"))
+        }
+        return partial(fs.S3FileSystem, **options), authority + path
+    if scheme == "gs":
+        return fs.GcsFileSystem, authority + path
+    raise ValueError(f"a landing area cannot lie on {scheme}; use file, hdfs, viewfs, s3a or gs")
 
 
 def for_each_file(
-    files: DataFrame, root: str, visit: Callable[..., Iterable[tuple]], schema: str, spread: bool = True
+    files: DataFrame,
+    root: str,
+    visit: Callable[..., Iterable[tuple]],
+    schema: str | StructType,
+    spread: bool = True,
+    batch_rows: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """The rows that `visit(filesystem, root path, *columns)` yields for each row of `files`.
 
     A row stands for slow work rather than many bytes, so the rows are spread over all cores.
     """
-    result = to_arrow_schema(StructType.fromDDL(schema))
+    result = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    connect, base = file_access(files.sparkSession, root)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = open_root(root)
+        filesystem = connect()
         rows = (
             row
             for batch in batches
             for file in batch.to_pylist()
             for row in visit(filesystem, base, *file.values())
         )
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        while chunk := list(islice(rows, batch_rows)):
             yield pa.RecordBatch.from_arrays([list(c) for c in zip(*chunk)], schema=result)
 
     if spread:

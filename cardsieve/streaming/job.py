@@ -52,6 +52,7 @@ class StreamJob:
             with self.warehouse.change() as change:
                 if change.marks.get(mark) != number:
                     self.apply(change, batch)
+                if change.written_tables:
                     change.marks[mark] = number
             if self.after_commit:
                 self.after_commit()

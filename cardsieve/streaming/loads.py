@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -12,22 +11,17 @@ from pyspark.sql import functions as F
 from cardsieve import schemas
 from cardsieve.concurrency import concurrently
 from cardsieve.operators.conform import from_staging
+from cardsieve.operators.facts import Facts
 from cardsieve.operators.file_catalog import file_catalog, validate_files
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.plans.ingest import FILE, feed_rows
 from cardsieve.plans.maintenance import MASTER_TABLES, merge_master_data
 from cardsieve.scratch import materialize
 from cardsieve.sources import tables
-from cardsieve.sources.delimited import read_delimited
-from cardsieve.sources.landing import Landing, with_fields
+from cardsieve.sources.landing import Landing
 from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
-# A file with at most a byte order mark gives no line, so only the listing shows it.
-LINELESS_BYTES = len(codecs.BOM_UTF8)
-
-DELIMITED_TRANSACTIONS = [f"transactions_{'[0-9]' * 8}.{form}" for form in ("txt", "csv")]
-
 
 def landing_transactions_stream(
     warehouse: Warehouse,
@@ -39,28 +33,24 @@ def landing_transactions_stream(
 
     Of rows with one id the first to arrive wins. Files arrive in the order of their modification
     times, or of `arrival_times` (folder, file_name, modified_at) where copying has lost those.
-    Files with an impossible or future date stay for the daily job to refuse, and so does a file
-    sent again under the same name, because Spark offers each path only once.
+    Each batch takes every waiting file whose date has come, also one that is sent again under its
+    name. Files with an impossible date stay for the daily job to refuse.
     """
     name = "landing_transactions"
 
-    def apply(change: Change, lines: DataFrame) -> None:
-        offered = lines.select(*FILE).distinct().withColumn("offered", F.lit(True))
+    def apply(change: Change, waiting: DataFrame) -> None:
+        files = file_catalog(waiting).where("info_type = 'transactions' AND data_format != 'xlsx'")
         no_snapshots = change.read(tables.TERMINAL_HISTORY).limit(0)
-        files = (
-            validate_files(file_catalog(landing.list_files()), no_snapshots, clock())
-            .where("error IS NULL AND info_type = 'transactions' AND data_format != 'xlsx'")
-            .join(offered, FILE, "left")
-            .where(F.col("offered") | (F.col("size") <= LINELESS_BYTES))
-        )
+        files = validate_files(materialize(files, change.spark), no_snapshots, clock()).where("error IS NULL")
+        if files.isEmpty():
+            return
         if arrival_times is None:
-            files = files.withColumn("modified_at", F.col("modified_ns"))
+            times = files.selectExpr(*FILE, "modified_ns AS modified_at")
         else:
-            files = files.join(arrival_times.select(*FILE, "modified_at"), FILE, "left")
-        files = materialize(with_fields(files))
+            times = arrival_times.select(*FILE, "modified_at")
 
-        rows = read_delimited(lines, files).join(files.select(*FILE, "modified_at"), FILE)
-        rows = materialize(rows)
+        rows = materialize(landing.read_delimited(files))
+        timed = Facts(rows).join(times, FILE, "left", spread_by="row_no").rows
         unreadable = rows.where("row_no = 0").selectExpr(
             *FILE,
             "row_no",
@@ -69,7 +59,7 @@ def landing_transactions_stream(
             "file_date_computed AS file_date",
             "'unreadable' AS reason",
         )
-        feeds = {schemas.TRANSACTIONS_FEED: feed_rows(rows, schemas.TRANSACTIONS_FEED, name)}
+        feeds = {schemas.TRANSACTIONS_FEED: feed_rows(timed, schemas.TRANSACTIONS_FEED, name)}
         order = ("modified_at", "file_name", "folder", "row_no")
         outcomes = files.join(unreadable, FILE, "left").withColumn("error", F.col("reason"))
         concurrently(
@@ -80,10 +70,11 @@ def landing_transactions_stream(
 
     def archive() -> None:
         with warehouse.change() as change:
-            landing.archive(change.read(tables.STREAMED_FILES))
-            change.empty(tables.STREAMED_FILES)
+            if change.folders.get(tables.STREAMED_FILES.name):
+                landing.archive(change.read(tables.STREAMED_FILES))
+                change.empty(tables.STREAMED_FILES)
 
-    return StreamJob(name, warehouse, landing.watch(DELIMITED_TRANSACTIONS), apply, archive)
+    return StreamJob(name, warehouse, landing.watch(), apply, archive)
 
 
 def terminal_history_stream(warehouse: Warehouse, staged: DataFrame) -> StreamJob:

@@ -14,11 +14,14 @@ from cardsieve.plans.ingest import ingest
 from cardsieve.queries import common_sql as sql
 from cardsieve.queries import files, reports, reports_sql
 from cardsieve.queries.workspace import RUN_TIME, scratch_landing, scratch_warehouse
+from cardsieve.scratch import materialize
 from cardsieve.sources import tables
 from cardsieve.sources.dataset import Dataset
-from cardsieve.sources.landing import Landing
+from cardsieve.sources.landing import REPLACED_FOLDER, STAND_IN_PREFIX, Landing
 from tests.support.brute_ingest import BruteIngest
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.feed_files import delimited, workbook
+from tests.support.rows import frame
 
 
 class Stopped(Exception):
@@ -87,27 +90,78 @@ def test_a_stopped_load_is_finished_by_the_next(spark, messy_dir, monkeypatch, m
         patch.setattr(*crashes[moment])
         ingest(warehouse, landing, RUN_TIME)
 
-    ingest(warehouse, landing, RUN_TIME + timedelta(hours=1))
-    assert_loaded(warehouse, landing, BruteIngest(messy_dir))
-
+    left_waiting = warehouse.read(tables.LOAD_LOG).where(load_log.is_waiting()).select("id")
+    assert left_waiting.isEmpty() == (moment == "while archiving")
 
-def test_a_file_sent_again_takes_the_archive_name_and_the_older_copy_is_kept(spark, tmp_path):
-    name = "transactions_01032021.txt"
-    handled = spark.sql(f"SELECT '' AS directory, '{name}' AS file_name, NULL AS error")
-    for content in ("first", "second"):
-        (tmp_path / name).write_text(content)
-        assert [Landing(spark, str(tmp_path)).archive(handled) for _ in range(2)] == [1, 0]
-    archived = {path.name: path.read_text() for path in (tmp_path / "archive").iterdir()}
-    assert archived == {f"{name}.backup": "second", f"{name}.backup.1": "first"}
+    ingest(warehouse, landing, restart := RUN_TIME + timedelta(hours=1))
+    assert_loaded(warehouse, landing, BruteIngest(messy_dir))
+    swept = warehouse.read(tables.LOAD_LOG).where(f"error = 'interrupted' AND processing_dt = '{restart}'")
+    assert_same_rows(swept.select("id"), left_waiting)
+
+
+def test_a_file_sent_again_takes_the_archive_path_as_the_manifest_says(spark, tmp_path, warehouse):
+    office = tmp_path / "landing" / "north"
+    office.mkdir(parents=True)
+    for copy in (1, 2, 3):
+        (office / "transactions_30022021.txt").write_text(str(copy))
+        ingest(warehouse, Landing(spark, str(office.parent)), RUN_TIME + timedelta(hours=copy))
+
+    expected = {}
+    for entry in load_log.archive_manifest(warehouse.read(tables.LOAD_LOG)).collect():
+        numbered = Path(entry.numbered_path)
+        path = numbered.parent / REPLACED_FOLDER / numbered.name if entry.overwritten else entry.archive_path
+        expected[office.parent / path] = str(entry.copy_no)
+    assert {path: path.read_text() for path in office.rglob("trans*")} == expected and len(expected) == 3
+
+
+def test_archiving_moves_a_file_once_and_only_as_it_was_listed(spark, tmp_path):
+    for name in ("same", "changed"):
+        (tmp_path / name).write_text("first")
+    landing = Landing(spark, str(tmp_path))
+    listed = materialize(landing.list_files()).selectExpr("*", "NULL AS error")
+    (tmp_path / "changed").write_text("second")
+    assert [landing.archive(listed) for _ in range(2)] == [1, 0]
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["archive", "changed", "same.backup"]
+
+
+@pytest.mark.parametrize("delivery", ["real folders", "packed"])
+def test_every_office_is_loaded_whatever_its_name(spark, tmp_path, warehouse, delivery):
+    offices = ["_hq", ".x", "a b", "a%20b", "a:b", "[a]*", "archive", "Отделение " * 9, f"{STAND_IN_PREFIX}0"]
+    offices += ["a/b", "..", "Отделение " * 30] if delivery == "packed" else []
+    header = schemas.FEED_FIELDS[schemas.TRANSACTIONS_FEED]
+    packed = [
+        (office, f"transactions_01032021.{form}", write([header, [f"{office}.{form}"]]))
+        for office in offices
+        for form, write in (("txt", delimited), ("xlsx", workbook))
+    ]
+    root = tmp_path / "landing"
+    landing = Landing(spark, str(root))
+    if delivery == "packed":
+        others = [("_hq", 300 * "x" + ending, b"") for ending in "12"]
+        landing.unpack(frame(spark, {"folder": "string", "file_name": "string", "content": "binary"}, packed + others))
+        assert landing.list_files().count() == len(packed + others)
+    else:
+        for office, name, content in packed:
+            (root / office).mkdir(parents=True, exist_ok=True)
+            (root / office / name).write_bytes(content)
+
+    outcomes = ingest(warehouse, landing, RUN_TIME).drop("archive_path")
+    assert_same_rows(outcomes, [(office, name, None, 1, 1) for office, name, _ in packed])
+    loaded = warehouse.read(tables.TRANSACTIONS).select("folder", "trans_id")
+    assert_same_rows(loaded, [(office, office + Path(name).suffix) for office, name, _ in packed])
+    assert warehouse.read(tables.QUARANTINE).isEmpty()
+    assert len(list(root.rglob("*.backup"))) == len(packed)
 
 
 def test_file_outcomes_on_the_supplied_bank(spark, bank_dir):
     assert_same_rows(files.ingest_landing_files(spark, bank_dir), BruteIngest(bank_dir).outcomes())
 
 
-@pytest.mark.parametrize("dataset", ["bank_dir", "messy_dir", "empty_dir"])
-def test_the_daily_run(request, spark, dataset):
-    data_dir = request.getfixturevalue(dataset)
+@pytest.mark.parametrize(
+    ("dataset", "session"), [("bank_dir", "spark"), ("messy_dir", "crowded"), ("empty_dir", "spark")]
+)
+def test_the_daily_run(request, dataset, session):
+    data_dir, spark = request.getfixturevalue(dataset), request.getfixturevalue(session)
     report = reports_sql.period_report(
         "2021-03-01", "2021-03-04", reports_sql.LOADED_HITS, sql.loaded_transactions()
     )

@@ -9,7 +9,11 @@ import pytest
 
 from cardsieve.operators.file_catalog import file_catalog
 from cardsieve.queries import files
+from cardsieve.scratch import materialize
+from cardsieve.sources import delimited as text_source
+from cardsieve.sources.delimited import BLOCK_BYTES_SETTING, RECORD_BYTES_SETTING
 from cardsieve.sources.landing import Landing
+from cardsieve.sources.remote_files import file_access
 from tests.support.brute_ingest import BruteIngest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.feed_files import delimited, workbook, workbook_from_xml
@@ -54,7 +58,7 @@ def test_text_files(spark, tmp_path):
 
 def test_a_file_that_many_tasks_read_keeps_its_order(spark, tmp_path):
     session, rng = spark.newSession(), random.Random(7)
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set(BLOCK_BYTES_SETTING, "50")
     rows = {
         folder: [(str(n), "".join(rng.choices(letters, k=6))) for n in range(600)]
         for folder, letters in (("plain", 'aя ;"'), ("wrapped", 'aя ;"\n'))
@@ -65,6 +69,38 @@ def test_a_file_that_many_tasks_read_keeps_its_order(spark, tmp_path):
     assert found == rows | {"bad end": UNREADABLE}
 
 
+def test_a_record_too_long_to_hold_costs_only_its_own_file(spark, tmp_path, monkeypatch):
+    session, stored = spark.newSession(), []
+    session.conf.set(BLOCK_BYTES_SETTING, "500")
+    session.conf.set(RECORD_BYTES_SETTING, "2000")
+    monkeypatch.setattr(text_source, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    contents = {
+        "plain": HEADER + 5000 * b"1;2\n",
+        "long": HEADER + b"1;" + 1900 * b"x",
+        "wrapped": HEADER + b'1;"' + 900 * b"x\n" + b'"',
+        "stray quotes": HEADER + b'"1;2\n' + 600 * b"1;2\n" + b'1";2\n',
+        "no line ends": HEADER + 3000 * b"x",
+    }
+    assert read(session, tmp_path, contents, "passport_blacklist_01032021.txt") == {
+        "plain": 5000 * [("1", "2")],
+        "long": [("1", 1900 * "x")],
+        "wrapped": [("1", 900 * "x\n")],
+        "stray quotes": UNREADABLE,
+        "no line ends": UNREADABLE,
+    }
+    assert sum(rows.where("folder = 'plain'").count() for rows in stored) == len(contents["plain"]) // 500 + 1
+
+
+def test_tasks_get_the_session_settings_of_a_store_and_unknown_stores_fail_early(spark):
+    session = spark.newSession()
+    session.conf.set("fs.s3a.endpoint", "store.example.org")
+    session.conf.set("fs.s3a.bucket.inbox.endpoint.region", "north")
+    connect, path = file_access(session, "s3a://inbox/landing")
+    assert (connect.keywords, path) == ({"endpoint_override": "store.example.org", "region": "north"}, "inbox/landing")
+    with pytest.raises(ValueError, match="ftp"):
+        file_access(session, "ftp://store.example.org/landing")
+
+
 def test_workbooks(spark, tmp_path):
     header = ["passport", "note", "date"]
     runs = "<si><t>date</t></si><si><r><t>pass</t></r><r><rPr><b/></rPr><t>port</t></r></si>"

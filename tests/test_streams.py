@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from cardsieve.queries.workspace import RUN_TIME, scratch_warehouse
 from cardsieve.sources import tables
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.landing import Landing
+from cardsieve.sources.warehouse import Version
 from cardsieve.streaming import alerts, loads, verdicts
 from cardsieve.streaming.job import BATCHES_PER_TIDYING, StreamJob
 from cardsieve.streaming.replay import Replay
@@ -23,19 +25,19 @@ from tests.support.brute_ingest import BruteIngest
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_dataset
 from tests.support.feed_files import delimited
-from tests.support.rows import SMALL_BANK, at, frame, operation
+from tests.support.rows import DAY, SMALL_BANK, at, frame, operation
 
 
 class Inbox:
-    """A stream of transactions that a test feeds by hand."""
+    """A stream of transactions, or of other rows, that a test feeds by hand."""
 
-    def __init__(self, spark, folder: Path) -> None:
+    def __init__(self, spark, folder: Path, columns: dict = schemas.TRANSACTION) -> None:
         folder.mkdir()
-        self.spark, self.folder = spark, str(folder)
-        self.stream = spark.readStream.schema(schemas.ddl(schemas.TRANSACTION)).parquet(self.folder)
+        self.spark, self.folder, self.columns = spark, str(folder), columns
+        self.stream = spark.readStream.schema(schemas.ddl(columns)).parquet(self.folder)
 
     def deliver(self, *rows: tuple) -> None:
-        frame(self.spark, schemas.TRANSACTION, rows).write.mode("append").parquet(self.folder)
+        frame(self.spark, self.columns, rows).write.mode("append").parquet(self.folder)
 
 
 @pytest.fixture
@@ -100,7 +102,7 @@ def test_a_replay_delivers_each_row_once_and_keeps_equal_times_together(spark, t
     assert [len(batch) % 10 for batch in batches] == [0, 0, 0]
 
 
-def test_watched_files_are_quarantined_and_archived(spark, tmp_path, warehouse):
+def test_watched_files_are_loaded_once_also_when_sent_again_or_early(spark, tmp_path, warehouse):
     office = tmp_path / "landing" / "north"
     office.mkdir(parents=True)
     header = schemas.FEED_FIELDS[schemas.TRANSACTIONS_FEED]
@@ -113,7 +115,9 @@ def test_watched_files_are_quarantined_and_archived(spark, tmp_path, warehouse):
     for name, content in contents.items():
         (office / name).write_bytes(content)
     landing = Landing(spark, str(office.parent))
-    loads.landing_transactions_stream(warehouse, landing, lambda: RUN_TIME).catch_up()
+    times = [RUN_TIME]
+    job = loads.landing_transactions_stream(warehouse, landing, lambda: times[-1])
+    job.catch_up()
 
     assert_same_rows(warehouse.read(tables.TRANSACTIONS).select("trans_id"), [("1",)])
     assert_same_rows(
@@ -127,6 +131,39 @@ def test_watched_files_are_quarantined_and_archived(spark, tmp_path, warehouse):
         "transactions_05032021.txt",
     ]
 
+    idle_version = warehouse.current().number
+    job.catch_up()
+    assert warehouse.current().number == idle_version
+
+    (office / "transactions_02032021.txt").write_bytes(delimited([header, ["4"]]))
+    for days_later, loaded in ((0, "14"), (1, "134"), (2, "134")):
+        times.append(RUN_TIME + timedelta(days=days_later))
+        job.catch_up()
+        assert_same_rows(warehouse.read(tables.TRANSACTIONS).select("trans_id"), zip(loaded))
+    assert [path.name for path in office.iterdir()] == ["archive"]
+
+
+def test_a_new_ban_reads_only_the_part_of_its_card(spark, tmp_path, inbox, monkeypatch):
+    warehouse = scratch_warehouse(Dataset(spark, write_dataset(tmp_path, SMALL_BANK)))
+    feed = schemas.staged(schemas.BLACKLIST_FEED)
+    bans = Inbox(spark, tmp_path / "bans", feed)
+    job = alerts.ban_alerts(warehouse, inbox.stream, bans.stream)
+    inbox.deliver(*[operation(card, at("10:00"), card) for card, _ in SMALL_BANK["stg_cards"]])
+    job.catch_up()
+
+    read, watched = Version.read, []
+
+    def recording(version, table, parts=None):
+        if table is tables.WATCHED_OPERATIONS:
+            watched.append(read(version, table, parts))
+        return read(version, table, parts)
+
+    monkeypatch.setattr(Version, "read", recording)
+    bans.deliver((1, DAY, "2021-03-01", "0002"))
+    job.catch_up()
+    assert_same_rows(warehouse.read(tables.BAN_ALERTS).select("trans_id"), [("expired",)])
+    assert [len(rows.inputFiles()) for rows in watched] == [1]
+
 
 @pytest.mark.parametrize(("dataset", "deliveries"), [("bank_dir", 1), ("messy_dir", 3)])
 def test_the_first_row_to_arrive_wins(request, spark, dataset, deliveries):
