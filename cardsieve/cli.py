@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from cardsieve.plans.bootstrap import bootstrap
 from cardsieve.plans.daily import run_daily
 from cardsieve.plans.ingest import failed_files, ingest
 from cardsieve.queries.catalog import all_queries
+from cardsieve.schemas import TERMINALS_FEED
 from cardsieve.session import build_session
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.landing import Landing
@@ -52,6 +53,7 @@ def _daily(warehouse: Warehouse, options: Options) -> None:
         options.now,
         _seeds(warehouse, options),
         _limits(options),
+        options.wave_ends,
     )
     _print_files(result.files, result.file_errors)
     _print_period(result.period)
@@ -70,7 +72,7 @@ def _attach(warehouse: Warehouse, options: Options) -> None:
 
 def _ingest(warehouse: Warehouse, options: Options) -> None:
     """Load and archive the landing files."""
-    files = ingest(warehouse, Landing(warehouse.spark, options.landing), options.now)
+    files = ingest(warehouse, Landing(warehouse.spark, options.landing), options.now, options.wave_ends)
     _print_files(files, failed_files(files))
 
 
@@ -104,6 +106,17 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
     job.start(**trigger).awaitTermination()
 
 
+def _repair(warehouse: Warehouse, options: Options) -> None:
+    """Work a dataset's staged terminal snapshots that came too late into the history."""
+    late = Dataset(warehouse.spark, options.dataset).staged_feeds(TERMINALS_FEED)[TERMINALS_FEED]
+    print(f"Terminal versions: {maintenance.repair_terminal_history(warehouse, late).count()}")
+
+
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Store each transaction once, in one folder per day, and give control totals by day."""
+    _deliver(maintenance.compact_transactions(warehouse).orderBy("trans_day"), options.output)
+
+
 def _tidy(warehouse: Warehouse, options: Options) -> None:
     """Merge the small folders that many loads leave, and list the folders no longer in use."""
     maintenance.merge_small_folders(warehouse)
@@ -139,6 +152,12 @@ def _parser() -> argparse.ArgumentParser:
         "--city-minutes": {"type": _minutes, "default": STANDARD_LIMITS.city_window},
         "--probe-minutes": {"type": _minutes, "default": STANDARD_LIMITS.probe_window},
         "--probe-chain": {"type": int, "default": STANDARD_LIMITS.probe_chain},
+        "--wave-ends": {
+            "type": date.fromisoformat,
+            "nargs": "+",
+            "default": (),
+            "help": "file dates after which a backlog is cut into waves that finish one by one",
+        },
         "--replace": {"action": "store_true", "help": "start again from empty tables"},
         "--every": {"help": "such as '5 minutes'; without it, load what is there and stop"},
         "--output": {"help": "a new folder for the whole result; without it, show the first rows"},
@@ -146,15 +165,17 @@ def _parser() -> argparse.ArgumentParser:
     }
     search = ("--now", "--city-minutes", "--probe-minutes", "--probe-chain")
     commands: dict[str, tuple[Callable[[Warehouse, Options], None], Sequence[str]]] = {
-        "daily": (_daily, ("--landing", "--settings", "--seeds", *search)),
+        "daily": (_daily, ("--landing", "--settings", "--seeds", "--wave-ends", *search)),
         "setup": (_setup, ("--seeds", "--replace")),
         "attach": (_attach, ("--dataset",)),
-        "ingest": (_ingest, ("--landing", "--now")),
+        "ingest": (_ingest, ("--landing", "--now", "--wave-ends")),
         "report": (_report, ("--settings", *search)),
         "refresh": (_refresh, search),
         "backlog": (_backlog, ("--dataset",)),
         "update": (_update, ("--dataset",)),
         "watch": (_watch, ("--landing", "--every")),
+        "repair": (_repair, ("--dataset",)),
+        "compact": (_compact, ("--output",)),
         "tidy": (_tidy, ()),
         "sql": (_sql, ("--output", "statement")),
     }

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +41,14 @@ def run_daily(
     now: datetime,
     seeds: Mapping[Table, DataFrame] | None = None,
     limits: Limits = STANDARD_LIMITS,
+    wave_ends: Sequence[date] = (),
 ) -> DailyResult:
-    """Run the whole job. `seeds` fill the master tables where those are still empty."""
+    """Run the whole job. `seeds` fill the master tables where those are still empty.
+
+    `wave_ends` cuts a backlog after those file dates, so that a failure repeats only one wave.
+    """
     warehouse = Warehouse(spark, warehouse_root)
     bootstrap(warehouse, seeds)
-    files = ingest(warehouse, Landing(spark, landing_root), now)
+    files = ingest(warehouse, Landing(spark, landing_root), now, wave_ends)
     period = run_report(warehouse, settings_path, now, limits)
     return DailyResult(files, period, warehouse.read(tables.REPORT))

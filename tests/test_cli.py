@@ -41,7 +41,7 @@ def test_the_first_daily_run(run, tmp_path):
         (landing / name).write_bytes(content)
 
     seeds = write_dataset(tmp_path / "seeds", SMALL_BANK)
-    assert run("daily", "--landing", landing, "--seeds", seeds).splitlines() == [
+    assert run("daily", "--landing", landing, "--seeds", seeds, "--wave-ends", "2021-02-28").splitlines() == [
         "Files handled: 4",
         "  bad_date: /transactions_30022021.txt",
         "Report rebuilt from 2021-03-01 00:00:00 up to 2021-03-02 00:00:00",
@@ -59,6 +59,8 @@ def test_taking_over_an_export(spark, run, tmp_path):
     assert run("refresh") == "Report days rebuilt: 0\n"
     assert run("backlog", "--dataset", export) == "Days worked off: 0\n"
     run("update", "--dataset", export)
+    assert run("repair", "--dataset", export) == "Terminal versions: 3\n"
+    assert "|2021-03-01|2 " in run("compact")
     run("report", "--city-minutes", "90")
     assert export not in run("tidy")
     run("sql", "SELECT event_type FROM rep_fraud", "--output", tmp_path / "result")
