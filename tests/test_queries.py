@@ -22,15 +22,19 @@ def sql_of(query: Query) -> str | None:
 
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
+CROWDED_RUNS = ("fraud_report_run", "stream_blacklist_alerts")
+
+# Each dataset reaches a stream in another number of deliveries.
+DELIVERIES = {"bank_dir": 2, "messy_dir": 3, "empty_dir": 1}
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
-    """Whole runs repeat the same operators many times, so by default they are not run crowded."""
+    """Whole runs repeat the same operators many times, so by default only two are run crowded."""
     if "case" not in metafunc.fixturenames:
         return
     cases = []
     for name, query in QUERIES.items():
-        is_whole_run = query.__module__ in (reports.__name__, streams.__name__)
+        is_whole_run = query.__module__ in (reports.__name__, streams.__name__) and name not in CROWDED_RUNS
         first, second = ("spark", "crowded") if is_whole_run else ("crowded", "spark")
         cases += [(name, "bank_dir", "spark"), (name, "messy_dir", first)]
         if metafunc.config.getoption("exhaustive"):
@@ -38,8 +42,10 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     metafunc.parametrize("case", cases, ids="-".join)
 
 
-def compare(query: Query, data_dir: str, session: SparkSession) -> None:
-    assert_matches_sql(query(session, data_dir), connect(data_dir), sql_of(query))
+def compare(case: tuple, data_dir: str, session: SparkSession) -> None:
+    query = QUERIES[case[0]]
+    split = {"deliveries": DELIVERIES[case[1]]} if query.__module__ == streams.__name__ else {}
+    assert_matches_sql(query(session, data_dir, **split), connect(data_dir), sql_of(query))
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +58,7 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]
     ]
     pool = ThreadPoolExecutor(5)
     yield {
-        case: pool.submit(compare, QUERIES[case[0]], *map(request.getfixturevalue, case[1:]))
+        case: pool.submit(compare, case, *map(request.getfixturevalue, case[1:]))
         for case in selected
     }
     pool.shutdown(cancel_futures=True)
