@@ -150,24 +150,29 @@ def _prefix_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
     """The pairs from different components that can be similar, judged by their rarest shingles.
 
     From their rarest common shingle on, both texts must have the weight left that the threshold
-    asks of their intersection. That is tested against a whole component before its members.
+    asks of their intersection. The lighter one must thus have enough for a text like itself, which
+    rules out texts that merely fill in one template. The rest are tested against a whole component
+    before its members.
     """
     schema = "text_id long, component long, total double, prefix array<struct<shingle long, rest double>>"
-    prefixes = materialize(sketches.mapInArrow(partial(_prefixes, threshold=threshold), schema))
-    prefixes = prefixes.select("text_id", "component", "total", F.inline("prefix"))
-    prefixes = prefixes.withColumn("holder", F.struct("shingle", "component"))
-    enough = f"least(rest, other_rest) >= {threshold / (1 + threshold)}D * (total + other_total)"
+    prefixes = sketches.mapInArrow(partial(_prefixes, threshold=threshold), schema)
+    prefixes = materialize(prefixes.select("text_id", "component", "total", F.inline("prefix")))
+    share = threshold / (1 + threshold)
+    enough = F.least("rest", "other_rest") >= share * (F.col("total") + F.col("other_total"))
 
-    holders = prefixes.groupBy("shingle", "holder").agg(
-        F.max("rest").alias("other_rest"), F.min("total").alias("other_total")
+    lighter = prefixes.where(F.col("rest") >= 2 * share * F.col("total")).selectExpr(
+        "struct(shingle, component) AS holder", "text_id AS other", "rest AS other_rest", "total AS other_total"
     )
-    approaches = materialize(
-        lookup(prefixes.drop("holder"), holders, "shingle", "text_id")
-        .where(f"component < holder.component AND {enough}")
-        .select("text_id", "total", "rest", "holder")
+    holders = lighter.groupBy("holder", "holder.shingle").agg(
+        F.max("other_rest").alias("other_rest"), F.min("other_total").alias("other_total")
+    )
+    approaches = lookup(prefixes, holders, "shingle", "text_id").where(F.expr("component != holder.component") & enough)
+    return (
+        lookup(lighter, approaches.select("text_id", "total", "rest", "holder"), "holder", "other")
+        .where(enough)
+        .selectExpr("greatest(text_id, other) AS a", "least(text_id, other) AS b")
+        .distinct()
     )
-    others = prefixes.selectExpr("holder", "text_id AS b", "rest AS other_rest", "total AS other_total")
-    return lookup(others, approaches, "holder", "b").where(enough).selectExpr("text_id AS a", "b").distinct()
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

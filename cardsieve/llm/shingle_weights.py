@@ -109,7 +109,8 @@ def _count_chunks(batches: Iterator[pa.RecordBatch], width: int, hash_ranges: in
         homes = ((shingles >> 32) * np.uint64(hash_ranges) >> 32).view(np.int64)
         starts = run_starts(homes)
         blocks = _pack(shingles, counts, np.append(starts, len(shingles)))
-        yield pa.record_batch({"hash_range": homes[starts], "chunk": pa.repeat(texts["chunk"][0], len(starts)), **blocks})
+        sender = pa.repeat(texts["chunk"][0], len(starts))
+        yield pa.record_batch({"hash_range": homes[starts], "chunk": sender, **blocks})
 
 
 def _answer(blocks: pa.Table) -> pa.Table:

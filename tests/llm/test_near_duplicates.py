@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cardsieve.llm import queries, shingle_weights
+from cardsieve.llm import near_duplicates, queries, shingle_weights
 from cardsieve.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from cardsieve.llm.weighted_sampling import WeightedSampler
 from tests.llm.corpus import documents, edited, odd_rows, plain_words, prose, shingles, stored_rows
@@ -63,6 +63,25 @@ def test_groups_chains_and_a_common_passage(crowded, monkeypatch, similarity):
     assert_same_rows(found.select("doc_id", "class_id", "class_size", "is_duplicate"), classes_of_all_pairs(rows))
 
 
+def test_copies_that_differ_from_their_pivot_are_linked_but_a_template_makes_no_pairs(spark, monkeypatch):
+    similar, compared = near_duplicates._similar, []
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    def one_bucket(sampler, elements, weights, bounds):
+        return np.zeros((len(bounds) - 1, 1), np.uint64)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counting)
+    monkeypatch.setattr(WeightedSampler, "signatures", one_bucket)
+    rows = [(n, f"{prose('template', 200)} {prose(n, 20)}") for n in range(500)]
+    rows += [(500 + n, f"{text} too") for n, text in rows[:10]]
+    found = near_duplicate_classes(documents(spark, rows), Similarity(bands=1, band_samples=1))
+    assert_same_rows(found.where("is_duplicate").select("doc_id", "class_id"), [(500 + n, n) for n in range(10)])
+    assert compared[1] == 9 and sum(compared) < 2 * len(rows)
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, "Hi, you"), (2, "hi YOU!"), (3, "hi"), (999, edited(prose("long", 30_000), 7))]
     docs = documents(spark, rows)
