@@ -89,7 +89,8 @@ class Landing:
 
     def unpack(self, packed: DataFrame) -> int:
         """Write rows of (folder, file_name, content) out as files; return how many."""
-        files = packed.select("folder", "file_name", "content")
+        folders = packed.select("folder").distinct()
+        files = packed.select("folder", "file_name", "content").unionByName(folders, allowMissingColumns=True)
         return for_each_file(files, self.root, _unpack, "written boolean").count()
 
     def _listings(self, requests: DataFrame) -> DataFrame:
@@ -152,11 +153,17 @@ def _archive(
     yield (True,)
 
 
-def _unpack(filesystem: FileSystem, base: str, folder: str, name: str, content: bytes) -> Iterator[tuple]:
+def _unpack(filesystem: FileSystem, base: str, folder: str, name: str | None, content: bytes) -> Iterator[tuple]:
+    """A row without a name stands for the folder, so that only one task writes its name file."""
     directory = folder and _on_disk(folder)
-    contents = {_on_disk(name): content} | ({NAME_FILE: folder.encode()} if directory != folder else {})
-    filesystem.create_dir(posixpath.join(base, directory))
-    for file_name, data in contents.items():
+
+    def write(file_name: str, data: bytes) -> None:
+        filesystem.create_dir(posixpath.join(base, directory))
         with filesystem.open_output_stream(posixpath.join(base, directory, file_name), None) as file:
             file.write(data)
-    yield (True,)
+
+    if name is not None:
+        write(_on_disk(name), content)
+        yield (True,)
+    elif directory != folder:
+        write(NAME_FILE, folder.encode())

@@ -83,7 +83,10 @@ def test_one_change_rewrites_one_part_and_one_without_a_key_is_quarantined(spark
     with warehouse.change() as change:
         change.append(tables.CLIENTS, frame(spark, tables.CLIENTS.required, [(str(n),) for n in range(200)]))
     before = set(warehouse.read(tables.CLIENTS).inputFiles())
-    updates = [(1, at("10:00"), None, None, {"client_id": "7", "phone": "1"}), (2, at("11:00"), None, None, {"phone": "2"})]
+    updates = [
+        (1, at("10:00"), None, None, {"client_id": "7", "phone": "1"}),
+        (2, at("11:00"), None, None, {"phone": "2"}),
+    ]
     update_master_data(warehouse, frame(spark, schemas.MASTER_UPDATE, updates))
 
     clients = warehouse.read(tables.CLIENTS)
