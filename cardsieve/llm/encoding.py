@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cardsieve.llm.words import binaries, flat_bytes, offsets_of, text_slices
 
 REMEMBERED_BYTES = 10 << 20
 _CALL_BYTES = 1 << 16
+_JOINED_FRAGMENTS = 64
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -33,48 +34,63 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_after_words(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._fragments = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
         data, text_bounds = flat_bytes(texts)
-        cuts = _word_ends(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        if self._token_bytes is None:
+            return self._encode_each(binaries(data, text_bounds))
+        cuts = _word_ends(data)
         cuts[text_bounds] = True
         cuts = np.flatnonzero(cuts)
 
         known = len(self._fragments)
         coded = pa.concat_arrays([self._fragments, binaries(data, cuts)]).dictionary_encode()
-        fresh = coded.dictionary[known:].cast(pa.string())
-        encoded = [self._encode_each(fresh[part]) for part in text_slices(fresh, _CALL_BYTES)]
-        table = pa.concat_arrays([self._ids, *encoded])
+        table = pa.concat_arrays([self._ids, self._encode_fragments(coded.dictionary[known:])])
         room = np.searchsorted(flat_bytes(coded.dictionary)[1], REMEMBERED_BYTES, side="right") - 1
         self._fragments, self._ids = coded.dictionary[:room], table[:room]
 
         found = table.take(coded.indices[known:])
         return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        bounds = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(ids), np.int32))
-
-
-def _splits_after_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        """The library is slow on tiny texts, so neighbours that cannot affect each other go as one."""
+        data, bounds = flat_bytes(fragments)
+        apart = ~_word_ends(data)[bounds]
+        apart[::_JOINED_FRAGMENTS] = True
+        ids, _ = self._encode_each(binaries(data, bounds[apart]))
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = []
+        for part in text_slices(texts, _CALL_BYTES):
+            batch = texts[part].cast(pa.string()).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ids += [np.array(encoding.ids, np.int32) for encoding in encodings]
+        return np.concatenate([np.empty(0, np.int32), *ids]), offsets_of([len(part) for part in ids])
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if this is a plain byte-level BPE."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
+    is_plain = (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" ,.")
-            for token in definition.get("added_tokens", [])
-        )
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and not any(set(token["content"]) & set(" ,.") for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
