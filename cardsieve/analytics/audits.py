@@ -171,7 +171,7 @@ def broken_links(bank: Bank) -> DataFrame:
     """The operations that lose their owner or their terminal, counted by the key that failed."""
     history = bank.terminal_history
     terminals = history.selectExpr("terminal_id AS terminal", "true AS terminal_known").distinct()
-    holders = card_holders(bank.cards, bank.accounts, bank.clients).selectExpr(
+    holders = card_holders(bank.cards, bank.accounts, bank.clients.select("client_id")).selectExpr(
         "card_num", "true AS card_known", "account", "account_known", "client", "client_id"
     )
     broken = (

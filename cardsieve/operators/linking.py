@@ -70,7 +70,10 @@ def with_accounts(facts: Facts, cards: DataFrame, how: str = "inner") -> Facts:
 def card_holders(
     cards: DataFrame, accounts: DataFrame, clients: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """One row per card with its contract and its client; inner keeps only complete chains."""
+    """One row per card with its contract and its client; inner keeps only complete chains.
+
+    Large tables are stored on the way, so `clients` should have only the columns that are needed.
+    """
     contracts = Facts(accounts.selectExpr("account", "valid_to", "client", "true AS account_known"))
     owners = contracts.join(clients.withColumn("client", F.col("client_id")), "client", how, spread_by="account")
     return Facts(cards.select("card_num", "account")).join(owners.rows, "account", how, spread_by="card_num").rows
@@ -119,7 +122,8 @@ def enrich(bank: Bank) -> DataFrame:
     """Every operation with its account, client and terminal version; null behind a broken link."""
     owner = ("account", "valid_to", "client_id", "passport_num")
     version = ("terminal_type", "terminal_city", "deleted_flg", "effective_from")
-    holders = card_holders(bank.cards, bank.accounts, bank.clients).select("card_num", *owner)
+    clients = bank.clients.select("client_id", "passport_num")
+    holders = card_holders(bank.cards, bank.accounts, clients).select("card_num", *owner)
     rows = operations(bank.transactions, "amt", "card_num", "terminal")
     timeline = terminal_timeline(bank.terminal_history, *version)
     placed = timeline.attach(rows.join(holders, "card_num", "left"))

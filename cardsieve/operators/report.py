@@ -24,12 +24,13 @@ def unrecorded(hits: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def reported_events(hits: DataFrame, bank: Bank, type_names: DataFrame, *kept: str) -> DataFrame:
     """Who to call about each hit whose `card_num` leads to a client, after its `kept` columns."""
-    contacts = card_holders(bank.cards, bank.accounts, bank.clients, "inner").selectExpr(
-        "card_num",
+    clients = bank.clients.selectExpr(
+        "client_id",
         "passport_num AS passport",
         "concat_ws(' ', last_name, first_name, patronymic) AS fio",
         "phone",
     )
+    contacts = card_holders(bank.cards, bank.accounts, clients, "inner").select("card_num", "passport", "fio", "phone")
     named = Facts(hits).join(contacts, "card_num").rows.join(type_names, "fraud_type_id")
     return named.selectExpr(
         *kept, "trans_date AS event_dt", "passport", "fio", "phone", "fraud_type AS event_type"

@@ -155,8 +155,8 @@ def amount_probes_among(rows: Facts, limits: Limits) -> DataFrame:
 
 
 def documented_holders(bank: Bank, *columns: str) -> DataFrame:
-    """The cards that have an account, with `DOCUMENTS` and any further columns of the holder."""
-    clients = with_bans(bank.clients, bank.blacklist)
+    """The cards that have an account, with `DOCUMENTS` and any further columns, such as `client_id`."""
+    clients = with_bans(bank.clients, bank.blacklist).select("client_id", "passport_valid_to", "banned")
     holders = card_holders(card_accounts(bank.cards), bank.accounts, clients)
     return holders.select("card_num", "account", *DOCUMENTS, *columns)
 

@@ -60,7 +60,7 @@ def ban_alerts(warehouse: Warehouse, transactions: DataFrame, bans: DataFrame) -
         bank = change.bank(days=())
 
         def cards_under(new_bans: DataFrame) -> DataFrame:
-            banned = bank.clients.join(new_bans.select(*schemas.BAN), "passport_num")
+            banned = bank.clients.join(new_bans, "passport_num").select("client_id", *schemas.BAN)
             return card_holders(bank.cards, bank.accounts, banned, "inner")
 
         bans_so_far = bank.blacklist.where(F.col("channel") == name)
