@@ -149,7 +149,8 @@ class Change(Version):
             while sized and sized[-1][0] > 2 * sum(size for size, _ in sized[:-1]):
                 sized.pop()
             folders += [folder for _, folder in sized]
-        self._rewrite(table, folders, lambda rows: rows.hint("rebalance"))
+        if folders:
+            self._rewrite(table, folders, lambda rows: rows.hint("rebalance"))
 
     def empty(self, table: Table) -> None:
         self.folders[table.name] = {}

@@ -13,7 +13,7 @@ from cardsieve.plans.maintenance import merge_small_folders
 from cardsieve.scratch import scratch_scope
 from cardsieve.sources.warehouse import Change, Warehouse
 
-# Every batch adds folders to its tables. After so many, the stream merges them.
+# A batch adds a folder to each part that it writes. Once a part has so many, the stream merges them.
 BATCHES_PER_TIDYING = 25
 
 
@@ -56,5 +56,4 @@ class StreamJob:
                     change.marks[mark] = number
             if self.after_commit:
                 self.after_commit()
-        if (number + 1) % BATCHES_PER_TIDYING == 0:
-            merge_small_folders(self.warehouse, change.written_tables)
+        merge_small_folders(self.warehouse, change.written_tables, BATCHES_PER_TIDYING - 1)
