@@ -47,11 +47,9 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of `row`, then the results. A result replaces a column of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    # Beside the caller's columns, a result's expression could take one of them for a working column.
-    added = [F.struct(*(value.alias(name) for name, value in results.items())).alias("added")] if results else []
-    rows = rows.select("row", *added)
-    columns = {name: rows["row"][name] for name in names} | {name: rows["added"][name] for name in results}
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+    columns = {name: F.col("row")[name] for name in names} | results
+    # Names come last, or a result's expression could take a caller's column for a working one.
+    return rows.select(*(value.alias(f"_{place}") for place, value in enumerate(columns.values()))).toDF(*columns)
 
 
 def lookup(
