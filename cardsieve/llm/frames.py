@@ -60,6 +60,12 @@ def lookup(
     return Facts(rows).join(table, key, how, spread_by=spread_by, stored=True).rows
 
 
+def packed_with(docs: DataFrame, stored: DataFrame, on: str, **working: Column) -> DataFrame:
+    """The `packed` documents with their row of a stored table, if any. Large groups of copies are salted."""
+    rows = Facts(docs).transform(lambda rows: packed(rows, doc_id=F.col("doc_id"), **working))
+    return rows.join(stored, on, "left", spread_by="doc_id", stored=True).rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

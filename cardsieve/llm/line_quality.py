@@ -12,13 +12,12 @@ from cardsieve.llm.frames import (
     digest,
     let,
     lookup,
-    packed,
+    packed_with,
     spaced_words,
     stored_result,
     unpacked,
     whole_text,
 )
-from cardsieve.operators.joins import broadcast_if_small
 from cardsieve.scratch import materialize
 
 SYMBOLS = "[#*$%&|<>]"
@@ -57,9 +56,8 @@ def apply_quality_rules(
     of words. For web pages, pass `parse_url(url, 'HOST')` as the host.
     """
     host = F.col(host) if isinstance(host, str) else host
-    removals = _removals(docs.select(host.alias("host"), whole_text().alias("text")), limits)
-    rows = packed(docs, key=digest(host, whole_text()), stats=text_statistics(whole_text()))
-    rows = rows.join(broadcast_if_small(removals), "key", "left")
+    removals = _removals(docs.select("doc_id", host.alias("host"), whole_text().alias("text")), limits)
+    rows = packed_with(docs, removals, "key", key=digest(host, whole_text()), stats=text_statistics(whole_text()))
 
     words, lost = F.col("stats.n_words"), F.coalesce("words", F.lit(0))
     removed = F.coalesce("places", F.array().cast("array<int>"))
@@ -111,8 +109,8 @@ def without_lines(text: Column, places: Column) -> Column:
 @stored_result
 def _removals(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     """For the `key` of each text with boilerplate, the `places` of those lines and their `words`."""
-    lines = docs.select(digest("host", "text").alias("key"), F.xxhash64("host").alias("host"), "text")
-    lines = lines.select("key", "host", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = docs.withColumns({"key": digest("host", "text"), "host": F.xxhash64("host")})
+    lines = lines.select("doc_id", "key", "host", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("line", spaced_words(F.lower(F.regexp_replace("line", "[0-9]+", "0"))))
     lines = materialize(lines.withColumns({"line": F.xxhash64("host", "line"), "words": F.size("line")}))
     lines = lines.where("words > 0")
@@ -125,7 +123,7 @@ def _removals(docs: DataFrame, limits: QualityLimits) -> DataFrame:
         (documents > limits.line_documents) | (documents > limits.line_share * F.col("host_documents"))
     )
     return (
-        lookup(lines, boilerplate.select("line"), "line", "key")
+        lookup(lines, boilerplate.select("line"), "line", "doc_id")
         .select("key", "place", "words")
         .distinct()
         .groupBy("key")

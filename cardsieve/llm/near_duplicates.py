@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.copies import text_catalog, text_digest
-from cardsieve.llm.frames import digest, lookup, packed, stored_result, unpacked
+from cardsieve.llm.frames import digest, lookup, packed, packed_with, stored_result, unpacked
 from cardsieve.llm.shingle_weights import WeightedSets, map_weighted_sets
 from cardsieve.llm.weighted_sampling import WeightedSampler
 from cardsieve.llm.words import binaries, offsets_of
@@ -50,9 +50,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Equal texts always share a class, a null text with the empty one. A text without words has no
     other link. A null id names a class only if there is no other. Repeated rows get equal results.
     """
-    rows = packed(docs, doc_id=F.col("doc_id"), digest=text_digest())
     return unpacked(
-        lookup(rows, _classes(docs, similarity), "digest", "doc_id", "left"),
+        packed_with(docs, _classes(docs, similarity), "digest", digest=text_digest()),
         class_id=F.col("class_id"),
         class_size=F.col("class_size"),
         is_duplicate=F.expr("NOT (leads AND doc_id <=> class_id)"),

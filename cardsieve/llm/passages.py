@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm.bloom import broadcast_bloom, passing
 from cardsieve.llm.chaining import align, chains, merge_diagonals
 from cardsieve.llm.copies import distinct_texts, text_catalog, text_digest
-from cardsieve.llm.frames import lookup, merged_spans, packed, stored_result, unpacked
+from cardsieve.llm.frames import lookup, merged_spans, packed_with, stored_result, unpacked
 from cardsieve.llm.words import Words, binaries, offsets_of, pieces, ranges, text_slices
 from cardsieve.scratch import materialize
 
@@ -67,8 +67,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     null id comes last. Different texts with one id go by their digest, and repeated rows get
     equal results.
     """
-    rows = packed(docs, doc_id=F.col("doc_id"), digest=text_digest())
-    rows = lookup(rows, _passages_by_text(docs, search), "digest", "doc_id", "left")
+    rows = packed_with(docs, _passages_by_text(docs, search), "digest", digest=text_digest())
     is_long = f"n_words >= {search.min_words}"
     whole = "struct(0L AS start, n_words AS end, first_id AS origin_id, 0L AS origin_start, 0L AS edits)"
     passages = f"if({is_long} AND NOT doc_id <=> first_id, array({whole}), nvl(passages, array()))"

@@ -31,7 +31,7 @@ def test_lines_go_by_their_frequency_within_a_host(crowded):
     rows = [page(n, 20, None) for n in range(300)] + [page(300, 19, None)]
     rows += [page(n, 20, "six") for n in range(400, 406)] + [(n, prose(n, 20), "six") for n in range(406, 412)]
     rows += [page(n, 20, "small") for n in range(500, 504)]
-    rows += [(n, prose("copy", 20), "copies") for n in range(600, 620)]
+    rows += [(n, prose("copy", 20), "copies") for n in range(600, 900)]
     found = apply_quality_rules(documents(crowded, rows))
 
     def verdict(number: int, text: str, host: str | None) -> tuple:
