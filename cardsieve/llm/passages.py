@@ -92,7 +92,7 @@ def _passages_by_text(docs: DataFrame, search: PassageSearch) -> DataFrame:
     sampled = materialize(texts.mapInArrow(partial(_sample, search=search), schema))
     seeds = sampled.select("text_id", F.inline("seeds"))
     aligned = _aligned(materialize(_first_occurrences(seeds, seeds)), texts, search)
-    doubts = aligned.select("text_id", F.inline("doubts"))
+    doubts = materialize(aligned.select("text_id", F.inline("doubts")))
     found = materialize(
         aligned.select("text_id", F.inline("passages")).unionByName(_verbatim(doubts, texts, search.min_words))
     )
