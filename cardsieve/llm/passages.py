@@ -130,8 +130,7 @@ def _aligned(matches: DataFrame, texts: DataFrame, search: PassageSearch) -> Dat
     high = f"(origin_place + {search.seed_words + search.min_words}) div {TILE_WORDS}"
     wanted = matches.selectExpr("text_id", "origin", f"explode(sequence({low}, {high})) AS number")
     wanted = materialize(wanted.distinct())
-    requests = wanted.groupBy(F.col("origin").alias("text_id")).agg(F.collect_set("number").alias("numbers"))
-    tiles = texts.join(requests, "text_id").mapInArrow(_cut_tiles, "origin long, number long, words binary")
+    tiles = _tiles(texts, wanted.select("origin").distinct())
 
     tile = "struct(origin, number) AS tile"
     delivered = lookup(wanted.selectExpr("text_id", tile), tiles.selectExpr(tile, "words"), "tile", "text_id")
@@ -214,15 +213,21 @@ def _word_codes(words: Words) -> np.ndarray:
     return words.hashes.astype(np.uint32) | np.uint32(1)
 
 
-def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in pieces(batches):
-        words = Words(texts["text"])
-        numbers = texts["numbers"].flatten().to_numpy()
-        owners = np.repeat(np.arange(len(texts)), texts["numbers"].value_lengths().to_numpy())
-        sizes = np.clip(words.counts[owners] - numbers * TILE_WORDS, 0, TILE_WORDS)
-        codes = _word_codes(words)[ranges(words.first[owners] + numbers * TILE_WORDS, sizes)]
-        tiles = [texts["text_id"].take(owners), numbers, binaries(codes, offsets_of(sizes))]
-        yield pa.record_batch(tiles, ["origin", "number", "words"])
+def _tiles(texts: DataFrame, origins: DataFrame) -> DataFrame:
+    """The tiles of these origins, and perhaps of others. They are cut where the texts lie."""
+    bloom = broadcast_bloom(materialize(origins.select(F.xxhash64("origin").alias("hashed"))), "hashed")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = (batch.take(passing(bloom.value, batch["hashed"].to_numpy().view(np.uint64))) for batch in batches)
+        for piece in pieces(chosen):
+            words = Words(piece["text"])
+            counts = -(-words.counts // TILE_WORDS)
+            owners, numbers = np.repeat(np.arange(len(piece)), counts), ranges(np.zeros_like(counts), counts)
+            bounds = np.append(words.first[owners] + numbers * TILE_WORDS, words.first[-1])
+            tiles = [piece["text_id"].take(owners), numbers, binaries(_word_codes(words), bounds)]
+            yield pa.record_batch(tiles, ["origin", "number", "words"])
+
+    return texts.withColumn("hashed", F.xxhash64("text_id")).mapInArrow(cut, "origin long, number long, words binary")
 
 
 def _by_pair(lists: pa.ListArray) -> dict[tuple[int, int], list[tuple]]:
