@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.analytics import audits
+from cardsieve.analytics.drift import feed_drift
 from cardsieve.operators.conform import from_staging
 from cardsieve.plans.reporting import rebuild_period
 from cardsieve.queries.workspace import RUN_TIME, reporting_warehouse, scratch_warehouse
@@ -25,6 +26,12 @@ def reconcile_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_deliveries(classified)
 
 
+def transaction_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's staged transactions differ from the stored ones in codes, terminals, hours and amounts."""
+    data = Dataset(spark, data_dir)
+    return feed_drift(from_staging(data["txn_feed"]), data["dwh_transactions"])
+
+
 def reconcile_fraud_report(
     spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
 ) -> DataFrame:

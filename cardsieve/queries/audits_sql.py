@@ -97,3 +97,29 @@ SELECT fault[1] AS issue, fault[2] AS key_value, count(*) AS operations,
     min(trans_date) AS first_trans_date, max(trans_date) AS last_trans_date
 FROM faults WHERE fault IS NOT NULL GROUP BY ALL
 """
+
+TRANSACTION_FEED_DRIFT = f"""
+WITH baseline AS (SELECT DISTINCT * FROM dwh_transactions),
+ranked AS (
+    SELECT amt, count(*) OVER (ORDER BY amt) AS through, count(*) OVER () AS total
+    FROM baseline WHERE amt IS NOT NULL
+),
+deciles AS (SELECT min(amt) AS cut FROM ranked JOIN range(1, 10) AS t (k) ON 10 * through >= k * total GROUP BY k),
+binned AS (
+    SELECT file_date, unnest(['oper_type', 'oper_result', 'terminal', 'hour', 'amount']) AS feature,
+        unnest([
+            oper_type, oper_result, terminal, hour(trans_date)::TEXT,
+            if(amt IS NULL, NULL, (SELECT count(*) FROM deciles WHERE cut < amt))::TEXT
+        ]) AS bin
+    FROM (FROM baseline UNION ALL BY NAME FROM {sql.CONFORMED_TRANSACTIONS} WHERE reject_reason IS NULL)
+),
+sides AS (
+    SELECT day AS file_date, feature, count(file_date) AS delivered, count(*) - count(file_date) AS stored,
+        sum(delivered) OVER (PARTITION BY day, feature) AS feed_rows
+    FROM binned JOIN (SELECT DISTINCT file_date AS day FROM binned) ON coalesce(file_date, day) = day
+    GROUP BY day, feature, bin
+)
+SELECT file_date, feature, feed_rows::BIGINT AS feed_rows, sum(if(stored = 0, delivered, 0))::BIGINT AS unseen_rows,
+    sum(abs(delivered / feed_rows - stored / (SELECT count(*) FROM baseline))) / 2 AS distance
+FROM sides WHERE EXISTS (FROM baseline) GROUP BY file_date, feature, feed_rows
+"""
