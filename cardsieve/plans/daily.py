@@ -42,13 +42,15 @@ def run_daily(
     seeds: Mapping[Table, DataFrame] | None = None,
     limits: Limits = STANDARD_LIMITS,
     wave_ends: Sequence[date] = (),
+    by_date: bool = False,
 ) -> DailyResult:
     """Run the whole job. `seeds` fill the master tables where those are still empty.
 
     `wave_ends` cuts a backlog after those file dates, so that a failure repeats only one wave.
+    `by_date` cuts it after every file date.
     """
     warehouse = Warehouse(spark, warehouse_root)
     bootstrap(warehouse, seeds)
-    files = ingest(warehouse, Landing(spark, landing_root), now, wave_ends)
+    files = ingest(warehouse, Landing(spark, landing_root), now, wave_ends, by_date=by_date)
     period = run_report(warehouse, settings_path, now, limits)
     return DailyResult(files, period, warehouse.read(tables.REPORT))

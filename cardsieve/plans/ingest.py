@@ -7,7 +7,7 @@ them again: half of a day's terminal files would look like a snapshot without th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators import load_log
 from cardsieve.operators.file_catalog import archive_path, file_catalog, validate_files
-from cardsieve.operators.keyed import last_per_key, union_all
+from cardsieve.operators.keyed import calendar_days, last_per_key, union_all
 from cardsieve.plans.feeds import FACT_FEEDS, merge_feeds
 from cardsieve.schemas import FEED_FIELDS
 from cardsieve.scratch import materialize, scratch_scope
@@ -37,16 +37,24 @@ def ingest(
     now: datetime,
     wave_ends: Sequence[date] = (),
     after_merge: Callable[[DataFrame], None] | None = None,
+    by_date: bool = False,
+    after_date: Callable[[date, DataFrame, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Load all feed files, and return each one's error, row counts and archive path.
 
     A refused or unreadable file does not stop the others. All files are merged at once, unless
     `wave_ends` cuts a long backlog after those file dates into waves that finish one by one.
     `after_merge` is given each wave's receipts as soon as its rows are in the warehouse.
+
+    `by_date` instead makes a wave of each date that has an accepted file. Once that is archived,
+    `after_date` is given the date, its receipts and all accepted files of the run.
     """
     handled = []
     with scratch_scope(warehouse.spark):
         found = _open_run(warehouse, landing, now)
+        accepted = found.where(_is_accepted())
+        days = calendar_days(accepted, "file_date_computed") if by_date else []
+        wave_ends = days[:-1] if by_date else wave_ends
         for wave in range(len(wave_ends) + 1):
             with warehouse.change() as change:
                 receipts = _merge_files(change, landing, found.where(_wave(wave_ends) == wave))
@@ -57,6 +65,8 @@ def ingest(
                 change.rewrite(tables.LOAD_LOG, [tables.OPEN], close)
             landing.archive(receipts)
             handled.append(receipts)
+            if after_date and days:
+                after_date(days[wave], receipts, accepted)
     with warehouse.change() as change:
         del change.marks[UNFINISHED_MARK]
     return union_all(handled).select(
@@ -77,10 +87,26 @@ def feed_rows(rows: DataFrame, feed: str, channel: str = "landing") -> DataFrame
     )
 
 
+def with_tallies(files: DataFrame, rows: DataFrame, added: Iterable[DataFrame]) -> DataFrame:
+    """Add whether each file was `unreadable`, and how many rows were `read` from it and `added` by it."""
+    tallied = union_all([rows.select(*FILE, "row_no"), *(new.select(*FILE) for new in added)])
+    tallies = tallied.groupBy(*FILE).agg(
+        F.bool_or(F.col("row_no") == 0).alias("unreadable"),
+        F.count("row_no").alias("read"),
+        F.count_if(F.col("row_no").isNull()).alias("added"),
+    )
+    return files.join(tallies, FILE, "left").fillna({"unreadable": False, "read": 0, "added": 0})
+
+
+def _is_accepted() -> Column:
+    """Also true for a file that a stopped run accepted and then could not read."""
+    return F.expr("error IS NULL OR error = 'unreadable'")
+
+
 def _wave(wave_ends: Sequence[date]) -> Column:
     """Refused files go with the first wave."""
     passed = [(F.col("file_date_computed") > F.lit(end)).cast("int") for end in wave_ends]
-    return F.when(F.col("error").isNull(), sum(passed, F.lit(0))).otherwise(0)
+    return F.when(_is_accepted(), sum(passed, F.lit(0))).otherwise(0)
 
 
 def _open_run(warehouse: Warehouse, landing: Landing, now: datetime) -> DataFrame:
@@ -116,23 +142,13 @@ def _merge_files(change: Change, landing: Landing, files: DataFrame) -> DataFram
     rows = landing.read(files.where(to_read))
     added = merge_feeds(change, {feed: feed_rows(rows, feed) for feed in FEED_FIELDS})
 
-    tallied = union_all([rows.select(*FILE, "row_no"), *(a.select(*FILE) for a in added.values())])
-    tallies = tallied.groupBy(*FILE).agg(
-        F.bool_or(F.col("row_no") == 0).alias("unreadable"),
-        F.count("row_no").alias("read"),
-        F.count_if(F.col("row_no").isNull()).alias("added"),
-    )
     loaded = to_read & ~F.col("unreadable")
     adds_rows = loaded & F.col("info_type").isin(*FACT_FEEDS)
-    receipts = (
-        files.join(tallies, FILE, "left")
-        .fillna({"unreadable": False, "read": 0, "added": 0})
-        .withColumns(
-            {
-                "error": F.when(F.col("unreadable"), "unreadable").otherwise(F.col("error")),
-                "rows_read": F.when(loaded, F.col("read")).otherwise(F.col("receipt.rows_read")),
-                "rows_added": F.coalesce(F.when(adds_rows, F.col("added")), "receipt.rows_added"),
-            }
-        )
+    receipts = with_tallies(files, rows, added.values()).withColumns(
+        {
+            "error": F.when(F.col("unreadable"), "unreadable").otherwise(F.col("error")),
+            "rows_read": F.when(loaded, F.col("read")).otherwise(F.col("receipt.rows_read")),
+            "rows_added": F.coalesce(F.when(adds_rows, F.col("added")), "receipt.rows_added"),
+        }
     )
     return change.append(tables.FILE_RECEIPTS, receipts)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.operators import load_log
 from cardsieve.operators.file_catalog import file_catalog, validate_files
 from cardsieve.plans.ingest import ingest
+from cardsieve.plans.steps import ingest_in_steps
 from cardsieve.queries.workspace import RUN_TIME, scratch_landing, scratch_warehouse
 from cardsieve.scratch import materialize
 from cardsieve.sources import tables
@@ -24,6 +25,12 @@ def ingest_landing_files(spark: SparkSession, data_dir: str, now: datetime = RUN
     return ingest(scratch_warehouse(data), scratch_landing(data), now)
 
 
+def ingest_backlog_in_steps(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Load the feed files one date at a time, and count the files and stored records after each."""
+    data = Dataset(spark, data_dir)
+    return ingest_in_steps(scratch_warehouse(data), scratch_landing(data), now)
+
+
 def validate_landing_files(
     spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
 ) -> DataFrame:

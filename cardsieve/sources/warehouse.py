@@ -56,6 +56,11 @@ class Version:
         """The table, or at least the given parts of it. A missing table reads as empty."""
         return self._scan(table, self._folders_with(table, parts))
 
+    def read_since(self, table: Table, earlier: Version | None) -> DataFrame:
+        """The rows that were written after an earlier version, or without one all rows."""
+        known = earlier.folders.get(table.name, {}) if earlier else {}
+        return self._scan(table, [folder for folder in self._folders_with(table, None) if folder not in known])
+
     def bank(self, days: Container[str] | None = None) -> Bank:
         """The tables that the fraud rules read, with at least the transactions of `days`."""
         return Bank(

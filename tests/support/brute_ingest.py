@@ -24,7 +24,7 @@ class BruteIngest:
         order: str = "file_date_computed, file_name, folder",
     ) -> None:
         self.database = connect(data_dir)
-        self.files, self.origins = {}, []
+        self.files, self.origins, self.readable_by_day = {}, [], {}
         feeds = {feed: [] for feed in STAGING_TABLES}
         listed = f"""
             SELECT folder, file_name, info_type, file_date_computed, error, content
@@ -34,6 +34,8 @@ class BruteIngest:
         for folder, name, feed, day, error, content in self.database.sql(listed).fetchall():
             rows = read_feed_file(name, content, schemas.FEED_FIELDS[feed])
             self.files[folder, name] = (feed, error, rows)
+            if error is None:
+                self.readable_by_day.setdefault(day, []).append(rows is not None)
             for row in (rows or []) if error is None else []:
                 feeds[feed].append((len(self.origins), day, *row))
                 self.origins.append((folder, name))
@@ -64,3 +66,17 @@ class BruteIngest:
                 outcome = (None, len(rows), new, f"{folder}/archive/{name}.backup")
             outcomes.append((folder, name, *outcome))
         return outcomes
+
+    def steps(self) -> list[tuple]:
+        """For each date, its files, the later ones, and what one load of all files up to it stores."""
+        steps = []
+        for day, readable in sorted(self.readable_by_day.items()):
+            due = f"file_date <= DATE '{day}'"
+            stored = f"""SELECT
+                (SELECT count(DISTINCT trans_id) FROM {sql.loaded_transactions(due)}),
+                (SELECT count(DISTINCT passport_num) FROM {sql.loaded_blacklist(due)}),
+                (SELECT count(DISTINCT (terminal_id, effective_from)) FROM {sql.loaded_history(due)})
+            """
+            waiting = sum(len(files) for later, files in self.readable_by_day.items() if later > day)
+            steps.append((day, sum(readable), readable.count(False), waiting, *self.database.sql(stored).fetchall()[0]))
+        return steps

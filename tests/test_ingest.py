@@ -11,6 +11,7 @@ from cardsieve import schemas
 from cardsieve.operators import load_log
 from cardsieve.plans import ingest as ingest_plan
 from cardsieve.plans.ingest import ingest
+from cardsieve.plans.steps import ingest_in_steps
 from cardsieve.queries import common_sql as sql
 from cardsieve.queries import files, reports, reports_sql
 from cardsieve.queries.workspace import RUN_TIME, scratch_landing, scratch_warehouse
@@ -99,6 +100,30 @@ def test_a_stopped_load_is_finished_by_the_next(spark, messy_dir, monkeypatch, m
     assert_same_rows(swept.select("id"), left_waiting)
 
 
+@pytest.mark.parametrize("dataset", ["bank_dir", "empty_dir"])
+def test_the_counts_after_each_step(request, spark, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    assert_same_rows(files.ingest_backlog_in_steps(spark, data_dir), BruteIngest(data_dir).steps())
+
+
+def test_a_failure_costs_only_its_own_step(spark, messy_dir, monkeypatch):
+    data, expected = Dataset(spark, messy_dir), BruteIngest(messy_dir)
+    warehouse, landing = scratch_warehouse(data), scratch_landing(data)
+    read, days_read = landing.read, []
+
+    def failing_once(catalog):
+        days_read.append({file.file_date_computed for file in catalog.collect()})
+        return stop() if len(days_read) == 3 else read(catalog)
+
+    monkeypatch.setattr(landing, "read", failing_once)
+    with pytest.raises(Stopped):
+        ingest_in_steps(warehouse, landing, RUN_TIME)
+    steps = expected.steps()
+    assert_same_rows(ingest_in_steps(warehouse, landing, RUN_TIME + timedelta(hours=1)), steps[2:])
+    assert days_read == [{day} for day, *_ in steps[:3] + steps[2:]]
+    assert_loaded(warehouse, landing, expected)
+
+
 def test_a_file_sent_again_takes_the_archive_path_as_the_manifest_says(spark, tmp_path, warehouse):
     office = tmp_path / "landing" / "north"
     office.mkdir(parents=True)
