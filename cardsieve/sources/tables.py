@@ -227,6 +227,13 @@ LIVE_REPORT = Table(
     by_day("event_dt"),
 )
 
+# One row each time that the landing stream takes a file, so a file that is sent again has several.
+FILE_ATTEMPTS = Table(
+    "meta_file_attempts",
+    {name: kind for name, kind in FILE_RECEIPTS.columns.items() if name != "id"} | {"processing_dt": "timestamp_ntz"},
+    by_day("processing_dt"),
+)
+
 # The files of the last batch, which must leave the landing area before the next one starts.
 STREAMED_FILES = Table(
     "meta_streamed_files",

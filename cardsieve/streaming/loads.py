@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.concurrency import concurrently
+from cardsieve.functions.times import moment
 from cardsieve.operators.conform import from_staging
 from cardsieve.operators.facts import Facts
 from cardsieve.operators.file_catalog import file_catalog, validate_files
 from cardsieve.plans.feeds import merge_feeds
-from cardsieve.plans.ingest import FILE, feed_rows
+from cardsieve.plans.ingest import FILE, feed_rows, with_tallies
 from cardsieve.plans.maintenance import MASTER_TABLES, merge_master_data
 from cardsieve.scratch import materialize
 from cardsieve.sources import tables
@@ -23,6 +23,11 @@ from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
 
+def watched_files(files: DataFrame) -> DataFrame:
+    """The catalog of the delimited transaction files among these."""
+    return file_catalog(files).where("info_type = 'transactions' AND data_format != 'xlsx'")
+
+
 def landing_transactions_stream(
     warehouse: Warehouse,
     landing: Landing,
@@ -34,14 +39,15 @@ def landing_transactions_stream(
     Of rows with one id the first to arrive wins. Files arrive in the order of their modification
     times, or of `arrival_times` (folder, file_name, modified_at) where copying has lost those.
     Each batch takes every waiting file whose date has come, also one that is sent again under its
-    name. Files with an impossible date stay for the daily job to refuse.
+    name. Files with an impossible date stay for the daily job to refuse. Every attempt is logged in
+    `FILE_ATTEMPTS` with its outcome, in the same version as the rows that it adds.
     """
     name = "landing_transactions"
 
     def apply(change: Change, waiting: DataFrame) -> None:
-        files = file_catalog(waiting).where("info_type = 'transactions' AND data_format != 'xlsx'")
+        now, files = clock(), materialize(watched_files(waiting), change.spark)
         no_snapshots = change.read(tables.TERMINAL_HISTORY).limit(0)
-        files = validate_files(materialize(files, change.spark), no_snapshots, clock()).where("error IS NULL")
+        files = validate_files(files, no_snapshots, now).where("error IS NULL")
         if files.isEmpty():
             return
         if arrival_times is None:
@@ -61,12 +67,16 @@ def landing_transactions_stream(
         )
         feeds = {schemas.TRANSACTIONS_FEED: feed_rows(timed, schemas.TRANSACTIONS_FEED, name)}
         order = ("modified_at", "file_name", "folder", "row_no")
-        outcomes = files.join(unreadable, FILE, "left").withColumn("error", F.col("reason"))
-        concurrently(
-            change.spark,
-            lambda: merge_feeds(change, feeds, order, refused=unreadable),
-            lambda: change.replace(tables.STREAMED_FILES, outcomes),
+        added = merge_feeds(change, feeds, order, refused=unreadable)
+        attempts = with_tallies(files, rows, added.values()).withColumns(
+            {
+                "error": F.when(F.col("unreadable"), "unreadable"),
+                "rows_read": F.when(~F.col("unreadable"), F.col("read")),
+                "rows_added": F.when(~F.col("unreadable"), F.col("added")),
+                "processing_dt": moment(now),
+            }
         )
+        change.replace(tables.STREAMED_FILES, change.append(tables.FILE_ATTEMPTS, attempts))
 
     def archive() -> None:
         with warehouse.change() as change:

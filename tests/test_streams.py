@@ -27,6 +27,8 @@ from tests.support.datasets import write_dataset
 from tests.support.feed_files import delimited
 from tests.support.rows import DAY, SMALL_BANK, at, frame, operation
 
+OUTCOME = ("error", "rows_read", "rows_added")
+
 
 class Inbox:
     """A stream of transactions, or of other rows, that a test feeds by hand."""
@@ -141,6 +143,31 @@ def test_watched_files_are_loaded_once_also_when_sent_again_or_early(spark, tmp_
         job.catch_up()
         assert_same_rows(warehouse.read(tables.TRANSACTIONS).select("trans_id"), zip(loaded))
     assert [path.name for path in office.iterdir()] == ["archive"]
+    assert_same_rows(
+        warehouse.read(tables.FILE_ATTEMPTS).select("file_name", F.day("processing_dt"), *OUTCOME),
+        [
+            ("transactions_01032021.txt", 4, None, 2, 1),
+            ("transactions_02032021.txt", 4, "unreadable", None, None),
+            ("transactions_03032021.csv", 4, "unreadable", None, None),
+            ("transactions_02032021.txt", 4, None, 1, 1),
+            ("transactions_05032021.txt", 5, None, 1, 1),
+        ],
+    )
+
+
+def test_a_watch_that_stops_before_archiving_logs_the_attempt_once(spark, tmp_path, warehouse):
+    def stop():
+        raise InterruptedError
+
+    file = tmp_path / "landing" / "transactions_01032021.txt"
+    file.parent.mkdir()
+    file.write_bytes(delimited([schemas.FEED_FIELDS[schemas.TRANSACTIONS_FEED], ["1"], ["1"]]))
+    job = loads.landing_transactions_stream(warehouse, Landing(spark, str(file.parent)))
+    with pytest.raises(StreamingQueryException):
+        replace(job, after_commit=stop).catch_up()
+    job.catch_up()
+    assert_same_rows(warehouse.read(tables.FILE_ATTEMPTS).select(*OUTCOME), [(None, 2, 1)])
+    assert not file.exists()
 
 
 def test_a_new_ban_reads_only_the_part_of_its_card(spark, tmp_path, inbox, monkeypatch):
