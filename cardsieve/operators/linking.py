@@ -18,6 +18,7 @@ from cardsieve.operators.joins import join_summary
 from cardsieve.operators.keyed import largest_group
 from cardsieve.operators.timeline import Timeline
 from cardsieve.period import Period
+from cardsieve.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,22 @@ def with_cities(facts: Facts, history: DataFrame, how: str = "inner") -> Facts:
     return terminal_timeline(history, "terminal_city").attach(facts, how)
 
 
+def relocated(transactions: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The dated rows whose `former_city` by one history is not their `terminal_city` by the other.
+
+    Only the terminals on which the two histories disagree are looked up.
+    """
+    span, kept = ("terminal_id", "terminal_city", "effective_from", "effective_to"), ("trans_id", "trans_date")
+    spans = before.select(*span).distinct().union(after.select(*span).distinct())
+    revised = materialize(spans.groupBy(*span).count().where("count = 1").select("terminal_id").distinct())
+    before, after = (history.join(revised, "terminal_id", "left_semi") for history in (before, after))
+
+    rows = dated(transactions).select(*kept, "terminal").join(revised.toDF("terminal"), "terminal", stored=True)
+    former = with_cities(rows, before, "left").select(*kept, "terminal", F.col("terminal_city").alias("former_city"))
+    both = with_cities(former, after, "left").rows.drop("has_version")
+    return both.where("NOT former_city <=> terminal_city")
+
+
 def enrich(bank: Bank) -> DataFrame:
     """Every operation with its account, client and terminal version; null behind a broken link."""
     owner = ("account", "valid_to", "client_id", "passport_num")

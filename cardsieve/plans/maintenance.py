@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import partial
@@ -16,7 +17,13 @@ from cardsieve.operators import master_data, snapshots
 from cardsieve.operators.keyed import union_all
 from cardsieve.scratch import scratch_scope
 from cardsieve.sources import tables
-from cardsieve.sources.warehouse import ATTACHED, Change, Warehouse
+from cardsieve.sources.warehouse import ATTACHED, MIXED, Change, Warehouse
+
+# The day on which the newest terminal version started, before and after the last repair.
+REPAIRED_MARK = "terminal_history_repaired"
+
+# The writes whose day folders hold each transaction once.
+COMPACTED_MARK = "transactions_compacted"
 
 MASTER_TABLES = {
     "new_card": tables.CARDS,
@@ -69,10 +76,37 @@ def backfill_terminal_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame
 
 
 def repair_terminal_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Work the stale ones among these snapshots into the terminal history, and return it."""
+    """`merge_late_snapshots` as a change of its own."""
     with scratch_scope(warehouse.spark), warehouse.change() as change:
-        history = snapshots.repair_with_late_snapshots(change.read(tables.TERMINAL_HISTORY), raw)
-        return change.replace(tables.TERMINAL_HISTORY, history)
+        return merge_late_snapshots(change, raw)
+
+
+def merge_late_snapshots(change: Change, raw: DataFrame) -> DataFrame:
+    """Work the stale ones among these snapshots into the terminal history, and return it.
+
+    A repair can open versions on the day after the newest stored one. That does not make the
+    snapshot of that day late, or each repetition would take in one more day.
+    """
+    stored = change.read(tables.TERMINAL_HISTORY)
+    newest, last_repair = _newest_start(stored), change.marks.get(REPAIRED_MARK)
+    if last_repair and last_repair["after"] == newest:
+        newest = last_repair["before"]
+    late = raw.where(F.col("file_date") <= F.lit(newest).cast("date"))
+    repaired = change.replace(tables.TERMINAL_HISTORY, snapshots.repair_with_late_snapshots(stored, late))
+    change.marks[REPAIRED_MARK] = {"before": newest, "after": _newest_start(repaired)}
+    return repaired
+
+
+def compact_days(change: Change) -> None:
+    """Rewrite without repeats the transaction days that were written to since their last compaction.
+
+    Copies of a row share its day, so the other days need not be read.
+    """
+    name, compacted = tables.TRANSACTIONS.name, set(change.marks.get(COMPACTED_MARK, ()))
+    due = {part for folder, part in change.folders.get(name, {}).items() if posixpath.dirname(folder) not in compacted}
+    if due:
+        change.rewrite(tables.TRANSACTIONS, None if due & {ATTACHED, MIXED} else due, lambda rows: rows.distinct())
+        change.marks[COMPACTED_MARK] = sorted(set(map(posixpath.dirname, change.folders[name])))
 
 
 def compact_transactions(warehouse: Warehouse) -> DataFrame:
@@ -82,7 +116,8 @@ def compact_transactions(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.change() as change:
         before = change.read(tables.TRANSACTIONS)
-        after = change.replace(tables.TRANSACTIONS, before.distinct())
+        compact_days(change)
+        after = change.read(tables.TRANSACTIONS)
     both = union_all([before.select("trans_date"), after.select("trans_date", "trans_id", "amt")])
     return both.groupBy(day_of("trans_date").alias("trans_day")).agg(
         F.count_if(F.col("trans_id").isNull()).alias("rows_before"),
@@ -105,3 +140,7 @@ def merge_small_folders(
             counts = Counter(part for part in change.folders[name].values() if part != ATTACHED)
             if scattered := {part for part, count in counts.items() if count > most_folders}:
                 change.merge_folders(tables.BY_NAME[name], scattered)
+
+
+def _newest_start(history: DataFrame) -> str | None:
+    return history.agg(day_of(F.max("effective_from")).cast("string")).first()[0]

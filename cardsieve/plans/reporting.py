@@ -87,10 +87,7 @@ def refresh_report(
     the days before it.
     """
     with scratch_scope(warehouse.spark), warehouse.change() as change:
-        days = tables.days_of(extend_ledger(change, None, now, limits), "trans_date")
-        if days:
-            _replace_rows(change, days, lambda time: tables.by_day(time)().isin(days), now)
-    return days
+        return replace_report_days(change, extend_ledger(change, None, now, limits), now)
 
 
 def extend_ledger(
@@ -98,7 +95,11 @@ def extend_ledger(
 ) -> DataFrame:
     """Append and return the period's new hits. A recorded hit stays even if its cause is gone."""
     days = period and period.with_lookback(limits.lookback)
-    hits = find_hits(change.bank(days), ["card_num"], period, limits)
+    return record_hits(change, find_hits(change.bank(days), ["card_num"], period, limits), period, now)
+
+
+def record_hits(change: Change, hits: DataFrame, period: Period | None, now: datetime) -> DataFrame:
+    """Append and return those of the period's hits that the ledger does not have."""
     new = unrecorded(hits, change.read(tables.LEDGER, period))
     return change.append(tables.LEDGER, new.withColumn("create_dt", F.lit(now.date())))
 
@@ -111,6 +112,14 @@ def replace_report(change: Change, period: Period | None, now: datetime) -> None
     _replace_rows(change, period, period.holds if period else lambda time: F.lit(True), now)
 
 
+def replace_report_days(change: Change, hits: DataFrame, now: datetime) -> set[str]:
+    """Rebuild from the ledger the whole report days on which these hits lie, and return them."""
+    days = tables.days_of(hits, "trans_date")
+    if days:
+        _replace_rows(change, days, lambda time: tables.by_day(time)().isin(days), now)
+    return days
+
+
 def _replace_rows(
     change: Change, days: Container[str] | None, covers: Callable[[str], Column], now: datetime
 ) -> None:

@@ -22,7 +22,7 @@ TERMINAL_HISTORY_BACKFILL = sql.with_text_ends(
     )
 )
 
-LATE_SNAPSHOT_REPAIR = f"""
+REPAIRED_HISTORY = f"""(
 WITH late AS (SELECT * FROM {sql.LISTED_TERMINALS} WHERE {sql.IS_STALE}),
 calendar AS (
     SELECT generate_series(min(file_date), max(file_date) + 1, INTERVAL 1 DAY)::DATE[] AS days
@@ -37,8 +37,10 @@ listings AS (
     SELECT * FROM late UNION ALL
     SELECT terminal_id, file_date, {sql.TERMINAL_STATE} FROM stored WHERE deleted_flg <> 1
 )
-{sql.with_text_ends(sql.terminal_versions("listings", "(FROM calendar)"))}
-"""
+FROM {sql.terminal_versions("listings", "(FROM calendar)")}
+)"""
+
+LATE_SNAPSHOT_REPAIR = sql.with_text_ends(REPAIRED_HISTORY)
 
 TERMINALS_AS_OF = """
 SELECT as_of, terminal_id, terminal_type, terminal_city, terminal_address, effective_from

@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.concurrency import concurrently
+from cardsieve.operators.conform import from_staging
 from cardsieve.period import Period
 from cardsieve.plans.backlog import catch_up
 from cardsieve.plans.daily import run_daily
 from cardsieve.plans.feeds import load_feeds
 from cardsieve.plans.maintenance import update_master_data
 from cardsieve.plans.reporting import extend_ledger, rebuild_period, refresh_report, run_report
+from cardsieve.plans.upkeep import run_maintenance
 from cardsieve.queries.workspace import (
     RUN_TIME,
     reporting_warehouse,
@@ -127,3 +129,13 @@ def refresh_report_days(
     load_feeds(warehouse, data.staged_feeds())
     refresh_report(warehouse, now)
     return warehouse.read(tables.REPORT)
+
+
+def warehouse_maintenance_run(
+    spark: SparkSession, data_dir: str, earlier: datetime = EARLIER_RUN_TIME, now: datetime = RUN_TIME
+) -> DataFrame:
+    """What late snapshots and compaction change in a fully reported warehouse, by transaction day."""
+    data = Dataset(spark, data_dir)
+    warehouse = reporting_warehouse(data)
+    rebuild_period(warehouse, None, earlier)
+    return run_maintenance(warehouse, from_staging(data["terminal_feed"]), now)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cardsieve.queries import common_sql as sql
+from cardsieve.queries.dimensions_sql import REPAIRED_HISTORY
 
 _RUN_TIME = "TIMESTAMP '2021-03-04 06:00:00'"
 
@@ -103,3 +104,16 @@ WITH ledger AS (
 SELECT {sql.EVENT_COLUMNS}, report_dt
 FROM ledger JOIN {sql.linked(sql.loaded_transactions())} USING (trans_id) WHERE client_id IS NOT NULL
 """
+
+WAREHOUSE_MAINTENANCE_RUN = f"""
+WITH repaired AS {REPAIRED_HISTORY},
+judged_before AS {sql.CHECKED},
+judged_after AS {sql.checked(sql.linked(history="repaired"))}
+SELECT a.trans_date::DATE AS trans_day, count(*) AS operations,
+    count(*) FILTER (a.city IS DISTINCT FROM b.city) AS relocated,
+    sum(list_unique(a.types || b.types) - len(b.types))::BIGINT AS hits_added,
+    sum(list_unique(a.types || b.types) - len(a.types))::BIGINT AS hits_lapsed,
+    sum(if(a.client_id IS NULL, 0, list_unique(a.types || b.types)))::BIGINT AS report_rows,
+    if(hits_added > 0, report_rows, 0) AS rebuilt_rows
+FROM judged_after a JOIN judged_before b USING (trans_id) GROUP BY 1
+"""
