@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.analytics.drift import feed_drift
 from cardsieve.operators.rules import STANDARD_LIMITS, Limits
 from cardsieve.period import Period
 from cardsieve.plans import maintenance, reporting
@@ -16,12 +17,13 @@ from cardsieve.plans.backlog import catch_up
 from cardsieve.plans.bootstrap import bootstrap
 from cardsieve.plans.daily import run_daily
 from cardsieve.plans.ingest import failed_files, ingest
+from cardsieve.plans.upkeep import run_maintenance
 from cardsieve.queries.catalog import all_queries
-from cardsieve.schemas import TERMINALS_FEED
+from cardsieve.schemas import TERMINALS_FEED, TRANSACTIONS_FEED
 from cardsieve.session import build_session
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.landing import Landing
-from cardsieve.sources.tables import Table
+from cardsieve.sources.tables import TRANSACTIONS, Table
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.storage import Location
 from cardsieve.streaming.loads import landing_transactions_stream
@@ -54,6 +56,7 @@ def _daily(warehouse: Warehouse, options: Options) -> None:
         _seeds(warehouse, options),
         _limits(options),
         options.wave_ends,
+        options.by_date,
     )
     _print_files(result.files, result.file_errors)
     _print_period(result.period)
@@ -72,7 +75,8 @@ def _attach(warehouse: Warehouse, options: Options) -> None:
 
 def _ingest(warehouse: Warehouse, options: Options) -> None:
     """Load and archive the landing files."""
-    files = ingest(warehouse, Landing(warehouse.spark, options.landing), options.now, options.wave_ends)
+    landing = Landing(warehouse.spark, options.landing)
+    files = ingest(warehouse, landing, options.now, options.wave_ends, by_date=options.by_date)
     _print_files(files, failed_files(files))
 
 
@@ -108,7 +112,7 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
 
 def _repair(warehouse: Warehouse, options: Options) -> None:
     """Work a dataset's staged terminal snapshots that came too late into the history."""
-    late = Dataset(warehouse.spark, options.dataset).staged_feeds(TERMINALS_FEED)[TERMINALS_FEED]
+    late = _staged(warehouse, options, TERMINALS_FEED)
     print(f"Terminal versions: {maintenance.repair_terminal_history(warehouse, late).count()}")
 
 
@@ -117,6 +121,18 @@ def _compact(warehouse: Warehouse, options: Options) -> None:
     _deliver(maintenance.compact_transactions(warehouse).orderBy("trans_day"), options.output)
 
 
+def _maintain(warehouse: Warehouse, options: Options) -> None:
+    """Repair, compact and refresh in one change, and tell by day what that did."""
+    days = run_maintenance(warehouse, _staged(warehouse, options, TERMINALS_FEED), options.now, _limits(options))
+    _deliver(days.orderBy("trans_day"), options.output)
+
+
+def _drift(warehouse: Warehouse, options: Options) -> None:
+    """Measure how far a dataset's staged transactions differ from the stored ones, the farthest first."""
+    drift = feed_drift(_staged(warehouse, options, TRANSACTIONS_FEED), warehouse.read(TRANSACTIONS))
+    _deliver(drift.orderBy("distance", ascending=False), options.output)
+
+
 def _tidy(warehouse: Warehouse, options: Options) -> None:
     """Merge the small folders that many loads leave, and list the folders no longer in use."""
     maintenance.merge_small_folders(warehouse)
@@ -158,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
             "default": (),
             "help": "file dates after which a backlog is cut into waves that finish one by one",
         },
+        "--by-date": {"action": "store_true", "help": "finish each file date before the next begins"},
         "--replace": {"action": "store_true", "help": "start again from empty tables"},
         "--every": {"help": "such as '5 minutes'; without it, load what is there and stop"},
         "--output": {"help": "a new folder for the whole result; without it, show the first rows"},
@@ -165,10 +182,10 @@ def _parser() -> argparse.ArgumentParser:
     }
     search = ("--now", "--city-minutes", "--probe-minutes", "--probe-chain")
     commands: dict[str, tuple[Callable[[Warehouse, Options], None], Sequence[str]]] = {
-        "daily": (_daily, ("--landing", "--settings", "--seeds", "--wave-ends", *search)),
+        "daily": (_daily, ("--landing", "--settings", "--seeds", "--wave-ends", "--by-date", *search)),
         "setup": (_setup, ("--seeds", "--replace")),
         "attach": (_attach, ("--dataset",)),
-        "ingest": (_ingest, ("--landing", "--now", "--wave-ends")),
+        "ingest": (_ingest, ("--landing", "--now", "--wave-ends", "--by-date")),
         "report": (_report, ("--settings", *search)),
         "refresh": (_refresh, search),
         "backlog": (_backlog, ("--dataset",)),
@@ -176,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
         "watch": (_watch, ("--landing", "--every")),
         "repair": (_repair, ("--dataset",)),
         "compact": (_compact, ("--output",)),
+        "maintain": (_maintain, ("--dataset", "--output", *search)),
+        "drift": (_drift, ("--dataset", "--output")),
         "tidy": (_tidy, ()),
         "sql": (_sql, ("--output", "statement")),
     }
@@ -198,6 +217,10 @@ def _seeds(warehouse: Warehouse, options: Options) -> dict[Table, DataFrame]:
     return Dataset(warehouse.spark, options.seeds).seeds() if options.seeds else {}
 
 
+def _staged(warehouse: Warehouse, options: Options, feed: str) -> DataFrame:
+    return Dataset(warehouse.spark, options.dataset).staged_feeds(feed)[feed]
+
+
 def _limits(options: Options) -> Limits:
     return Limits(options.city_minutes, options.probe_minutes, options.probe_chain)
 

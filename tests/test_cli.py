@@ -9,7 +9,7 @@ from cardsieve.cli import main
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_dataset
 from tests.support.feed_files import delimited, workbook
-from tests.support.rows import SMALL_BANK, at, operation, version
+from tests.support.rows import DAY, SMALL_BANK, at, operation, version
 
 
 @pytest.fixture
@@ -21,7 +21,8 @@ def run(spark, tmp_path, capsys):
     return command
 
 
-def test_the_first_daily_run(run, tmp_path):
+@pytest.mark.parametrize("steps", [("--wave-ends", "2021-02-28"), ("--by-date",)])
+def test_the_first_daily_run(run, tmp_path, steps):
     landing = tmp_path / "landing"
     landing.mkdir()
     transactions = [
@@ -41,7 +42,7 @@ def test_the_first_daily_run(run, tmp_path):
         (landing / name).write_bytes(content)
 
     seeds = write_dataset(tmp_path / "seeds", SMALL_BANK)
-    assert run("daily", "--landing", landing, "--seeds", seeds, "--wave-ends", "2021-02-28").splitlines() == [
+    assert run("daily", "--landing", landing, "--seeds", seeds, *steps).splitlines() == [
         "Files handled: 4",
         "  bad_date: /transactions_30022021.txt",
         "Report rebuilt from 2021-03-01 00:00:00 up to 2021-03-02 00:00:00",
@@ -54,6 +55,7 @@ def test_the_first_daily_run(run, tmp_path):
 def test_taking_over_an_export(spark, run, tmp_path):
     rows = [operation("1", at("10:00")), operation("2", at("11:30"), terminal="birch")]
     export = write_dataset(tmp_path / "export", {"dwh_transactions": rows, **SMALL_BANK})
+    delivery = write_dataset(tmp_path / "delivery", {"txn_feed": [(1, DAY, "3", "2021-03-01 10:15:00")]})
     run("attach", "--dataset", export)
     assert "dwh_fact_transactions" in run("setup")
     assert run("refresh") == "Report days rebuilt: 0\n"
@@ -61,6 +63,8 @@ def test_taking_over_an_export(spark, run, tmp_path):
     run("update", "--dataset", export)
     assert run("repair", "--dataset", export) == "Terminal versions: 3\n"
     assert "|2021-03-01|2 " in run("compact")
+    assert "|2021-03-01|2 " in run("maintain", "--dataset", export)
+    assert "|2021-03-01|hour|1|0|0.5|" in run("drift", "--dataset", delivery).replace(" ", "")
     run("report", "--city-minutes", "90")
     assert export not in run("tidy")
     run("sql", "SELECT event_type FROM rep_fraud", "--output", tmp_path / "result")
