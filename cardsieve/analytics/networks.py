@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import cycle, islice, pairwise
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ def propagated_risk(bank: Bank, steps: int = 10, damping: float = 0.85) -> DataF
     gets the rest of one unit anew, so the scores always add up to the number of seeds.
 
     That is a weighted sum of where one wave from the seeds stands after each step. The wave is
-    on accounts and on terminals in turn, so a step goes over each edge in one direction only.
+    on accounts and on terminals in turn, so a step goes over each edge in one direction only. The
+    edges are shuffled at most once for each direction, however many steps there are.
     """
     placed = with_accounts(dated(bank.transactions).where("terminal IS NOT NULL"), bank.cards)
     uses, flagged = concurrently(
@@ -38,16 +39,16 @@ def propagated_risk(bank: Bank, steps: int = 10, damping: float = 0.85) -> DataF
         lambda: first_sequence_hits(bank),
     )
 
-    def gathered(flows: Facts, side: str, mass: Column) -> DataFrame:
-        return materialize(flows.rows.groupBy(side).agg(F.count("*").alias("degree"), mass.alias("mass")))
+    def gathered(flows: DataFrame, side: str, mass: Column) -> DataFrame:
+        return materialize(flows.groupBy(side).agg(F.count("*").alias("degree"), mass.alias("mass")))
 
     sides = list(islice(cycle(("account", "terminal")), steps + 1))
     is_seed = F.expr("double(count(first_hit_dt) > 0)")
     edges = Facts(uses)
-    waves = [gathered(edges.join(flagged, "account", "left", spread_by="terminal"), "account", is_seed)]
-    for source, target in pairwise(sides):
-        flows = edges.join(waves[-1], source, spread_by=target, stored=True)
-        waves.append(gathered(flows, target, F.expr("sum(mass / degree)")))
+    waves = [gathered(edges.join(flagged, "account", "left", spread_by="terminal").rows, "account", is_seed)]
+    with edges.laid_out("account", "terminal") as outward, edges.laid_out("terminal", "account") as back:
+        for along_edges, target in zip(cycle((outward, back)), sides[1:]):
+            waves.append(gathered(along_edges(waves[-1]), target, F.expr("sum(mass / degree)")))
 
     weights = [(1 - damping) * damping**step for step in range(steps)] + [damping**steps]
     shares = union_all(

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,7 +127,7 @@ class Facts:
             return self.transform(lambda rows: join_on(rows, table, keys, how, condition))
 
         ways = _ways(keys[0], hot)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        copies = _for_each_salt(table, ways)
 
         def salted_join(rows: DataFrame) -> DataFrame:
             salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
@@ -133,6 +135,33 @@ class Facts:
 
         return self.transform(salted_join)
 
+    @contextmanager
+    def laid_out(self, key: str, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """An inner join with one stored table after another, for which the rows are shuffled only once.
+
+        That happens for the first table that is too large to broadcast. The salted and sorted rows
+        then stay on the executors' disks for the block, and Spark recomputes any that are lost.
+        """
+        hot = self.hot_keys(key)
+        ways, on = _ways(key, hot) if hot else F.lit(1), [key, "_salt"]
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = self.rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
+        placed = salted.repartition(partitions, *on).sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
+
+        def join(table: DataFrame) -> DataFrame:
+            if is_small(table):
+                return self.rows.join(F.broadcast(table), key)
+            return placed.join(_for_each_salt(table, ways), on).drop("_salt")
+
+        try:
+            yield join
+        finally:
+            placed.unpersist()
+
+
+def _for_each_salt(table: DataFrame, ways: Column) -> DataFrame:
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+
 
 def _ways(key: str, hot: dict[int, int]) -> Column:
     """Over how many tasks a row's key is spread. Powers of two keep the expression short."""

@@ -13,6 +13,7 @@ from cardsieve.operators.facts import Facts
 from cardsieve.operators.joins import is_small
 from cardsieve.operators.keyed import also_in, key_ranges, unseen
 from cardsieve.period import Period
+from cardsieve.scratch import materialize
 from cardsieve.sources.dataset import Dataset
 from tests.support.compare import assert_same_rows
 
@@ -86,3 +87,14 @@ def test_a_stray_key_does_not_stretch_the_range_of_the_others(crowded):
     ranges = key_ranges(batch, "key")
     assert sum(any(low <= str(key) <= high for low, high in ranges) for key in range(100_000, 200_000)) == 1001
     assert also_in(stored, batch, "key").count() == 1001
+
+
+def test_rows_that_are_laid_out_are_not_shuffled_again(crowded):
+    rows = materialize(crowded.range(900).selectExpr("id", "if(id < 300, 0, id % 50) AS key"))
+    with Facts(rows).laid_out("key", "id") as join:
+        for factor in (2, 3):
+            table = materialize(crowded.range(40).selectExpr("id AS key", f"id * {factor} AS value"))
+            joined = join(table)
+            assert sorted(joined.collect()) == sorted(rows.join(table, "key").collect())
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "InMemoryTableScan" in plan and "Exchange" not in plan.partition("InMemoryTableScan")[0]
