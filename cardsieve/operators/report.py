@@ -10,6 +10,9 @@ from cardsieve.operators.rules import FRAUD_TYPES
 
 HIT_KEY = ["trans_id", "fraud_type_id"]
 
+# What the report needs of a client.
+CONTACT = ("client_id", "passport_num", "last_name", "first_name", "patronymic", "phone")
+
 
 def fraud_types(spark: SparkSession) -> DataFrame:
     """The standard names of the fraud types."""
@@ -24,13 +27,18 @@ def unrecorded(hits: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def reported_events(hits: DataFrame, bank: Bank, type_names: DataFrame, *kept: str) -> DataFrame:
     """Who to call about each hit whose `card_num` leads to a client, after its `kept` columns."""
-    clients = bank.clients.selectExpr(
-        "client_id",
+    holders = card_holders(bank.cards, bank.accounts, bank.clients.select(*CONTACT), "inner")
+    return events_of_holders(hits, holders, type_names, *kept)
+
+
+def events_of_holders(hits: DataFrame, holders: DataFrame, type_names: DataFrame, *kept: str) -> DataFrame:
+    """The same from cards that already have their client's `CONTACT` columns."""
+    contacts = holders.where("client_id IS NOT NULL").selectExpr(
+        "card_num",
         "passport_num AS passport",
         "concat_ws(' ', last_name, first_name, patronymic) AS fio",
         "phone",
     )
-    contacts = card_holders(bank.cards, bank.accounts, clients, "inner").select("card_num", "passport", "fio", "phone")
     named = Facts(hits).join(contacts, "card_num").rows.join(type_names, "fraud_type_id")
     return named.selectExpr(
         *kept, "trans_date AS event_dt", "passport", "fio", "phone", "fraud_type AS event_type"

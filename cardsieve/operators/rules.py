@@ -155,8 +155,9 @@ def amount_probes_among(rows: Facts, limits: Limits) -> DataFrame:
 
 
 def documented_holders(bank: Bank, *columns: str) -> DataFrame:
-    """The cards that have an account, with `DOCUMENTS` and any further columns, such as `client_id`."""
-    clients = with_bans(bank.clients, bank.blacklist).select("client_id", "passport_valid_to", "banned")
+    """The cards that have an account, with `DOCUMENTS` and any further columns of their clients."""
+    needed = dict.fromkeys(["client_id", "passport_valid_to", "banned", *columns])
+    clients = with_bans(bank.clients, bank.blacklist).select(*needed)
     holders = card_holders(card_accounts(bank.cards), bank.accounts, clients)
     return holders.select("card_num", "account", *DOCUMENTS, *columns)
 
@@ -239,11 +240,16 @@ def find_hits(
     columns: Sequence[str] = (),
     period: Period | None = None,
     limits: Limits = STANDARD_LIMITS,
+    holders: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per operation and fraud type, with further `columns` as in `run_checks`."""
+    """One row per operation and fraud type, with further `columns` as in `run_checks`.
+
+    A caller that already has the bank's `documented_holders` passes them as `holders`.
+    """
     context = _context(bank, period, limits.lookback)
-    hits = hits_among(with_documents(context), context.terminal_history, columns, limits)
-    return _judged(hits, period)
+    holders = documented_holders(bank) if holders is None else holders.select("card_num", "account", *DOCUMENTS)
+    owned = dated(context.transactions).join(holders, "card_num")
+    return _judged(hits_among(owned, context.terminal_history, columns, limits), period)
 
 
 def _after_expiry(bank: Bank, holders: DataFrame, owner: str, last_day: str) -> DataFrame:

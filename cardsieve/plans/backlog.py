@@ -13,7 +13,7 @@ from cardsieve.concurrency import concurrently
 from cardsieve.operators.keyed import calendar_days
 from cardsieve.period import Period
 from cardsieve.plans.feeds import merge_feeds
-from cardsieve.plans.reporting import extend_ledger, replace_report
+from cardsieve.plans.reporting import search_and_report
 from cardsieve.schemas import TRANSACTIONS_FEED
 from cardsieve.scratch import scratch_scope
 from cardsieve.sources.warehouse import Change, Warehouse
@@ -57,6 +57,5 @@ def _load(change: Change, day: date, feeds: Mapping[str, DataFrame]) -> None:
 def _search(change: Change, day: date, report_time: time) -> None:
     if last_day := change.last_transaction_day():
         next_morning = datetime.combine(day + timedelta(days=1), report_time)
-        extend_ledger(change, Period.of_day(last_day), next_morning)
-        replace_report(change, Period.of_day(last_day), next_morning)
+        search_and_report(change, Period.of_day(last_day), next_morning)
     change.marks[FINISHED_MARK] = day.isoformat()

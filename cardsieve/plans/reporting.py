@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import moment
 from cardsieve.operators.linking import operations
-from cardsieve.operators.report import reported_events, unrecorded
-from cardsieve.operators.rules import STANDARD_LIMITS, Limits, find_hits
+from cardsieve.operators.report import CONTACT, events_of_holders, unrecorded
+from cardsieve.operators.rules import STANDARD_LIMITS, Limits, documented_holders, find_hits
 from cardsieve.period import Period, choose_period, is_usable
-from cardsieve.scratch import scratch_scope
+from cardsieve.scratch import materialize, scratch_scope
 from cardsieve.sources import tables
 from cardsieve.sources.settings import read_period_setting
 from cardsieve.sources.warehouse import Change, Warehouse
@@ -72,10 +72,25 @@ def preview_periods(warehouse: Warehouse, settings_paths: Sequence[str]) -> Data
 def rebuild_period(
     warehouse: Warehouse, period: Period | None, now: datetime, limits: Limits = STANDARD_LIMITS
 ) -> None:
-    """Extend the ledger and replace the report for the period, or for all time, in one change."""
+    """`search_and_report` as a change of its own."""
     with scratch_scope(warehouse.spark), warehouse.change() as change:
-        extend_ledger(change, period, now, limits)
-        replace_report(change, period, now)
+        search_and_report(change, period, now, limits)
+
+
+def search_and_report(change: Change, period: Period | None, now: datetime, limits: Limits = STANDARD_LIMITS) -> None:
+    """Extend the ledger and replace the report for the period, or for all time.
+
+    The report is built from the stored ledger and the clients as they are now. Only the days that
+    the period touches are rewritten, and their rows outside it are kept.
+    """
+    holders = stored_holders(change)
+    extend_ledger(change, period, now, limits, holders)
+    _replace_rows(change, holders, period, period.holds if period else lambda time: F.lit(True), now)
+
+
+def stored_holders(change: Change) -> DataFrame:
+    """Link cards, accounts, clients and bans once, with all that the rules and the report need."""
+    return materialize(documented_holders(change.bank(days=()), *CONTACT))
 
 
 def refresh_report(
@@ -87,15 +102,20 @@ def refresh_report(
     the days before it.
     """
     with scratch_scope(warehouse.spark), warehouse.change() as change:
-        return replace_report_days(change, extend_ledger(change, None, now, limits), now)
+        holders = stored_holders(change)
+        return replace_report_days(change, holders, extend_ledger(change, None, now, limits, holders), now)
 
 
 def extend_ledger(
-    change: Change, period: Period | None, now: datetime, limits: Limits = STANDARD_LIMITS
+    change: Change,
+    period: Period | None,
+    now: datetime,
+    limits: Limits = STANDARD_LIMITS,
+    holders: DataFrame | None = None,
 ) -> DataFrame:
     """Append and return the period's new hits. A recorded hit stays even if its cause is gone."""
     days = period and period.with_lookback(limits.lookback)
-    return record_hits(change, find_hits(change.bank(days), ["card_num"], period, limits), period, now)
+    return record_hits(change, find_hits(change.bank(days), ["card_num"], period, limits, holders), period, now)
 
 
 def record_hits(change: Change, hits: DataFrame, period: Period | None, now: datetime) -> DataFrame:
@@ -104,26 +124,18 @@ def record_hits(change: Change, hits: DataFrame, period: Period | None, now: dat
     return change.append(tables.LEDGER, new.withColumn("create_dt", F.lit(now.date())))
 
 
-def replace_report(change: Change, period: Period | None, now: datetime) -> None:
-    """Build the period's report rows from the stored ledger and the clients as they are now.
-
-    Only the days that the period touches are rewritten, and their rows outside it are kept.
-    """
-    _replace_rows(change, period, period.holds if period else lambda time: F.lit(True), now)
-
-
-def replace_report_days(change: Change, hits: DataFrame, now: datetime) -> set[str]:
+def replace_report_days(change: Change, holders: DataFrame, hits: DataFrame, now: datetime) -> set[str]:
     """Rebuild from the ledger the whole report days on which these hits lie, and return them."""
     days = tables.days_of(hits, "trans_date")
     if days:
-        _replace_rows(change, days, lambda time: tables.by_day(time)().isin(days), now)
+        _replace_rows(change, holders, days, lambda time: tables.by_day(time)().isin(days), now)
     return days
 
 
 def _replace_rows(
-    change: Change, days: Container[str] | None, covers: Callable[[str], Column], now: datetime
+    change: Change, holders: DataFrame, days: Container[str] | None, covers: Callable[[str], Column], now: datetime
 ) -> None:
     hits = change.read(tables.LEDGER, days).where(covers("trans_date"))
-    events = reported_events(hits, change.bank(days=()), change.read(tables.FRAUD_TYPES))
+    events = events_of_holders(hits, holders, change.read(tables.FRAUD_TYPES))
     rows = events.withColumn("report_dt", moment(now))
     change.rewrite(tables.REPORT, days, lambda old: old.where(~covers("event_dt")).unionByName(rows))

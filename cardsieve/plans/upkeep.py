@@ -15,7 +15,7 @@ from cardsieve.operators.linking import relocated
 from cardsieve.operators.report import HIT_KEY
 from cardsieve.operators.rules import STANDARD_LIMITS, Limits, find_hits
 from cardsieve.plans.maintenance import compact_days, merge_late_snapshots
-from cardsieve.plans.reporting import record_hits, replace_report_days
+from cardsieve.plans.reporting import record_hits, replace_report_days, stored_holders
 from cardsieve.scratch import materialize, new_folder, scratch_scope
 from cardsieve.sources import tables
 from cardsieve.sources.warehouse import Warehouse
@@ -38,14 +38,14 @@ def run_maintenance(
         old_history, old_ledger = change.read(tables.TERMINAL_HISTORY), change.read(tables.LEDGER)
         concurrently(spark, lambda: merge_late_snapshots(change, snapshots), lambda: compact_days(change))
 
-        bank = change.bank()
+        bank, holders = change.bank(), stored_holders(change)
         hits, moved = concurrently(
             spark,
-            lambda: materialize(find_hits(bank, ["card_num"], limits=limits)),
+            lambda: materialize(find_hits(bank, ["card_num"], limits=limits, holders=holders)),
             lambda: relocated(bank.transactions, old_history, bank.terminal_history),
         )
         added = record_hits(change, hits, None, now)
-        replace_report_days(change, added, now)
+        replace_report_days(change, holders, added, now)
 
         report = change.read(tables.REPORT)
         counts = _count_by_day(

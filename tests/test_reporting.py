@@ -68,7 +68,7 @@ def test_a_window_is_cleared_and_the_rest_stays(stocked):
     assert stocked.read(tables.REPORT, ["2021-03-05"]).inputFiles() == last_day_files
 
 
-@pytest.mark.parametrize("step", ["merge_feeds", "replace_report"])
+@pytest.mark.parametrize("step", ["merge_feeds", "search_and_report"])
 def test_a_stopped_backlog_goes_on_and_sees_no_later_ban(spark, stocked, monkeypatch, step):
     days = [date(2021, 3, day) for day in (6, 7, 8)]
     rows = [(day, str(day), f"{day} 10:00:00", "1", "good") for day in days]
