@@ -12,9 +12,11 @@ from cardsieve.functions.times import midnight, moment
 from cardsieve.operators.snapshots import last_snapshot_time
 from cardsieve.schemas import TERMINALS_FEED
 
-# The name of a feed file: feed, date as DDMMYYYY, format. Any feed may come in any format.
-FILE_NAME_FORM = r"\A(transactions|passport_blacklist|terminals)_([0-9]{8})\.(txt|csv|xlsx)\z"
 WORKBOOK_FORMAT = "xlsx"
+FORMATS = ("txt", "csv", WORKBOOK_FORMAT)
+
+# The name of a feed file: feed, date as DDMMYYYY, format. Any feed may come in any format.
+FILE_NAME_FORM = rf"\A(transactions|passport_blacklist|terminals)_([0-9]{{8}})\.({'|'.join(FORMATS)})\z"
 
 # What counts as the last snapshot while the terminal history is empty.
 BEFORE_ANY_SNAPSHOT = datetime(1900, 1, 1)

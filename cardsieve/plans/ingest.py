@@ -7,6 +7,7 @@ them again: half of a day's terminal files would look like a snapshot without th
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -55,9 +56,11 @@ def ingest(
         accepted = found.where(_is_accepted())
         days = calendar_days(accepted, "file_date_computed") if by_date else []
         wave_ends = days[:-1] if by_date else wave_ends
+        feeds, formats = _kinds_to_read(found, wave_ends)
         for wave in range(len(wave_ends) + 1):
+            files = found.where(_wave(wave_ends) == wave)
             with warehouse.change() as change:
-                receipts = _merge_files(change, landing, found.where(_wave(wave_ends) == wave))
+                receipts = _merge_files(change, landing, files, feeds[wave], formats[wave])
             if after_merge:
                 after_merge(receipts)
             with warehouse.change() as change:
@@ -103,12 +106,26 @@ def _is_accepted() -> Column:
     return F.expr("error IS NULL OR error = 'unreadable'")
 
 
+def _is_to_read() -> Column:
+    return F.expr("error IS NULL AND receipt IS NULL")
+
+
 def _wave(wave_ends: Sequence[date]) -> Column:
     """Refused files go with the first wave."""
     passed = [(F.col("file_date_computed") > F.lit(end)).cast("int") for end in wave_ends]
     return F.when(_is_accepted(), sum(passed, F.lit(0))).otherwise(0)
 
 
+def _kinds_to_read(found: DataFrame, wave_ends: Sequence[date]) -> tuple[dict[int, set], dict[int, set]]:
+    """The feeds and the formats of each wave, so that it runs only the merges and readers it needs."""
+    feeds, formats = defaultdict(set), defaultdict(set)
+    kinds = found.where(_is_to_read()).select(_wave(wave_ends), "info_type", "data_format")
+    for wave, feed, data_format in kinds.distinct().collect():
+        feeds[wave].add(feed)
+        formats[wave].add(data_format)
+    return feeds, formats
+
+
 def _open_run(warehouse: Warehouse, landing: Landing, now: datetime) -> DataFrame:
     """Close what a stopped run left waiting, and log the files that are there now."""
     with warehouse.change() as change:
@@ -136,13 +153,12 @@ def _open_run(warehouse: Warehouse, landing: Landing, now: datetime) -> DataFram
     return found
 
 
-def _merge_files(change: Change, landing: Landing, files: DataFrame) -> DataFrame:
+def _merge_files(change: Change, landing: Landing, files: DataFrame, feeds: set[str], formats: set[str]) -> DataFrame:
     """Merge the accepted files that have no receipt yet, and store a receipt for every file."""
-    to_read = F.col("error").isNull() & F.col("receipt").isNull()
-    rows = landing.read(files.where(to_read))
-    added = merge_feeds(change, {feed: feed_rows(rows, feed) for feed in FEED_FIELDS})
+    rows = landing.read(files.where(_is_to_read()), formats)
+    added = merge_feeds(change, {feed: feed_rows(rows, feed) for feed in sorted(feeds)}) if feeds else {}
 
-    loaded = to_read & ~F.col("unreadable")
+    loaded = _is_to_read() & ~F.col("unreadable")
     adds_rows = loaded & F.col("info_type").isin(*FACT_FEEDS)
     receipts = with_tallies(files, rows, added.values()).withColumns(
         {

@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.concurrency import concurrently
-from cardsieve.operators.file_catalog import WORKBOOK_FORMAT, archive_name
-from cardsieve.schemas import FEED_FIELDS
+from cardsieve.operators.file_catalog import FORMATS, WORKBOOK_FORMAT, archive_name
+from cardsieve.operators.keyed import union_all
+from cardsieve.schemas import FEED_FIELDS, FILE_ROW, ddl
 from cardsieve.scratch import materialize
 from cardsieve.sources.delimited import read_delimited
 from cardsieve.sources.remote_files import file_access, for_each_file
@@ -57,18 +58,15 @@ class Landing:
         ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
         return self._listings(ticks.load())
 
-    def read(self, catalog: DataFrame) -> DataFrame:
-        """Store the rows of catalogued files, each read by its format, as in `schemas.FILE_ROW`.
+    def read(self, catalog: DataFrame, formats: Iterable[str] = FORMATS) -> DataFrame:
+        """Store the rows of catalogued files, which have only these `formats`, as in `schemas.FILE_ROW`.
 
         `cells` holds the feed's fields in their declared order. An unreadable file gives one
         row, number 0, and does not stop the others.
         """
-        from_text, from_workbooks = concurrently(
-            self.spark,
-            lambda: materialize(self.read_delimited(catalog)),
-            lambda: materialize(self.read_workbooks(catalog)),
-        )
-        return from_text.unionByName(from_workbooks)
+        readers = {self.read_workbooks if name == WORKBOOK_FORMAT else self.read_delimited for name in formats}
+        stored = concurrently(self.spark, *(lambda read=read: materialize(read(catalog)) for read in readers))
+        return union_all(stored) if stored else self.spark.createDataFrame([], ddl(FILE_ROW))
 
     def read_workbooks(self, catalog: DataFrame) -> DataFrame:
         return read_workbooks(_with_fields(catalog.where(F.col("data_format") == WORKBOOK_FORMAT)), self.root)

@@ -111,9 +111,9 @@ def test_a_failure_costs_only_its_own_step(spark, messy_dir, monkeypatch):
     warehouse, landing = scratch_warehouse(data), scratch_landing(data)
     read, days_read = landing.read, []
 
-    def failing_once(catalog):
+    def failing_once(catalog, formats):
         days_read.append({file.file_date_computed for file in catalog.collect()})
-        return stop() if len(days_read) == 3 else read(catalog)
+        return stop() if len(days_read) == 3 else read(catalog, formats)
 
     monkeypatch.setattr(landing, "read", failing_once)
     with pytest.raises(Stopped):
