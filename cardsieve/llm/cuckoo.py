@@ -30,8 +30,9 @@ class CuckooFilter:
         return cls(bytes(2 * SLOTS << int(count / SLOTS / MAX_LOAD).bit_length()), [])
 
     @property
-    def capacity(self) -> int:
-        return int(self.buckets.size * MAX_LOAD)
+    def room(self) -> int:
+        """How many more hashes fit before the filter is fuller than it should be."""
+        return int(self.buckets.size * MAX_LOAD) - int(np.count_nonzero(self.buckets)) - len(self.stash)
 
     def contains(self, hashes: np.ndarray) -> np.ndarray:
         prints, first, second = self._homes(hashes)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from hashlib import blake2b
@@ -17,14 +17,17 @@ from cardsieve.llm.frames import digest, lookup, packed, shuffle_partitions, sto
 from cardsieve.llm.line_quality import without_lines
 from cardsieve.llm.words import pieces, runs
 from cardsieve.operators.joins import broadcast_if_small, join_on
+from cardsieve.operators.keyed import last_per_key, union_all
 from cardsieve.scratch import materialize
 from cardsieve.storage import Location, write_parquet
 
 TABLES = {
-    "references": {"key": "binary", "doc_id": "long"},
+    "references": {"key": "binary", "doc_id": "long", "held": "boolean"},
     "counts": {"key": "binary", "documents": "long", "keeper": "long"},
-    "filters": {"shard": "long", "capacity": "long", "buckets": "binary", "stash": "array<long>"},
+    "filters": {"shard": "long", "room": "long", "buckets": "binary", "stash": "array<long>"},
 }
+# The tables that are kept in layers: what identifies a row, and what tells it from a deletion.
+LAYERED = {"references": (["key", "doc_id"], "held"), "counts": (["key"], "documents > 0")}
 SETTINGS = ("shards", "min_chars", "min_documents")
 
 
@@ -39,67 +42,89 @@ class LineIndex:
     gets there and leaves when it falls below. Texts are never changed in place, so deleting a
     document gives back the lines that others lost because of it.
 
+    A change writes only the references and counts that it touches, as one of the `layers`, whose
+    rows replace those of the layers before. The first layers come from the `saved_in` folders.
+
     Rows with one `doc_id` are one document, and null is an id below all others. Inserting a
     document again or deleting an unknown one changes nothing.
     """
 
-    references: DataFrame
-    counts: DataFrame
+    layers: dict[str, tuple[DataFrame, ...]]
     filters: DataFrame
     shards: int
     min_chars: int
     min_documents: int
+    saved_in: tuple[str, ...] = ()
 
     @classmethod
     def empty(
         cls, spark: SparkSession, shards: int | None = None, min_chars: int = 20, min_documents: int = 3
     ) -> LineIndex:
         """By default there are four shards for each shuffle partition."""
-        tables = [
-            spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
-            for columns in TABLES.values()
-        ]
         shards = shards or 4 * shuffle_partitions(spark)
-        return cls(*(table.limit(0) for table in tables), shards, min_chars, min_documents)
+        return cls(dict.fromkeys(LAYERED, ()), _no_rows(spark, "filters"), shards, min_chars, min_documents)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         settings = json.loads(Location(spark, f"{folder}/settings.json").read_bytes())
-        return cls(**{name: spark.read.parquet(f"{folder}/{name}") for name in TABLES}, **settings)
+        folders = (*settings.pop("builds_on"), Location(spark, folder).qualified)
+        layers = {name: tuple(spark.read.parquet(f"{each}/{name}") for each in folders) for name in LAYERED}
+        return cls(layers, spark.read.parquet(f"{folder}/filters"), saved_in=folders, **settings)
+
+    def save(self, folder: str, whole: bool = False) -> None:
+        """Write the filters and what has changed since loading to a new folder.
+
+        It builds on the folders that the index was loaded from, unless it is written `whole`, which
+        also merges all layers into one. The settings come last, so half an index never loads.
+        """
+        earlier = () if whole else self.saved_in
+        unsaved = replace(self, layers={name: layers[len(earlier) :] for name, layers in self.layers.items()})
+        for name in LAYERED:
+            write_parquet(unsaved._current(name, where="true" if earlier else None), f"{folder}/{name}")
+        write_parquet(self.filters, f"{folder}/filters")
+        settings = json.dumps({name: getattr(self, name) for name in SETTINGS} | {"builds_on": earlier})
+        Location(self.filters.sparkSession, f"{folder}/settings.json").publish(settings)
 
-    def save(self, folder: str) -> None:
-        """Write the index to a new folder. The settings come last, so half an index never loads."""
-        for name in TABLES:
-            write_parquet(getattr(self, name), f"{folder}/{name}")
-        settings = json.dumps({name: getattr(self, name) for name in SETTINGS})
-        Location(self.counts.sparkSession, f"{folder}/settings.json").publish(settings)
+    @property
+    def references(self) -> DataFrame:
+        return self._current("references").drop("held")
+
+    @property
+    def counts(self) -> DataFrame:
+        return self._current("counts")
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with these documents too. Earlier texts are not read again."""
         lines = self._lines(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-        fresh = materialize(lines.select("key", "doc_id").subtract(self._references_of(docs, "left_semi")))
+        fresh = materialize(lines.selectExpr("key", "doc_id", "true AS held").subtract(self._references_of(docs)))
         gains = fresh.selectExpr("key", "1L AS documents", "doc_id AS keeper", "0L AS before")
         counts = (
-            self.counts.withColumn("before", F.col("documents"))
+            self._counts_of(fresh.select("key").distinct())
+            .withColumn("before", F.col("documents"))
             .unionByName(gains)
             .groupBy("key")
             .agg(*(F.sum(name).alias(name) for name in ("documents", "before")), F.max("keeper").alias("keeper"))
         )
-        return self._with_counts(self.references.unionByName(fresh), counts)
+        return self._with_layer("references", fresh)._with_counts(counts)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
-        """The index as if the documents with these `doc_id`s had never been inserted."""
-        remaining = materialize(self._references_of(doc_ids, "left_anti"))
-        losses = materialize(self._references_of(doc_ids, "left_semi").groupBy("key").count())
-        heirs = lookup(remaining, losses, "key", "doc_id").groupBy("key").agg(F.max("doc_id").alias("heir"))
-        changes = broadcast_if_small(materialize(losses.join(heirs, "key", "left")))
-        counts = self.counts.join(changes, "key", "left").selectExpr(
+        """The index as if the documents with these `doc_id`s had never been inserted.
+
+        Other documents' references are needed only for the lines that lose their keeper.
+        """
+        gone = materialize(self._references_of(doc_ids).withColumn("held", F.lit(False)))
+        index = self._with_layer("references", gone)
+        losses = gone.groupBy("key").agg(F.count("*").alias("lost"), F.max("doc_id").alias("last_lost"))
+        touched = materialize(self._counts_of(losses.select("key")).join(losses, "key"))
+        orphaned = touched.where("keeper <=> last_lost AND documents > lost").select("key")
+        holders = index._current("references", lambda rows: lookup(rows, orphaned, "key", "doc_id"))
+        counts = touched.join(holders.groupBy("key").agg(F.max("doc_id").alias("heir")), "key", "left").selectExpr(
             "key",
-            "documents - nvl(count, 0) AS documents",
+            "documents - lost AS documents",
             "documents AS before",
-            "nvl2(count, heir, keeper) AS keeper",
+            "if(keeper <=> last_lost, heir, keeper) AS keeper",
         )
-        return self._with_counts(remaining, counts)
+        return index._with_counts(counts)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Each row without the lines that the index holds as repeated, unless it is their keeper.
@@ -121,7 +146,7 @@ class LineIndex:
         """The `key`s that pass the filters. They stream past their shard's filter, which comes first."""
         return (
             self._placed(keys)
-            .unionByName(self.filters.drop("capacity"), allowMissingColumns=True)
+            .unionByName(self.filters.drop("room"), allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", F.col("buckets").isNull())
             .mapInArrow(_passing_keys, "key binary")
@@ -132,35 +157,61 @@ class LineIndex:
         schema = docs.drop("text").schema.add("place", "integer").add("key", "binary")
         return docs.mapInArrow(partial(_line_keys, min_chars=self.min_chars), schema)
 
-    def _references_of(self, docs: DataFrame, how: str) -> DataFrame:
-        return join_on(self.references, docs.select("doc_id").distinct(), ["doc_id"], how, match_nulls=True)
+    def _current(
+        self, name: str, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows, where: str | None = None
+    ) -> DataFrame:
+        """The newest rows of a layered table that meet `where`, by default all but deletions.
+
+        `pick` chooses among them by their identity, before the layers are shuffled together.
+        """
+        identity, exists = LAYERED[name]
+        oldest, *newer = self.layers[name] or [_no_rows(self.filters.sparkSession, name)]
+        # The oldest layer replaces nothing, so the condition can go down to its files.
+        oldest = oldest.where(where or exists)
+        if not newer:
+            return pick(oldest)
+        rows = union_all(layer.withColumn("layer", F.lit(number)) for number, layer in enumerate([oldest, *newer]))
+        return last_per_key(pick(rows), identity, ["layer"]).drop("layer").where(where or exists)
+
+    def _references_of(self, docs: DataFrame) -> DataFrame:
+        ids = broadcast_if_small(docs.select("doc_id").distinct())
+        return self._current("references", lambda rows: join_on(rows, ids, ["doc_id"], "left_semi", match_nulls=True))
+
+    def _counts_of(self, keys: DataFrame, where: str | None = None) -> DataFrame:
+        return self._current("counts", lambda rows: rows.join(broadcast_if_small(keys), "key", "left_semi"), where)
+
+    def _is_repeated(self, count: str = "documents") -> str:
+        return f"{count} >= {self.min_documents}"
 
     def _placed(self, keys: DataFrame) -> DataFrame:
         return keys.withColumns(
             {"shard": F.pmod(F.hash("key"), self.shards).cast("long"), "hashed": F.xxhash64("key")}
         )
 
-    def _with_counts(self, references: DataFrame, counts: DataFrame) -> LineIndex:
-        """Follow the counts with the filters. One without room is built anew from the counts."""
+    def _with_layer(self, name: str, stored: DataFrame) -> LineIndex:
+        return replace(self, layers=self.layers | {name: (*self.layers[name], stored.select(*TABLES[name]))})
+
+    def _with_counts(self, counts: DataFrame) -> LineIndex:
+        """Store changed counts and follow them with the filters. One without room is built anew."""
         counts = materialize(counts)
-        keys = self._placed(counts).withColumn("repeated", F.col("documents") >= self.min_documents)
-        loads = keys.where("repeated").groupBy("shard").count().join(self.filters, "shard", "left")
+        index = self._with_layer("counts", counts)
+        repeated = F.expr(self._is_repeated()).alias("repeated")
+        crossing = self._placed(counts.where(repeated != F.expr(self._is_repeated("before"))).drop("before"))
+        growth = crossing.groupBy("shard").agg(F.sum(F.when(repeated, 1).otherwise(-1)).alias("growth"))
+        outgrown = growth.join(self.filters, "shard", "left").where("growth > nvl(room, 0)").select("shard")
         # One number for each shard at most.
-        outgrown = F.broadcast(materialize(loads.where("count > nvl(capacity, 0)").select("shard")))
-        crossing = keys.where(F.col("repeated") != (F.col("before") >= self.min_documents))
-        changes = (
-            crossing.join(outgrown, "shard", "left_anti")
-            .unionByName(keys.where("repeated").join(outgrown, "shard", "left_semi"))
-            .select("shard", "hashed", "repeated")
+        outgrown = F.broadcast(materialize(outgrown))
+        refills = index._current(
+            "counts", lambda rows: self._placed(rows).join(outgrown, "shard", "left_semi"), self._is_repeated()
         )
+        changes = crossing.join(outgrown, "shard", "left_anti").unionByName(refills).select("shard", "hashed", repeated)
         filters = (
             self.filters.join(outgrown, "shard", "left_anti")
             .groupBy("shard")
             .cogroup(changes.groupBy("shard"))
             .applyInArrow(_changed_filter, self.filters.schema)
         )
-        counts = counts.where("documents > 0").select(*TABLES["counts"])
-        return replace(self, references=references, counts=counts, filters=materialize(filters))
+        return replace(index, filters=materialize(filters))
 
 
 @stored_result
@@ -168,7 +219,7 @@ def _drops(docs: DataFrame, index: LineIndex) -> DataFrame:
     """For each `row_key` that loses lines, their `places`. The counts undo a filter's mistakes."""
     lines = materialize(index._lines(docs))
     suspects = index.probe(lines.select("key").distinct())
-    repeated = index.counts.where(F.col("documents") >= index.min_documents).join(suspects, "key", "left_semi")
+    repeated = index._counts_of(suspects, index._is_repeated())
     return (
         lookup(lines, repeated.select("key", "keeper"), "key", "row_key")
         .where("NOT doc_id <=> keeper")
@@ -177,6 +228,10 @@ def _drops(docs: DataFrame, index: LineIndex) -> DataFrame:
     )
 
 
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in TABLES[table].items())).limit(0)
+
+
 def _line_keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     for docs in pieces(batches, 4 << 20):
         rows, places, keys = [], [], []
@@ -208,7 +263,7 @@ def _changed_filter(stored: pa.Table, changes: pa.Table) -> pa.Table:
     return pa.table(
         {
             "shard": changes["shard"][:1],
-            "capacity": [cuckoo.capacity],
+            "room": [cuckoo.room],
             "buckets": [cuckoo.buckets.tobytes()],
             "stash": pa.array([cuckoo.stash], pa.list_(pa.int64())),
         }

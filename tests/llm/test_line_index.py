@@ -63,6 +63,32 @@ def test_insertions_and_deletions_are_reversible(crowded, tmp_path):
     assert_same_rows(undone.probe(both.counts.select("key")), first.counts.where("documents >= 3").select("key"))
 
 
+def test_a_saved_change_holds_only_what_it_touched(spark, tmp_path):
+    common = prose("common", 6)
+    rows = [(n, f"{common}\n{prose(n, 6)}") for n in range(200)]
+    base, change, whole = (str(tmp_path / name) for name in ("base", "change", "whole"))
+    LineIndex.empty(spark, shards=2).insert(documents(spark, rows)).save(base)
+    LineIndex.load(spark, base).delete(documents(spark, rows[-1:])).save(change)
+    assert [spark.read.parquet(f"{change}/{name}").count() for name in ("references", "counts")] == [2, 2]
+
+    without_keeper = LineIndex.load(spark, change)
+    assert_agrees(without_keeper, rows[:-1])
+    without_keeper.insert(documents(spark, rows[-1:])).save(whole, whole=True)
+    restored, original = LineIndex.load(spark, whole), LineIndex.load(spark, base)
+    assert len(restored.saved_in) == 1
+    assert_same_rows(restored.counts, original.counts)
+    assert_same_rows(restored.references, original.references)
+
+
+def test_an_outgrown_filter_is_refilled_with_untouched_lines_but_not_with_deleted_ones(spark):
+    rows = [(n, prose(n // 3, 6)) for n in range(300)]
+    index = LineIndex.empty(spark, shards=1).insert(documents(spark, rows[:6])).delete(documents(spark, rows[:1]))
+    assert index.filters.first().room < 98
+    index = index.insert(documents(spark, rows[6:]))
+    assert_agrees(index, rows[1:])
+    assert index.probe(index.counts.select("key")).count() == 99
+
+
 def test_limits_and_odd_rows(spark):
     short, long = 19 * "я", 19 * "я" + "a"
     rows = [
