@@ -95,7 +95,8 @@ def passport_blocked(bank: Bank, period: Period | None = None) -> DataFrame:
 
 def contract_expired(bank: Bank, period: Period | None = None) -> DataFrame:
     """Operations made after the last valid day of the account's contract."""
-    holders = card_accounts(bank.cards).join(bank.accounts, "account")
+    contracts = bank.accounts.select("account", "valid_to")
+    holders = Facts(card_accounts(bank.cards)).join(contracts, "account", spread_by="card_num", stored=True).rows
     return _after_expiry(bank.during(period), holders, "account", "valid_to")
 
 
