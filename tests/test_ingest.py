@@ -21,6 +21,7 @@ from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.landing import REPLACED_FOLDER, STAND_IN_PREFIX, Landing
 from tests.support.brute_ingest import BruteIngest
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.failures import losing_shuffles
 from tests.support.feed_files import delimited, workbook
 from tests.support.rows import frame
 
@@ -191,3 +192,11 @@ def test_the_daily_run(request, dataset, session):
         "2021-03-01", "2021-03-04", reports_sql.LOADED_HITS, sql.loaded_transactions()
     )
     assert_matches_sql(reports.daily_run(spark, data_dir), BruteIngest(data_dir).database, report)
+
+
+def test_the_daily_run_survives_lost_shuffle_files(spark, messy_dir):
+    report = reports_sql.period_report(
+        "2021-03-01", "2021-03-04", reports_sql.LOADED_HITS, sql.loaded_transactions()
+    )
+    with losing_shuffles(spark):
+        assert_matches_sql(reports.daily_run(spark, messy_dir), BruteIngest(messy_dir).database, report)
