@@ -9,7 +9,7 @@ from functools import partial
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.cuckoo import CuckooFilter
@@ -28,7 +28,10 @@ TABLES = {
 }
 # The tables that are kept in layers: what identifies a row, and what tells it from a deletion.
 LAYERED = {"references": (["key", "doc_id"], "held"), "counts": (["key"], "documents > 0")}
-SETTINGS = ("shards", "min_chars", "min_documents")
+SETTINGS = ("shards", "min_chars", "min_documents", "repeated_keys")
+
+# The most keys of an average filter. Keys are spread by hash, so this bounds the memory of a task.
+SHARD_KEYS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -54,13 +57,14 @@ class LineIndex:
     shards: int
     min_chars: int
     min_documents: int
+    repeated_keys: int = 0
     saved_in: tuple[str, ...] = ()
 
     @classmethod
     def empty(
         cls, spark: SparkSession, shards: int | None = None, min_chars: int = 20, min_documents: int = 3
     ) -> LineIndex:
-        """By default there are four shards for each shuffle partition."""
+        """By default it starts with four shards for each shuffle partition. It gets more as it grows."""
         shards = shards or 4 * shuffle_partitions(spark)
         return cls(dict.fromkeys(LAYERED, ()), _no_rows(spark, "filters"), shards, min_chars, min_documents)
 
@@ -192,26 +196,36 @@ class LineIndex:
         return replace(self, layers=self.layers | {name: (*self.layers[name], stored.select(*TABLES[name]))})
 
     def _with_counts(self, counts: DataFrame) -> LineIndex:
-        """Store changed counts and follow them with the filters. One without room is built anew."""
+        """Store changed counts and follow them with the filters, in more shards if these are too few."""
         counts = materialize(counts)
-        index = self._with_layer("counts", counts)
-        repeated = F.expr(self._is_repeated()).alias("repeated")
-        crossing = self._placed(counts.where(repeated != F.expr(self._is_repeated("before"))).drop("before"))
-        growth = crossing.groupBy("shard").agg(F.sum(F.when(repeated, 1).otherwise(-1)).alias("growth"))
-        outgrown = growth.join(self.filters, "shard", "left").where("growth > nvl(room, 0)").select("shard")
-        # One number for each shard at most.
-        outgrown = F.broadcast(materialize(outgrown))
-        refills = index._current(
+        crossing = counts.where(F.expr(self._is_repeated()) != F.expr(self._is_repeated("before"))).drop("before")
+        repeated_keys = self.repeated_keys + crossing.agg(self._growth()).first()[0]
+        index = replace(self._with_layer("counts", counts), repeated_keys=repeated_keys)
+        if repeated_keys > self.shards * SHARD_KEYS:
+            index = replace(index, shards=2 * repeated_keys // SHARD_KEYS, filters=self.filters.limit(0))
+            crossing = index._current("counts", where=self._is_repeated())
+        return index._with_filters(crossing)
+
+    def _growth(self) -> Column:
+        """Of keys that have crossed the limit, how many more are above it than below."""
+        return F.expr(f"2 * count_if({self._is_repeated()}) - count(*) AS growth")
+
+    def _with_filters(self, crossing: DataFrame) -> LineIndex:
+        """Add and remove the keys that have crossed the limit. A filter without room is built anew."""
+        crossing = self._placed(crossing)
+        growth = crossing.groupBy("shard").agg(self._growth()).join(self.filters, "shard", "left")
+        outgrown = broadcast_if_small(materialize(growth.where("growth > nvl(room, 0)").select("shard")))
+        refills = self._current(
             "counts", lambda rows: self._placed(rows).join(outgrown, "shard", "left_semi"), self._is_repeated()
         )
-        changes = crossing.join(outgrown, "shard", "left_anti").unionByName(refills).select("shard", "hashed", repeated)
+        changes = crossing.join(outgrown, "shard", "left_anti").unionByName(refills)
         filters = (
             self.filters.join(outgrown, "shard", "left_anti")
             .groupBy("shard")
-            .cogroup(changes.groupBy("shard"))
+            .cogroup(changes.selectExpr("shard", "hashed", f"{self._is_repeated()} AS repeated").groupBy("shard"))
             .applyInArrow(_changed_filter, self.filters.schema)
         )
-        return replace(index, filters=materialize(filters))
+        return replace(self, filters=materialize(filters))
 
 
 @stored_result

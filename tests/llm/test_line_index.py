@@ -6,7 +6,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
+from cardsieve.llm import line_index
 from cardsieve.llm.cuckoo import CuckooFilter
 from cardsieve.llm.line_index import LineIndex
 from tests.llm.corpus import documents, odd_rows, prose
@@ -80,13 +82,16 @@ def test_a_saved_change_holds_only_what_it_touched(spark, tmp_path):
     assert_same_rows(restored.references, original.references)
 
 
-def test_an_outgrown_filter_is_refilled_with_untouched_lines_but_not_with_deleted_ones(spark):
+@pytest.mark.parametrize(("shard_keys", "shards"), [(100, 1), (20, 9)], ids=["a larger filter", "more shards"])
+def test_growing_keeps_untouched_lines_but_not_deleted_ones(spark, monkeypatch, shard_keys, shards):
+    monkeypatch.setattr(line_index, "SHARD_KEYS", shard_keys)
     rows = [(n, prose(n // 3, 6)) for n in range(300)]
     index = LineIndex.empty(spark, shards=1).insert(documents(spark, rows[:6])).delete(documents(spark, rows[:1]))
     assert index.filters.first().room < 98
     index = index.insert(documents(spark, rows[6:]))
     assert_agrees(index, rows[1:])
-    assert index.probe(index.counts.select("key")).count() == 99
+    assert index.probe(index.counts.select("key")).count() == index.repeated_keys == 99
+    assert index.filters.count() == index.shards == shards
 
 
 def test_limits_and_odd_rows(spark):
