@@ -54,15 +54,18 @@ def assign_shards(
     return unpacked(ranked.join(firsts, "shard"), curve=F.col("curve"), shard=F.col("shard"), slot=slot)
 
 
-def write_shards(assigned: DataFrame, dimensions: Sequence[str], folder: str) -> DataFrame:
-    """Write one Parquet file for each shard, in slot order, to a new folder.
+def write_shards(assigned: DataFrame, dimensions: Sequence[str], folder: str, file_rows: int = 100_000) -> DataFrame:
+    """Write each shard as Parquet files of `file_rows` slots, in slot order, to a new folder.
 
-    Returns each `shard` with its `rows` and the `min_` and `max_` of each dimension, by which a
-    reader picks its files. Parquet's own statistics let Spark skip the same ones.
+    A task writes one file at a time, so a shard may have any size. Returns each `shard` and
+    `shard_file` with its `rows` and the `min_` and `max_` of each dimension, by which a reader picks
+    its files. Parquet's own statistics let Spark skip the same ones.
     """
-    write_parquet(assigned.repartition("shard").sortWithinPartitions("shard", "slot"), folder, "shard")
+    place = ("shard", "shard_file")
+    rows = assigned.withColumn("shard_file", F.expr(f"slot div {file_rows}"))
+    write_parquet(rows.repartition(*place).sortWithinPartitions(*place, "slot"), folder, *place)
     ranges = [bound(name).alias(f"{bound.__name__}_{name}") for name in dimensions for bound in (F.min, F.max)]
-    return assigned.groupBy("shard").agg(F.count("*").alias("rows"), *ranges)
+    return rows.groupBy(*place).agg(F.count("*").alias("rows"), *ranges)
 
 
 def hilbert_index(cells: Sequence[np.ndarray], bits: int) -> np.ndarray:

@@ -34,12 +34,18 @@ def test_the_curve_visits_every_cell_in_steps_of_one(dimensions, bits):
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     points = spark.range(1024).selectExpr("pow(id % 32, 5) AS x", "date_add('2021-01-01', int(id / 32)) AS y")
-    ranges = write_shards(assign_shards(points, ["x", "y"], 16), ["x", "y"], str(tmp_path / "shards"))
+    assigned = assign_shards(points, ["x", "y"], 16)
+    ranges = write_shards(assigned, ["x", "y"], str(tmp_path / "shards"))
     assert ranges.where("32 BETWEEN min_x AND max_x").count() == 4
     assert ranges.where("'2021-01-20' BETWEEN min_y AND max_y").count() == 4
-    files = list(tmp_path.glob("shards/*/*.parquet"))
+    files = list(tmp_path.glob("shards/*/*/*.parquet"))
     assert [pq.read_table(file)["slot"].to_pylist() for file in files] == 16 * [list(range(64))]
 
+    finer = write_shards(assigned, ["x", "y"], str(tmp_path / "finer"), file_rows=16)
+    assert finer.count() == 64 and finer.where("32 BETWEEN min_x AND max_x").count() == 8
+    files = sorted(tmp_path.glob("finer/shard=3/*/*.parquet"))
+    assert [pq.read_table(file)["slot"].to_pylist() for file in files] == np.arange(64).reshape(4, 16).tolist()
+
 
 def test_weights_balance_even_if_all_rows_share_a_cell(spark):
     rows = spark.range(1, 301).withColumn("kind", F.lit("same"))
