@@ -19,6 +19,7 @@ from cardsieve.llm.frames import whole_text, with_totals_before
 from cardsieve.llm.wavelet import WaveletMatrix
 from cardsieve.llm.words import offsets_of, pieces
 from cardsieve.operators.joins import broadcast_if_small
+from cardsieve.scratch import materialize
 from cardsieve.storage import Location, write_parquet
 
 SHARD_SCHEMA = (
@@ -29,6 +30,12 @@ INDEX_SCHEMA = "shard long, shard_start long"
 
 _ENCODED_BYTES = 8 << 20
 
+# Positions find their shards by blocks of this many tokens.
+_BLOCK_TOKENS = 1 << 16
+
+# Up to this many wanted shards are named in the scan, which then skips the files of all others.
+_MOST_NAMED_SHARDS = 1000
+
 
 def write_token_shards(
     docs: DataFrame,
@@ -117,23 +124,31 @@ class TokenShards:
         found = _ask(self.shards, locate, "position long, doc_id long, offset long")
         return self._counted_from_start(found, "position")
 
-    def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The same columns and the `token_id` for each given position that exists.
+    def tokens_at(self, positions: DataFrame) -> DataFrame:
+        """The same columns and the `token_id` for each distinct `position` that exists.
 
-        Only the shards that hold one of them are read.
+        There may be any number of them, as a shard is asked for each of its tokens once at most.
         """
-        wanted = np.unique(np.array(positions, np.int64))
-        start, end = F.col("shard_start"), F.col("shard_start") + F.col("n_tokens")
-        asked = F.exists(F.lit(wanted.tolist()).cast("array<long>"), lambda p: (start <= p) & (p < end))
-        holders = self.index.join(self.shards.select("shard", "n_tokens"), "shard").where(asked)
-        starts = dict(holders.select("shard", "shard_start").collect())
+        first, last = (f"({edge}) div {_BLOCK_TOKENS}" for edge in ("shard_start", "shard_start + n_tokens - 1"))
+        extents = self.index.join(self.shards.select("shard", "n_tokens"), "shard")
+        asked = materialize(
+            positions.selectExpr("position", f"position div {_BLOCK_TOKENS} AS block")
+            .distinct()
+            .join(extents.withColumn("block", F.expr(f"explode(sequence({first}, {last}))")), "block")
+            .withColumn("place", F.col("position") - F.col("shard_start"))
+            .where("place BETWEEN 0 AND n_tokens - 1")
+            .groupBy("shard")
+            .agg(F.collect_list("place").alias("places"))
+        )
 
         def access(shard: _Shard) -> dict:
-            places = wanted - starts[shard.number]
-            places = places[(places >= 0) & (places < shard.matrix.length)]
-            return shard.describe(places) | {"token_id": shard.matrix.access(places)}
+            places = shard.row["places"].flatten().to_numpy()
+            tokens = map(shard.matrix.access, np.split(places, range(_BLOCK_TOKENS, len(places), _BLOCK_TOKENS)))
+            return shard.describe(places) | {"token_id": np.concatenate(list(tokens))}
 
-        shards = self.shards.where(F.col("shard").isin(list(starts)))
+        named = [row.shard for row in asked.select("shard").take(_MOST_NAMED_SHARDS + 1)]
+        shards = self.shards.where(F.col("shard").isin(named)) if len(named) <= _MOST_NAMED_SHARDS else self.shards
+        shards = shards.join(broadcast_if_small(asked), "shard")
         found = _ask(shards, access, "position long, doc_id long, offset long, token_id long")
         return self._counted_from_start(found, "position")
 
@@ -146,6 +161,7 @@ class _Shard:
     """One stored row, opened inside a task."""
 
     def __init__(self, row: pa.RecordBatch) -> None:
+        self.row = row
         self.number, length, levels = (row[name][0].as_py() for name in ("shard", "n_tokens", "levels"))
         self.matrix = WaveletMatrix(length, levels, row["planes"][0].as_buffer(), row["ranks"][0].as_buffer())
         self.doc_ids = row["doc_ids"].flatten()

@@ -13,12 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardsieve.llm import encoding, queries
+from cardsieve.llm import encoding, queries, token_shards
 from cardsieve.llm.encoding import TextEncoder
 from cardsieve.llm.token_shards import write_token_shards
 from cardsieve.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.rows import frame
 
 AWKWARD = [*"  ..,,\n\t\x1c\x85\xa0    　aZ1é×я\U0001f600", "'s", "the", "<|endoftext|>"]
 
@@ -61,7 +62,7 @@ def test_the_encoder_agrees_with_the_library_also_when_its_memory_is_full(tokeni
     agrees()
 
 
-def test_shards_give_back_and_find_every_token(spark, tmp_path, vocabulary, ids_of):
+def test_shards_give_back_and_find_every_token(spark, tmp_path, monkeypatch, vocabulary, ids_of):
     rows = [(n, prose(n, 40)) for n in range(30, 0, -1)] + odd_rows()
     shards = write_token_shards(documents(spark, rows), str(tmp_path), vocabulary, shard_tokens=1000)
     read = rows_of(shards.documents().orderBy("start"))
@@ -76,7 +77,11 @@ def test_shards_give_back_and_find_every_token(spark, tmp_path, vocabulary, ids_
     counts = [(wanted, sum(place[3] == wanted for place in places)) for wanted in (0, token, 70_000)]
     assert_same_rows(shards.counts([0, token, 70_000, 0]), counts)
     asked = [0, 999, 1500, len(places) - 1]
-    assert_same_rows(shards.tokens_at([-1, *asked, len(places)]), [places[n] for n in asked])
+    positions = frame(spark, {"position": "bigint"}, [(n,) for n in (None, -1, *asked, 999, len(places))])
+    assert_same_rows(shards.tokens_at(positions), [places[n] for n in asked])
+    assert shards.tokens_at(positions.limit(0)).isEmpty()
+    monkeypatch.setattr(token_shards, "_MOST_NAMED_SHARDS", 2)
+    assert_same_rows(shards.tokens_at(spark.range(len(places)).toDF("position")), places)
 
 
 def test_another_order_and_an_empty_table(spark, tmp_path, vocabulary):
