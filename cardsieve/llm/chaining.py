@@ -18,6 +18,9 @@ MAX_DROP = 24
 # Two aligned stretches of a chain are one passage only if at most this many words lie between.
 MAX_GAP = 32
 
+# A passage begins and ends with this many intact words, the fewest that outweigh an edit.
+ANCHOR_WORDS = 3
+
 
 class Match(NamedTuple):
     """`length` words from place `x` of a text stand at place `y` of its origin."""
@@ -135,6 +138,44 @@ def align(text: memoryview, origin: memoryview, chain: Sequence[Match], min_iden
     return found
 
 
+def leading_passage(text: memoryview, origin: memoryview, min_words: int, min_identity: float) -> Alignment | None:
+    """A passage with which both begin, extended as far as they stay alike, with its fewest edits.
+
+    For one edit after another it keeps the furthest place on each diagonal (Ukkonen, "Algorithms for
+    approximate string matching", 1985). A diagonal ends once it is so far behind that only a further
+    passage could make up for that.
+    """
+    gain = 1 - min_identity
+    spare, top = gain * min_words + 1, 0.0
+    found, reached, front, edits = None, {}, {0: 0}, 0
+    while front:
+        following: dict[int, int] = {}
+        for shift, x in front.items():
+            limit, before = min(len(text), len(origin) - shift), reached.get(shift, -1)
+            x = min(x, limit)
+            if x <= before or x + shift < 0:
+                continue
+            while x < limit and text[x] == origin[x + shift]:
+                x += 1
+            reached[shift] = x
+            credit = gain * max(x, x + shift) - edits
+            top = max(top, credit)
+            if credit < max(top - spare, 0) - spare:
+                continue
+            for end in range(x, max(before, found.end if found else min_words - 1), -1):
+                longer = Alignment(0, end, 0, end + shift, edits)
+                if longer.identity < min_identity:
+                    break
+                if text[:end][-ANCHOR_WORDS:] == origin[: end + shift][-ANCHOR_WORDS:]:
+                    found = longer
+                    break
+            for diagonal, place in ((shift - 1, x + 1), (shift, x + 1), (shift + 1, x)):
+                if place > following.get(diagonal, -1):
+                    following[diagonal] = place
+        front, edits = following, edits + 1
+    return found
+
+
 def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
     row = list(range(len(b) + 1))
     for done, word in enumerate(a, 1):

@@ -3,7 +3,8 @@
 Texts are sampled by minimizers (Roberts et al., "Reducing storage requirements for biological
 sequence comparison", 2004). Each seed is joined with its first occurrence in the corpus, so a
 passage of a million documents makes a million matches. The matches with each origin are chained
-and aligned on the words themselves.
+and aligned on the words themselves. That settles most repeats cheaply, and `anchors` then searches
+all that it leaves, without sampling and among all earlier texts.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.llm.anchors import remaining_passages
 from cardsieve.llm.bloom import broadcast_bloom, passing
-from cardsieve.llm.chaining import align, chains, merge_diagonals
+from cardsieve.llm.chaining import ANCHOR_WORDS, align, chains, merge_diagonals
 from cardsieve.llm.copies import distinct_texts, text_catalog, text_digest
 from cardsieve.llm.frames import lookup, merged_spans, packed_with, stored_result, unpacked
 from cardsieve.llm.words import Words, binaries, offsets_of, pieces, ranges, text_slices
@@ -37,8 +39,9 @@ _PASSAGE = pa.struct([(name, pa.int64()) for name in _PASSAGE_FIELDS])
 class PassageSearch:
     """A passage has `min_words` or more, of which the share `min_identity` needs no edit.
 
-    A seed is the least of `window` consecutive shingles of `seed_words`. An edited passage is
-    sure to share a seed if `seed_words + window - 1` words in a row are intact.
+    It begins and ends with three intact words, and at most `chaining.MAX_GAP` words lie between one
+    such run and the next. A seed of the quick first search is the least of `window` consecutive
+    shingles of `seed_words`. A passage is found even if it has no intact seed.
     """
 
     min_words: int = 50
@@ -49,6 +52,8 @@ class PassageSearch:
     def __post_init__(self) -> None:
         if min(self.seed_words, self.window) < 1 or self.min_words < self.window_words:
             raise ValueError("a passage must be long enough to hold a whole window of seeds")
+        if self.min_words < ANCHOR_WORDS or not 0 < self.min_identity <= 1:
+            raise ValueError("a passage needs three words or more and an identity above 0 and up to 1")
 
     @property
     def window_words(self) -> int:
@@ -60,8 +65,9 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
     Adds `n_words`, `n_removed`, the `passages` (`start` and `end` in words, `origin_id`,
     `origin_start`, `edits`), and `shares_passage`, which is also true for origins. Every verbatim
-    run of `min_words` is found. Words are compared without ASCII punctuation and with A to Z in
-    lower case. What a text repeats only within itself stays.
+    run of `min_words` is removed, and every edited passage is found and followed for as long as the
+    texts stay alike. Words are compared without ASCII punctuation and with A to Z in lower case.
+    What a text repeats only within itself stays.
 
     A null text becomes empty, and a text shorter than a passage stays even if it is a copy. A
     null id comes last. Different texts with one id go by their digest, and repeated rows get
@@ -96,6 +102,9 @@ def _passages_by_text(docs: DataFrame, search: PassageSearch) -> DataFrame:
     found = materialize(
         aligned.select("text_id", F.inline("passages")).unionByName(_verbatim(doubts, texts, search.min_words))
     )
+    n_words = sampled.agg(F.sum("n_words")).first()[0] or 0
+    remaining = remaining_passages(texts, found, n_words, search.min_words, search.min_identity)
+    found = materialize(_outermost(found.unionByName(remaining)))
 
     origins = catalog.selectExpr("text_id AS origin", "first_id AS origin_id")
     passage = F.struct("start", "end", "origin_id", "origin_start", "edits")
@@ -112,6 +121,13 @@ def _passages_by_text(docs: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _outermost(found: DataFrame) -> DataFrame:
+    """The passages that do not lie within another one from the same origin."""
+    in_order = Window.partitionBy("text_id", "origin").orderBy("start", F.desc("end"), "edits", "origin_start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("reach", reach).where("end > nvl(reach, 0)").drop("reach")
+
+
 def _first_occurrences(seeds: DataFrame, corpus_seeds: DataFrame) -> DataFrame:
     """The seeds that an earlier text has too, with the first such `origin` and its `origin_place`."""
     firsts = (

@@ -80,6 +80,22 @@ def test_planted_passages(crowded):
     assert [n for n in range(1, 12) if not found[n].shares_passage] == [3, 4, 5]
 
 
+def test_an_edited_copy_is_found_behind_earlier_holders_of_its_parts(crowded):
+    # The texts and their edits are made up. Text 3 has both ends of the mosaic and another middle.
+    mosaic = prose("mosaic", 60)
+    texts = {
+        3: edited(mosaic, *range(15, 45)),
+        4: " ".join(mosaic.split()[:45]),
+        5: " ".join(mosaic.split()[15:]),
+        6: f"six {mosaic}",
+        7: f"seven {edited(mosaic, 30)}",
+    }
+    results = remove_repeated_passages(documents(crowded, list(texts.items()))).collect()
+    assert_complete_and_sound(results, texts)
+    found = {row.doc_id: list(map(tuple, row.passages)) for row in results if row.shares_passage}
+    assert found == {6: [], 7: [(1, 61, 6, 1, 1)]}
+
+
 def test_odd_rows(spark):
     long_copy = (999, edited(prose("long", 30_000), *range(100, 29_900, 100)))
     found = remove_repeated_passages(documents(spark, [*odd_rows(), long_copy, (5, prose("no id", 70))]))
