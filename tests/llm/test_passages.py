@@ -96,6 +96,26 @@ def test_an_edited_copy_is_found_behind_earlier_holders_of_its_parts(crowded):
     assert found == {6: [], 7: [(1, 61, 6, 1, 1)]}
 
 
+def test_passages_without_an_intact_seed_are_found_down_to_the_least_identity(spark):
+    # The passages and their replaced, inserted and deleted words are made up.
+    rng, pairs = random.Random(3), []
+    for step in (5, 6, 8, 10):
+        pairs.append((prose(step, 59), edited(prose(step, 59), *range(step - 1, 56, step))))
+    for n in range(100, 220):
+        length = (50, 60, 100)[n % 3]
+        words = prose(n, length).split()
+        for place in rng.sample(range(3, length - 3), length // 5):
+            words[place] = rng.choice(["", "replaced", f"inserted {words[place]}"])
+        pairs.append((" ".join(words), prose(n, length)))
+    pairs.append((prose("gap", 120), edited(prose("gap", 120), *range(48, 72))))
+    expected = [count for _, copy in pairs for count in (0, len(copy.split()))] + [0, 0]
+    pairs.append((prose("unlike", 50), edited(prose("unlike", 50), *range(4, 48, 4))))
+    texts = [f"before{side} {text} after{side}" for pair in pairs for side, text in enumerate(pair)]
+    results = remove_repeated_passages(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert_complete_and_sound(results, dict(enumerate(texts)))
+    assert [row.n_removed for row in results] == expected
+
+
 def test_odd_rows(spark):
     long_copy = (999, edited(prose("long", 30_000), *range(100, 29_900, 100)))
     found = remove_repeated_passages(documents(spark, [*odd_rows(), long_copy, (5, prose("no id", 70))]))
