@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.frames import let, lookup
+from cardsieve.llm.frames import let, lookup, with_totals_before
+from cardsieve.scratch import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -14,7 +15,7 @@ UNKNOWN_SPEAKER = "unknown"
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int = 256) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int | None = None) -> DataFrame:
     """Render each conversation once for every participant, who becomes its assistant.
 
     `turns` has `conv_id`, `turn`, `text` and the `speaker` column; others are ignored. The other
@@ -24,9 +25,9 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int
     speaker, and the start and end of the content with its closing marker, in code points), their
     `loss_mask`, which is true for the participant's own, and the number of `trained_chars`.
 
-    A long conversation comes in parts of `part_turns` turn numbers, which lose nothing and read in
-    the order of `first_turn` and `slice`. If ties give a part twice that many rows, it is split by
-    turn and then into slices by a hash.
+    A conversation stays whole, so it must fit a task. With `part_turns`, one that has more turns
+    comes in parts of that many, numbered by `slice` from 0. Each part begins with the distinct
+    system messages of the parts before it, but has none of their other turns.
 
     A null text is empty, a null or blank speaker is `unknown`, a null turn comes first, and null
     ids are one conversation. Equal rows count once, and other ties go by speaker and text. Markers
@@ -34,12 +35,14 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int
     """
     name = F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"[\s<|>]+", " "))
     turns = turns.select(
-        F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("number")).alias("band"),
+        "conv_id",
         "turn",
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>").alias("text"),
     )
-    turns = _with_parts(turns, part_turns)
+    turns = turns.withColumn("slice", F.expr("0L")) if part_turns is None else _sliced(turns, part_turns)
+    # Keys are structs, so that nulls in them match in joins.
+    turns = turns.withColumn("part", F.struct("conv_id", "slice"))
     dialogue = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
     parts = turns.groupBy("part").agg(dialogue.alias("dialogue"))
 
@@ -63,17 +66,26 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int
     )
 
 
-def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Add the key of each turn's `part`. It is a struct, so that nulls in it match in joins."""
-    slices = F.floor(F.count("*") / part_turns).alias("slices")
-    crowded = turns.groupBy("band").agg(slices).where("slices > 1")
-    part = F.struct(
-        "band.conv_id",
-        "band.number",
-        F.when(F.col("slices").isNotNull(), F.col("turn")).alias("turn"),
-        F.coalesce(F.pmod(F.xxhash64("speaker", "text"), "slices"), F.lit(0)).alias("slice"),
+def _sliced(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each distinct turn with its `slice`, and each system message again for every later slice."""
+    if part_turns < 1:
+        raise ValueError("a part must hold a turn")
+    counted = with_totals_before(turns.distinct(), ["turn", "speaker", "text"], {"before": F.lit(1)}, ["conv_id"])
+    sliced = materialize(
+        counted.selectExpr(*turns.columns, f"before div {part_turns} AS slice", "struct(conv_id) AS conversation")
     )
-    return lookup(turns, crowded, "band", "text", "left").withColumn("part", part)
+    lasts = sliced.where("slice > 0").groupBy("conversation").agg(F.max("slice").alias("last"))
+    instructions = (
+        sliced.where(F.col("speaker") == SYSTEM)
+        .groupBy("conversation", "conv_id", "speaker", "text")
+        .agg(F.min(F.struct("slice", "turn")).alias("first"))
+    )
+    repeated = (
+        lookup(instructions, lasts, "conversation", "text")
+        .where("first.slice < last")
+        .selectExpr("conv_id", "first.turn", "speaker", "text", "explode(sequence(first.slice + 1, last)) AS slice")
+    )
+    return sliced.drop("conversation").unionByName(repeated)
 
 
 def _as_message(turn: Column) -> Column:

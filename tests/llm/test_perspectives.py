@@ -65,6 +65,23 @@ def test_a_huge_conversation_comes_in_bounded_parts_that_lose_nothing(crowded):
     assert heard == sorted(row[1] for row in rows)
 
 
+def test_a_conversation_stays_whole_whatever_its_length_and_turn_numbers(spark):
+    numbers = {1: [255, 256], 2: [0, 1000, 2000, 3000], 3: list(range(600))}
+    rows = [(conv, turn, "ab"[n % 2], str(n)) for conv in numbers for n, turn in enumerate(numbers[conv])]
+    views = rotate_perspectives(turns(spark, rows)).collect()
+    heard = [(view.conv_id, view.participant, [message.turn for message in view.messages]) for view in views]
+    assert sorted(heard) == [(conv, participant, numbers[conv]) for conv in numbers for participant in "ab"]
+
+
+def test_parts_go_by_counted_turns_and_repeat_the_system_messages(crowded):
+    rows = [(None, 10 * n, "system" if n in (0, 5) else "a", str(n)) for n in range(10)]
+    rows += 2 * [(1, turn, "a", "") for turn in (3, 4, 50, 900)]
+    views = rotate_perspectives(turns(crowded, rows), part_turns=4).orderBy("conv_id", "slice").collect()
+    heard = [[message.turn for message in view.messages] for view in views]
+    assert heard == [[0, 10, 20, 30], [0, 40, 50, 60, 70], [0, 50, 80, 90], [3, 4, 50, 900]]
+    assert all(view.text.startswith("<|im_start|>system\n0<|im_end|>") for view in views[:3])
+
+
 def test_every_turn_of_the_sample_corpus_is_trained_on_once(spark, corpus_dir):
     spoken = [row for row in stored_rows(corpus_dir, "conversations", *TURN) if row[2] != "system"]
     assert_same_rows(trained(queries.perspective_chats(spark, corpus_dir).collect()), spoken)
