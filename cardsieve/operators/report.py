@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.facts import Facts
-from cardsieve.operators.linking import Bank, card_holders
+from cardsieve.operators.linking import Bank, card_accounts, card_holders
 from cardsieve.operators.rules import FRAUD_TYPES
 
 HIT_KEY = ["trans_id", "fraud_type_id"]
@@ -25,9 +25,22 @@ def unrecorded(hits: DataFrame, ledger: DataFrame) -> DataFrame:
     return hits.join(ledger, HIT_KEY, "left_anti")
 
 
-def reported_events(hits: DataFrame, bank: Bank, type_names: DataFrame, *kept: str) -> DataFrame:
-    """Who to call about each hit whose `card_num` leads to a client, after its `kept` columns."""
-    holders = card_holders(bank.cards, bank.accounts, bank.clients.select(*CONTACT), "inner")
+def card_contacts(bank: Bank) -> DataFrame:
+    """The cards that have an account, with all that the rules and the report need but the bans."""
+    clients = bank.clients.select("passport_valid_to", *CONTACT)
+    holders = card_holders(card_accounts(bank.cards), bank.accounts, clients)
+    return holders.select("card_num", "account", "valid_to", *clients.columns)
+
+
+def reported_events(
+    hits: DataFrame, bank: Bank, type_names: DataFrame, *kept: str, holders: DataFrame | None = None
+) -> DataFrame:
+    """Who to call about each hit whose `card_num` leads to a client, after its `kept` columns.
+
+    A caller that already has the bank's `card_contacts` passes them as `holders`.
+    """
+    if holders is None:
+        holders = card_holders(bank.cards, bank.accounts, bank.clients.select(*CONTACT), "inner")
     return events_of_holders(hits, holders, type_names, *kept)
 
 

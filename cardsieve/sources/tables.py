@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve import schemas
 from cardsieve.functions.times import day_of
 from cardsieve.operators.load_log import is_waiting
+from cardsieve.operators.report import CONTACT
 from cardsieve.operators.snapshots import is_open
 
 UNDATED = "undated"
@@ -221,6 +222,11 @@ PROBE_HITS = Table(
     by_day("trans_date"),
 )
 
+LIVE_CONTACTS = Table(
+    "stg_live_contacts",
+    {"card_num": "string", "account": "string", "valid_to": "date", "passport_valid_to": "date"}
+    | dict.fromkeys(CONTACT, "string"),
+)
 LIVE_REPORT = Table(
     "rep_fraud_live",
     {"trans_id": "string", "account": "string"} | schemas.REPORTED_EVENT,

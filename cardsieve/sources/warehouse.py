@@ -9,6 +9,7 @@ that file has changed nothing, and readers keep the version that they opened.
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
 import threading
 import uuid
@@ -72,6 +73,11 @@ class Version:
             terminal_history=self.read(tables.TERMINAL_HISTORY),
         )
 
+    def master_state(self) -> str:
+        """A digest that stays the same for as long as cards, accounts and clients keep their files."""
+        files = [sorted(self.read(table).inputFiles()) for table in (tables.CARDS, tables.ACCOUNTS, tables.CLIENTS)]
+        return hashlib.sha256(json.dumps(files).encode()).hexdigest()
+
     def register_views(self) -> None:
         """Let `spark.sql` read each stored table under its name, as of this version."""
         for name in self.folders:

@@ -18,8 +18,8 @@ from cardsieve import schemas
 from cardsieve.operators import rules
 from cardsieve.operators.conform import from_staging
 from cardsieve.operators.facts import Facts
-from cardsieve.operators.linking import Bank, dated, with_accounts
-from cardsieve.operators.report import reported_events
+from cardsieve.operators.linking import Bank, dated, with_accounts, with_bans
+from cardsieve.operators.report import card_contacts, reported_events
 from cardsieve.operators.rescan import Surroundings
 from cardsieve.operators.rules import STANDARD_LIMITS, Limits
 from cardsieve.plans.feeds import merge_feeds
@@ -29,6 +29,9 @@ from cardsieve.sources.tables import Table
 from cardsieve.sources.warehouse import Change, Warehouse
 from cardsieve.streaming.job import StreamJob
 
+# The state of the master tables from which the live report's contacts were linked.
+CONTACTS_MARK = "live_contacts_linked_from"
+
 
 def city_change_stream(
     warehouse: Warehouse, transactions: DataFrame, limits: Limits = STANDARD_LIMITS
@@ -64,17 +67,27 @@ def live_report_stream(
         around = Surroundings(arrivals, limits.lookback)
         if not around.days:
             return
-        bank = change.bank(around.days)
-        near = around.needed(rules.with_documents(bank).where(around.time_filter()))
+        bank, contacts = change.bank(around.days), _current_contacts(change)
+        near = around.needed_by_card(dated(bank.transactions).where(around.time_filter()), bank.cards)
+        holders = with_bans(contacts, bank.blacklist).select("card_num", "account", *rules.DOCUMENTS)
         columns = ["account", "card_num", "channel"]
-        hits = rules.hits_among(near, bank.terminal_history, columns, limits)
+        hits = rules.hits_among(near.join(holders, "card_num"), bank.terminal_history, columns, limits)
         own = materialize(hits.where(F.col("channel") == name))
-        fresh = reported_events(own, bank, change.read(tables.FRAUD_TYPES), "trans_id", "account")
+        fresh = reported_events(own, bank, change.read(tables.FRAUD_TYPES), "trans_id", "account", holders=contacts)
         change.rewrite(tables.LIVE_REPORT, around.days, partial(around.revised, fresh=fresh, time="event_dt"))
 
     return StreamJob(name, warehouse, staged, apply)
 
 
+def _current_contacts(change: Change) -> DataFrame:
+    """The stored `card_contacts`, which are linked anew only after the master data has changed."""
+    state = change.master_state()
+    if change.marks.get(CONTACTS_MARK) != state:
+        change.replace(tables.LIVE_CONTACTS, card_contacts(change.bank(days=())))
+        change.marks[CONTACTS_MARK] = state
+    return change.read(tables.LIVE_CONTACTS)
+
+
 def _follow_rule(
     link: Callable[[Bank], Facts],
     seen: Table,

@@ -44,6 +44,14 @@ def crowded(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
