@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from cardsieve.concurrency import concurrently
 from cardsieve.operators.keyed import calendar_days
+from cardsieve.operators.report import card_contacts
+from cardsieve.operators.rules import STANDARD_LIMITS
 from cardsieve.period import Period
 from cardsieve.plans.feeds import merge_feeds
 from cardsieve.plans.reporting import search_and_report
 from cardsieve.schemas import TRANSACTIONS_FEED
-from cardsieve.scratch import scratch_scope
+from cardsieve.scratch import materialize, scratch_scope
 from cardsieve.sources.warehouse import Change, Warehouse
 
 LOADED_MARK = "backlog_loaded_through"
@@ -32,17 +34,23 @@ def catch_up(
     goes on from there.
 
     The next date is loaded while one is searched. The search reads the version that it opened
-    and is published first, so it never sees those rows, not even after a stop.
+    and is published first, so it never sees those rows, not even after a stop. Cards are linked to
+    their clients once, and again only if another job changes the master data in between.
     """
     finished = warehouse.current().marks.get(FINISHED_MARK, "")
     days = calendar_days(feeds[TRANSACTIONS_FEED], "file_date")
     days = [day for day in days if day.isoformat() > finished]
 
-    for day, next_day in zip([None, *days], [*days, None]):
-        with scratch_scope(warehouse.spark), warehouse.change() as load, warehouse.change() as search:
-            steps = [partial(_search, search, day, report_time)] if day else []
-            steps += [partial(_load, load, next_day, feeds)] if next_day else []
-            concurrently(warehouse.spark, *steps)
+    linked_from = contacts = None
+    with scratch_scope(warehouse.spark):
+        for day, next_day in zip([None, *days], [*days, None]):
+            with warehouse.change() as load, warehouse.change() as search:
+                if day and (state := search.master_state()) != linked_from:
+                    linked_from, contacts = state, materialize(card_contacts(search.bank(days=())))
+                steps = [partial(_search, search, day, report_time, contacts)] if day else []
+                steps += [partial(_load, load, next_day, feeds)] if next_day else []
+                with scratch_scope(warehouse.spark):
+                    concurrently(warehouse.spark, *steps)
     return days
 
 
@@ -54,8 +62,8 @@ def _load(change: Change, day: date, feeds: Mapping[str, DataFrame]) -> None:
     change.marks[LOADED_MARK] = day.isoformat()
 
 
-def _search(change: Change, day: date, report_time: time) -> None:
+def _search(change: Change, day: date, report_time: time, contacts: DataFrame) -> None:
     if last_day := change.last_transaction_day():
         next_morning = datetime.combine(day + timedelta(days=1), report_time)
-        search_and_report(change, Period.of_day(last_day), next_morning)
+        search_and_report(change, Period.of_day(last_day), next_morning, STANDARD_LIMITS, contacts)
     change.marks[FINISHED_MARK] = day.isoformat()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import moment
-from cardsieve.operators.linking import operations
+from cardsieve.operators.linking import operations, with_bans
 from cardsieve.operators.report import CONTACT, events_of_holders, unrecorded
 from cardsieve.operators.rules import STANDARD_LIMITS, Limits, documented_holders, find_hits
 from cardsieve.period import Period, choose_period, is_usable
@@ -77,13 +77,20 @@ def rebuild_period(
         search_and_report(change, period, now, limits)
 
 
-def search_and_report(change: Change, period: Period | None, now: datetime, limits: Limits = STANDARD_LIMITS) -> None:
+def search_and_report(
+    change: Change,
+    period: Period | None,
+    now: datetime,
+    limits: Limits = STANDARD_LIMITS,
+    contacts: DataFrame | None = None,
+) -> None:
     """Extend the ledger and replace the report for the period, or for all time.
 
     The report is built from the stored ledger and the clients as they are now. Only the days that
-    the period touches are rewritten, and their rows outside it are kept.
+    the period touches are rewritten, and their rows outside it are kept. A caller that has stored
+    the current `card_contacts` passes them as `contacts`, and only the bans are looked up again.
     """
-    holders = stored_holders(change)
+    holders = stored_holders(change) if contacts is None else with_bans(contacts, change.read(tables.BLACKLIST))
     extend_ledger(change, period, now, limits, holders)
     _replace_rows(change, holders, period, period.holds if period else lambda time: F.lit(True), now)
 
