@@ -14,6 +14,8 @@ from cardsieve.concurrency import concurrently
 from cardsieve.functions.payments import money_total
 from cardsieve.functions.times import day_of
 from cardsieve.operators import master_data, snapshots
+from cardsieve.operators.account_order import OPERATION_ORDER
+from cardsieve.operators.facts import Facts
 from cardsieve.operators.keyed import union_all
 from cardsieve.scratch import scratch_scope
 from cardsieve.sources import tables
@@ -105,7 +107,7 @@ def compact_days(change: Change) -> None:
     name, compacted = tables.TRANSACTIONS.name, set(change.marks.get(COMPACTED_MARK, ()))
     due = {part for folder, part in change.folders.get(name, {}).items() if posixpath.dirname(folder) not in compacted}
     if due:
-        change.rewrite(tables.TRANSACTIONS, None if due & {ATTACHED, MIXED} else due, lambda rows: rows.distinct())
+        change.rewrite(tables.TRANSACTIONS, None if due & {ATTACHED, MIXED} else due, _once_each, OPERATION_ORDER)
         change.marks[COMPACTED_MARK] = sorted(set(map(posixpath.dirname, change.folders[name])))
 
 
@@ -142,5 +144,12 @@ def merge_small_folders(
                 change.merge_folders(tables.BY_NAME[name], scattered)
 
 
+def _once_each(transactions: DataFrame) -> DataFrame:
+    """Ranges of time bring both copies and days together. Only a flood of copies gets a shuffle of its own."""
+    if Facts(transactions.select("trans_id")).hot_keys("trans_id"):
+        return transactions.distinct().repartitionByRange(*OPERATION_ORDER)
+    return transactions.repartitionByRange(*OPERATION_ORDER).distinct()
+
+
 def _newest_start(history: DataFrame) -> str | None:
     return history.agg(day_of(F.max("effective_from")).cast("string")).first()[0]

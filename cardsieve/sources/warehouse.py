@@ -13,7 +13,7 @@ import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Callable, Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -139,13 +139,18 @@ class Change(Version):
         return self._write(table, rows)
 
     def rewrite(
-        self, table: Table, parts: Container[str] | None, revise: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        parts: Container[str] | None,
+        revise: Callable[[DataFrame], DataFrame],
+        ranged_by: Sequence[str] = (),
     ) -> None:
         """Replace what `read(table, parts)` returns by what `revise` makes of it.
 
-        That can include rows of other parts, which `revise` must pass through.
+        That can include rows of other parts, which `revise` must pass through. If it leaves them in
+        ranges that keep parts together, `ranged_by` names those columns and spares them a shuffle.
         """
-        self._rewrite(table, self._folders_with(table, parts), revise)
+        self._rewrite(table, self._folders_with(table, parts), revise, ranged_by)
 
     def merge_folders(self, table: Table, parts: Iterable[str]) -> None:
         """Store the rows of just these parts anew and unchanged, in as few files as suit them.
@@ -172,13 +177,13 @@ class Change(Version):
         self.marks.clear()
 
     def _rewrite(
-        self, table: Table, folders: list[str], revise: Callable[[DataFrame], DataFrame]
+        self, table: Table, folders: list[str], revise: Callable[[DataFrame], DataFrame], ranged_by: Sequence[str] = ()
     ) -> None:
-        self._write(table, revise(self._scan(table, folders)))
+        self._write(table, revise(self._scan(table, folders)), ranged_by)
         for folder in folders:
             del self.folders[table.name][folder]
 
-    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, ranged_by: Sequence[str] = ()) -> DataFrame:
         missing = table.optional.keys() - set(rows.columns)
         rows = rows.selectExpr(
             *[
@@ -189,8 +194,10 @@ class Change(Version):
         folder = self._new_folder(table)
         path = f"{self.root}/{folder}"
         if table.part:
+            rows = rows.withColumn("part", table.part())
             # Rebalancing gives a small part one file and spreads a large one over many tasks.
-            write_parquet(rows.withColumn("part", table.part()).hint("rebalance", "part"), path, "part")
+            rows = rows.sortWithinPartitions("part", *ranged_by) if ranged_by else rows.hint("rebalance", "part")
+            write_parquet(rows, path, "part")
             names = Location(self.spark, path).names("part=*")
             written = {f"{folder}/{name}": name.removeprefix("part=") for name in names}
         else:
