@@ -18,7 +18,7 @@ from cardsieve.functions.payments import (
 from cardsieve.functions.times import moment
 from cardsieve.models.classifier import Classifier, Quality
 from cardsieve.operators.facts import Facts
-from cardsieve.operators.linking import Bank, card_accounts, operations
+from cardsieve.operators.linking import Bank, operations
 from cardsieve.scratch import materialize
 
 
@@ -30,13 +30,12 @@ def rejection_scores(bank: Bank, cut: datetime, model_folder: str) -> DataFrame:
     spark = bank.transactions.sparkSession
     decided = bank.transactions.where(is_approved() | is_rejected())
     owned = materialize(
-        operations(decided, "card_num", "oper_type", "oper_result", "amt")
-        .join(card_accounts(bank.cards), "card_num", "left")
-        .rows.select(
+        operations(decided, "card_num", "oper_type", "oper_result", "amt", cards=bank.cards).rows.select(
             "trans_id",
             "trans_date",
             "account",
             "oper_type",
+            is_night().alias("at_night"),
             log_amount().alias("size"),
             is_rejected().cast("int").alias("label"),
             (F.col("trans_date") < moment(cut)).alias("is_past"),
@@ -51,16 +50,15 @@ def rejection_scores(bank: Bank, cut: datetime, model_folder: str) -> DataFrame:
             F.avg("size").alias("usual_size"),
         )
     )
-    features = _features()
-    examples = Facts(owned).join(habits, "account", "left").rows.withColumns(
-        {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
-    )
+    features = {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in _features().items()}
+    examples = Facts(owned).join(habits, "account", "left", stored=True).rows
 
-    Classifier.fit(examples.where("is_past"), list(features)).save(spark, model_folder)
+    # Fitting and measuring read their rows several times, and would repeat the join each time.
+    past = materialize(examples.where("is_past").drop("trans_id", "trans_date", "account"))
+    Classifier.fit(past.withColumns(features), list(features)).save(spark, model_folder)
     score = Classifier.load(spark, model_folder).score()
-    scored = examples.where("NOT is_past").select(
-        "trans_id", "trans_date", "label", score.alias("score")
-    )
+    later = examples.where("NOT is_past").withColumns(features)
+    scored = materialize(later.select("trans_id", "trans_date", "label", score.alias("score")))
     Quality.measure(scored).report(spark, model_folder)
     return scored
 
@@ -75,7 +73,7 @@ def _features() -> dict[str, Column]:
         "above_usual": F.col("size") - F.col("usual_size"),
         "withdrawal": F.col("oper_type") == WITHDRAW,
         "deposit": F.col("oper_type") == DEPOSIT,
-        "night": is_night(),
+        "night": F.col("at_night"),
         "account_record": F.log((other_rejects + 1) / (others + 15)),
         "account_activity": F.log1p(others),
     }

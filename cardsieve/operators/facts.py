@@ -110,28 +110,38 @@ class Facts:
         condition: str = "true",
         spread_by: str = "trans_id",
         stored: bool = False,
+        distinct: bool = False,
     ) -> Facts:
         """Look the rows up in a table that has few rows per key; `how` is inner or left.
 
         For many rows a table that is not `stored` yet is stored first, which lets the sample use
         it too, and that size alone decides whether it is broadcast. Otherwise both sides are
         shuffled, and the hot values of the first key are salted by `spread_by`.
+
+        `distinct` drops repeated rows first. That shares the join's shuffle, unless one value of
+        `spread_by` has so many copies that they would swamp a task.
         """
         keys = [keys] if isinstance(keys, str) else keys
         if not stored and not is_small(self.rows):
             table = materialize(table)
         fits = is_small(table)
         hot = {} if fits else self.hot_keys(keys[0])
+        shares_shuffle = distinct and not fits and not self.hot_keys(spread_by)
+
+        def look_up(rows: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
+            rows = rows.repartition(*on) if shares_shuffle else rows
+            return join_on(rows.distinct() if distinct else rows, side, on, how, condition)
+
         if not hot:
             table = F.broadcast(table) if fits else table
-            return self.transform(lambda rows: join_on(rows, table, keys, how, condition))
+            return self.transform(lambda rows: look_up(rows, table, keys))
 
         ways = _ways(keys[0], hot)
         copies = _for_each_salt(table, ways)
 
         def salted_join(rows: DataFrame) -> DataFrame:
             salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-            return join_on(salted, copies, [*keys, "_salt"], how, condition).drop("_salt")
+            return look_up(salted, copies, [*keys, "_salt"]).drop("_salt")
 
         return self.transform(salted_join)
 

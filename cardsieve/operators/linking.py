@@ -50,12 +50,15 @@ def dated(transactions: DataFrame) -> Facts:
     return Facts(transactions.where("trans_date IS NOT NULL"), Scale(transactions))
 
 
-def operations(transactions: DataFrame, *columns: str) -> Facts:
+def operations(transactions: DataFrame, *columns: str, cards: DataFrame | None = None) -> Facts:
     """Each dated transaction once, with its id, its time and the named columns.
 
-    Rows with one id are copies of each other, so the other columns need not be read.
+    Rows with one id are copies of each other, so the other columns need not be read. Given `cards`,
+    each also gets the `account` of its `card_num`, if any, in the shuffle that drops the copies.
     """
     narrow = dated(transactions).select("trans_id", "trans_date", *columns)
+    if cards is not None:
+        return narrow.join(card_accounts(cards), "card_num", "left", distinct=True)
     return narrow.transform(lambda rows: rows.distinct())
 
 
