@@ -174,20 +174,26 @@ def run_checks(
     columns: Sequence[str] = (),
     limits: Limits = STANDARD_LIMITS,
     keep_clean: bool = False,
+    holders: DataFrame | None = None,
 ) -> DataFrame:
     """The flagged operations, or all, each once with `account`, one flag per check and `flagged`.
 
     `owned` are dated transactions with their account. The document checks run if they have the
     `DOCUMENTS` too. `columns` names further columns of theirs or of the terminal version.
+
+    Given `holders`, they get those from their card instead, and are dropped without one. That join
+    comes last, so that the texts of type, result and terminal stay out of its shuffle, and the
+    account and documents out of the one by terminal.
     """
-    has_documents = set(DOCUMENTS) <= set(owned.rows.columns)
+    version = sorted({"terminal_city", *columns} & set(terminal_history.columns))
+    placed = terminal_timeline(terminal_history, *version).attach(owned.select("*", debit_result()))
+    if holders is not None:
+        placed = placed.join(holders, "card_num")
+    has_documents = set(DOCUMENTS) <= set(placed.rows.columns)
     alone = DOCUMENT_CHECKS if has_documents else {}
     kept = dict.fromkeys(["trans_id", "trans_date", "account", *columns])
-    version = sorted({"terminal_city", *columns} & set(terminal_history.columns))
-    placed = terminal_timeline(terminal_history, *version).attach(owned)
     narrow = placed.select(
-        *dict.fromkeys([*kept, *PLACE_COLUMNS, "amt"]),
-        debit_result(),
+        *dict.fromkeys([*kept, *PLACE_COLUMNS, "amt", "debit_result"]),
         *[F.expr(f"{condition} AS {check}") for check, condition in alone.items()],
     )
 
@@ -225,10 +231,11 @@ def hits_among(
     terminal_history: DataFrame,
     columns: Sequence[str] = (),
     limits: Limits = STANDARD_LIMITS,
+    holders: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per operation and fraud type, for transactions that have their documents."""
+    """One row per operation and fraud type, for transactions that have their documents or `holders`."""
     types = [f"if({' OR '.join(checks)}, {type_id}, 0)" for type_id, _, checks in FRAUD_TYPES]
-    return run_checks(owned, terminal_history, columns, limits).selectExpr(
+    return run_checks(owned, terminal_history, columns, limits, holders=holders).selectExpr(
         "trans_id",
         "trans_date",
         f"explode(array_remove(array({', '.join(types)}), 0)) AS fraud_type_id",
@@ -249,8 +256,8 @@ def find_hits(
     """
     context = _context(bank, period, limits.lookback)
     holders = documented_holders(bank) if holders is None else holders.select("card_num", "account", *DOCUMENTS)
-    owned = dated(context.transactions).join(holders, "card_num")
-    return _judged(hits_among(owned, context.terminal_history, columns, limits), period)
+    hits = hits_among(dated(context.transactions), context.terminal_history, columns, limits, holders)
+    return _judged(hits, period)
 
 
 def _after_expiry(bank: Bank, holders: DataFrame, owner: str, last_day: str) -> DataFrame:

@@ -71,7 +71,7 @@ def live_report_stream(
         near = around.needed_by_card(dated(bank.transactions).where(around.time_filter()), bank.cards)
         holders = with_bans(contacts, bank.blacklist).select("card_num", "account", *rules.DOCUMENTS)
         columns = ["account", "card_num", "channel"]
-        hits = rules.hits_among(near.join(holders, "card_num"), bank.terminal_history, columns, limits)
+        hits = rules.hits_among(near, bank.terminal_history, columns, limits, holders)
         own = materialize(hits.where(F.col("channel") == name))
         fresh = reported_events(own, bank, change.read(tables.FRAUD_TYPES), "trans_id", "account", holders=contacts)
         change.rewrite(tables.LIVE_REPORT, around.days, partial(around.revised, fresh=fresh, time="event_dt"))
