@@ -19,8 +19,7 @@ from cardsieve.scratch import materialize
 
 def first_sequence_hits(bank: Bank) -> DataFrame:
     """Each account with a city change or an amount probe, and when it had its first; stored."""
-    owned = with_accounts(dated(bank.transactions), bank.cards)
-    flagged = rules.run_checks(owned, bank.terminal_history)
+    flagged = rules.run_checks(dated(bank.transactions), bank.terminal_history, holders=card_accounts(bank.cards))
     return materialize(flagged.groupBy("account").agg(F.min("trans_date").alias("first_hit_dt")))
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from cardsieve.analytics.activity import compromise_points
 from cardsieve.operators import rules
 from tests.support.compare import assert_same_rows
 from tests.support.rows import at, operation, small_bank
-from tests.support.shuffles import shuffles_of
+from tests.support.shuffles import recorded_shuffles, shuffles_of
 
 
 def assert_narrow(shuffles: list[set[str]]) -> None:
@@ -25,3 +26,12 @@ def test_the_search_shuffles_narrow_rows(shuffling):
     hits = rules.find_hits(small_bank(shuffling, rows), ["card_num"])
     assert_narrow(shuffles_of(hits))
     assert_same_rows(hits.select("trans_id", "fraud_type_id"), [("2", 3), ("3", 2)])
+
+
+def test_the_search_for_victims_shuffles_narrow_rows(shuffling):
+    trip = {"alder": at("12:00"), "birch": at("12:30")}
+    rows = [operation(card + place, time, card, place) for card in ("good", "ended") for place, time in trip.items()]
+    with recorded_shuffles() as shuffles:
+        points = compromise_points(small_bank(shuffling, [*rows, operation("1", at("09:00"), "expired")]))
+    assert_narrow(shuffles)
+    assert_same_rows(points.drop("victim_share"), [("alder", 2, 3)])
