@@ -10,6 +10,8 @@ import pyarrow as pa
 import pytest
 
 from cardsieve.llm import anchors, chaining
+from cardsieve.llm.passages import remove_repeated_passages
+from tests.llm.corpus import documents
 
 
 def runs(*lengths_by_word: tuple[int, int]) -> memoryview:
@@ -50,3 +52,28 @@ def test_a_run_asks_for_its_key_once_from_each_word():
 def test_overlapping_passages_are_one_cover(spark):
     found = spark.range(500).selectExpr("7L AS text_id", "if(id = 0, 600, id) AS start", "start + 50 AS end")
     assert list(map(tuple, anchors._covers(found).first().covers)) == [(1, 549), (600, 650)]
+
+
+def test_an_origin_that_cannot_lengthen_a_passage_is_not_aligned_again(monkeypatch):
+    calls = []
+    monkeypatch.setattr(anchors, "leading_passage", lambda *args: calls.append(1) or chaining.leading_passage(*args))
+    text, origin = runs((1, 56), (2, 28), (3, 28)), runs((1, 200), (3, 200))
+    spans = np.array([(place, 84) for place in range(28)])
+    assert list(anchors._passages(text, origin, spans, 50, 0.8)) == [(0, 56, 0, 0)]
+    assert len(calls) == 1
+
+
+def test_texts_that_only_repeat_the_same_frequent_word_are_not_paired(spark, monkeypatch):
+    pairs, verified = [], anchors._verified
+
+    def counted(matches, *args, **kwargs):
+        pairs.append(matches.select("text_id", "origin").distinct().count())
+        return verified(matches, *args, **kwargs)
+
+    monkeypatch.setattr(anchors, "_verified", counted)
+    texts = [20 * f"w{n} " for n in range(100)] + [20 * "the " + 20 * f"w{n} " + 20 * "the " for n in range(100)]
+    # The edits of this copy leave it no seed or key but those that a hundred texts have.
+    texts.append(19 * "the " + "other " + 20 * "w70 " + "other " + 19 * "the ")
+    results = remove_repeated_passages(documents(spark, list(enumerate(texts)))).where("shares_passage").collect()
+    assert {row.doc_id: list(map(tuple, row.passages)) for row in results} == {170: [], 200: [(0, 60, 170, 0, 2)]}
+    assert sum(pairs) < len(texts)
