@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 from array import array
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardsieve.llm import anchors, chaining
+from cardsieve.llm import anchors, chaining, passages
 from cardsieve.llm.passages import remove_repeated_passages
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, edited, prose
 
 
 def runs(*lengths_by_word: tuple[int, int]) -> memoryview:
@@ -77,3 +79,55 @@ def test_texts_that_only_repeat_the_same_frequent_word_are_not_paired(spark, mon
     results = remove_repeated_passages(documents(spark, list(enumerate(texts)))).where("shares_passage").collect()
     assert {row.doc_id: list(map(tuple, row.passages)) for row in results} == {170: [], 200: [(0, 60, 170, 0, 2)]}
     assert sum(pairs) < len(texts)
+
+
+def test_the_holders_of_a_passage_are_not_listed_again_for_each_of_its_keys(spark, monkeypatch):
+    listed, later_holders = [], anchors.later_holders
+
+    def counted(wanted, held, *args, **kwargs):
+        listed.append(held.count())
+        return later_holders(wanted, held, *args, **kwargs)
+
+    monkeypatch.setattr(anchors, "later_holders", counted)
+    passage, middle = prose("common", 64), prose("middle", 25)
+    # The first holder of every key has another middle, and the made-up edits of the last text leave it no seed.
+    texts = [" ".join([*passage.split()[:20], middle, *passage.split()[45:]]), middle]
+    texts += [f"w{n} {passage}" for n in range(40)] + [edited(passage, *range(5, 60, 6))]
+    results = remove_repeated_passages(documents(spark, list(enumerate(texts)))).where("doc_id = 42").collect()
+    assert list(map(tuple, results[0].passages)) == [(0, 64, origin, 1, 10) for origin in range(2, 42)]
+    # The last text has 41 earlier holders. The keys that its edits break are wanted only by text 2, which has one.
+    assert listed == [41 + 1]
+
+
+def test_texts_and_seeds_leave_the_disk_before_the_keys_are_listed(spark, monkeypatch):
+    files, left, materialize, remaining_passages = [], [], passages.materialize, passages.remaining_passages
+
+    def noted(rows):
+        stored = materialize(rows)
+        files.extend(stored.inputFiles() if {"text", "seeds"} & set(rows.columns) else [])
+        return stored
+
+    def watched(*args):
+        left.append(sum(Path(file.removeprefix("file://")).exists() for file in files))
+        return remaining_passages(*args)
+
+    monkeypatch.setattr(passages, "materialize", noted)
+    monkeypatch.setattr(passages, "remaining_passages", watched)
+    results = remove_repeated_passages(documents(spark, [(n, f"w{n} {prose('twice', 60)}") for n in range(2)]))
+    assert sorted(row.n_removed for row in results.collect()) == [0, 60]
+    assert files and left == [0]
+
+
+@pytest.mark.parametrize(("min_words", "min_identity"), [(50, 0.8), (25, 0.6), (30, 1.0), (24, 0.4)])
+def test_a_text_holds_every_key_that_it_wants(min_words, min_identity):
+    rng, rows = random.Random(7), []
+    for text_id in range(200):
+        count, variety, weights = rng.randint(3, 200), rng.choice([2, 1000]), [1, 1, rng.choice([2, 8, 100])]
+        words = runs(*[(rng.randrange(variety), 1) for _ in range(count)])
+        marks = bytes(rng.choices([0, anchors._SHARED, anchors._REPEATED], weights, k=count - 2)) + bytes(2)
+        rows.append({"text_id": text_id, "words": bytes(words), "marks": marks, "covers": None})
+    texts = [pa.RecordBatch.from_pylist(rows)]
+    blooms = dict.fromkeys(("key", "head", "tail"), SimpleNamespace(value=~np.zeros(1, np.uint64)))
+    wanted = pa.Table.from_batches(anchors._wanted_keys(texts, min_words, min_identity))
+    held = pa.Table.from_batches(anchors._held_keys(texts, blooms, min_words, min_identity))
+    assert len(wanted) and not len(wanted.join(held, ["key", "text_id"], ["key", "origin"], "left anti"))
